@@ -63,6 +63,8 @@ def approx_frequent_addresses(
             F.expr(f"approx_top_k_accumulate(address, {tracked})").alias("sketch"),
             F.count("*").alias("total_count"),
         )
+        # A constant key rather than none, because Spark cannot combine an empty set of sketches.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
             F.sum("total_count").alias("total_count"),

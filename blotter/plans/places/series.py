@@ -74,8 +74,8 @@ def _stack(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     shared = measured(stacks.where("lowest < highest").select(*_STACK, "lowest"))
     links = join_lookup(rows, shared, _STACK).select("report_no", "lowest")
-    period = time_slot(F.col("slot"), 2)
-    return stacks.withColumns({"report_no": F.col("lowest"), "period": period}), links
+    stacks = stacks.withColumnRenamed("lowest", "report_no").drop("highest")
+    return stacks.withColumn("period", time_slot(F.col("slot"), 2)), links
 
 
 def _neighbours(stacks: DataFrame, others: DataFrame, radius_km: float, window: int) -> DataFrame:
