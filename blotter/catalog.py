@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 
 from blotter.models import closure, forecast, missing_income, offence, themes
 from blotter.plans.census import income, neighbourhoods
-from blotter.plans.closures import audit, comparisons, lifecycle, rankings, running_counts
+from blotter.plans.closures import audit, comparisons, history, lifecycle, rankings, running_counts
 from blotter.plans.codes import combinations, dictionary, weapons
-from blotter.plans.curation import clean, merges, quality
+from blotter.plans.curation import clean, merges, quality, repairs
 from blotter.plans.ingest import load, publish, validate
 from blotter.plans.places import addresses, distances, hotspots, repeats, series, siting
-from blotter.plans.timing import patterns
+from blotter.plans.timing import nowcast, patterns
 from blotter.plans.victims import age_groups, extract
 from blotter.streaming import cases, episodes, incident_files, reports
 
@@ -34,6 +34,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         quality.incident_quality_report,
         quality.join_key_audit,
         quality.era_drift,
+        repairs.suggest_text_repairs,
+        repairs.suggest_position_repairs,
     ),
     "Victims": (
         age_groups.assaults_by_age_group,
@@ -46,7 +48,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         comparisons.closure_cube,
         comparisons.closure_rate_change,
         comparisons.offence_adjusted_closure,
-        lifecycle.case_status_history,
+        history.case_status_history,
+        history.status_transitions,
         lifecycle.closure_rates_as_of,
         lifecycle.time_to_close,
         lifecycle.open_case_backlog,
@@ -58,6 +61,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         running_counts.refresh_precinct_counts,
     ),
     "Timing": (
+        nowcast.nowcast_recent_months,
         patterns.reporting_delay_percentiles,
         patterns.weekday_hour_profile,
         patterns.daily_incident_spikes,

@@ -35,6 +35,12 @@ def is_closed(
     return F.coalesce(~is_open(status, open_statuses), F.lit(if_missing))
 
 
+def intended_open_status(status: Column) -> Column:
+    """The open status that the text equals if case and outer spaces are ignored; else null."""
+    matches = (F.when(status.rlike(rf"(?i)\A *{text} *\z"), text) for text in OPEN_STATUSES)
+    return F.coalesce(*matches)
+
+
 def closes_case(status: Column, withdrawn: Column) -> Column:
     """Whether a case update closes its case. A withdrawal does not."""
     return ~withdrawn & is_closed(status)

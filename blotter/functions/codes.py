@@ -1,8 +1,7 @@
 """Modus operandi (MO) codes, which an incident lists in one space-separated text."""
 
+import re
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,5 +22,6 @@ def code_set(mocodes: Column) -> Column:
 
 def mentions(text: Column, words: Sequence[str]) -> Column:
     """Whether the text holds one of the words in any case, even inside a longer word."""
-    found = (F.lower(text).contains(word.lower()) for word in words)
-    return text.isNotNull() & reduce(or_, found, F.lit(False))
+    if not words:
+        return F.lit(False)
+    return text.isNotNull() & text.rlike("(?iu)" + "|".join(map(re.escape, words)))

@@ -40,6 +40,13 @@ def station_km() -> Column:
     return haversine_km(F.col("lat"), F.col("lon"), F.col("station_lat"), F.col("station_lon"))
 
 
+def nearest_km(lat: Column, lon: Column, sites: Column) -> Column:
+    """The distance to the nearest entry of an array of `station_lat` and `station_lon`."""
+    return F.array_min(
+        F.transform(sites, lambda site: haversine_km(lat, lon, site.station_lat, site.station_lon))
+    )
+
+
 def unit_vector(lat: Column, lon: Column, prefix: str = "") -> dict[str, Column]:
     """A point as columns x, y and z on the unit sphere.
 

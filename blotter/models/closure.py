@@ -13,27 +13,29 @@ from blotter.functions.dates import event_day
 from blotter.sources.storage import fresh_folder
 from blotter.sources.tables import read_eras
 
-# A trait seen less often than this gets no weight of its own: it would only learn noise.
-_MIN_INCIDENTS = 10
+# A trait needs this share of the incidents to get a weight of its own, or it would learn noise.
+_MIN_SHARE = 0.0005
 
 
 def _traits() -> Column:
     """An incident as a list of words: its offence, precinct, rough filing delay and codes."""
     delay = F.date_diff(event_day(F.col("date_rptd")), event_day(F.col("date_occ")))
-    facts = {"offence": F.col("crime_desc"), "area": F.col("area"), "delay": F.floor(F.log2(delay + 1))}
+    facts = {
+        "offence ": F.col("crime_desc"),
+        "area ": F.col("area"),
+        "delay ": F.floor(F.log2(delay + 1)),
+    }
     # The space keeps these apart from codes, and a missing value gives a word of its own.
-    words = (F.concat_ws("", F.lit(f"{name} "), fact.cast("string")) for name, fact in facts.items())
+    words = (F.concat_ws("", F.lit(name), fact.cast("string")) for name, fact in facts.items())
     return F.concat(F.array(*words), F.coalesce(code_set(F.col("mocodes")), F.array()))
 
 
 def train_closure_model(incidents: DataFrame) -> PipelineModel | None:
     """Learn from incidents and their statuses; None if there are none."""
-    examples = incidents.limit(_MIN_INCIDENTS**3).count()
-    if not examples:
+    if incidents.isEmpty():
         return None
-    min_incidents = max(1, examples // _MIN_INCIDENTS**2)
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", minDF=min_incidents),
+        CountVectorizer(inputCol="traits", outputCol="features", minDF=_MIN_SHARE),
         LogisticRegression(regParam=0.01, maxIter=30, tol=1e-3),
     ]
     label = is_closed(F.col("status_desc")).cast("double").alias("label")

@@ -7,18 +7,14 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.codes import code_set
+from blotter.operators.code_lists import with_codes
 from blotter.sources.storage import fresh_folder
 from blotter.sources.tables import read_eras
 
 
-def _coded(incidents: DataFrame) -> DataFrame:
-    return incidents.where(F.trim("mocodes") != "").withColumn("codes", code_set(F.col("mocodes")))
-
-
 def train_offence_model(incidents: DataFrame) -> PipelineModel | None:
     """Learn from the incidents that have both codes and an offence; None if there are none."""
-    examples = _coded(incidents).where(F.col("crime_desc").isNotNull()).select("crime_desc", "codes")
+    examples = with_codes(incidents).select("crime_desc", "codes").dropna(subset="crime_desc")
     if examples.isEmpty():
         return None
     stages = [
@@ -35,10 +31,10 @@ def train_offence_model(incidents: DataFrame) -> PipelineModel | None:
 def score_offence(model: PipelineModel | None, incidents: DataFrame) -> DataFrame:
     """The incidents that have codes, with `predicted_desc` and `confidence`; null without a model."""
     if model is None:
-        scored = _coded(incidents).withColumn("predicted_desc", F.lit(None).cast("string"))
+        scored = with_codes(incidents).withColumn("predicted_desc", F.lit(None).cast("string"))
         confidence = F.lit(None).cast("double")
     else:
-        scored = model.transform(_coded(incidents))
+        scored = model.transform(with_codes(incidents))
         confidence = F.array_max(vector_to_array(F.col("probability")))
     return scored.select(*incidents.columns, "predicted_desc", confidence.alias("confidence"))
 

@@ -6,37 +6,37 @@ An incident is treated as a short document whose words are its codes. No labels
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.codes import code_set
-from blotter.operators.code_lists import count_code_sets
+from blotter.operators.code_lists import with_codes
 from blotter.plans.codes.dictionary import with_descriptions
-from blotter.sources.storage import fresh_folder
+from blotter.sources.storage import fresh_folder, materialize
 from blotter.sources.tables import read_code_lines, read_incidents
 
-_RESULT = (
-    "area bigint, theme_no int, leading_codes string, leading_descriptions string, "
-    "theme_incidents double, area_share double, city_share double"
+_COLUMNS = (
+    "area bigint, theme_no int, coded_incidents bigint, area_share double, city_share double, "
+    "leading_codes string, leading_descriptions string"
 )
 
 # Learning takes this many steps, which together see as many incidents as there are. On a small
-# table steps overlap, so that each still sees enough.
+# table the steps overlap, so that each still sees enough.
 _STEPS = 20
 _MIN_INCIDENTS_PER_STEP = 4000
 
+# The number of four-digit codes. Only the rarest mistyped ones could fall beyond it.
+_VOCABULARY_SIZE = 10_000
 
-def train_theme_model(incidents: DataFrame, themes: int, seed: int) -> PipelineModel | None:
-    """Learn themes from the incidents that have codes; None if there are none."""
-    coded = incidents.where(F.trim("mocodes") != "")
+
+def train_theme_model(coded: DataFrame, themes: int, seed: int) -> PipelineModel | None:
+    """Learn themes from rows with `codes`; None if there are none."""
     size = coded.count()
     if not size:
         return None
-    # Inference is heavy for the bytes it reads, so file sizes are a poor guide to parallelism.
-    documents = coded.select(code_set(F.col("mocodes")).alias("codes"), "report_no")
-    documents = documents.repartition(_partitions(incidents), "report_no", F.spark_partition_id())
-    vectorizer = CountVectorizer(inputCol="codes", outputCol="features").fit(documents)
+    counter = CountVectorizer(inputCol="codes", outputCol="features", vocabSize=_VOCABULARY_SIZE)
+    vectorizer = counter.fit(coded)
     allocation = LDA(
         k=themes,
         seed=seed,
@@ -45,44 +45,52 @@ def train_theme_model(incidents: DataFrame, themes: int, seed: int) -> PipelineM
         learningOffset=1.0,
         topicDistributionCol="mix",
     )
-    return PipelineModel([vectorizer, allocation.fit(vectorizer.transform(documents))])
-
-
-def _partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return PipelineModel([vectorizer, allocation.fit(vectorizer.transform(coded))])
 
 
 def describe_themes(model: PipelineModel, code_lines: DataFrame, codes: int) -> DataFrame:
     """Each `theme_no` with its weightiest codes and their descriptions, weightiest first."""
     vectorizer, allocation = model.stages
-    # One row per theme.
-    leading = [
-        (theme.topic + 1, place, vectorizer.vocabulary[index])
-        for theme in allocation.describeTopics(codes).collect()
-        for place, index in enumerate(theme.termIndices)
-    ]
-    leading = code_lines.sparkSession.createDataFrame(leading, "theme_no int, place int, mo_code string")
+    vocabulary = F.split(F.lit(" ".join(vectorizer.vocabulary)), " ")
+    leading = allocation.describeTopics(codes).select(
+        (F.col("topic") + 1).alias("theme_no"), F.posexplode("termIndices").alias("place", "index")
+    )
+    described = with_descriptions(
+        leading.withColumn("mo_code", vocabulary[F.col("index")]),
+        code_lines.where(F.col("description").isNotNull()),
+    )
+    entry = F.struct("place", "mo_code", F.trim("description").alias("description"))
     return (
-        with_descriptions(leading, code_lines.where(F.col("description").isNotNull()))
-        .groupBy("theme_no")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "mo_code", "description"))).alias("top"))
+        described.groupBy("theme_no")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(
             "theme_no",
-            F.array_join("top.mo_code", " ").alias("leading_codes"),
-            F.array_join("top.description", "; ").alias("leading_descriptions"),
+            F.array_join("entries.mo_code", " ").alias("leading_codes"),
+            F.array_join("entries.description", "; ").alias("leading_descriptions"),
         )
     )
 
 
-def theme_mix(model: PipelineModel, incidents: DataFrame) -> DataFrame:
-    """Per `area` and `theme_no`, the incidents put down to it, each split among its themes."""
-    code_sets = count_code_sets(incidents, "area").repartition(_partitions(incidents), "area", "codes")
-    shares = F.posexplode(vector_to_array(F.col("mix"))).alias("index", "share")
+def theme_mix(model: PipelineModel, coded: DataFrame) -> DataFrame:
+    """Each theme's `area_share` in an area's `coded_incidents`.
+
+    An area's codes are summed into one document, so inference runs per area and not per incident.
+    """
+    vectorizer, allocation = model.stages
+    # Inference stops at an absolute change, which the counts of a huge area would never get under.
+    weight = F.least("coded_incidents", F.lit(10_000))
+    scaled = F.transform(vector_to_array(F.col("mean")), lambda uses: uses * weight)
+    areas = (
+        vectorizer.transform(coded)
+        .groupBy("area")
+        .agg(F.count("*").alias("coded_incidents"), Summarizer.mean(F.col("features")).alias("mean"))
+        .withColumn("features", array_to_vector(scaled))
+    )
+    shares = F.posexplode(vector_to_array(F.col("mix"))).alias("index", "area_share")
     return (
-        model.transform(code_sets)
-        .select("area", "incidents", shares)
-        .groupBy("area", (F.col("index") + 1).alias("theme_no"))
-        .agg(F.sum(F.col("incidents") * F.col("share")).alias("theme_incidents"))
+        allocation.transform(areas)
+        .select("area", "coded_incidents", shares)
+        .withColumn("theme_no", F.col("index") + 1)
     )
 
 
@@ -97,23 +105,24 @@ def mo_themes(
 ) -> DataFrame:
     """Discover themes in the codes, name each by its leading codes, and give every precinct's mix.
 
-    `area_share` is the theme's share of the precinct's coded incidents, and `city_share` of the
-    whole city's. The model is stored in `<out_dir>/theme_model`.
+    `area_share` is the theme's share in the precinct and `city_share` in the whole city. The model
+    is stored in `<out_dir>/theme_model`.
     """
-    incidents = read_incidents(spark, data_dir)
-    model = train_theme_model(incidents, themes, seed)
+    nothing = spark.createDataFrame([], _COLUMNS)
+    coded = with_codes(read_incidents(spark, data_dir)).select("area", "codes")
+    # Learning is heavy for the few bytes it reads, so the rows are dealt out evenly first.
+    coded = materialize(coded.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    model = train_theme_model(coded, themes, seed)
     if model is None:
-        return spark.createDataFrame([], _RESULT)
+        return nothing
     model.write().overwrite().save(f"{out_dir or fresh_folder(spark, 'model')}/theme_model")
 
-    names = describe_themes(model, read_code_lines(spark, data_dir), leading_codes)
     theme = Window.partitionBy("theme_no")
-    city_share = F.sum("theme_incidents").over(theme) / F.sum("area_incidents").over(theme)
+    incidents = F.col("coded_incidents")
+    city_share = F.sum(incidents * F.col("area_share")).over(theme) / F.sum(incidents).over(theme)
     return (
-        theme_mix(model, incidents)
-        .withColumn("area_incidents", F.sum("theme_incidents").over(Window.partitionBy("area")))
-        .withColumn("area_share", F.col("theme_incidents") / F.col("area_incidents"))
+        theme_mix(model, coded)
         .withColumn("city_share", city_share)
-        .join(names, "theme_no")
-        .select(*(column.split()[0] for column in _RESULT.split(", ")))
+        .join(describe_themes(model, read_code_lines(spark, data_dir), leading_codes), "theme_no")
+        .select(nothing.columns)
     )

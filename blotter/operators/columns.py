@@ -1,6 +1,5 @@
 """Naming, lining up and deriving columns."""
 
-from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,18 +19,6 @@ def standard_names(rows: DataFrame) -> DataFrame:
     return rows if renamed == rows.columns else rows.toDF(*renamed)
 
 
-def project_columns(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
-    """Pick columns by header, whatever their case or padding, and give them the mapped names."""
-    positions = {_header_key(column): index for index, column in enumerate(rows.columns)}
-    missing = [header for header in names if _header_key(header) not in positions]
-    if missing:
-        raise ValueError(f"No columns {missing} among {rows.columns}")
-    # Headers may hold dots or backticks, so columns are addressed by position.
-    numbered = rows.toDF(*map(str, range(len(rows.columns))))
-    picked = numbered.select(*(str(positions[_header_key(header)]) for header in names))
-    return picked.toDF(*names.values())
-
-
 def check_same_types(first: DataFrame, *others: DataFrame) -> None:
     """Raise unless the tables have the same type at every column position."""
     expected = [data_type for _, data_type in first.dtypes]

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from blotter.functions.geo import AXES, chord_of, squared_chord, unit_vector
 from blotter.operators.joins import join_salted
 
-# With cells this many radii wide, a visitor reaches about three of them.
-_CELL_RADII = 4
+# With cells this many radii wide, a visitor reaches two or three of them on average.
+_CELL_RADII = 6
 
 
 def grid_cell(side: float) -> list[Column]:

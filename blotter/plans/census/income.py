@@ -63,14 +63,18 @@ def income_per_capita(
 
 
 def income_per_capita_csv(
-    spark: SparkSession, data_dir: str, *, source_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, source_dir: str | None = None, by_header: bool = False
 ) -> DataFrame:
     """Estimate income per resident straight from delivered CSV files, with no converted copy.
 
     The files are those in `source_dir`, or else the data folder's archived delivery.
     """
     source_dir = source_dir or unpack_archive(spark, data_dir, _DATASETS)
-    return resident_incomes(*(read_dataset(spark, source_dir, name, BACKSLASH) for name in _DATASETS))
+    population, income = (
+        read_dataset(spark, source_dir, name, escape=BACKSLASH, by_header=by_header)
+        for name in _DATASETS
+    )
+    return resident_incomes(population, income)
 
 
 def income_per_capita_filled(spark: SparkSession, data_dir: str) -> DataFrame:

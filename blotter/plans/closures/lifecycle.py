@@ -9,10 +9,9 @@ from blotter.functions.cases import closes_case, is_closed, is_open
 from blotter.functions.dates import event_day, event_time, hours, utc_day
 from blotter.operators.columns import with_required
 from blotter.operators.gaps import fill_gaps
-from blotter.operators.ordered import Following, LastBefore, OrderedGroups, RunningSum
+from blotter.operators.ordered import LastBefore, OrderedGroups
 from blotter.plans.closures.counts import with_closed_case_rate
-from blotter.sources.storage import fresh_folder
-from blotter.sources.tables import read_incidents, read_table, write_parquet
+from blotter.sources.tables import read_incidents, read_table
 
 _WITHDRAWN, _OPEN, _CLOSED = -1, 0, 1
 
@@ -21,35 +20,6 @@ def _end_of_feed(updates: DataFrame) -> Column:
     return updates.select(F.max("changed_at")).scalar()
 
 
-def status_periods(updates: DataFrame) -> DataFrame:
-    """One row per longest run of a report's updates with the same status and withdrawal flag."""
-    reports = OrderedGroups(["report_no"], ["changed_at", "update_id"])
-    state = F.struct("withdrawn", "status_desc").alias("state")
-    once = updates.select("report_no", "changed_at", "update_id", state).distinct()
-    in_sequence = reports.scan(
-        reports.slice_hot(once, judged_by=updates),
-        update_no=RunningSum(F.lit(1)),
-        previous_state=LastBefore(F.col("state")),
-        following=Following(F.struct("state", "changed_at")),
-    )
-    starts = ~F.col("state").eqNullSafe(F.col("previous_state"))
-    ends = ~F.col("state").eqNullSafe(F.col("following.state"))
-    own_start = F.when(starts, F.struct("update_no", "changed_at"))
-    start = F.coalesce(own_start, F.col("earlier_start"))
-    in_periods = reports.scan(
-        in_sequence, period_no=RunningSum(starts.cast("int")), earlier_start=LastBefore(own_start)
-    )
-    return in_periods.where(ends).select(
-        "report_no",
-        F.col("period_no").cast("int"),
-        "state.status_desc",
-        "state.withdrawn",
-        start["changed_at"].alias("valid_from"),
-        F.col("following.changed_at").alias("valid_to"),
-        (F.col("update_no") - start["update_no"] + 1).alias("update_count"),
-    )
-
-
 def case_spans(incidents: DataFrame, ending_updates: DataFrame) -> DataFrame:
     """Each report that was filed open: `area`, `started_on`, and `ended_on` if it has ended.
 
@@ -71,15 +41,6 @@ def case_spans(incidents: DataFrame, ending_updates: DataFrame) -> DataFrame:
     )
 
 
-def case_status_history(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
-) -> DataFrame:
-    """Store the periods in which each case kept its status, in `<out_dir>/status_history`."""
-    out_dir = out_dir or fresh_folder(spark, "history")
-    periods = status_periods(read_table(spark, data_dir, "case_updates"))
-    return write_parquet(periods, f"{out_dir}/status_history")
-
-
 def closure_rates_as_of(
     spark: SparkSession, data_dir: str, *, days_after: Sequence[int] = (30, 90, 365)
 ) -> DataFrame:

@@ -13,6 +13,7 @@ from blotter.operators.joins import join_lookup
 from blotter.plans.ingest.validate import incident_lines, sort_lines
 from blotter.schemas import INCIDENTS
 from blotter.session import run_together
+from blotter.sources.delivery import read_csv_lines
 from blotter.sources.storage import fresh_folder
 from blotter.sources.tables import read_incidents, read_table, write_parquet
 from blotter.sources.versioned import VersionedTable
@@ -61,11 +62,12 @@ def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def upsert_delivered_incidents(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, source_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
-    """Merge the archived delivery into the stored incidents: replace resent reports, add new ones.
+    """Merge a delivery into the stored incidents: replace resent reports and add new ones.
 
-    Lines without twelve fields or a report number go to `<out_dir>/quarantine`.
+    The files are those in `source_dir`, or else the data folder's archived delivery. Lines without
+    twelve fields or a report number go to `<out_dir>/quarantine`.
     """
     out_dir = out_dir or fresh_folder(spark, "merged")
     target = VersionedTable(spark, f"{out_dir}/incidents")
@@ -74,7 +76,7 @@ def upsert_delivered_incidents(
     )
 
     def accept_delivery() -> DataFrame:
-        lines = incident_lines(read_table(spark, data_dir, "csv_lines"))
+        lines = incident_lines(read_csv_lines(spark, data_dir, source_dir))
         accepted, rejected = sort_lines(lines, reason)
         write_parquet(rejected, f"{out_dir}/quarantine")
         return accepted

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.cases import OPEN_STATUSES, is_open
+from blotter.functions.cases import intended_open_status
 from blotter.functions.codes import code_pieces
 from blotter.functions.dates import event_time
 from blotter.functions.geo import has_coordinates
@@ -23,7 +23,6 @@ _DRIFT_COLUMNS = ("crime_desc", "status_desc", "area", "victim_age")
 def _row_rules() -> dict[str, Column]:
     """The rules that one row can break by itself, each as the condition of breaking it."""
     status = F.col("status_desc")
-    looks_open = F.lower(F.trim(status)).isin([text.lower() for text in OPEN_STATUSES])
     return {
         "bad_date": event_time(F.col("date_occ")).isNull(),
         "no_offence": F.col("crime_desc").isNull(),
@@ -31,7 +30,7 @@ def _row_rules() -> dict[str, Column]:
         "no_status": status.isNull(),
         "no_codes": F.col("mocodes").isNull() | (F.trim("mocodes") == ""),
         "no_position": ~has_coordinates(F.col("lat"), F.col("lon")),
-        "missed_open": looks_open & ~is_open(status),
+        "missed_open": intended_open_status(status) != status,
     }
 
 

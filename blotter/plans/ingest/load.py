@@ -1,7 +1,7 @@
 """Loading a delivery of CSV files and the code list.
 
 The jobs read the files in `source_dir`. Without one they first unpack the data folder's archived
-delivery.
+delivery. Fields are taken by position; `by_header` is for files with more or reordered columns.
 """
 
 from collections.abc import Mapping
@@ -18,11 +18,14 @@ from blotter.sources.storage import fresh_folder
 from blotter.sources.tables import table_path, write_parquet
 
 
-def ingest_to_parquet(spark: SparkSession, source_dir: str, out_dir: str) -> dict[str, DataFrame]:
+def ingest_to_parquet(
+    spark: SparkSession, source_dir: str, out_dir: str, by_header: bool = False
+) -> dict[str, DataFrame]:
     """Convert a folder of delivered files into a data folder, and return its six tables."""
 
     def convert(dataset: str) -> DataFrame:
-        return write_parquet(read_dataset(spark, source_dir, dataset), table_path(out_dir, dataset))
+        rows = read_dataset(spark, source_dir, dataset, by_header=by_header)
+        return write_parquet(rows, table_path(out_dir, dataset))
 
     return dict(zip(DATASETS, run_together(spark, [partial(convert, name) for name in DATASETS])))
 
@@ -31,6 +34,8 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The exact numbers of rows, of values and of distinct values in every column."""
 
     def profile(name: str, table: DataFrame) -> DataFrame:
+        # Headers may hold dots or backticks, so columns are addressed by number.
+        table = table.toDF(*map(str, range(len(table.columns))))
         columns = (
             F.struct(
                 F.lit(name).alias("table_name"),
@@ -47,12 +52,17 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def ingest_sources(
-    spark: SparkSession, data_dir: str, *, source_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source_dir: str | None = None,
+    out_dir: str | None = None,
+    by_header: bool = False,
 ) -> DataFrame:
     """Convert a delivery into six Parquet tables, replacing earlier ones, and profile them."""
     source_dir = source_dir or unpack_archive(spark, data_dir)
     out_dir = out_dir or fresh_folder(spark, "tables")
-    return profile_columns(ingest_to_parquet(spark, source_dir, out_dir))
+    return profile_columns(ingest_to_parquet(spark, source_dir, out_dir, by_header))
 
 
 def load_incident_files(
@@ -63,7 +73,5 @@ def load_incident_files(
     A broken line still gives a row, with null for each missing or unreadable field.
     """
     source_dir = source_dir or unpack_archive(spark, data_dir, ERAS)
-    eras = (
-        read_dataset(spark, source_dir, era).select(F.lit(era).alias("dataset"), "*") for era in ERAS
-    )
-    return union_all(*eras)
+    eras = {era: read_dataset(spark, source_dir, era) for era in ERAS}
+    return union_all(*(rows.select(F.lit(era).alias("dataset"), "*") for era, rows in eras.items()))

@@ -25,13 +25,15 @@ REPORTS = {
 }
 
 
-def publish_reports(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
+def publish_reports(
+    spark: SparkSession, source_dir: str, out_dir: str, by_header: bool = False
+) -> DataFrame:
     """Write `<out_dir>/tables` and `<out_dir>/reports`; return each report's control totals.
 
     A finished output is stamped with the delivery that it came from. The next run keeps outputs
     with the right stamp and replaces the rest, whether half-written or from another delivery.
     """
-    delivery = delivery_fingerprint(spark, source_dir)
+    delivery = f"{delivery_fingerprint(spark, source_dir)} {by_header=}"
     tables_dir = f"{out_dir}/tables"
 
     def store_once(path: str, build: Callable[[], DataFrame]) -> None:
@@ -39,7 +41,7 @@ def publish_reports(spark: SparkSession, source_dir: str, out_dir: str) -> DataF
 
     def load(dataset: str) -> None:
         path = table_path(tables_dir, dataset)
-        store_once(path, partial(read_dataset, spark, source_dir, dataset))
+        store_once(path, partial(read_dataset, spark, source_dir, dataset, by_header=by_header))
 
     def publish(report: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
         path = f"{out_dir}/reports/{report.__name__}"
@@ -55,12 +57,18 @@ def publish_reports(spark: SparkSession, source_dir: str, out_dir: str) -> DataF
 
 
 def files_to_reports(
-    spark: SparkSession, data_dir: str, *, source_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source_dir: str | None = None,
+    out_dir: str | None = None,
+    by_header: bool = False,
 ) -> DataFrame:
-    """Load a delivery and publish the four reports. Give the same `out_dir` to resume after a stop.
+    """Load a delivery and publish the four reports, resuming where an earlier run stopped.
 
-    The files are those in `source_dir`, or else the data folder's archived delivery.
+    The files are those in `source_dir`, or else the data folder's archived delivery. To resume,
+    give the same `out_dir` again.
     """
     out_dir = out_dir or fresh_folder(spark, "published")
     source_dir = source_dir or unpack_archive(spark, data_dir, folder=f"{out_dir}/delivery")
-    return publish_reports(spark, source_dir, out_dir)
+    return publish_reports(spark, source_dir, out_dir, by_header)

@@ -1,4 +1,7 @@
-"""Checks on the archived lines of a delivery, before it is loaded."""
+"""Checks on the lines of a delivery, before it is loaded.
+
+The jobs read the files in `source_dir`, or else the data folder's archived delivery.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,9 +11,9 @@ from blotter.functions.dates import event_time
 from blotter.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, read_as
 from blotter.schemas import ERAS, INCIDENTS
 from blotter.session import run_together
-from blotter.sources.delivery import filled_lines, split_headers, with_fields
+from blotter.sources.delivery import filled_lines, read_csv_lines, split_headers, with_fields
 from blotter.sources.storage import fresh_folder, materialize
-from blotter.sources.tables import read_table, write_parquet
+from blotter.sources.tables import write_parquet
 
 
 def incident_lines(csv_lines: DataFrame) -> DataFrame:
@@ -52,7 +55,7 @@ def _first_fault() -> Column:
 
 
 def quarantine_bad_lines(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, source_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
     """Load the sound incident lines, and return the others with their place and first fault.
 
@@ -60,7 +63,7 @@ def quarantine_bad_lines(
     tables account for every data line.
     """
     out_dir = out_dir or fresh_folder(spark, "validated")
-    lines = incident_lines(read_table(spark, data_dir, "csv_lines"))
+    lines = incident_lines(read_csv_lines(spark, data_dir, source_dir))
     good, bad = sort_lines(lines, _first_fault())
     lines_read, accepted, quarantine = run_together(
         spark,
@@ -76,7 +79,9 @@ def quarantine_bad_lines(
     return quarantine
 
 
-def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
+def infer_csv_schemas(
+    spark: SparkSession, data_dir: str, *, source_dir: str | None = None
+) -> DataFrame:
     """Work out each delivered file's column names and types from all its lines, to reveal drift.
 
     All files are typed in one pass. `text_count` shows whether a column is text by nature or was
@@ -90,7 +95,7 @@ def infer_csv_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
             field_value(F.col("col")).alias("value"),
         )
 
-    lines = filled_lines(read_table(spark, data_dir, "csv_lines"))
+    lines = filled_lines(read_csv_lines(spark, data_dir, source_dir))
     headers, data = map(fields_of, split_headers(lines, ["file_name"]))
     column = ["file_name", "column_no"]
     counts = data.groupBy(column).agg(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import has_coordinates, haversine_km, is_located, station_km
+from blotter.functions.geo import has_coordinates, is_located, nearest_km, station_km
 from blotter.operators.joins import join_lookup
 from blotter.operators.skew import merge_group
 from blotter.plans.closures.counts import case_counts, with_closed_case_rate
@@ -18,6 +18,12 @@ def sited_stations(stations: DataFrame) -> DataFrame:
     return stations.dropna(subset=["station_lat", "station_lon"])
 
 
+def station_sites(stations: DataFrame) -> DataFrame:
+    """One row per `prec`, with the array of the `sites` of its station and annexes."""
+    sites = F.collect_set(F.struct("station_lat", "station_lon"))
+    return sited_stations(stations).groupBy("prec").agg(sites.alias("sites"))
+
+
 def with_own_station(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per incident and station of its precinct."""
     return join_lookup(incidents, stations.withColumnRenamed("prec", "area"), ["area"])
@@ -46,15 +52,9 @@ def closure_by_distance_band(
     Bands are whole km and the last is open-ended. `covered_share` is the share of incidents in
     that band or a nearer one.
     """
-    sites = (
-        sited_stations(read_table(spark, data_dir, "stations"))
-        .groupBy("prec")
-        .agg(F.collect_set(F.struct("station_lat", "station_lon")).alias("sites"))
-    )
-    distances = F.transform(
-        "sites", lambda at: haversine_km(F.col("lat"), F.col("lon"), at.station_lat, at.station_lon)
-    )
-    band = F.least(F.floor(F.array_min(distances)), F.lit(last_band_km)).cast("int")
+    sites = station_sites(read_table(spark, data_dir, "stations"))
+    km = nearest_km(F.col("lat"), F.col("lon"), F.col("sites"))
+    band = F.least(F.floor(km), F.lit(last_band_km)).cast("int")
     bands = (
         with_own_station(located_incidents(spark, data_dir, "area", "status_desc"), sites)
         .groupBy(band.alias("band_km"))

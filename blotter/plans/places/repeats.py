@@ -17,6 +17,9 @@ from blotter.sources.storage import materialize
 
 _STACK = ["crime_desc", "lat", "lon", "slot", "owner"]
 
+# Events and stacks meet within periods of this many slots, so that few stacks are needed in two.
+_PERIOD_SLOTS = 4
+
 # A forerunner's age and report number are packed into one number, whose minimum Spark can keep in
 # a hash table. The minimum of a struct would make it sort all the pairs.
 _PACK = "cast(age AS decimal(10, 0)) * 20000000000000000000 + 10000000000000000000 + lowest"
@@ -46,21 +49,27 @@ def with_forerunners(events: DataFrame, radius_km: float, window: int) -> DataFr
     )
     # An event looks back over the start of its own slot and the end of the slot before. Both
     # stretches are cut at the event's own second within the slot.
-    in_own_slot = F.col("slots_back") == 0
-    has_part = F.when(in_own_slot, F.col("seconds")[0] < F.col("second")).otherwise(
-        F.element_at("seconds", -1) >= F.col("second")
+    slots_back = F.col("slot") - F.col("stack_slot")
+    in_own_slot = slots_back == 0
+    has_part = (in_own_slot & (F.col("seconds")[0] < F.col("second"))) | (
+        (slots_back == 1) & (F.element_at("seconds", -1) >= F.col("second"))
     )
-    stacks = _seen_from_two_slots(_stacks(events))
-    meetings = join_nearby(events, stacks, ["crime_desc", "slot"], radius_km).where(
-        has_part & ~F.col("owner").eqNullSafe(F.col("report_no"))
+    period, next_period = (time_slot(F.col("slot") + ahead, _PERIOD_SLOTS) for ahead in (0, 1))
+    stacks = (
+        _stacks(events)
+        .withColumn("period", F.explode(F.sequence(period, next_period)))
+        .withColumnRenamed("slot", "stack_slot")
     )
+    meetings = join_nearby(
+        events.withColumn("period", period), stacks, ["crime_desc", "period"], radius_km
+    ).where(has_part & ~F.col("owner").eqNullSafe(F.col("report_no")))
 
     before_cut = F.zeroifnull(F.get("reports_so_far", F.col("cut") - 1))
     reports = F.when(in_own_slot, before_cut).otherwise(
         F.element_at("reports_so_far", -1) - before_cut
     )
     last = F.when(in_own_slot, F.col("cut")).otherwise(F.size("seconds")) - 1
-    age = F.col("second") + F.col("slots_back") * window - F.get("seconds", last)
+    age = F.col("second") + slots_back * window - F.get("seconds", last)
     event = ["event_id", "report_no", "at"]
     counted_once = F.when(F.col("owner").isNull(), F.col("reports")).otherwise(1)
     return (
@@ -74,34 +83,39 @@ def with_forerunners(events: DataFrame, radius_km: float, window: int) -> DataFr
     )
 
 
-def _seen_from_two_slots(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("slots_back", F.explode(F.lit([0, 1]))).withColumn(
-        "slot", F.col("slot") + F.col("slots_back")
+def _owners(events: DataFrame) -> DataFrame:
+    """The reports with differing versions that one event could have within its window."""
+    version = F.xxhash64("at", "lat", "lon")
+    differs = (F.min(version) < F.max(version)).alias("differs")
+    amended = measured(events.groupBy("report_no").agg(differs).where("differs"))
+    return measured(
+        join_lookup(events, amended, ["report_no"], "semi")
+        .withColumn("seen_from", F.explode(F.array("slot", F.col("slot") + 1)))
+        .groupBy("report_no", "crime_desc", "seen_from")
+        .agg(differs)
+        .where("differs")
+        .select("report_no", F.col("report_no").alias("owner"))
+        .distinct()
     )
 
 
 def _stacks(events: DataFrame) -> DataFrame:
     """One row per offence, position and slot, with at most one array entry per second of the slot.
 
-    Counts can be added up only if no report is met twice. A report with differing versions close
-    in time therefore gets stacks of its own, as their `owner`.
+    Counts can be added up only if no report is met twice. A report that could be gets stacks of
+    its own, as their `owner`.
     """
-    differs = F.greatest(*(F.min(column) < F.max(column) for column in ("at", "lat", "lon")))
-    owners = measured(
-        _seen_from_two_slots(events)
-        .groupBy("report_no", "crime_desc", "slot")
-        .agg(differs.alias("differs"))
-        .where("differs")
-        .select("report_no", F.col("report_no").alias("owner"))
-        .distinct()
-    )
-    so_far = F.sum("reports").over(Window.partitionBy(_STACK).orderBy("second"))
+    # Partitioning by the stack's hash lets one shuffle serve both the window and the grouping.
+    stack = ["stack_hash", *_STACK]
+    so_far = F.sum("reports").over(Window.partitionBy(stack).orderBy("second"))
     return (
-        join_lookup(events, owners, ["report_no"], "left")
+        join_lookup(events, _owners(events), ["report_no"], "left")
         .groupBy(*_STACK, "second")
         .agg(F.count_distinct("report_no").alias("reports"), F.min("report_no").alias("lowest"))
+        .withColumn("stack_hash", F.xxhash64(*_STACK))
+        .repartition("stack_hash")
         .withColumn("so_far", so_far)
-        .groupBy(_STACK)
+        .groupBy(stack)
         .agg(F.sort_array(F.collect_list(F.struct("second", "so_far", "lowest"))).alias("entries"))
         .select(
             *_STACK,

@@ -11,7 +11,7 @@ A series needs only enough links to hold it together, so not all linked pairs ar
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import code_set
@@ -29,6 +29,9 @@ from blotter.sources.storage import materialize
 _STACK = ["crime_desc", "chosen", "codes", "lat", "lon", "slot"]
 _BLOCK = ["crime_desc", "chosen", "period"]
 
+# Stacks meet within periods of this many slots, so that few are copied to a second period.
+_PERIOD_SLOTS = 4
+
 
 def series_links(events: DataFrame, radius_km: float, window: int, shared_codes: int) -> DataFrame:
     """Pairs of linked report numbers that connect exactly what all the links would connect."""
@@ -44,7 +47,7 @@ def series_links(events: DataFrame, radius_km: float, window: int, shared_codes:
         crowded = materialize(stacks.groupBy("block").count().where(F.col("count") > crowd_size))
         quiet = join_lookup(stacks, crowded, ["block"], "anti")
         alike = F.size(F.array_intersect("codes", "other.codes")) >= missing
-        neighbours = _neighbours(stacks, quiet, radius_km, window).where(alike)
+        neighbours = _neighbours(stacks, quiet, F.col("codes"), radius_km, window).where(alike)
         links += [inner_links, neighbours.select("report_no", "other.report_no")]
         if crowded.isEmpty():
             return union_all(*links)
@@ -54,7 +57,7 @@ def series_links(events: DataFrame, radius_km: float, window: int, shared_codes:
     # Stacks of one slot in a cube this small are all linked, so one link into each cube is enough.
     cube = F.array(F.col("slot"), *grid_cell(chord_of(radius_km) / math.sqrt(3)))
     cube_links = (
-        _neighbours(stacks, stacks.withColumn("cube", cube), radius_km, window)
+        _neighbours(stacks, stacks, cube.alias("cube"), radius_km, window)
         .groupBy("report_no", "crime_desc", "chosen", "other.cube")
         .agg(F.min("other.report_no").alias("lowest"))
         .select("report_no", "lowest")
@@ -75,20 +78,21 @@ def _stack(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     shared = measured(stacks.where("lowest < highest").select(*_STACK, "lowest"))
     links = join_lookup(rows, shared, _STACK).select("report_no", "lowest")
     stacks = stacks.withColumnRenamed("lowest", "report_no").drop("highest")
-    return stacks.withColumn("period", time_slot(F.col("slot"), 2)), links
+    return stacks.withColumn("period", time_slot(F.col("slot"), _PERIOD_SLOTS)), links
 
 
-def _neighbours(stacks: DataFrame, others: DataFrame, radius_km: float, window: int) -> DataFrame:
+def _neighbours(
+    stacks: DataFrame, others: DataFrame, carried: Column, radius_km: float, window: int
+) -> DataFrame:
     """Each stack with every `other` that has an incident close to one of its own.
 
     A stack spans less than the window, so the ends of the two spans decide that.
     """
     earliest, latest = F.col("other.first_at") - window, F.col("other.last_at") + window
-    periods = F.sequence(time_slot(earliest, 2 * window), time_slot(latest, 2 * window))
-    carried = [c for c in ("report_no", "codes", "first_at", "last_at", "cube") if c in others.columns]
-    visitors = others.select(
-        "crime_desc", "chosen", "lat", "lon", F.struct(*carried).alias("other")
-    ).withColumn("period", F.explode(periods))
+    periods = F.sequence(*(time_slot(end, _PERIOD_SLOTS * window) for end in (earliest, latest)))
+    place = ("crime_desc", "chosen", "lat", "lon")
+    other = F.struct("report_no", "first_at", "last_at", carried).alias("other")
+    visitors = others.select(*place, other).withColumn("period", F.explode(periods))
     return join_nearby(stacks, visitors, _BLOCK, radius_km).where(
         (F.col("report_no") != F.col("other.report_no"))
         & (F.col("last_at") >= earliest)
@@ -108,8 +112,9 @@ def linked_case_series(
 
     A series is named after its lowest report number. Reports without a link are left out.
     """
-    events = with_required(placed_events(spark, data_dir, "mocodes"), codes=code_set(F.col("mocodes")))
-    links = series_links(events, radius_km, within_hours * HOUR, shared_codes)
+    events = placed_events(spark, data_dir, "mocodes")
+    coded = with_required(events, codes=code_set(F.col("mocodes")))
+    links = series_links(coded, radius_km, within_hours * HOUR, shared_codes)
     members = connected_components(links).toDF("report_no", "series_id")
     sizes = members.groupBy("series_id").agg(F.count("*").alias("series_size"))
-    return join_lookup(members, sizes, ["series_id"]).select("report_no", "series_id", "series_size")
+    return join_lookup(members, sizes, ["series_id"]).select(*members.columns, "series_size")

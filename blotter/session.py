@@ -9,8 +9,9 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# The jobs give the same results without these; they only make large runs cheaper.
-RECOMMENDED_SQL_SETTINGS = {
+# The jobs give the same results without these; they only make runs cheaper.
+RECOMMENDED_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
@@ -25,7 +26,7 @@ def build_session(name: str = "blotter", settings: Mapping[str, str] | None = No
     """Start a session. `settings` and the cluster's configuration win over the recommended ones."""
     conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
     given = SparkContext.getOrCreate(conf).getConf()
-    unset = {key: value for key, value in RECOMMENDED_SQL_SETTINGS.items() if not given.contains(key)}
+    unset = {key: value for key, value in RECOMMENDED_SETTINGS.items() if not given.contains(key)}
     return SparkSession.builder.config(map=unset).getOrCreate()
 
 

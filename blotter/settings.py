@@ -34,4 +34,4 @@ INLINE_SITES = Setting("spark.blotter.inlineSites", 64)
 LINES_PER_FILE = Setting("spark.blotter.linesPerFile", 500_000)
 
 # A block of the map with more candidates for a series than this is divided before comparing them.
-CROWDED_BLOCK = Setting("spark.blotter.crowdedBlock", 32)
+CROWDED_BLOCK = Setting("spark.blotter.crowdedBlock", 128)

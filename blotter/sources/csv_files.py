@@ -1,13 +1,11 @@
 """CSV files with a header line."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from blotter.functions.numbers import read_as
-from blotter.operators.columns import project_columns
+from blotter.operators.columns import standard_names
 
 # How a quote inside a quoted field is escaped.
 DOUBLED_QUOTE = '"'
@@ -32,24 +30,29 @@ def typed(texts: DataFrame, schema: StructType) -> DataFrame:
 
 
 def scan_csv(
-    spark: SparkSession,
-    paths: str | list[str],
-    schema: StructType | None = None,
-    escape: str = DOUBLED_QUOTE,
+    spark: SparkSession, paths: list[str], schema: StructType, escape: str = DOUBLED_QUOTE
 ) -> DataFrame:
-    """Read files by field position, one row per data line.
-
-    Without a schema, names come from the header and Spark infers types in an extra pass. That
-    turns a code like 0344 into a number, so the jobs always declare one.
-    """
-    reader = spark.read.options(**csv_options(escape))
-    if schema is None:
-        return reader.csv(paths, inferSchema=True)
-    return typed(reader.schema(as_text(schema)).csv(paths), schema)
+    """Read files by field position, one row per data line, whatever their headers say."""
+    return typed(spark.read.options(**csv_options(escape)).csv(paths, as_text(schema)), schema)
 
 
-def scan_csv_columns(
-    spark: SparkSession, paths: str | list[str], names: Mapping[str, str], escape: str = BACKSLASH
+def scan_csv_by_header(
+    spark: SparkSession, paths: list[str], schema: StructType, escape: str = DOUBLED_QUOTE
 ) -> DataFrame:
-    """Query files of any layout in place. `names` maps the wanted headers to column names."""
-    return project_columns(scan_csv(spark, paths, escape=escape), names)
+    """Read files of any layout, finding the schema's columns by their headers.
+
+    Those come first, and are null if the files lack them. All other columns follow under their own
+    headers, with types that Spark infers in an extra pass. Files whose headers differ fail the read.
+    """
+    if not paths:
+        return scan_csv(spark, paths, schema)
+    reader = spark.read.options(**csv_options(escape), enforceSchema=False)
+    texts = reader.csv(paths)
+    declared = [name in schema.names for name in standard_names(texts).columns]
+    if not all(declared):
+        # Inference would turn a code like 0344 into a number, so declared columns stay text.
+        inferred = reader.csv(paths, inferSchema=True).schema
+        fields = zip(declared, texts.schema, inferred)
+        texts = reader.csv(paths, StructType([text if known else own for known, text, own in fields]))
+    blank = spark.createDataFrame([], as_text(schema)).limit(0)
+    return typed(blank.unionByName(standard_names(texts), allowMissingColumns=True), schema)

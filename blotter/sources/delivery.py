@@ -12,11 +12,19 @@ from pyspark.sql.types import StructType
 
 from blotter.functions.csv_fields import ends_inside_quotes, field_value, is_blank, raw_fields
 from blotter.operators.code_lists import split_code_lines
+from blotter.operators.columns import union_all
 from blotter.operators.joins import join_lookup, measured
 from blotter.schemas import CSV_DATASETS, SCHEMAS
 from blotter.settings import LINES_PER_FILE
-from blotter.sources.csv_files import DOUBLED_QUOTE, scan_csv
-from blotter.sources.storage import fingerprint, fresh_folder, matching_paths, write_once
+from blotter.sources.csv_files import DOUBLED_QUOTE, scan_csv, scan_csv_by_header
+from blotter.sources.storage import (
+    exists,
+    fingerprint,
+    fresh_folder,
+    matching_paths,
+    materialize,
+    write_once,
+)
 from blotter.sources.tables import read_table, table_path
 
 CODE_LIST = "mo_codes"
@@ -30,20 +38,61 @@ def dataset_pattern(source_dir: str, dataset: str) -> str:
     return f"{source_dir}/{{{dataset}*,dataset={dataset}}}"
 
 
+def dataset_paths(spark: SparkSession, source_dir: str, *datasets: str) -> list[str]:
+    """The files and subfolders that a delivery has for the datasets."""
+    patterns = (dataset_pattern(source_dir, dataset) for dataset in datasets)
+    return [path for pattern in patterns for path in matching_paths(spark, pattern)]
+
+
 def read_dataset(
-    spark: SparkSession, source_dir: str, dataset: str, escape: str = DOUBLED_QUOTE
+    spark: SparkSession,
+    source_dir: str,
+    dataset: str,
+    *,
+    escape: str = DOUBLED_QUOTE,
+    by_header: bool = False,
 ) -> DataFrame:
     """A dataset's files as a typed table; empty if the delivery has none."""
-    paths = matching_paths(spark, dataset_pattern(source_dir, dataset))
+    if not exists(spark, source_dir):
+        raise FileNotFoundError(f"There is no delivery at {source_dir}")
+    paths = dataset_paths(spark, source_dir, dataset)
     if dataset == CODE_LIST:
         return split_code_lines(spark.read.text(paths, recursiveFileLookup=True), "value")
-    return scan_csv(spark, paths, SCHEMAS[dataset], escape)
+    scan = scan_csv_by_header if by_header else scan_csv
+    return scan(spark, paths, SCHEMAS[dataset], escape)
+
+
+def read_csv_lines(spark: SparkSession, data_dir: str, source_dir: str | None) -> DataFrame:
+    """The numbered lines of the CSV files in `source_dir`, or else of the data folder's archive."""
+    if source_dir is None:
+        return read_table(spark, data_dir, "csv_lines")
+
+    def lines_of(dataset: str) -> DataFrame:
+        paths = dataset_paths(spark, source_dir, dataset)
+        return spark.read.text(paths, recursiveFileLookup=True).select(
+            F.lit(dataset).alias("dataset"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("value").alias("line_text"),
+        )
+
+    # Tasks read a long file block by block. Ids are consecutive within a block, and the number of
+    # lines in the blocks before it turns them into line numbers.
+    lines = materialize(union_all(*map(lines_of, CSV_DATASETS)))
+    block = ["file_name", "block"]
+    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = lines.groupBy(block).agg((last_line_no - F.max("line_id")).alias("shift"))
+    return (
+        join_lookup(lines, measured(shifts), block)
+        .withColumn("line_no", F.col("line_id") + F.col("shift"))
+        .select(SCHEMAS["csv_lines"].names)
+    )
 
 
 def delivery_fingerprint(spark: SparkSession, source_dir: str) -> str:
     """A text that changes whenever one of the delivery's files does."""
-    patterns = (dataset_pattern(source_dir, dataset) for dataset in DATASETS)
-    return fingerprint(spark, [path for glob in patterns for path in matching_paths(spark, glob)])
+    return fingerprint(spark, dataset_paths(spark, source_dir, *DATASETS))
 
 
 def filled_lines(csv_lines: DataFrame, datasets: Sequence[str] | None = None) -> DataFrame:
@@ -114,7 +163,6 @@ def _write_files(spark: SparkSession, data_dir: str, datasets: Sequence[str], fo
         .partitionBy("dataset", "part")
         .text(folder)
     )
-    return folder
 
 
 def _headers_of_later_parts(lines: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.code_lists import split_code_lines
 from blotter.operators.columns import check_same_types, standard_names, union_all
+from blotter.operators.ordered import number_rows
 from blotter.schemas import ERAS
 from blotter.sources.storage import exists
 
@@ -45,8 +46,13 @@ def read_incidents_with_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_code_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The code list in file order: `line_no`, `mo_code` and `description`."""
-    return split_code_lines(read_table(spark, data_dir, "mo_lines"), "line_text")
+    """The code list with its order: `line_no`, `mo_code` and `description`."""
+    if exists(spark, table_path(data_dir, "mo_lines")):
+        return split_code_lines(read_table(spark, data_dir, "mo_lines"), "line_text")
+    # An ingested code list has no line numbers, but its rows lie in the order of the file.
+    order = ("file_name", "row_index")
+    stored = read_table(spark, data_dir, "mo_codes").select("*", *(f"_metadata.{c}" for c in order))
+    return number_rows(stored, order, "line_no").drop(*order)
 
 
 def read_mo_codes(spark: SparkSession, data_dir: str) -> DataFrame:

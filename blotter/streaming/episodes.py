@@ -20,6 +20,7 @@ from blotter.streaming.sinks import BatchLog, KeyedTable, finish, writer
 
 _GAP_HOURS = 168
 _EPISODE = ["address", "first_at"]
+_SIGHTING_COLUMNS = "address string, at timestamp, report_no bigint"
 
 
 def _week(time: str) -> Column:
@@ -38,25 +39,24 @@ def merge_episodes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
     An address brings at most two rows per calendar week to the window, however busy it is.
     """
-    new_spans = arrived.groupBy("address", _week("at")).agg(
-        F.min("at").alias("first_at"), F.max("at").alias("last_at")
+    new_spans = arrived.groupBy("address", _week("at").alias("week")).agg(
+        F.min("at").alias("start"), F.max("at").alias("end"), F.count("*").alias("arrivals")
     )
     old_spans = join_lookup(stored, arrived.select("address").distinct(), ["address"], "semi")
-    span = ("address", F.col("first_at").alias("start"), F.col("last_at").alias("end"))
-    spans = new_spans.select(*span, F.lit(True).alias("is_new")).union(
-        old_spans.select(*span, F.lit(False))
-    )
-    in_time = Window.partitionBy("address").orderBy("start", "is_new")
+    spans = new_spans.drop("week").union(old_spans.select(*_EPISODE, "last_at", F.lit(0)))
+    is_stored = F.col("arrivals") == 0
+    in_time = Window.partitionBy("address").orderBy("start", "arrivals")
     reached = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("start") <= reached + hours(_GAP_HOURS)
-    absorbed = F.when(~F.col("is_new") & (F.col("start") > F.col("first_at")), F.col("start"))
+    absorbed = F.when(is_stored & (F.col("start") > F.col("first_at")), F.col("start"))
     return (
         spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col("start")))
         .withColumn("first_at", F.max("opens_at").over(in_time))
         .groupBy(_EPISODE)
         .agg(
             F.max("end").alias("last_at"),
-            F.max("is_new").alias("is_touched"),
+            F.bool_or(~is_stored).alias("is_touched"),
+            ((F.count("*") == 1) & (F.sum("arrivals") == 1)).alias("is_single"),
             F.collect_list(absorbed).alias("absorbed"),
         )
         .where("is_touched")
@@ -67,16 +67,17 @@ def merge_episodes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 def episode_changes(touched: DataFrame, sightings: DataFrame) -> DataFrame:
     """The touched episodes with their distinct reports counted, and deletions of the absorbed."""
     weeks = F.explode(F.sequence(_week("first_at"), _week("last_at")))
-    covered = touched.select(*_EPISODE, "last_at", weeks.alias("week"))
+    covered = touched.where(~F.col("is_single")).select(*_EPISODE, "last_at", weeks.alias("week"))
     counted = (
         join_lookup(sightings.withColumn("week", _week("at")), covered, ["address", "week"])
         .groupBy(*_EPISODE, "last_at")
         .agg(F.count_distinct("report_no").alias("report_count"), F.lit(False).alias("deleted"))
     )
+    singles = touched.where("is_single").select(*_EPISODE, "last_at", F.lit(1), F.lit(False))
     absorbed = touched.select(
         "address", F.explode("absorbed").alias("first_at"), F.lit(True).alias("deleted")
     )
-    return counted.unionByName(absorbed, allowMissingColumns=True)
+    return counted.union(singles).unionByName(absorbed, allowMissingColumns=True)
 
 
 def start_address_episodes(
@@ -87,7 +88,7 @@ def start_address_episodes(
     def absorb(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         episodes = episodes_table(spark, out_dir)
-        log = BatchLog(spark, f"{out_dir}/sightings", "address string, at timestamp, report_no bigint")
+        log = BatchLog(spark, f"{out_dir}/sightings", _SIGHTING_COLUMNS)
         log.write(batch.distinct(), batch_id)
         touched = merge_episodes(episodes.read(before=batch_id), log.read([batch_id])).persist()
         try:

@@ -14,6 +14,8 @@ ODD_DATES = [
     "",
     "not a date",
     "1/2/2020 1:00:00 AM",
+    "2020-01-02T13:05:09",
+    "01/02/2020",
     "02/30/2020 01:00:00 AM",
     "01/02/2020 13:00:00 PM",
     "01/02/2020 00:30:00 AM",
@@ -49,6 +51,7 @@ POSITIONS = [
     (41.6, 0.0),
     (None, -101.4),
     (-101.4, 41.6),
+    (41.6, 101.4),
     (-41.5, 78.7),
     (10.0, 179.9995),
     (10.0, -179.9995),

@@ -6,7 +6,9 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from blotter.schemas import INCIDENTS, SCHEMAS, SOURCE_HEADERS
 
@@ -66,12 +68,21 @@ def file_lines(dataset: str, file_name: str, lines: Sequence[str]) -> list[tuple
     return [(file_name, line_no, dataset, text) for line_no, text in enumerate(lines, start=1)]
 
 
+def _arrow_table(rows: Sequence[dict | tuple], schema: StructType) -> pa.Table:
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, to_arrow_schema(schema))
+
+
+def frame(spark: SparkSession, rows: Sequence[dict | tuple], schema: str | StructType) -> DataFrame:
+    """A DataFrame of the rows, in which naive times are UTC."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.createDataFrame(_arrow_table(rows, schema), schema)
+
+
 def write_rows(path: Path, table: str, rows: Sequence[dict | tuple]) -> None:
     """Write rows of one of the stored tables as a Parquet file."""
-    schema = to_arrow_schema(SCHEMAS[table])
-    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(named, schema), path)
+    pq.write_table(_arrow_table(rows, SCHEMAS[table]), path)
 
 
 def write_tables(folder: Path, files: int = 1, **tables: Sequence[dict | tuple]) -> str:
