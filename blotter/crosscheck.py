@@ -9,10 +9,13 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
-def duckdb_sql(job: Callable) -> str | None:
-    """One self-contained statement for the job's result with default options, if it has one."""
-    statement = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    if not statement.is_file():
-        return None
+def with_shared_relations(query: str) -> str:
+    """A self-contained statement for a query over the shared relations."""
     shared = (files("blotter") / "shared_relations.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    return f"{shared}SELECT * FROM (\n{query})"
+
+
+def duckdb_sql(job: Callable) -> str | None:
+    """The statement for a job's result with default options, if it has one."""
+    query = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    return with_shared_relations(query.read_text(encoding="utf-8")) if query.is_file() else None

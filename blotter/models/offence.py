@@ -29,7 +29,7 @@ def train_offence_model(incidents: DataFrame) -> PipelineModel | None:
 
 
 def score_offence(model: PipelineModel | None, incidents: DataFrame) -> DataFrame:
-    """The incidents that have codes, with `predicted_desc` and `confidence`; null without a model."""
+    """The coded incidents with `predicted_desc` and `confidence`; null without a model."""
     if model is None:
         scored = with_codes(incidents).withColumn("predicted_desc", F.lit(None).cast("string"))
         confidence = F.lit(None).cast("double")
@@ -51,4 +51,5 @@ def predict_offence_from_codes(
         model = PipelineModel.load(model_path)
     elif model := train_offence_model(old):
         model.write().overwrite().save(f"{out_dir or fresh_folder(spark, 'model')}/offence_model")
-    return score_offence(model, new).select("report_no", "crime_desc", "predicted_desc", "confidence")
+    scored = score_offence(model, new)
+    return scored.select("report_no", "crime_desc", "predicted_desc", "confidence")

@@ -83,7 +83,9 @@ def theme_mix(model: PipelineModel, coded: DataFrame) -> DataFrame:
     areas = (
         vectorizer.transform(coded)
         .groupBy("area")
-        .agg(F.count("*").alias("coded_incidents"), Summarizer.mean(F.col("features")).alias("mean"))
+        .agg(
+            F.count("*").alias("coded_incidents"), Summarizer.mean(F.col("features")).alias("mean")
+        )
         .withColumn("features", array_to_vector(scaled))
     )
     shares = F.posexplode(vector_to_array(F.col("mix"))).alias("index", "area_share")

@@ -1 +1 @@
-"""DataFrame building blocks that stay spread over the cluster when one key holds much of the data."""
+"""DataFrame building blocks that stay spread over the cluster when one key is very common."""

@@ -61,8 +61,8 @@ def _link_parents_together(links: DataFrame) -> DataFrame:
 def _is_settled(links: DataFrame) -> bool:
     """Whether every node is a root or has one link, which leads to a root."""
     ends = links.select(F.posexplode(F.array("parent", "node")).alias("is_child", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("links"), F.max("is_child").alias("child"))
-    return degrees.where((F.col("child") == 1) & (F.col("links") > 1)).isEmpty()
+    unsettled = (F.max("is_child") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
 def _contract(links: DataFrame) -> DataFrame:

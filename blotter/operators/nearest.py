@@ -72,7 +72,8 @@ class Sites:
         )
 
     def _search(self, points: DataFrame) -> DataFrame:
-        sites = self.table.select("station_lat", "station_lon", "site_no").toDF(*_POSITION, "site_no")
+        sites = self.table.select("station_lat", "station_lon", "site_no")
+        sites = sites.toDF(*_POSITION, "site_no")
         pending = materialize(points.select(_POSITION).distinct())
         nearest = F.min_by("site_no", F.struct("squared_chord", "site_no")).alias("site_no")
         found = []

@@ -24,7 +24,8 @@ def with_positions(histogram: DataFrame, keys: Sequence[str], value: str, count:
 
 def percentile(value: str, percent: int) -> Column:
     """Aggregate: the lowest value that at least `percent` of the rows do not exceed."""
-    return F.min(F.when(F.col("last_position") * 100 >= F.col("known_rows") * percent, F.col(value)))
+    reached = F.col("last_position") * 100 >= F.col("known_rows") * percent
+    return F.min(F.when(reached, F.col(value)))
 
 
 def median(value: str) -> Column:

@@ -130,8 +130,8 @@ def _add_long_matches(sets: DataFrame, known_pairs: DataFrame, threshold: Fracti
             F.xxhash64(F.slice(order, 1, _CODES_PER_BUCKET)).alias("bucket"),
         )
     )
-    leaders = measured(members.where("is_long").groupBy("bucket").agg(F.min("id").alias("match_id")))
-    members = materialize(join_lookup(members, leaders, ["bucket"]))
+    leaders = members.where("is_long").groupBy("bucket").agg(F.min("id").alias("match_id"))
+    members = materialize(join_lookup(members, measured(leaders), ["bucket"]))
     matched = materialize(_one_each(known_pairs.union(confirmed(members))))
 
     unmatched = members.drop("match_id").join(matched, "id", "anti")

@@ -4,7 +4,8 @@ WITH marked AS (
                lag(state) OVER (PARTITION BY report_no ORDER BY changed_at, update_id) AS starts
     FROM updates
 ), numbered AS (
-    SELECT *, sum(starts::INT) OVER (PARTITION BY report_no ORDER BY changed_at, update_id) AS period
+    SELECT *,
+           sum(starts::INT) OVER (PARTITION BY report_no ORDER BY changed_at, update_id) AS period
     FROM marked
 )
 SELECT report_no, period::INT AS period_no, status_desc, withdrawn, min(changed_at) AS valid_from,

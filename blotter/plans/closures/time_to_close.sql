@@ -1,7 +1,7 @@
 WITH durations AS (
     SELECT area, closed_on IS NOT NULL AS closed,
-           greatest(coalesce(closed_on, (SELECT max(changed_at)::DATE FROM updates)) - started_on, 0)
-               AS days
+           greatest(coalesce(closed_on, (SELECT max(changed_at)::DATE FROM updates))
+                    - started_on, 0) AS days
     FROM (
         SELECT *, (SELECT min(changed_at)::DATE FROM updates u
                    WHERE u.report_no = c.report_no AND is_closing AND changed_at >= started_on)

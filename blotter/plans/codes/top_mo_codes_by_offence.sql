@@ -6,7 +6,8 @@ WITH ranked AS (
 )
 SELECT crime_desc, mo_code,
        coalesce((SELECT arg_max(description, line_no) FROM mo_codes m
-                 WHERE m.mo_code = r.mo_code AND description IS NOT NULL), 'Unknown') AS description,
+                 WHERE m.mo_code = r.mo_code AND description IS NOT NULL),
+                'Unknown') AS description,
        incident_count,
        incident_count / (SELECT count(*) FROM incident_rows i WHERE i.crime_desc = r.crime_desc)
            AS offence_share,

@@ -1,7 +1,8 @@
 WITH counts AS (
     SELECT source, count(report_no) AS total_rows,
            count(report_no) FILTER (occurred_at IS NULL) AS bad_date,
-           count(report_no) FILTER ((area IN (SELECT prec FROM stations)) IS NOT TRUE) AS no_station,
+           count(report_no) FILTER ((area IN (SELECT prec FROM stations)) IS NOT TRUE)
+               AS no_station,
            count(report_no) FILTER (crime_desc IS NULL) AS no_offence,
            count(report_no) FILTER (age_group = 'Unknown') AS no_age,
            count(report_no) FILTER (status_desc IS NULL) AS no_status,

@@ -45,7 +45,8 @@ def sort_lines(lines: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
 
 
 def _first_fault() -> Column:
-    unreadable = (F.col("text")[name].isNotNull() & F.col(name).isNull() for name in INCIDENTS.names)
+    text = F.col("text")
+    unreadable = (text[name].isNotNull() & F.col(name).isNull() for name in INCIDENTS.names)
     return (
         F.when((F.col("field_count") != len(INCIDENTS)) | F.col("unclosed_quote"), "field_count")
         .when(F.col("text.report_no").isNull(), "missing_report_no")

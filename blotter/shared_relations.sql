@@ -12,7 +12,8 @@ WITH incident_rows AS (
            year(occurred_at)::INT AS year,
            coalesce(status_desc NOT IN ('UNK', 'Invest Cont'), true) AS is_closed,
            coalesce(contains(crime_desc, 'AGGRAVATED ASSAULT'), false) AS is_assault,
-           coalesce(lat <> 0 AND lon <> 0 AND abs(lat) <= 90 AND abs(lon) <= 180, false) AS is_located,
+           coalesce(lat <> 0 AND lon <> 0 AND abs(lat) <= 90 AND abs(lon) <= 180, false)
+               AS is_located,
            CASE WHEN victim_age > 64 THEN 'Elderly'
                 WHEN victim_age > 24 THEN 'Adults'
                 WHEN victim_age > 17 THEN 'Young Adults'

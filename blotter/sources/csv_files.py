@@ -42,7 +42,7 @@ def scan_csv_by_header(
     """Read files of any layout, finding the schema's columns by their headers.
 
     Those come first, and are null if the files lack them. All other columns follow under their own
-    headers, with types that Spark infers in an extra pass. Files whose headers differ fail the read.
+    headers, with types that Spark infers in an extra pass. All files must have the same header.
     """
     if not paths:
         return scan_csv(spark, paths, schema)
@@ -52,7 +52,8 @@ def scan_csv_by_header(
     if not all(declared):
         # Inference would turn a code like 0344 into a number, so declared columns stay text.
         inferred = reader.csv(paths, inferSchema=True).schema
-        fields = zip(declared, texts.schema, inferred)
-        texts = reader.csv(paths, StructType([text if known else own for known, text, own in fields]))
+        choices = zip(declared, texts.schema, inferred)
+        fields = [text if known else guess for known, text, guess in choices]
+        texts = reader.csv(paths, StructType(fields))
     blank = spark.createDataFrame([], as_text(schema)).limit(0)
     return typed(blank.unionByName(standard_names(texts), allowMissingColumns=True), schema)

@@ -65,12 +65,13 @@ def start_closure_windows(
     """
     watermark = ("received_at", "1 day")
     late = F.col("received_at") > F.col("changed_at") + hours(_WEEK_HOURS)
+    closing = closes_case(F.col("status_desc"), F.col("withdrawn"))
     windows = (
         drop_copies(updates.where(~late), watermark)
         .groupBy(F.window("changed_at", "7 days", "1 day"))
         .agg(
             F.count("*").alias("update_count"),
-            F.count_if(closes_case(F.col("status_desc"), F.col("withdrawn"))).alias("closing_count"),
+            F.count_if(closing).alias("closing_count"),
             F.count_if("withdrawn").alias("withdrawn_count"),
         )
         .withColumn("window_start", utc_day(F.col("window.start")))

@@ -56,7 +56,8 @@ def replay_in_order(rows: DataFrame, time: str, folder: str) -> Iterator[DataFra
         path = f"{folder}/wave-{wave:06d}"
         if not is_finished(spark, path):
             start, end = (F.timestamp_seconds(F.lit(first + n * length)) for n in (wave, wave + 1))
-            rows.where((F.col(time) >= start) & (F.col(time) < end)).write.parquet(path, "overwrite")
+            due = rows.where((F.col(time) >= start) & (F.col(time) < end))
+            due.write.mode("overwrite").parquet(path)
         yield spark.readStream.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
 
 

@@ -76,8 +76,9 @@ def start_weapon_distances(
 ) -> StreamingQuery:
     """Publish each division's running weapon matches and mean distance after each batch."""
     totals = weapon_distances_by_division(incidents, mo_codes, stations)
-    write = weapon_distances_log(incidents.sparkSession, out_dir).write
-    return writer(totals, out_dir, "weapon_distances", "complete", every).foreachBatch(write).start()
+    editions = weapon_distances_log(incidents.sparkSession, out_dir)
+    query = writer(totals, out_dir, "weapon_distances", "complete", every)
+    return query.foreachBatch(editions.write).start()
 
 
 def _replay_incidents(spark: SparkSession, data_dir: str, out_dir: str, *columns: str) -> DataFrame:

@@ -86,7 +86,7 @@ class KeyedTable:
         self.columns = self._changes.schema.names[:-2]
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows, one per key. Those with a true column `deleted` remove their key."""
+        """Store a batch's rows, one per key. Those marked `deleted` remove their key."""
         self._changes.write(self._logged(rows, batch_id), batch_id)
         if (batch_id + 1) % self.batches_per_snapshot == 0:
             earlier = self._snapshots.batch_ids(before=batch_id)

@@ -117,7 +117,8 @@ def _update(rng: random.Random, update_id: int) -> tuple:
     changed_at = _time(rng) + timedelta(days=rng.choice([0, 0, 0, 2, 30, 90, 330]))
     delay = timedelta(hours=rng.choice([-900, 0, 1, 168, 2000]), seconds=rng.choice([0, 0, 1]))
     withdrawn = rng.random() < 0.15
-    return update_id, _report_no(rng), changed_at, changed_at + delay, rng.choice(STATUSES), withdrawn
+    received_at = changed_at + delay
+    return update_id, _report_no(rng), changed_at, received_at, rng.choice(STATUSES), withdrawn
 
 
 def _census_row(rng: random.Random) -> tuple:
@@ -145,7 +146,8 @@ def _delivered_lines(rng: random.Random, header: str, rows: list[tuple]) -> list
             odd = [None, "N/A", "07", "+7", " 7", "7.0", "1e1", "NaN", "3000000000", "9" * 20]
             values[rng.randrange(len(values))] = rng.choice(odd)
         line = csv_line(values)
-        broken = [line + ",more", csv_line(values[:2]), csv_line(values[:-1]) + ',"1', "", "  ", header]
+        unclosed = csv_line(values[:-1]) + ',"1'
+        broken = [line + ",more", csv_line(values[:2]), unclosed, "", "  ", header]
         lines += [rng.choice(broken) if rng.random() < 0.2 else line] * rng.choice([1, 1, 1, 2])
     return lines
 

@@ -8,7 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from blotter.crosscheck import duckdb_sql
+from blotter.crosscheck import duckdb_sql, with_shared_relations
 from blotter.schemas import SCHEMAS
 
 _DUCKDB_TYPES = {"string": "VARCHAR", "int": "INTEGER"}
@@ -40,7 +40,8 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
     sizes = f"{len(actual)} rows against {len(expected)} expected"
     for got, wanted in zip(actual, expected):
-        assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"{got} != {wanted}; {sizes}"
+        equal = len(got) == len(wanted) and all(map(_same, got, wanted))
+        assert equal, f"{got} != {wanted}; {sizes}"
     assert len(actual) == len(expected), sizes
 
 
@@ -55,6 +56,16 @@ def duckdb_rows(data_dir: str, sql: str) -> list[tuple]:
     return connection.sql(sql).fetchall()
 
 
+def exact_rows(data_dir: str, query: str) -> list[tuple]:
+    """Run a query that may use the relations that the jobs' statements share."""
+    return duckdb_rows(data_dir, with_shared_relations(query))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, as `explain` prints it."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def assert_matches_sql(result: DataFrame, job: Callable, data_dir: str) -> None:
     """The result has the names, types and rows of the job's DuckDB statement."""
     sql = duckdb_sql(job)

@@ -80,9 +80,11 @@ def frame(spark: SparkSession, rows: Sequence[dict | tuple], schema: str | Struc
 
 
 def write_rows(path: Path, table: str, rows: Sequence[dict | tuple]) -> None:
-    """Write rows of one of the stored tables as a Parquet file."""
+    """Write rows of one of the stored tables as a Parquet file, which appears all at once."""
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(rows, SCHEMAS[table]), path)
+    hidden = path.with_name(f".{path.name}")
+    pq.write_table(_arrow_table(rows, SCHEMAS[table]), hidden)
+    hidden.rename(path)
 
 
 def write_tables(folder: Path, files: int = 1, **tables: Sequence[dict | tuple]) -> str:
@@ -92,3 +94,11 @@ def write_tables(folder: Path, files: int = 1, **tables: Sequence[dict | tuple])
             rows = list(tables.get(name, ()))[part::files]
             write_rows(folder / f"{name}.parquet" / f"part-{part}.parquet", name, rows)
     return str(folder)
+
+
+def write_files(folder: Path, files: dict[str, Sequence[str]]) -> str:
+    """Write text files, given by their path within the folder and their lines."""
+    for name, lines in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return str(folder)

@@ -1,12 +1,13 @@
-"""Every job on sample, awkward and empty tables, compared with its DuckDB statement if it has one."""
+"""Every job on sample, awkward and empty tables, against its DuckDB statement if it has one."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from blotter.catalog import JOBS
 from blotter.crosscheck import duckdb_sql
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, plan_of, rows_of
 
 # The session and the data folder of each scenario, as fixture names.
 SCENARIOS = {
@@ -28,6 +29,7 @@ CASES = [
 def check_job(name, spark, data_dir):
     job = JOBS[name]
     result = job(spark, data_dir)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin", plan_of(result))
     if duckdb_sql(job):
         assert_matches_sql(result, job, data_dir)
     else:
@@ -37,7 +39,8 @@ def check_job(name, spark, data_dir):
 @pytest.fixture(scope="module")
 def checks(request):
     """The selected cases, run a few at a time: on small tables Spark mostly plans and waits."""
-    selected = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    items = request.session.items
+    selected = [item.callspec.params for item in items if item.parent is request.node]
     pool = ThreadPoolExecutor(max_workers=5)
     yield {
         (case["scenario"], case["name"]): pool.submit(

@@ -94,12 +94,13 @@ def test_only_exact_open_statuses_are_open(spark):
 
 
 def test_addresses_are_compared_without_case_or_spacing(spark):
-    expected = {" 1  cañada   st ": "1 CAÑADA ST", "a\tb": "A\tB", "   ": None, "": None, None: None}
-    assert_maps(spark, cases.normal_address, expected)
+    expected = {" 1  cañada   st ": "1 CAÑADA ST", "a\tb": "A\tB"}
+    assert_maps(spark, cases.normal_address, expected | dict.fromkeys(["   ", "", None]))
 
 
 def test_pieces_keep_what_sets_drop(spark):
-    assert_maps(spark, codes.code_pieces, {"2  1 2 ": ["2", "", "1", "2", ""], "": [""], None: None})
+    pieces = ["2", "", "1", "2", ""]
+    assert_maps(spark, codes.code_pieces, {"2  1 2 ": pieces, "": [""], None: None})
     assert_maps(spark, codes.code_set, {"2  1 2 ": ["1", "2"], "": [], None: None})
 
 

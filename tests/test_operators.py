@@ -51,7 +51,8 @@ def tasks_holding(rows):
 def test_lookup_join_equals_a_plain_join(any_spark, how):
     facts = skewed_rows(any_spark)
     lookup = frame(any_spark, [(0, "a"), (0, "b"), (5, "c"), (None, "d")], "key int, value string")
-    assert_same_rows(join_lookup(facts, lookup, ["key"], how), rows_of(facts.join(lookup, "key", how)))
+    plain = facts.join(lookup, "key", how)
+    assert_same_rows(join_lookup(facts, lookup, ["key"], how), rows_of(plain))
 
 
 def test_salted_join_spreads_a_hot_key(large_data_spark):
@@ -159,7 +160,8 @@ def test_nearest_site_is_the_preferred_of_the_closest(any_spark):
     sites = [(name, *place) for name, place in enumerate(places + places[:5]) if place[0] < 90]
     points = [point for region in REGIONS for point in scatter(rng, region, 0.05, 60)]
     table = frame(any_spark, sites, "name int, station_lat double, station_lon double")
-    found = Sites(table, [F.desc("name")]).join_nearest(frame(any_spark, points, "lat double, lon double"))
+    positions = frame(any_spark, points, "lat double, lon double")
+    found = Sites(table, [F.desc("name")]).join_nearest(positions)
     assert_same_rows(
         found.select("lat", "lon", "name"),
         [(*p, min(sites, key=lambda s: (great_circle_km(*p, *s[1:]), -s[0]))[0]) for p in points],
@@ -188,7 +190,8 @@ def test_median_is_within_its_promised_error_on_hard_layouts(any_spark):
         layout = layouts[row.key]
         assert row.points == len(layout)
         assert row.start_km == pytest.approx(mean_km(layout, *layout[-1]), abs=1e-6)
-        assert row.mean_km == pytest.approx(mean_km(layout, row.centre_lat, row.centre_lon), abs=1e-6)
+        centre = (row.centre_lat, row.centre_lon)
+        assert row.mean_km == pytest.approx(mean_km(layout, *centre), abs=1e-6)
         assert row.mean_km <= least_mean_km(layout) * 1.001 + 0.001
 
 
