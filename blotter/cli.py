@@ -12,7 +12,7 @@ from typing import get_args, get_origin
 
 from blotter.catalog import JOBS, Job
 from blotter.session import build_session
-from blotter.sources.tables import write_parquet
+from blotter.sources.storage import exists
 
 
 def _reader(annotation: object) -> dict:
@@ -40,7 +40,7 @@ def _add_job(commands, name: str, job: Job) -> None:
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     parser.add_argument("data_dir", help="the folder that holds the Parquet tables")
-    parser.add_argument("--save", metavar="PATH", help="write the whole result here, as Parquet")
+    parser.add_argument("--save", metavar="PATH", help="a new folder for the result, as Parquet")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="default: 20")
     for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:
@@ -65,7 +65,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, store its result if asked to, and print the first rows."""
     options = vars(build_parser().parse_args(arguments))
     name, save, show = (options.pop(option) for option in ("job", "save", "show"))
-    result = JOBS[name](build_session(f"blotter {name}"), **options)
+    spark = build_session(f"blotter {name}")
+    if save and exists(spark, save):
+        raise SystemExit(f"{save} exists already")
+    result = JOBS[name](spark, **options)
     if save:
-        result = write_parquet(result, save)
+        result.write.parquet(save)
+        result = spark.read.parquet(save)
     result.show(show, truncate=False)

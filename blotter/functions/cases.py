@@ -54,4 +54,5 @@ def age_group(age: Column, bands: Sequence[Band] = AGE_BANDS) -> Column:
 def normal_address(address: Column) -> Column:
     """The address in upper case with single inner spaces; null if nothing is left."""
     trimmed = F.trim(address)
-    return F.upper(F.regexp_replace(F.when(trimmed != "", trimmed), "  +", " "))
+    squeezed = F.when(trimmed.contains("  "), F.regexp_replace(trimmed, " +", " "))
+    return F.upper(squeezed.when(trimmed != "", trimmed))

@@ -28,6 +28,15 @@ def utc_day(time: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / DAY).cast("int"))
 
 
+def source_text(time: Column) -> Column:
+    """A time as the source would write it. `date_format` would shift it to the session's zone."""
+    second = F.pmod(F.unix_seconds(time), DAY)
+    hour, minute = F.floor(second / HOUR), F.floor(second / 60) % 60
+    half = F.when(hour < 12, "AM").otherwise("PM")
+    clock = F.format_string(" %02d:%02d:%02d %s", (hour + 11) % 12 + 1, minute, second % 60, half)
+    return F.concat(F.date_format(utc_day(time), "MM/dd/yyyy"), clock)
+
+
 def event_day(text: Column) -> Column:
     """The calendar day in source text; null if the text is invalid."""
     return utc_day(event_time(text))

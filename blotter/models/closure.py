@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from blotter.functions.cases import is_closed
 from blotter.functions.codes import code_set
 from blotter.functions.dates import event_day
+from blotter.operators.skew import use_all_cores
 from blotter.sources.storage import fresh_folder
 from blotter.sources.tables import read_eras
 
@@ -58,7 +59,7 @@ def predict_case_closure(
 
     The model is stored in `<out_dir>/closure_model`. Give that as `model_path` to score only.
     """
-    old, new = read_eras(spark, data_dir)
+    old, new = map(use_all_cores, read_eras(spark, data_dir))
     if model_path:
         model = PipelineModel.load(model_path)
     elif model := train_closure_model(old):

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators.code_lists import with_codes
+from blotter.operators.skew import use_all_cores
 from blotter.sources.storage import fresh_folder
 from blotter.sources.tables import read_eras
 
@@ -46,7 +47,7 @@ def predict_offence_from_codes(
 
     The model is stored in `<out_dir>/offence_model`. Give that as `model_path` to score only.
     """
-    old, new = read_eras(spark, data_dir)
+    old, new = map(use_all_cores, read_eras(spark, data_dir))
     if model_path:
         model = PipelineModel.load(model_path)
     elif model := train_offence_model(old):

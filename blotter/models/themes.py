@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.code_lists import with_codes
+from blotter.operators.skew import use_all_cores
 from blotter.plans.codes.dictionary import with_descriptions
 from blotter.sources.storage import fresh_folder, materialize
 from blotter.sources.tables import read_code_lines, read_incidents
@@ -112,8 +113,7 @@ def mo_themes(
     """
     nothing = spark.createDataFrame([], _COLUMNS)
     coded = with_codes(read_incidents(spark, data_dir)).select("area", "codes")
-    # Learning is heavy for the few bytes it reads, so the rows are dealt out evenly first.
-    coded = materialize(coded.repartition(int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    coded = materialize(use_all_cores(coded))
     model = train_theme_model(coded, themes, seed)
     if model is None:
         return nothing

@@ -58,8 +58,3 @@ def count_listed_codes(incidents: DataFrame, codes: DataFrame, name: str) -> Dat
 def with_codes(incidents: DataFrame) -> DataFrame:
     """The incidents that have a code, with the sorted set of their `codes`."""
     return incidents.where(F.trim("mocodes") != "").withColumn("codes", code_set(F.col("mocodes")))
-
-
-def count_code_sets(incidents: DataFrame) -> DataFrame:
-    """Each non-empty set of `codes` once, with its number of `incidents`."""
-    return with_codes(incidents).groupBy("codes").agg(F.count("*").alias("incidents"))

@@ -16,7 +16,10 @@ _JOIN_KINDS = ("inner", "left", "semi", "anti")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the table is known to be small enough to copy to every executor."""
+    """Whether the table is known to be small enough to copy to every executor.
+
+    The estimate does not see rows that `explode` adds, so materialize or cache such a table first.
+    """
     return estimated_bytes(rows) <= BROADCAST_BYTES.of(rows.sparkSession)
 
 

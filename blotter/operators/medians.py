@@ -1,13 +1,12 @@
 """The point with the least mean distance to each group of points, found with a proof of accuracy.
 
 A pass sums a group's points into cells that are fine near a trial centre and coarse far from it,
-so a group of any size becomes a summary of bounded size. A cell's centroid is never farther from
-any place than its points are on average. The summary's best value is therefore a lower bound for
-the true one, and its best place is the next trial centre. Two passes usually suffice.
+so a group of any size becomes a summary of a few thousand rows. A cell's centroid is never farther
+from any place than its points are on average, so the summary's best value is a lower bound for the
+true one. A trial centre is accepted once it comes close enough to that bound, usually in the
+second pass; otherwise the summary gives the next one.
 """
 
-from itertools import count
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,9 +18,14 @@ from blotter.operators.columns import union_all
 from blotter.operators.joins import join_lookup
 from blotter.sources.storage import materialize
 
+# In each pass, how many times smaller a cell is than its distance from the trial centre.
+_RESOLUTIONS = (8, 8, 16, 16, 32, 32, 64, 64)
+
 # Cells stop shrinking this close to the trial centre.
 _FINEST_KM = 0.001
 
+_TRIAL = ("centre_lat", "centre_lon", "start_km")
+
 
 def geometric_medians(
     points: DataFrame,
@@ -38,77 +42,80 @@ def geometric_medians(
     proven = F.col("mean_km") <= F.col("bound_km") * (1 + relative_error) + absolute_error_km
     centres = starts.withColumn("start_km", F.lit(None).cast("double"))
     accepted = []
-    for pass_no in count():
-        cells = _sum_into_cells(points, centres, key, resolution=4 << max(pass_no, 1))
+    for resolution in _RESOLUTIONS:
+        cells = _sum_into_cells(points, centres, key, resolution)
         trials = materialize(_solve_summaries(cells, key))
-        accepted.append(trials.where(proven).drop("bound_km", "next_lat", "next_lon"))
-        centres = trials.where(~proven).select(
-            key,
-            F.col("next_lat").alias("centre_lat"),
-            F.col("next_lon").alias("centre_lon"),
-            "start_km",
-        )
+        accepted.append(trials.where(proven).select(key, *_TRIAL, "points", "mean_km"))
+        centres = trials.where(~proven).select(key, "next_lat", "next_lon", "start_km")
+        centres = centres.toDF(key, *_TRIAL)
         if centres.isEmpty():
             return union_all(*accepted)
+    raise RuntimeError(f"Could not prove the wanted accuracy for {centres.first()}")
 
 
 def _sum_into_cells(points: DataFrame, centres: DataFrame, key: str, resolution: int) -> DataFrame:
     point, centre = (F.col("lat"), F.col("lon")), (F.col("centre_lat"), F.col("centre_lon"))
-    side = F.pow(2.0, "level") / (resolution * EARTH_RADIUS_KM)
+    in_km = {axis: part * EARTH_RADIUS_KM for axis, part in unit_vector(*point).items()}
+    ring = F.pow(2.0, F.floor(F.log2(F.greatest("km", F.lit(_FINEST_KM)))))
     return (
         join_lookup(points.select(key, "lat", "lon"), centres, [key])
-        .withColumns({**unit_vector(*point), "km": haversine_km(*point, *centre)})
-        .withColumn("level", F.floor(F.log2(F.greatest("km", F.lit(_FINEST_KM)))))
-        .groupBy(key, "level", *(F.floor(F.col(axis) / side) for axis in AXES))
+        .withColumns({**in_km, "km": haversine_km(*point, *centre)})
+        .withColumn("side", ring / resolution)
+        .groupBy(key, "side", *(F.floor(F.col(axis) / F.col("side")) for axis in AXES))
         .agg(
             F.count("*").alias("points"),
             F.sum("km").alias("km"),
+            sum(F.var_pop(axis) for axis in AXES).alias("variance"),
             *(F.avg(axis).alias(axis) for axis in AXES),
-            *(F.first(name).alias(name) for name in ("centre_lat", "centre_lon", "start_km")),
+            *(F.first(name).alias(name) for name in _TRIAL),
         )
-        .select(key, "centre_lat", "centre_lon", "start_km", "points", "km", *AXES)
+        .select(key, *_TRIAL, "points", "km", "variance", *AXES)
     )
 
 
 def _solve_summaries(cells: DataFrame, key: str) -> DataFrame:
+    schema = StructType(list(cells.select(key, *_TRIAL, "points").schema))
+    for name in ("mean_km", "bound_km", "next_lat", "next_lon"):
+        schema.add(name, "double")
     smoothing_km = _FINEST_KM / 10
     # Blends of Weiszfeld's step, which always descends, with Newton's, which converges fast.
     blends = 1 - 0.25 ** np.arange(16)
 
-    def solve(summary: pd.DataFrame) -> pd.DataFrame:
-        total = summary["points"].sum()
-        weights = summary["points"].to_numpy() / total
-        places = summary[list(AXES)].to_numpy() * EARTH_RADIUS_KM
+    def descend(places: np.ndarray, weights: np.ndarray, variances: np.ndarray | float):
+        """The best place for blurred points, and a lower bound for its mean distance."""
 
         def distances(centre: np.ndarray) -> np.ndarray:
-            return np.sqrt(np.square(places - centre).sum(axis=1) + smoothing_km**2)
+            return np.sqrt(np.square(places - centre).sum(axis=1) + variances + smoothing_km**2)
 
         best = weights @ places
-        bound_km = 0.0
         for _ in range(100):
             km = distances(best)
             directions = (places - best) / km[:, None]
             pull = weights @ directions
             slope = np.linalg.norm(pull)
-            # By convexity, since the optimum is no farther away than the two mean distances.
-            bound_km = max(bound_km, weights @ km * (1 - slope) / (1 + slope) - smoothing_km)
             if slope < 1e-5:
                 break
             stiffness = np.eye(3) * (weights / km).sum()
             slack = (directions.T * (weights / km)) @ directions
             steps = (np.linalg.solve(stiffness - blend * slack, pull) for blend in blends)
             best = min((best + step for step in steps), key=lambda at: weights @ distances(at))
+        # By convexity, since the optimum is no farther away than the two mean distances together.
+        return best, weights @ km * (1 - slope) / (1 + slope) - smoothing_km
 
+    def solve(summary: pd.DataFrame) -> pd.DataFrame:
+        total = summary["points"].sum()
+        places, weights = summary[list(AXES)].to_numpy(), summary["points"].to_numpy() / total
+        _, bound_km = descend(places, weights, 0.0)
+        # Without its variance, a far cluster would pass for one point and attract the next centre.
+        (x, y, z), _ = descend(places, weights, summary["variance"].to_numpy())
         mean_km = summary["km"].sum() / total
-        return summary.head(1).fillna({"start_km": mean_km}).assign(
+        trial = summary.head(1).fillna({"start_km": mean_km})
+        return trial.assign(
             points=total,
             mean_km=mean_km,
             bound_km=bound_km,
-            next_lat=np.degrees(np.arctan2(best[2], np.hypot(best[0], best[1]))),
-            next_lon=np.degrees(np.arctan2(best[1], best[0])),
+            next_lat=np.degrees(np.arctan2(z, np.hypot(x, y))),
+            next_lon=np.degrees(np.arctan2(y, x)),
         )[schema.names]
 
-    schema = StructType(list(cells.drop("km", *AXES).schema))
-    for name in ("mean_km", "bound_km", "next_lat", "next_lon"):
-        schema.add(name, "double")
     return cells.groupBy(key).applyInPandas(solve, schema)

@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import join_lookup, join_salted, measured
+from blotter.operators.joins import join_lookup, join_salted
 from blotter.sources.storage import materialize
 
 # Sets up to this size have few enough subsets to list.
@@ -131,7 +131,7 @@ def _add_long_matches(sets: DataFrame, known_pairs: DataFrame, threshold: Fracti
         )
     )
     leaders = members.where("is_long").groupBy("bucket").agg(F.min("id").alias("match_id"))
-    members = materialize(join_lookup(members, measured(leaders), ["bucket"]))
+    members = materialize(join_lookup(members, materialize(leaders), ["bucket"]))
     matched = materialize(_one_each(known_pairs.union(confirmed(members))))
 
     unmatched = members.drop("match_id").join(matched, "id", "anti")

@@ -72,3 +72,14 @@ def merge_group() -> Column:
     Every input task makes a sketch, and in one level a single task would have to merge them all.
     """
     return F.spark_partition_id() % _MERGE_GROUPS
+
+
+def use_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to every core before work that is heavy per row.
+
+    A large input has enough partitions already and is not shuffled.
+    """
+    spark = rows.sparkSession
+    if estimated_bytes(rows) > SMALL_INPUT_BYTES.of(spark):
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism)

@@ -7,36 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import code_pieces
-from blotter.operators.code_lists import count_code_sets
+from blotter.operators.code_lists import with_codes
 from blotter.operators.itemsets import choose_next_code, frequent_sets
+from blotter.operators.joins import join_lookup
 from blotter.operators.similar_sets import match_similar_sets
 from blotter.sources.storage import materialize
 from blotter.sources.tables import read_incidents
 
 
+def _code_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """Each non-empty set of `codes` once with its number of `incidents`, and the sum of those."""
+    coded = with_codes(read_incidents(spark, data_dir))
+    code_sets = materialize(coded.groupBy("codes").agg(F.count("*").alias("incidents")))
+    return code_sets, code_sets.agg(F.sum("incidents")).first()[0] or 0
+
+
 def mo_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count which codes occur together; `lift` says how much more often than by chance.
 
     Equal lists are counted first and expanded once, and pairs are summed before they are shuffled.
     """
-    # The empty code joins every list, twice: its pairs count each code, and all coded incidents.
-    padded = F.concat(F.array(F.lit(""), F.lit("")), "codes")
-    lists = count_code_sets(read_incidents(spark, data_dir))
-    counts = materialize(
-        choose_next_code(lists.withColumns({"chosen": F.lit(""), "codes": padded}))
-        .select(F.col("chosen").alias("code_a"), F.explode("codes").alias("code_b"), "incidents")
-        .groupBy("code_a", "code_b")
+    code_sets, coded = _code_sets(spark, data_dir)
+    uses = choose_next_code(code_sets.withColumn("chosen", F.lit("")))
+    singles = materialize(uses.groupBy("chosen").sum("incidents"))
+    pairs = (
+        uses.withColumn("code_b", F.explode("codes"))
+        .groupBy(F.col("chosen").alias("code_a"), "code_b")
         .agg(F.sum("incidents").alias("pair_count"))
     )
-    singles = counts.where(F.col("code_a") == "").select("code_b", F.expr("pair_count div 2"))
-    coded = counts.where(F.col("code_b") == "").select(F.sum("pair_count").cast("double")).scalar()
-    lift = F.col("pair_count") * coded / (F.col("count_a").cast("double") * F.col("count_b"))
-    return (
-        counts.where(F.col("code_a") != "")
-        .join(singles.toDF("code_a", "count_a"), "code_a")
-        .join(singles.toDF("code_b", "count_b"), "code_b")
-        .select("code_a", "code_b", "pair_count", "count_a", "count_b", lift.alias("lift"))
-    )
+    for side in "ab":
+        pairs = join_lookup(pairs, singles.toDF(f"code_{side}", f"count_{side}"), [f"code_{side}"])
+    lift = F.col("pair_count") * float(coded) / (F.col("count_a").cast("double") * F.col("count_b"))
+    return pairs.select("code_a", "code_b", "pair_count", "count_a", "count_b", lift.alias("lift"))
 
 
 def frequent_mo_sets(
@@ -51,8 +53,7 @@ def frequent_mo_sets(
 
     `support` is the share of the incidents with any code that have the whole combination.
     """
-    code_sets = materialize(count_code_sets(read_incidents(spark, data_dir)))
-    coded = code_sets.agg(F.sum("incidents")).first()[0] or 0
+    code_sets, coded = _code_sets(spark, data_dir)
     needed = max(min_incidents, math.ceil(coded * Fraction(str(min_support))))
     return frequent_sets(code_sets, needed, max_size).select(
         F.col("chosen").alias("mo_set"),

@@ -8,8 +8,8 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions.cases import intended_open_status
-from blotter.functions.dates import DAY, event_time, utc_day, utc_time
+from blotter.functions.cases import intended_open_status, is_closed
+from blotter.functions.dates import event_time, source_text, utc_time
 from blotter.functions.geo import has_coordinates, is_located, nearest_km
 from blotter.plans.places.distances import station_sites, with_own_station
 from blotter.sources.tables import read_incidents, read_table
@@ -22,25 +22,14 @@ _OTHER_TIME_FORMATS = {
 }
 
 
-def repaired_time(text: Column) -> Column:
-    """An invalid time that can still be read, in the usual form. A bare day becomes midnight."""
+def lenient_time(text: Column) -> Column:
+    """The time in text of one of the other formats. A bare day gives its midnight."""
     trimmed = F.trim(text)
     readings = (
         F.when(trimmed.rlike(rf"\A{shape}\z"), utc_time(trimmed, time_format))
         for time_format, shape in _OTHER_TIME_FORMATS.items()
     )
-    time = F.coalesce(*readings)
-    second = F.pmod(F.unix_seconds(time), DAY)
-    hour = F.floor(second / 3600)
-    clock = F.format_string(
-        " %02d:%02d:%02d %s",
-        (hour + 11) % 12 + 1,
-        F.floor(second / 60) % 60,
-        second % 60,
-        F.when(hour < 12, "AM").otherwise("PM"),
-    )
-    rewritten = F.concat(F.date_format(utc_day(time), "MM/dd/yyyy"), clock)
-    return F.when(event_time(text).isNull(), rewritten)
+    return F.coalesce(*readings)
 
 
 def repaired_codes(mocodes: Column) -> Column:
@@ -52,25 +41,27 @@ def repaired_codes(mocodes: Column) -> Column:
 
 def suggest_text_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Propose a correction for each misformed date, code list and open status."""
-    repairs = {
-        "date_occ": repaired_time,
-        "date_rptd": repaired_time,
-        "mocodes": repaired_codes,
-        "status_desc": intended_open_status,
+    suspect = {
+        "date_occ": event_time(F.col("date_occ")).isNull(),
+        "date_rptd": event_time(F.col("date_rptd")).isNull(),
+        "mocodes": ~F.col("mocodes").rlike(r"\A\d{4}(?: \d{4})*+\z"),
+        "status_desc": is_closed(F.col("status_desc")),
     }
-    proposals = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.col(name).alias("filed_text"),
-            repair(F.col(name)).alias("repaired_text"),
-        )
-        for name, repair in repairs.items()
+    column, text = F.col("column_name"), F.col("filed_text")
+    repaired = (
+        F.when(column == "mocodes", repaired_codes(text))
+        .when(column == "status_desc", intended_open_status(text))
+        .otherwise(source_text(F.col("time")))
     )
-    return (
+    doubtful = (
         read_incidents(spark, data_dir)
-        .select("report_no", F.inline(F.array(*proposals)))
-        .where(F.col("repaired_text") != F.col("filed_text"))
+        .withColumns({name: F.when(doubt, F.col(name)) for name, doubt in suspect.items()})
+        .unpivot("report_no", list(suspect), "column_name", "filed_text")
+        .where(text.isNotNull())
+        .withColumn("time", F.when(column.startswith("date"), lenient_time(text)))
     )
+    proposals = with_required(doubtful, repaired_text=repaired)
+    return proposals.where(F.col("repaired_text") != text).drop("time")
 
 
 def suggest_position_repairs(

@@ -33,22 +33,29 @@ def ingest_to_parquet(
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The exact numbers of rows, of values and of distinct values in every column."""
 
-    def profile(name: str, table: DataFrame) -> DataFrame:
+    def cells(name: str, table: DataFrame) -> DataFrame:
         # Headers may hold dots or backticks, so columns are addressed by number.
         table = table.toDF(*map(str, range(len(table.columns))))
-        columns = (
-            F.struct(
-                F.lit(name).alias("table_name"),
-                F.lit(column_no).alias("column_no"),
-                F.count("*").alias("row_count"),
-                F.count(column).alias("filled_count"),
-                F.count_distinct(column).alias("distinct_count"),
-            )
-            for column_no, column in enumerate(table.columns, start=1)
+        # Adding 0 makes -0.0 read like 0.0.
+        values = (F.col(c) + 0 if kind == "double" else F.col(c) for c, kind in table.dtypes)
+        texts = F.array(*(value.cast("string") for value in values))
+        # A cell of no weight per column keeps the columns of an empty table in the result.
+        blanks = table.sparkSession.range(len(table.columns), numPartitions=1)
+        return (
+            table.select(F.lit(name), F.posexplode(texts), F.lit(1))
+            .union(blanks.select(F.lit(name), F.col("id").cast("int"), F.lit(None), F.lit(0)))
+            .toDF("table_name", "index", "value", "weight")
         )
-        return table.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
-    return union_all(*(profile(name, table) for name, table in tables.items()))
+    return (
+        union_all(*(cells(name, table) for name, table in tables.items()))
+        .groupBy("table_name", (F.col("index") + 1).alias("column_no"))
+        .agg(
+            F.sum("weight").alias("row_count"),
+            F.count("value").alias("filled_count"),
+            F.count_distinct("value").alias("distinct_count"),
+        )
+    )
 
 
 def ingest_sources(

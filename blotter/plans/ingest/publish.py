@@ -70,5 +70,5 @@ def files_to_reports(
     give the same `out_dir` again.
     """
     out_dir = out_dir or fresh_folder(spark, "published")
-    source_dir = source_dir or unpack_archive(spark, data_dir, folder=f"{out_dir}/delivery")
+    source_dir = source_dir or unpack_archive(spark, data_dir, folder=f"{out_dir}/unpacked")
     return publish_reports(spark, source_dir, out_dir, by_header)

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.functions.csv_fields import ends_inside_quotes, field_value, is_blank, raw_fields
+from blotter.functions.csv_fields import ends_inside_quotes, is_blank, raw_fields
 from blotter.operators.code_lists import split_code_lines
 from blotter.operators.columns import union_all
 from blotter.operators.joins import join_lookup, measured
 from blotter.schemas import CSV_DATASETS, SCHEMAS
 from blotter.settings import LINES_PER_FILE
-from blotter.sources.csv_files import DOUBLED_QUOTE, scan_csv, scan_csv_by_header
+from blotter.sources.csv_files import DOUBLED_QUOTE, as_text, scan_csv, scan_csv_by_header
 from blotter.sources.storage import (
     exists,
     fingerprint,
@@ -113,13 +113,13 @@ def split_headers(
 
 def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the schema's columns as text, and the line's `field_count` and `unclosed_quote`."""
-    fields = F.col("fields")
-    values = {name: field_value(F.get(fields, index)) for index, name in enumerate(schema.names)}
-    shape = {"field_count": F.size(fields), "unclosed_quote": ends_inside_quotes(fields)}
-    return (
-        lines.withColumn("fields", raw_fields(F.col("line_text")))
-        .withColumns(values | shape)
-        .drop("fields")
+    line = F.col("line_text")
+    values = F.from_csv(line, as_text(schema).toDDL(), {"escape": DOUBLED_QUOTE})
+    return lines.withColumns({"values": values, "fields": raw_fields(line)}).select(
+        *lines.columns,
+        "values.*",
+        F.size("fields").alias("field_count"),
+        ends_inside_quotes(F.col("fields")).alias("unclosed_quote"),
     )
 
 

@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,22 +74,22 @@ def write_once(spark: SparkSession, folder: str, origin: str, write: Callable[[]
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """This application's folder under `spark.checkpoint.dir`, which every executor can reach.
+    """The folder named in `spark.checkpoint.dir`, which every executor can reach.
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="blotter-"))
-    return context.getCheckpointDir()
+    return configured or context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_folder(spark)}/blotter-{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -109,3 +110,17 @@ def pin_partitions(rows: DataFrame) -> DataFrame:
     """Checkpoint rows in the shared folder, keeping their partitions and their order in each."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors for the length of a block, in which Spark knows their true size.
+
+    Lineage is kept, so lost partitions are computed again. Unlike `materialize` it leaves no files
+    behind, which matters in a stream that never ends.
+    """
+    try:
+        rows.persist().count()
+        yield rows
+    finally:
+        rows.unpersist()

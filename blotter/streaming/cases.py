@@ -7,9 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.functions.cases import closes_case, is_open
 from blotter.functions.dates import HOUR, event_time, hours, time_slot, utc_day
 from blotter.operators.columns import with_required
-from blotter.sources.storage import fresh_folder
 from blotter.sources.tables import read_incidents, read_table
-from blotter.streaming.feeds import drop_copies, replay, replay_in_order
+from blotter.streaming.backfill import Backfill
+from blotter.streaming.feeds import drop_copies
 from blotter.streaming.sinks import KeyedTable, append_to, finish, writer
 
 _WEEK_HOURS = 168
@@ -114,30 +114,30 @@ def stream_case_status(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Keep a table of every case's current status, its number of updates and its first change."""
-    out_dir = out_dir or fresh_folder(spark, "stream")
-    updates = replay(read_table(spark, data_dir, "case_updates"), f"{out_dir}/inbox")
-    finish(start_case_status(updates, out_dir))
-    return case_status_table(spark, out_dir).read()
+    backfill = Backfill(spark, out_dir)
+    feed = read_table(spark, data_dir, "case_updates")
+    backfill.run(start_case_status, backfill.replay("case_updates", feed))
+    return case_status_table(spark, backfill.out_dir).read()
 
 
 def stream_closure_windows(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Count updates, closings and withdrawals per sliding week, setting very late ones aside."""
-    out_dir = out_dir or fresh_folder(spark, "stream")
+    backfill = Backfill(spark, out_dir)
     feed = read_table(spark, data_dir, "case_updates")
-    for updates in replay_in_order(feed, "received_at", f"{out_dir}/inbox"):
-        finish(*start_closure_windows(updates, out_dir))
-    return closure_windows_table(spark, out_dir).read()
+    for updates in backfill.replay_in_order("case_updates", feed, "received_at"):
+        backfill.run(start_closure_windows, updates)
+    return closure_windows_table(spark, backfill.out_dir).read()
 
 
 def stream_quick_closures(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Match the streams of reports and of updates to list cases closed within a week of filing."""
-    out_dir = out_dir or fresh_folder(spark, "stream")
+    backfill = Backfill(spark, out_dir)
     filed = read_incidents(spark, data_dir).select("report_no", "date_rptd", "status_desc")
-    incidents = replay(filed, f"{out_dir}/inbox/incidents")
-    updates = replay(read_table(spark, data_dir, "case_updates"), f"{out_dir}/inbox/case_updates")
-    finish(start_quick_closures(incidents, updates, out_dir))
-    return spark.read.schema(_QUICK_CLOSURE_COLUMNS).parquet(f"{out_dir}/quick_closures")
+    incidents = backfill.replay("incidents", filed)
+    updates = backfill.replay("case_updates", read_table(spark, data_dir, "case_updates"))
+    backfill.run(start_quick_closures, incidents, updates)
+    return spark.read.schema(_QUICK_CLOSURE_COLUMNS).parquet(f"{backfill.out_dir}/quick_closures")

@@ -13,9 +13,9 @@ from blotter.functions.cases import normal_address
 from blotter.functions.dates import HOUR, event_time, hours, time_slot
 from blotter.operators.columns import with_required
 from blotter.operators.joins import join_lookup
-from blotter.sources.storage import fresh_folder
+from blotter.sources.storage import cached
 from blotter.sources.tables import read_incidents
-from blotter.streaming.feeds import replay
+from blotter.streaming.backfill import Backfill
 from blotter.streaming.sinks import BatchLog, KeyedTable, finish, writer
 
 _GAP_HOURS = 168
@@ -64,12 +64,16 @@ def merge_episodes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     )
 
 
-def episode_changes(touched: DataFrame, sightings: DataFrame) -> DataFrame:
-    """The touched episodes with their distinct reports counted, and deletions of the absorbed."""
+def weeks_to_recount(touched: DataFrame) -> DataFrame:
+    """One row per `week` of each touched episode that is more than a single sighting."""
     weeks = F.explode(F.sequence(_week("first_at"), _week("last_at")))
-    covered = touched.where(~F.col("is_single")).select(*_EPISODE, "last_at", weeks.alias("week"))
+    return touched.where(~F.col("is_single")).select(*_EPISODE, "last_at", weeks.alias("week"))
+
+
+def episode_changes(touched: DataFrame, weeks: DataFrame, sightings: DataFrame) -> DataFrame:
+    """The touched episodes with their distinct reports counted, and deletions of the absorbed."""
     counted = (
-        join_lookup(sightings.withColumn("week", _week("at")), covered, ["address", "week"])
+        join_lookup(sightings.withColumn("week", _week("at")), weeks, ["address", "week"])
         .groupBy(*_EPISODE, "last_at")
         .agg(F.count_distinct("report_no").alias("report_count"), F.lit(False).alias("deleted"))
     )
@@ -90,13 +94,10 @@ def start_address_episodes(
         episodes = episodes_table(spark, out_dir)
         log = BatchLog(spark, f"{out_dir}/sightings", _SIGHTING_COLUMNS)
         log.write(batch.distinct(), batch_id)
-        touched = merge_episodes(episodes.read(before=batch_id), log.read([batch_id])).persist()
-        try:
-            if touched.count():
-                sightings = log.read(log.batch_ids(before=batch_id + 1))
-                episodes.upsert(episode_changes(touched, sightings), batch_id)
-        finally:
-            touched.unpersist()
+        sightings = log.read(log.batch_ids(before=batch_id + 1))
+        merged = merge_episodes(episodes.read(before=batch_id), log.read([batch_id]))
+        with cached(merged) as touched, cached(weeks_to_recount(touched)) as weeks:
+            episodes.upsert(episode_changes(touched, weeks, sightings), batch_id)
 
     sightings = with_required(
         incidents, address=normal_address(F.col("address")), at=event_time(F.col("date_occ"))
@@ -108,7 +109,8 @@ def stream_address_episodes(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, min_reports: int = 3
 ) -> DataFrame:
     """Track runs of at least three reports at one address, to flag places that need attention."""
-    out_dir = out_dir or fresh_folder(spark, "stream")
+    backfill = Backfill(spark, out_dir)
     incidents = read_incidents(spark, data_dir).select("report_no", "date_occ", "address")
-    finish(start_address_episodes(replay(incidents, f"{out_dir}/inbox"), out_dir))
-    return episodes_table(spark, out_dir).read().where(F.col("report_count") >= min_reports)
+    backfill.run(start_address_episodes, backfill.replay("incidents", incidents))
+    episodes = episodes_table(spark, backfill.out_dir).read()
+    return episodes.where(F.col("report_count") >= min_reports)

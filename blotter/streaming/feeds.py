@@ -1,64 +1,25 @@
-"""Streams of files: watching a folder, and replaying a stored table through one."""
+"""Streams of files, and dropping the rows that a feed repeats."""
 
-import math
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.operators.skew import estimated_bytes
-from blotter.sources.storage import is_finished
-
-# A replay is cut into at least this many batches.
-REPLAY_BATCHES = 3
-
 MAX_FILES_PER_BATCH = 1000
-_MAX_BYTES_PER_WAVE = 64 << 30
 
 
 def watch(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int = MAX_FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    files_per_batch: int | None = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files that land in a folder or below it, as a stream."""
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
-
-
-def files_per_replay_batch(files: DataFrame) -> int:
-    """How many of a table's files to take at a time, so that it arrives in several batches."""
-    return min(max(1, math.ceil(len(files.inputFiles()) / REPLAY_BATCHES)), MAX_FILES_PER_BATCH)
-
-
-def replay(rows: DataFrame, folder: str) -> DataFrame:
-    """Stored rows as a stream in no particular order. They are copied to the folder only once."""
-    spark = rows.sparkSession
-    if not is_finished(spark, folder):
-        lot = F.monotonically_increasing_id() % REPLAY_BATCHES
-        rows.withColumn("lot", lot).write.mode("overwrite").partitionBy("lot").parquet(folder)
-    files = spark.read.schema(rows.schema).parquet(folder)
-    return watch(spark, folder, rows.schema, files_per_replay_batch(files))
-
-
-def replay_in_order(rows: DataFrame, time: str, folder: str) -> Iterator[DataFrame]:
-    """Land stored rows in waves of ascending time, yielding the stream after each.
-
-    The caller lets its queries catch up in between. Unlike the change times of files, that
-    guarantees the order on any file system, which a watermark relies on.
-    """
-    spark = rows.sparkSession
-    seconds = F.unix_seconds(time)
-    first, last = (end or 0 for end in rows.agg(F.min(seconds), F.max(seconds)).first())
-    waves = max(REPLAY_BATCHES, math.ceil(estimated_bytes(rows) / _MAX_BYTES_PER_WAVE))
-    length = (last - first) // waves + 1
-    for wave in range(waves):
-        path = f"{folder}/wave-{wave:06d}"
-        if not is_finished(spark, path):
-            start, end = (F.timestamp_seconds(F.lit(first + n * length)) for n in (wave, wave + 1))
-            due = rows.where((F.col(time) >= start) & (F.col(time) < end))
-            due.write.mode("overwrite").parquet(path)
-        yield spark.readStream.schema(rows.schema).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def drop_copies(stream: DataFrame, watermark: tuple[str, str] | None = None) -> DataFrame:

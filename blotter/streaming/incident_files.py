@@ -11,17 +11,18 @@ from blotter.schemas import ERAS, INCIDENTS
 from blotter.sources.csv_files import as_text, csv_options, typed
 from blotter.sources.delivery import dataset_pattern, read_dataset, unpack_archive
 from blotter.sources.storage import fresh_folder
-from blotter.streaming.feeds import MAX_FILES_PER_BATCH, files_per_replay_batch
+from blotter.streaming.backfill import files_per_batch
+from blotter.streaming.feeds import MAX_FILES_PER_BATCH
 from blotter.streaming.sinks import append_to, finish
 
 
 def watch_incident_files(
-    spark: SparkSession, source_dir: str, files_per_batch: int = MAX_FILES_PER_BATCH
+    spark: SparkSession, source_dir: str, max_files: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
     """The typed rows of both eras' files in a delivery folder as a stream, with their `dataset`."""
 
     def watch_era(era: str) -> DataFrame:
-        reader = spark.readStream.options(**csv_options(), maxFilesPerTrigger=files_per_batch)
+        reader = spark.readStream.options(**csv_options(), maxFilesPerTrigger=max_files)
         texts = reader.schema(as_text(INCIDENTS)).csv(dataset_pattern(source_dir, era))
         return typed(texts, INCIDENTS).withColumn("dataset", F.lit(era))
 
@@ -43,8 +44,8 @@ def stream_incident_files(
     The watched folder is `source_dir`, or else the data folder's archived delivery, unpacked.
     """
     out_dir = out_dir or fresh_folder(spark, "stream")
-    source_dir = source_dir or unpack_archive(spark, data_dir, ERAS, f"{out_dir}/inbox")
-    per_batch = max(files_per_replay_batch(read_dataset(spark, source_dir, era)) for era in ERAS)
+    source_dir = source_dir or unpack_archive(spark, data_dir, ERAS, f"{out_dir}/unpacked")
+    per_batch = max(files_per_batch(read_dataset(spark, source_dir, era)) for era in ERAS)
     incidents = watch_incident_files(spark, source_dir, per_batch)
     finish(start_incident_load(incidents, out_dir))
     return (

@@ -14,9 +14,8 @@ from blotter.plans.closures.counts import case_counts, with_year
 from blotter.plans.closures.rankings import best_precincts
 from blotter.plans.codes.weapons import weapon_distances_by_division
 from blotter.plans.victims.age_groups import known_victims
-from blotter.sources.storage import fresh_folder
 from blotter.sources.tables import read_incidents, read_mo_codes, read_table
-from blotter.streaming.feeds import replay
+from blotter.streaming.backfill import Backfill
 from blotter.streaming.sinks import BatchLog, KeyedTable, finish, writer
 
 
@@ -81,36 +80,33 @@ def start_weapon_distances(
     return query.foreachBatch(editions.write).start()
 
 
-def _replay_incidents(spark: SparkSession, data_dir: str, out_dir: str, *columns: str) -> DataFrame:
-    return replay(read_incidents(spark, data_dir).select(*columns), f"{out_dir}/inbox")
-
-
 def stream_assaults_by_age_group(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Keep monthly assault counts per victim age group current, correcting months for late rows."""
-    out_dir = out_dir or fresh_folder(spark, "stream")
-    incidents = _replay_incidents(spark, data_dir, out_dir, "date_occ", "crime_desc", "victim_age")
-    finish(start_monthly_assaults(incidents, out_dir))
-    return monthly_assaults_table(spark, out_dir).read()
+    backfill = Backfill(spark, out_dir)
+    incidents = read_incidents(spark, data_dir).select("date_occ", "crime_desc", "victim_age")
+    backfill.run(start_monthly_assaults, backfill.replay("incidents", incidents))
+    return monthly_assaults_table(spark, backfill.out_dir).read()
 
 
 def stream_top_precincts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each year's three best precincts by closed-case rate current as reports arrive."""
-    out_dir = out_dir or fresh_folder(spark, "stream")
-    incidents = _replay_incidents(spark, data_dir, out_dir, "date_occ", "area", "status_desc")
-    finish(start_top_precincts(incidents, read_table(spark, data_dir, "stations"), out_dir))
-    return top_precincts_log(spark, out_dir).read_latest()
+    backfill = Backfill(spark, out_dir)
+    incidents = read_incidents(spark, data_dir).select("date_occ", "area", "status_desc")
+    stations = read_table(spark, data_dir, "stations")
+    backfill.run(start_top_precincts, backfill.replay("incidents", incidents), stations)
+    return top_precincts_log(spark, backfill.out_dir).read_latest()
 
 
 def stream_weapon_distances(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each division's weapon-coded incidents and their mean distance current."""
-    out_dir = out_dir or fresh_folder(spark, "stream")
-    incidents = _replay_incidents(spark, data_dir, out_dir, "area", "mocodes", "lat", "lon")
-    mo_codes, stations = read_mo_codes(spark, data_dir), read_table(spark, data_dir, "stations")
-    finish(start_weapon_distances(incidents, mo_codes, stations, out_dir))
-    return weapon_distances_log(spark, out_dir).read_latest()
+    backfill = Backfill(spark, out_dir)
+    incidents = read_incidents(spark, data_dir).select("area", "mocodes", "lat", "lon")
+    lookups = read_mo_codes(spark, data_dir), read_table(spark, data_dir, "stations")
+    backfill.run(start_weapon_distances, backfill.replay("incidents", incidents), *lookups)
+    return weapon_distances_log(spark, backfill.out_dir).read_latest()

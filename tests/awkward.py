@@ -14,7 +14,7 @@ ODD_DATES = [
     "",
     "not a date",
     "1/2/2020 1:00:00 AM",
-    "2020-01-02T13:05:09",
+    "2020-03-08T02:05:09",
     "01/02/2020",
     "02/30/2020 01:00:00 AM",
     "01/02/2020 13:00:00 PM",

@@ -32,6 +32,8 @@ def test_a_job_prints_and_saves_its_result(spark, data_folder, out_dir, capsys):
     cli.main(["assaults_by_age_group", data_dir, "--offence", "THEFT", "--save", out_dir])
     assert "Adults" in capsys.readouterr().out
     assert rows_of(spark.read.parquet(out_dir)) == [("Adults", 1)]
+    with pytest.raises(SystemExit, match="exists already"):
+        cli.main(["assaults_by_age_group", data_dir, "--save", out_dir])
 
 
 def test_help_and_readme_name_every_job():

@@ -175,6 +175,7 @@ def test_median_is_within_its_promised_error_on_hard_layouts(any_spark):
         [(41.6, -101.4)],
         [(41.6, -101.4)] * 501 + [(41.9, -101.1)] * 499,
         [(41.6, -101.4)] * 150 + scatter(rng, (41.65, -101.4), 0.05, 300),
+        scatter(rng, (41.6, -101.4), 0.002, 80) + scatter(rng, (41.8, -101.2), 0.002, 80),
         [(41.6 + step / 1000, -101.4) for step in range(200)],
         scatter(rng, (41.6, -101.4), 0.00001, 50) + [(41.99, -101.4)],
     ]
