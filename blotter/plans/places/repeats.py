@@ -1,8 +1,9 @@
 """Near repeats: incidents that follow the same offence close by and soon after.
 
 At a busy address the number of such pairs grows with the square of its incidents, so they are not
-formed. Each position's incidents of one week are stacked in time order with running counts, and
-an incident finds its share of a nearby stack by binary search.
+formed. Each position's incidents of one week are stacked in time order, and an incident finds its
+share of a nearby stack by binary search. The work per incident depends on how many different
+positions lie within reach, not on how busy they are.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -64,10 +65,8 @@ def with_forerunners(events: DataFrame, radius_km: float, window: int) -> DataFr
         events.withColumn("period", period), stacks, ["crime_desc", "period"], radius_km
     ).where(has_part & ~F.col("owner").eqNullSafe(F.col("report_no")))
 
-    before_cut = F.zeroifnull(F.get("reports_so_far", F.col("cut") - 1))
-    reports = F.when(in_own_slot, before_cut).otherwise(
-        F.element_at("reports_so_far", -1) - before_cut
-    )
+    entries = F.when(in_own_slot, F.col("cut")).otherwise(F.size("seconds") - F.col("cut"))
+    reports = entries * F.col("reports_per_entry")
     last = F.when(in_own_slot, F.col("cut")).otherwise(F.size("seconds")) - 1
     age = F.col("second") + slots_back * window - F.get("seconds", last)
     event = ["event_id", "report_no", "at"]
@@ -100,27 +99,24 @@ def _owners(events: DataFrame) -> DataFrame:
 
 
 def _stacks(events: DataFrame) -> DataFrame:
-    """One row per offence, position and slot, with at most one array entry per second of the slot.
+    """The events of each offence, position and slot as arrays, with at most one entry per second.
 
-    Counts can be added up only if no report is met twice. A report that could be gets stacks of
-    its own, as their `owner`.
+    Seconds with equally many reports share a stack, so that counting entries counts reports. Counts
+    can be added up only if no report is met twice; one that could be is the `owner` of its stacks.
     """
-    # Partitioning by the stack's hash lets one shuffle serve both the window and the grouping.
-    stack = ["stack_hash", *_STACK]
-    so_far = F.sum("reports").over(Window.partitionBy(stack).orderBy("second"))
     return (
         join_lookup(events, _owners(events), ["report_no"], "left")
         .groupBy(*_STACK, "second")
-        .agg(F.count_distinct("report_no").alias("reports"), F.min("report_no").alias("lowest"))
-        .withColumn("stack_hash", F.xxhash64(*_STACK))
-        .repartition("stack_hash")
-        .withColumn("so_far", so_far)
-        .groupBy(stack)
-        .agg(F.sort_array(F.collect_list(F.struct("second", "so_far", "lowest"))).alias("entries"))
+        .agg(
+            F.count_distinct("report_no").alias("reports_per_entry"),
+            F.min("report_no").alias("lowest"),
+        )
+        .groupBy(*_STACK, "reports_per_entry")
+        .agg(F.sort_array(F.collect_list(F.struct("second", "lowest"))).alias("entries"))
         .select(
             *_STACK,
+            "reports_per_entry",
             F.col("entries.second").alias("seconds"),
-            F.col("entries.so_far").alias("reports_so_far"),
             F.col("entries.lowest").alias("lowest_reports"),
         )
     )

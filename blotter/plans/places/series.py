@@ -5,8 +5,9 @@ A series needs only enough links to hold it together, so not all linked pairs ar
 - Incidents with the same position, time slot and codes are all linked. They become one stack.
 - Stacks in quiet blocks of the map are compared with all their neighbours.
 - Stacks in crowded blocks are not compared with each other. They are filed under each of their
-  codes, which thins the crowd, and go through the same steps again. After as many codes as a link
-  needs, their other codes no longer matter and a whole crowd at one position is a single stack.
+  codes, which thins the crowd, and go through the same steps again.
+- Once filed under as many codes as a link needs, their other codes no longer matter. All that lie
+  in one small cube are linked, and one link between two cubes is enough.
 """
 
 import math
@@ -26,8 +27,8 @@ from blotter.plans.places.repeats import placed_events
 from blotter.settings import CROWDED_BLOCK
 from blotter.sources.storage import materialize
 
-_STACK = ["crime_desc", "chosen", "codes", "lat", "lon", "slot"]
 _BLOCK = ["crime_desc", "chosen", "period"]
+_SPOT = [*_BLOCK, "slot", "lat", "lon"]
 
 # Stacks meet within periods of this many slots, so that few are copied to a second period.
 _PERIOD_SLOTS = 4
@@ -36,9 +37,14 @@ _PERIOD_SLOTS = 4
 def series_links(events: DataFrame, radius_km: float, window: int, shared_codes: int) -> DataFrame:
     """Pairs of linked report numbers that connect exactly what all the links would connect."""
     crowd_size = CROWDED_BLOCK.of(events.sparkSession)
-    at = F.col("at")
     rows = events.withColumns(
-        {"chosen": F.lit(""), "slot": time_slot(at, window), "first_at": at, "last_at": at}
+        {
+            "chosen": F.lit(""),
+            "period": time_slot(F.col("at"), _PERIOD_SLOTS * window),
+            "slot": time_slot(F.col("at"), window),
+            "first_at": F.col("at"),
+            "last_at": F.col("at"),
+        }
     )
     links = []
     for missing in range(shared_codes, 0, -1):
@@ -47,42 +53,44 @@ def series_links(events: DataFrame, radius_km: float, window: int, shared_codes:
         crowded = materialize(stacks.groupBy("block").count().where(F.col("count") > crowd_size))
         quiet = join_lookup(stacks, crowded, ["block"], "anti")
         alike = F.size(F.array_intersect("codes", "other.codes")) >= missing
-        neighbours = _neighbours(stacks, quiet, F.col("codes"), radius_km, window).where(alike)
+        neighbours = _neighbours(stacks, quiet, radius_km, window, "codes").where(alike)
         links += [inner_links, neighbours.select("report_no", "other.report_no")]
         if crowded.isEmpty():
             return union_all(*links)
         rows = choose_next_code(join_lookup(stacks, crowded, ["block"], "semi"))
+    return union_all(*links, _cube_links(rows.drop("codes"), radius_km, window))
 
-    stacks, inner_links = _stack(rows.withColumn("codes", F.slice("codes", 1, 0)))
-    # Stacks of one slot in a cube this small are all linked, so one link into each cube is enough.
-    cube = F.array(F.col("slot"), *grid_cell(chord_of(radius_km) / math.sqrt(3)))
-    cube_links = (
-        _neighbours(stacks, stacks, cube.alias("cube"), radius_km, window)
-        .groupBy("report_no", "crime_desc", "chosen", "other.cube")
-        .agg(F.min("other.report_no").alias("lowest"))
-        .select("report_no", "lowest")
-    )
-    return union_all(*links, inner_links, cube_links)
+
+def _time_span() -> list[Column]:
+    return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
 
 
 def _stack(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The stacks, each under its lowest report number, and the links that hold each together."""
+    key = [*_SPOT, "codes"]
+    reports = F.min("report_no").alias("lowest"), F.max("report_no").alias("highest")
+    stacks = materialize(rows.groupBy(key).agg(*reports, *_time_span()))
+    shared = measured(stacks.where("lowest < highest").select(*key, "lowest"))
+    links = join_lookup(rows, shared, key).select("report_no", "lowest")
+    return stacks.withColumnRenamed("lowest", "report_no").drop("highest"), links
+
+
+def _cube_links(rows: DataFrame, radius_km: float, window: int) -> DataFrame:
+    """The links among rows for which equal `chosen` codes are enough."""
+    clique = ["crime_desc", "chosen", "slot", "cube"]
+    rows = rows.withColumn("cube", F.array(*grid_cell(chord_of(radius_km) / math.sqrt(3))))
+    leaders = materialize(rows.groupBy(clique).agg(F.min("report_no").alias("leader")))
+    members = join_lookup(rows, leaders, clique)
     stacks = materialize(
-        rows.groupBy(_STACK).agg(
-            F.min("report_no").alias("lowest"),
-            F.max("report_no").alias("highest"),
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-        )
+        members.groupBy(*_SPOT, F.col("leader").alias("report_no")).agg(*_time_span())
     )
-    shared = measured(stacks.where("lowest < highest").select(*_STACK, "lowest"))
-    links = join_lookup(rows, shared, _STACK).select("report_no", "lowest")
-    stacks = stacks.withColumnRenamed("lowest", "report_no").drop("highest")
-    return stacks.withColumn("period", time_slot(F.col("slot"), _PERIOD_SLOTS)), links
+    between = _neighbours(stacks, stacks, radius_km, window).where("report_no > other.report_no")
+    within = members.select("report_no", "leader")
+    return within.union(between.select("report_no", "other.report_no")).distinct()
 
 
 def _neighbours(
-    stacks: DataFrame, others: DataFrame, carried: Column, radius_km: float, window: int
+    stacks: DataFrame, others: DataFrame, radius_km: float, window: int, *carried: str
 ) -> DataFrame:
     """Each stack with every `other` that has an incident close to one of its own.
 
@@ -91,7 +99,7 @@ def _neighbours(
     earliest, latest = F.col("other.first_at") - window, F.col("other.last_at") + window
     periods = F.sequence(*(time_slot(end, _PERIOD_SLOTS * window) for end in (earliest, latest)))
     place = ("crime_desc", "chosen", "lat", "lon")
-    other = F.struct("report_no", "first_at", "last_at", carried).alias("other")
+    other = F.struct("report_no", "first_at", "last_at", *carried).alias("other")
     visitors = others.select(*place, other).withColumn("period", F.explode(periods))
     return join_nearby(stacks, visitors, _BLOCK, radius_km).where(
         (F.col("report_no") != F.col("other.report_no"))
