@@ -48,7 +48,8 @@ def score_closure(model: PipelineModel | None, incidents: DataFrame) -> DataFram
     if model is None:
         return incidents.withColumn("closed_probability", F.lit(0.5))
     scored = model.transform(incidents.withColumn("traits", _traits()))
-    closed = 1 - vector_to_array(F.col("probability"))[0]
+    # The digits beyond these depend on the order in which tasks happened to finish.
+    closed = F.round(1 - vector_to_array(F.col("probability"))[0], 6)
     return scored.select(*incidents.columns, closed.alias("closed_probability"))
 
 

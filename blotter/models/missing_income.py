@@ -56,6 +56,7 @@ def estimate_zip_income(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("label", F.when(F.col("row_role") == "train", F.log("known_income")))
         .drop("community", "income", "income_per_capita")
     )
+    to_the_cent = F.greatest(F.round(F.exp("prediction"), 2), F.lit(0.01))
     return _with_log_estimate(codes).select(
-        "zip_code", "row_role", "known_income", F.exp("prediction").alias("estimated_income")
+        "zip_code", "row_role", "known_income", to_the_cent.alias("estimated_income")
     )

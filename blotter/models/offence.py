@@ -36,7 +36,7 @@ def score_offence(model: PipelineModel | None, incidents: DataFrame) -> DataFram
         confidence = F.lit(None).cast("double")
     else:
         scored = model.transform(with_codes(incidents))
-        confidence = F.array_max(vector_to_array(F.col("probability")))
+        confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), 6)
     return scored.select(*incidents.columns, "predicted_desc", confidence.alias("confidence"))
 
 

@@ -38,12 +38,12 @@ def join_lookup(
 
 
 def join_salted(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", cost: int = 1
 ) -> DataFrame:
     """Join with each hot key's facts dealt out to several tasks, which all get its lookup rows."""
     if how not in _JOIN_KINDS:
         raise ValueError(f"how must be one of {_JOIN_KINDS}, not {how!r}")
-    spread = None if facts.isStreaming else hot_key_spread(facts, keys)
+    spread = None if facts.isStreaming else hot_key_spread(facts, keys, cost)
     if spread is None:
         return facts.join(lookup, list(keys), how)
     # The input partition separates even identical rows and, unlike a random number or a row

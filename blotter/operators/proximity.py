@@ -14,6 +14,9 @@ from blotter.operators.joins import join_salted
 # With cells this many radii wide, a visitor reaches two or three of them on average.
 _CELL_RADII = 6
 
+# A resident meets many visitors, so a cell is split this many times sooner than a join key.
+_RESIDENT_COST = 10
+
 
 def grid_cell(side: float) -> list[Column]:
     """The three numbers of the cube, `side` wide on the unit sphere, that holds `lat` and `lon`."""
@@ -26,9 +29,13 @@ def home_block(keys: Sequence[str], radius_km: float) -> Column:
 
 
 def join_nearby(
-    residents: DataFrame, visitors: DataFrame, keys: Sequence[str], radius_km: float
+    residents: DataFrame,
+    visitors: DataFrame,
+    keys: Sequence[str],
+    radius_km: float,
+    condition: Column | bool = True,
 ) -> DataFrame:
-    """Pair rows that have equal keys and lie at most `radius_km` apart, each pair once.
+    """Pair rows that have equal keys, lie at most `radius_km` apart and meet the condition.
 
     Both sides have `lat` and `lon`; the result has the resident's, and the pair's `squared_chord`.
     A resident stays in its own cell, and a crowded cell's residents are spread over several tasks.
@@ -48,9 +55,10 @@ def join_nearby(
         visitors = visitors.withColumn(cell, F.explode(F.sequence(first, last)))
     visitors = visitors.withColumn("_block", F.xxhash64(*keys, *cells)).drop(*cells)
     # Spark's size estimate ignores the copies, so it must not be left to choose a broadcast.
+    pairs = join_salted(residents, visitors.hint("merge"), ["_block", *keys], cost=_RESIDENT_COST)
+    # Spark may reorder the sides of an AND, and the cheap test of distance has to come first.
     return (
-        join_salted(residents, visitors.hint("merge"), ["_block", *keys])
-        .withColumn("squared_chord", squared_chord("_visitor_"))
-        .where(F.col("squared_chord") <= reach * reach)
+        pairs.withColumn("squared_chord", squared_chord("_visitor_"))
+        .where(F.when(F.col("squared_chord") <= reach * reach, condition))
         .drop("_block", *AXES, *visitor_axes)
     )

@@ -34,16 +34,17 @@ def long_array(values: Sequence[int]) -> Column:
     return F.from_json(F.lit(json.dumps(values)), "array<bigint>")
 
 
-def hot_key_spread(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_spread(rows: DataFrame, keys: Sequence[str], cost: int = 1) -> Column | None:
     """An expression for the number of tasks that a row's key needs; None if all need one.
 
     Keys are counted in a sample. That only decides where rows go, so a miss costs time and
     nothing else. The answer is a constant, so retried tasks route their rows the same way.
+    `cost` is the work that a row causes, relative to a row in a plain join.
     """
     spark = rows.sparkSession
-    if estimated_bytes(rows) <= SMALL_INPUT_BYTES.of(spark):
+    if estimated_bytes(rows) * cost <= SMALL_INPUT_BYTES.of(spark):
         return None
-    hot_rows = HOT_KEY_ROWS.of(spark)
+    hot_rows = max(HOT_KEY_ROWS.of(spark) // cost, 1)
     fraction = min(1.0, _SAMPLED_HITS / hot_rows)
     key_hash = F.xxhash64(*keys)
     hot = (

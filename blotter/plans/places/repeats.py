@@ -6,7 +6,7 @@ share of a nearby stack by binary search. The work per incident depends on how m
 positions lie within reach, not on how busy they are.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import HOUR, event_time, time_slot
@@ -61,9 +61,10 @@ def with_forerunners(events: DataFrame, radius_km: float, window: int) -> DataFr
         .withColumn("period", F.explode(F.sequence(period, next_period)))
         .withColumnRenamed("slot", "stack_slot")
     )
+    relevant = has_part & ~F.col("owner").eqNullSafe(F.col("report_no"))
     meetings = join_nearby(
-        events.withColumn("period", period), stacks, ["crime_desc", "period"], radius_km
-    ).where(has_part & ~F.col("owner").eqNullSafe(F.col("report_no")))
+        events.withColumn("period", period), stacks, ["crime_desc", "period"], radius_km, relevant
+    )
 
     entries = F.when(in_own_slot, F.col("cut")).otherwise(F.size("seconds") - F.col("cut"))
     reports = entries * F.col("reports_per_entry")

@@ -2,17 +2,17 @@
 
 A series needs only enough links to hold it together, so not all linked pairs are listed:
 
-- Incidents with the same position, time slot and codes are all linked. They become one stack.
+- Incidents with the same codes in one time slot and one small cube are all linked. They take on
+  their lowest report number, and those at one position become one stack.
 - Stacks in quiet blocks of the map are compared with all their neighbours.
-- Stacks in crowded blocks are not compared with each other. They are filed under each of their
-  codes, which thins the crowd, and go through the same steps again.
-- Once filed under as many codes as a link needs, their other codes no longer matter. All that lie
-  in one small cube are linked, and one link between two cubes is enough.
+- In a block crowded with different code sets, stacks are not compared with each other. They are
+  filed under each of their codes, which thins the crowd, and go through the same steps again. Once
+  filed under as many codes as a link needs, their other codes no longer matter.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import code_set
@@ -21,14 +21,13 @@ from blotter.functions.geo import chord_of
 from blotter.operators.columns import union_all, with_required
 from blotter.operators.components import connected_components
 from blotter.operators.itemsets import choose_next_code
-from blotter.operators.joins import join_lookup, measured
+from blotter.operators.joins import join_lookup
 from blotter.operators.proximity import grid_cell, home_block, join_nearby
 from blotter.plans.places.repeats import placed_events
 from blotter.settings import CROWDED_BLOCK
 from blotter.sources.storage import materialize
 
 _BLOCK = ["crime_desc", "chosen", "period"]
-_SPOT = [*_BLOCK, "slot", "lat", "lon"]
 
 # Stacks meet within periods of this many slots, so that few are copied to a second period.
 _PERIOD_SLOTS = 4
@@ -36,7 +35,7 @@ _PERIOD_SLOTS = 4
 
 def series_links(events: DataFrame, radius_km: float, window: int, shared_codes: int) -> DataFrame:
     """Pairs of linked report numbers that connect exactly what all the links would connect."""
-    crowd_size = CROWDED_BLOCK.of(events.sparkSession)
+    crowd_size = max(CROWDED_BLOCK.of(events.sparkSession), 1)
     rows = events.withColumns(
         {
             "chosen": F.lit(""),
@@ -47,65 +46,61 @@ def series_links(events: DataFrame, radius_km: float, window: int, shared_codes:
         }
     )
     links = []
-    for missing in range(shared_codes, 0, -1):
-        stacks, inner_links = _stack(rows.where(F.size("codes") >= missing))
+    for missing in range(shared_codes, -1, -1):
+        stacks, inner_links = _stack(rows.where(F.size("codes") >= missing), radius_km)
         stacks = stacks.withColumn("block", home_block(_BLOCK, radius_km))
-        crowded = materialize(stacks.groupBy("block").count().where(F.col("count") > crowd_size))
+        variety = F.approx_count_distinct("codes", rsd=0.2).alias("code_sets")
+        blocks = stacks.groupBy("block").agg(variety)
+        crowded = materialize(blocks.where(F.col("code_sets") > crowd_size))
+
         quiet = join_lookup(stacks, crowded, ["block"], "anti")
-        alike = F.size(F.array_intersect("codes", "other.codes")) >= missing
-        neighbours = _neighbours(stacks, quiet, radius_km, window, "codes").where(alike)
-        links += [inner_links, neighbours.select("report_no", "other.report_no")]
+        links += [inner_links, _links_between(stacks, quiet, radius_km, window, missing)]
         if crowded.isEmpty():
-            return union_all(*links)
+            break
         rows = choose_next_code(join_lookup(stacks, crowded, ["block"], "semi"))
-    return union_all(*links, _cube_links(rows.drop("codes"), radius_km, window))
-
-
-def _time_span() -> list[Column]:
-    return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")]
+        if missing == 1:
+            rows = rows.withColumn("codes", F.slice("codes", 1, 0))
+    return union_all(*links).distinct()
 
 
-def _stack(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The stacks, each under its lowest report number, and the links that hold each together."""
-    key = [*_SPOT, "codes"]
-    reports = F.min("report_no").alias("lowest"), F.max("report_no").alias("highest")
-    stacks = materialize(rows.groupBy(key).agg(*reports, *_time_span()))
-    shared = measured(stacks.where("lowest < highest").select(*key, "lowest"))
-    links = join_lookup(rows, shared, key).select("report_no", "lowest")
-    return stacks.withColumnRenamed("lowest", "report_no").drop("highest"), links
-
-
-def _cube_links(rows: DataFrame, radius_km: float, window: int) -> DataFrame:
-    """The links among rows for which equal `chosen` codes are enough."""
-    clique = ["crime_desc", "chosen", "slot", "cube"]
+def _stack(rows: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:
+    """The stacks, and the links from reports to the report numbers that their stacks go by."""
+    clique = ["crime_desc", "chosen", "codes", "slot", "cube"]
     rows = rows.withColumn("cube", F.array(*grid_cell(chord_of(radius_km) / math.sqrt(3))))
-    leaders = materialize(rows.groupBy(clique).agg(F.min("report_no").alias("leader")))
-    members = join_lookup(rows, leaders, clique)
+    leaders = materialize(
+        rows.groupBy(clique)
+        .agg(F.min("report_no").alias("leader"), F.max("report_no").alias("highest"))
+        .where("leader < highest")
+    )
+    report_no = F.coalesce("leader", "report_no").alias("report_no")
     stacks = materialize(
-        members.groupBy(*_SPOT, F.col("leader").alias("report_no")).agg(*_time_span())
+        join_lookup(rows, leaders, clique, "left")
+        .groupBy(*_BLOCK, "slot", "codes", "lat", "lon", report_no)
+        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
     )
-    between = _neighbours(stacks, stacks, radius_km, window).where("report_no > other.report_no")
-    within = members.select("report_no", "leader")
-    return within.union(between.select("report_no", "other.report_no")).distinct()
+    return stacks, join_lookup(rows, leaders, clique).select("report_no", "leader")
 
 
-def _neighbours(
-    stacks: DataFrame, others: DataFrame, radius_km: float, window: int, *carried: str
+def _links_between(
+    stacks: DataFrame, others: DataFrame, radius_km: float, window: int, shared_codes: int
 ) -> DataFrame:
-    """Each stack with every `other` that has an incident close to one of its own.
+    """The report numbers of each stack and each of the others that it is linked with.
 
-    A stack spans less than the window, so the ends of the two spans decide that.
+    A stack spans less than the window, so the ends of the two spans decide closeness in time.
     """
     earliest, latest = F.col("other.first_at") - window, F.col("other.last_at") + window
     periods = F.sequence(*(time_slot(end, _PERIOD_SLOTS * window) for end in (earliest, latest)))
     place = ("crime_desc", "chosen", "lat", "lon")
-    other = F.struct("report_no", "first_at", "last_at", *carried).alias("other")
+    other = F.struct("report_no", "first_at", "last_at", "codes").alias("other")
     visitors = others.select(*place, other).withColumn("period", F.explode(periods))
-    return join_nearby(stacks, visitors, _BLOCK, radius_km).where(
+    linked = (
         (F.col("report_no") != F.col("other.report_no"))
         & (F.col("last_at") >= earliest)
         & (F.col("first_at") <= latest)
+        & (F.size(F.array_intersect("codes", "other.codes")) >= shared_codes)
     )
+    pairs = join_nearby(stacks, visitors, _BLOCK, radius_km, linked)
+    return pairs.select("report_no", "other.report_no")
 
 
 def linked_case_series(

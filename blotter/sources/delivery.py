@@ -23,6 +23,7 @@ from blotter.sources.storage import (
     fresh_folder,
     matching_paths,
     materialize,
+    overwriting,
     write_once,
 )
 from blotter.sources.tables import read_table, table_path
@@ -154,15 +155,13 @@ def _write_files(spark: SparkSession, data_dir: str, datasets: Sequence[str], fo
     if CODE_LIST in datasets:
         place = {"dataset": F.lit(CODE_LIST), "file_name": F.lit(f"{CODE_LIST}.txt"), "part": part}
         lines = lines.unionByName(read_table(spark, data_dir, "mo_lines").withColumns(place))
-    (
+    files = (
         lines.withColumn("part", F.concat_ws("-", F.url_encode("file_name"), "part"))
         .repartition("dataset", "part")
         .sortWithinPartitions("dataset", "part", "line_no")
         .select("dataset", "part", "line_text")
-        .write.mode("overwrite")
-        .partitionBy("dataset", "part")
-        .text(folder)
     )
+    overwriting(files).partitionBy("dataset", "part").text(folder)
 
 
 def _headers_of_later_parts(lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -31,6 +31,11 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def overwriting(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces its whole folder, even in a session that overwrites by partition."""
+    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
     file_system, location = _locate(spark, path)

@@ -9,7 +9,7 @@ from blotter.operators.code_lists import split_code_lines
 from blotter.operators.columns import check_same_types, standard_names, union_all
 from blotter.operators.ordered import number_rows
 from blotter.schemas import ERAS
-from blotter.sources.storage import exists
+from blotter.sources.storage import exists, overwriting
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -64,7 +64,7 @@ def read_mo_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store rows in place of any earlier output, and return them as read from there."""
-    rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    overwriting(rows).partitionBy(*partition_by).parquet(path)
     # Reading moves partition columns to the end.
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored

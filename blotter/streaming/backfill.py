@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.operators.skew import estimated_bytes
-from blotter.sources.storage import fresh_folder, is_finished
+from blotter.sources.storage import fresh_folder, is_finished, overwriting
 from blotter.streaming.feeds import MAX_FILES_PER_BATCH, watch
 from blotter.streaming.sinks import finish
 
@@ -44,7 +44,7 @@ class Backfill:
         folder = self._register(name, rows)
         if not is_finished(self.spark, folder):
             lot = F.monotonically_increasing_id() % _MIN_BATCHES
-            rows.withColumn("lot", lot).write.mode("overwrite").partitionBy("lot").parquet(folder)
+            overwriting(rows.withColumn("lot", lot)).partitionBy("lot").parquet(folder)
         files = self.spark.read.schema(rows.schema).parquet(folder)
         return watch(self.spark, folder, rows.schema, files_per_batch(files))
 
@@ -64,7 +64,7 @@ class Backfill:
             if not is_finished(self.spark, path):
                 since, until = (F.timestamp_seconds(F.lit(at)) for at in (start, start + length))
                 due = rows.where((F.col(time) >= since) & (F.col(time) < until))
-                due.write.mode("overwrite").parquet(path)
+                overwriting(due).parquet(path)
             yield watch(self.spark, folder, rows.schema, files_per_batch=None)
 
     def run(

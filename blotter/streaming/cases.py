@@ -10,7 +10,7 @@ from blotter.operators.columns import with_required
 from blotter.sources.tables import read_incidents, read_table
 from blotter.streaming.backfill import Backfill
 from blotter.streaming.feeds import drop_copies
-from blotter.streaming.sinks import KeyedTable, append_to, finish, writer
+from blotter.streaming.sinks import KeyedTable, append_to, writer
 
 _WEEK_HOURS = 168
 

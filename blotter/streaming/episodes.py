@@ -16,7 +16,7 @@ from blotter.operators.joins import join_lookup
 from blotter.sources.storage import cached
 from blotter.sources.tables import read_incidents
 from blotter.streaming.backfill import Backfill
-from blotter.streaming.sinks import BatchLog, KeyedTable, finish, writer
+from blotter.streaming.sinks import BatchLog, KeyedTable, writer
 
 _GAP_HOURS = 168
 _EPISODE = ["address", "first_at"]

@@ -16,7 +16,7 @@ from blotter.plans.codes.weapons import weapon_distances_by_division
 from blotter.plans.victims.age_groups import known_victims
 from blotter.sources.tables import read_incidents, read_mo_codes, read_table
 from blotter.streaming.backfill import Backfill
-from blotter.streaming.sinks import BatchLog, KeyedTable, finish, writer
+from blotter.streaming.sinks import BatchLog, KeyedTable, writer
 
 
 def monthly_assaults_table(spark: SparkSession, out_dir: str) -> KeyedTable:

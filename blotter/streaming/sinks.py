@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from blotter.sources.storage import matching_paths
+from blotter.sources.storage import matching_paths, overwriting
 
 
 def writer(
@@ -46,7 +46,7 @@ class BatchLog:
         self.schema = StructType.fromDDL(columns)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        rows.select(self.schema.names).write.mode("overwrite").parquet(f"{self.path}/{batch_id}")
+        overwriting(rows.select(self.schema.names)).parquet(f"{self.path}/{batch_id}")
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches that were written to the end, in ascending order."""
