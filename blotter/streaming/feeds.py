@@ -4,6 +4,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MAX_FILES_PER_BATCH = 1000
@@ -34,4 +35,9 @@ def drop_copies(stream: DataFrame, watermark: tuple[str, str] | None = None) ->
             yield from groups.aggregate([]).cast(batch.schema).to_batches()
 
     thinned = stream.mapInArrow(thin_out, stream.schema)
-    return (thinned.withWatermark(*watermark) if watermark else thinned).dropDuplicates()
+    if watermark:
+        time, delay = watermark
+        # A watermark starts at the epoch, and would drop a placeholder time from before it.
+        clock = F.greatest(time, F.timestamp_seconds(F.lit(1)))
+        thinned = thinned.withColumn("_clock", clock).withWatermark("_clock", delay)
+    return thinned.dropDuplicates().drop("_clock")

@@ -156,6 +156,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
     rng = random.Random(seed)
     old, new = ([_incident(rng) for _ in range(count)] for count in (350, 250))
     updates = [_update(rng, update_id) for update_id in range(400)]
+    updates.append((400, 1, datetime(1969, 12, 31), datetime(1970, 1, 1), None, False))
 
     def delivered(dataset: str, file_name: str, header: str, rows: list[tuple]) -> list[tuple]:
         return file_lines(dataset, file_name, _delivered_lines(rng, header, rows))
