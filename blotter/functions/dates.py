@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 # How the source writes times, such as "03/27/2014 09:30:00 PM".
 TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 TIME_LENGTH = 22
+UNPADDED_TIME_FORMAT = "M/d/yyyy h:m:s a"
 
 HOUR = 3600
 DAY = 24 * HOUR

@@ -5,7 +5,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.skew import estimated_bytes, hot_key_spread
@@ -46,14 +46,32 @@ def join_salted(
     spread = None if facts.isStreaming else hot_key_spread(facts, keys, cost)
     if spread is None:
         return facts.join(lookup, list(keys), how)
+    salted, copies = _salt(facts, lookup, spread, "_salt")
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_balanced(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two growing tables that splits the hot keys of either, or of both."""
+    left_spread, right_spread = hot_key_spread(left, keys), hot_key_spread(right, keys)
+    salts = []
+    if left_spread is not None:
+        salts.append("_left_salt")
+        left, right = _salt(left, right, left_spread, salts[-1])
+    if right_spread is not None:
+        salts.append("_right_salt")
+        right, left = _salt(right, left, right_spread, salts[-1])
+    return left.join(right, [*keys, *salts]).drop(*salts)
+
+
+def _salt(
+    dealt: DataFrame, copied: DataFrame, spread: Column, salt: str
+) -> tuple[DataFrame, DataFrame]:
     # The input partition separates even identical rows and, unlike a random number or a row
     # position, is the same when a lost task is run again.
-    salted = facts.withColumn("_salt", F.pmod(F.spark_partition_id(), spread))
-    # Hot keys are recognised by their hash, which depends on the type.
-    copies = lookup.withColumns(
-        {key: F.col(key).try_cast(facts.schema[key].dataType) for key in keys}
-    ).withColumn("_salt", F.explode(F.sequence(F.lit(0), spread - 1)))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+    return (
+        dealt.withColumn(salt, F.pmod(F.spark_partition_id(), spread)),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), spread - 1))),
+    )
 
 
 def lookup_with_default(

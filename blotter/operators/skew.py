@@ -7,16 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from blotter.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES
+from blotter.settings import MIN_HOT_KEY_ROWS, SMALL_INPUT_BYTES
 
 # Any key beyond this many holds less than a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 
-# The sample is sized to show a key that is just hot about this often.
-_SAMPLED_HITS = 100
+# The sample is sized to show the smallest possible hot key about this often.
+_SAMPLED_HITS = 50
+
+# Hashing pieces of hot keys to partitions is uneven, so a piece is smaller than a partition.
+_PIECES_PER_PARTITION = 4
 
 _MERGE_GROUPS = 256
 
+# Spark does not split input finer than this.
+_MIN_SPLIT_BYTES = 4 << 20
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: file sizes for a scan, pessimistic after a join or group."""
@@ -37,32 +43,34 @@ def long_array(values: Sequence[int]) -> Column:
 def hot_key_spread(rows: DataFrame, keys: Sequence[str], cost: int = 1) -> Column | None:
     """An expression for the number of tasks that a row's key needs; None if all need one.
 
+    A key is hot if it would fill a quarter of an average partition. `cost` is the work that a row
+    causes, relative to a row in a plain join.
+
     Keys are counted in a sample. That only decides where rows go, so a miss costs time and
     nothing else. The answer is a constant, so retried tasks route their rows the same way.
-    `cost` is the work that a row causes, relative to a row in a plain join.
     """
     spark = rows.sparkSession
-    if estimated_bytes(rows) * cost <= SMALL_INPUT_BYTES.of(spark):
+    if estimated_bytes(rows) <= SMALL_INPUT_BYTES.of(spark):
         return None
-    hot_rows = max(HOT_KEY_ROWS.of(spark) // cost, 1)
-    fraction = min(1.0, _SAMPLED_HITS / hot_rows)
-    key_hash = F.xxhash64(*keys)
-    hot = (
-        rows.select(*keys)
+    min_rows = MIN_HOT_KEY_ROWS.of(spark)
+    fraction = min(1.0, _SAMPLED_HITS / min_rows)
+    # The casts let another table's keys, which may be of a narrower type, give the same hash.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    counted = (
+        rows.select(key_hash.alias("key_hash"))
         .sample(fraction, seed=0)
-        .groupBy(key_hash.alias("key_hash"))
-        .agg((F.count("*") / fraction).alias("rows"))
-        .where(F.col("rows") > hot_rows)
-        .orderBy(F.desc("rows"))
-        .limit(_MAX_HOT_KEYS)
-        .collect()
+        .rollup("key_hash")
+        .count()
+        .orderBy(F.desc("count"))
+        .limit(_MAX_HOT_KEYS + 1)
     )
-    if not hot:
+    hits = dict(counted.collect())
+    pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION * cost
+    piece_size = max(hits.pop(None, 0) / pieces, min_rows * fraction)
+    hashes = [key for key, count in hits.items() if count > piece_size]
+    if not hashes:
         return None
-    # More pieces than partitions, because hashing the pieces to partitions is uneven.
-    most = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hashes = [key.key_hash for key in hot]
-    tasks = long_array([min(most, math.ceil(4 * key.rows / hot_rows)) for key in hot])
+    tasks = long_array([math.ceil(hits[key] / piece_size) for key in hashes])
     position = F.array_position(long_array(hashes), key_hash).cast("int")
     return F.when(key_hash.isin(hashes), F.element_at(tasks, position)).otherwise(1)
 
@@ -80,7 +88,5 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
 
     A large input has enough partitions already and is not shuffled.
     """
-    spark = rows.sparkSession
-    if estimated_bytes(rows) > SMALL_INPUT_BYTES.of(spark):
-        return rows
-    return rows.repartition(spark.sparkContext.defaultParallelism)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if estimated_bytes(rows) > cores * _MIN_SPLIT_BYTES else rows.repartition(cores)

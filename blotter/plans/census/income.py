@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.numbers import clean_currency, per_capita
+from blotter.operators.joins import join_balanced, join_salted
 from blotter.operators.ranking import number_within, top_k_exact
 from blotter.sources.csv_files import BACKSLASH
 from blotter.sources.delivery import read_dataset, unpack_archive
@@ -28,10 +29,11 @@ def _amounts(income: DataFrame) -> DataFrame:
 def resident_incomes(population: DataFrame, income: DataFrame) -> DataFrame:
     """`income_per_capita` for each pair of a census row and an income row with one `zip_code`.
 
-    It is 0 without residents, and otherwise null if income or households are unknown. Both tables
-    grow and either may repeat a code, so adaptive execution picks the join and splits its skew.
+    It is 0 without residents, and otherwise null if income or households are unknown.
     """
-    return population.join(_amounts(income), "zip_code").select("zip_code", _income_per_resident())
+    people = population.select("zip_code", "population", "households")
+    amounts = _amounts(income).select("zip_code", "income")
+    return join_balanced(people, amounts, ["zip_code"]).select("zip_code", _income_per_resident())
 
 
 def zip_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,7 @@ def richest_zip_codes(spark: SparkSession, data_dir: str, *, places: int = 20) -
     )
     key = ["zip_code", "sign"]
     return (
-        population.join(top_k_exact(incomes, key, "signed_income", places), key)
+        join_salted(population, top_k_exact(incomes, key, "signed_income", places), key)
         .select("zip_code", _income_per_resident())
         .orderBy(F.desc("income_per_capita"), "zip_code")
         .limit(places)

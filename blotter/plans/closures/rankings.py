@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.cases import OPEN_STATUSES, is_closed
+from blotter.functions.dates import UNPADDED_TIME_FORMAT, event_time, utc_day, utc_time
 from blotter.functions.numbers import percentage
+from blotter.operators.columns import with_required
 from blotter.operators.joins import join_lookup, lookup_with_default
 from blotter.operators.ranking import number_within, rank_within, top_k_exact, top_k_with_ties
 from blotter.operators.user_code import sql_over_views
@@ -96,9 +98,16 @@ def top_precincts_sql(
     )
 
 
-def top_precincts_exact(spark: SparkSession, data_dir: str, *, places: int = 3) -> DataFrame:
-    """List at most three precincts per year, naming an area without a station 'Unknown'."""
-    incidents = with_known_year(read_incidents(spark, data_dir))
+def top_precincts_exact(
+    spark: SparkSession, data_dir: str, *, places: int = 3, unpadded_dates: bool = False
+) -> DataFrame:
+    """List at most three precincts per year, naming an area without a station 'Unknown'.
+
+    With `unpadded_dates`, times such as '3/7/2014 9:30:00 PM' count as valid too.
+    """
+    text = F.col("date_occ")
+    time = utc_time(text, UNPADDED_TIME_FORMAT) if unpadded_dates else event_time(text)
+    incidents = with_required(read_incidents(spark, data_dir), year=F.year(utc_day(time)))
     rates = with_closed_case_rate(incidents.groupBy("year", "area").agg(*case_counts()))
     leaders = top_k_exact(rates, ["year"], "closed_case_rate", places, tiebreak=["area"])
     names = _precinct_names(read_table(spark, data_dir, "stations"))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.cases import intended_open_status, is_closed
-from blotter.functions.dates import event_time, source_text, utc_time
+from blotter.functions.dates import UNPADDED_TIME_FORMAT, event_time, source_text, utc_time
 from blotter.functions.geo import has_coordinates, is_located, nearest_km
 from blotter.operators.columns import with_required
 from blotter.plans.places.distances import station_sites, with_own_station
@@ -17,7 +17,7 @@ from blotter.sources.tables import read_incidents, read_table
 
 # Other ways in which the source writes a time, each with the shape of text it applies to.
 _OTHER_TIME_FORMATS = {
-    "M/d/yyyy h:m:s a": r"\d\d?/\d\d?/[1-9]\d{3} .*",
+    UNPADDED_TIME_FORMAT: r"\d\d?/\d\d?/[1-9]\d{3} .*",
     "yyyy-MM-dd'T'HH:mm:ss": r"[1-9]\d{3}-.*",
     "M/d/yyyy": r"\d\d?/\d\d?/[1-9]\d{3}",
 }

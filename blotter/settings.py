@@ -19,10 +19,10 @@ class Setting(NamedTuple):
 BROADCAST_BYTES = Setting("spark.blotter.broadcastBytes", 8 << 20)
 
 # Input up to this many stored bytes cannot overload a task and is not searched for hot keys.
-SMALL_INPUT_BYTES = Setting("spark.blotter.smallInputBytes", 8 << 20)
+SMALL_INPUT_BYTES = Setting("spark.blotter.smallInputBytes", 1 << 20)
 
-# A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = Setting("spark.blotter.hotKeyRows", 100_000)
+# A key with fewer rows than this is never spread over several tasks, whatever its share.
+MIN_HOT_KEY_ROWS = Setting("spark.blotter.minHotKeyRows", 10_000)
 
 # Most codes that are written into a query as a constant set.
 INLINE_CODES = Setting("spark.blotter.inlineCodes", 1000)

@@ -2,14 +2,16 @@
 
 import math
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.operators.columns import standard_names, union_all
 from blotter.operators.skew import estimated_bytes
 from blotter.sources.storage import fresh_folder, is_finished, overwriting
+from blotter.sources.tables import read_table, table_path
 from blotter.streaming.feeds import MAX_FILES_PER_BATCH, watch
 from blotter.streaming.sinks import finish
 
@@ -29,32 +31,47 @@ def files_per_batch(files: DataFrame) -> int:
 
 
 class Backfill:
-    """Lands stored rows as files under `out_dir` and runs streams over them until they catch up.
+    """Streams a data folder's tables, and runs queries over them until they have caught up.
 
-    Rows that have landed are not written again, so the same `out_dir` resumes the backfill.
+    Nothing is landed or processed twice, so the same `out_dir` resumes the backfill.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str | None = None):
+    def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
         self.spark = spark
+        self.data_dir = data_dir
         self.out_dir = out_dir or fresh_folder(spark, "stream")
         self._input_bytes = 0
 
-    def replay(self, name: str, rows: DataFrame) -> DataFrame:
-        """The rows as a stream, in no particular order."""
-        folder = self._register(name, rows)
-        if not is_finished(self.spark, folder):
-            lot = F.monotonically_increasing_id() % _MIN_BATCHES
-            overwriting(rows.withColumn("lot", lot)).partitionBy("lot").parquet(folder)
-        files = self.spark.read.schema(rows.schema).parquet(folder)
-        return watch(self.spark, folder, rows.schema, files_per_batch(files))
+    def replay(self, tables: Sequence[str], *columns: str) -> DataFrame:
+        """Columns of tables that are stacked by position, as a stream in no particular order.
 
-    def replay_in_order(self, name: str, rows: DataFrame, time: str) -> Iterator[DataFrame]:
-        """Land the rows in waves of ascending time, yielding the stream after each.
+        Tables of many files are streamed where they lie. Others are first copied to several files.
+        """
+        paths = [table_path(self.data_dir, name) for name in tables]
+        stored = {path: self.spark.read.parquet(path) for path in paths}
+        rows = union_all(*map(standard_names, stored.values())).select(*columns)
+        self._input_bytes += estimated_bytes(rows)
+        if any(len(table.inputFiles()) < _MIN_BATCHES for table in stored.values()):
+            folder = f"{self.out_dir}/replayed/{'-'.join(tables)}"
+            lots = rows.withColumn("lot", F.monotonically_increasing_id() % _MIN_BATCHES)
+            if not is_finished(self.spark, folder):
+                overwriting(lots).partitionBy("lot").parquet(folder)
+            stored = {folder: self.spark.read.schema(lots.schema).parquet(folder)}
+        streams = (
+            standard_names(watch(self.spark, path, table.schema, files_per_batch(table)))
+            for path, table in stored.items()
+        )
+        return union_all(*streams).select(*columns)
+
+    def replay_in_order(self, table: str, time: str) -> Iterator[DataFrame]:
+        """Land a table in waves of ascending time, yielding the stream after each.
 
         The caller lets its queries catch up in between. Unlike the change times of files, that
         guarantees the order on any file system, which a watermark relies on.
         """
-        folder = self._register(name, rows)
+        rows = read_table(self.spark, self.data_dir, table)
+        self._input_bytes += estimated_bytes(rows)
+        folder = f"{self.out_dir}/replayed/{table}"
         seconds = F.unix_seconds(time)
         first, last = (end or 0 for end in rows.agg(F.min(seconds), F.max(seconds)).first())
         waves = max(_MIN_BATCHES, math.ceil(estimated_bytes(rows) / _MAX_BYTES_PER_WAVE))
@@ -65,7 +82,7 @@ class Backfill:
                 since, until = (F.timestamp_seconds(F.lit(at)) for at in (start, start + length))
                 due = rows.where((F.col(time) >= since) & (F.col(time) < until))
                 overwriting(due).parquet(path)
-            yield watch(self.spark, folder, rows.schema, files_per_batch=None)
+            yield watch(self.spark, f"{folder}/*", rows.schema, files_per_batch=None)
 
     def run(
         self, start: Callable[..., StreamingQuery | tuple[StreamingQuery, ...]], *inputs: DataFrame
@@ -85,7 +102,3 @@ class Backfill:
             finally:
                 self.spark.conf.set(_PARTITIONS, configured)
         finish(*(started if isinstance(started, tuple) else [started]))
-
-    def _register(self, name: str, rows: DataFrame) -> str:
-        self._input_bytes += estimated_bytes(rows)
-        return f"{self.out_dir}/replayed/{name}"

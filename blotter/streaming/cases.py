@@ -7,13 +7,16 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.functions.cases import closes_case, is_open
 from blotter.functions.dates import HOUR, event_time, hours, time_slot, utc_day
 from blotter.operators.columns import with_required
-from blotter.sources.tables import read_incidents, read_table
+from blotter.schemas import ERAS
 from blotter.streaming.backfill import Backfill
 from blotter.streaming.feeds import drop_copies
 from blotter.streaming.sinks import KeyedTable, append_to, writer
 
 _WEEK_HOURS = 168
 
+# What an update says about its report. The first two columns put updates in order.
+_CHANGE = ("changed_at", "update_id", "status_desc", "withdrawn")
+
 _QUICK_CLOSURE_COLUMNS = (
     "update_id bigint, reported_at timestamp, report_no bigint, changed_at timestamp, "
     "status_desc string"
@@ -34,12 +37,11 @@ def start_case_status(updates: DataFrame, out_dir: str, every: str | None = None
 
     No update is ever too late, so the state keeps every update; use the RocksDB state store.
     """
-    change = ("changed_at", "update_id", "status_desc", "withdrawn")
     cases = (
-        drop_copies(updates.select("report_no", *change))
+        drop_copies(updates.select("report_no", *_CHANGE))
         .groupBy("report_no")
         .agg(
-            F.max(F.struct(*change)).alias("latest"),
+            F.max(F.struct(*_CHANGE)).alias("latest"),
             F.count("*").alias("update_count"),
             F.min("changed_at").alias("first_changed_at"),
         )
@@ -114,9 +116,8 @@ def stream_case_status(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Keep a table of every case's current status, its number of updates and its first change."""
-    backfill = Backfill(spark, out_dir)
-    feed = read_table(spark, data_dir, "case_updates")
-    backfill.run(start_case_status, backfill.replay("case_updates", feed))
+    backfill = Backfill(spark, data_dir, out_dir)
+    backfill.run(start_case_status, backfill.replay(["case_updates"], "report_no", *_CHANGE))
     return case_status_table(spark, backfill.out_dir).read()
 
 
@@ -124,9 +125,8 @@ def stream_closure_windows(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Count updates, closings and withdrawals per sliding week, setting very late ones aside."""
-    backfill = Backfill(spark, out_dir)
-    feed = read_table(spark, data_dir, "case_updates")
-    for updates in backfill.replay_in_order("case_updates", feed, "received_at"):
+    backfill = Backfill(spark, data_dir, out_dir)
+    for updates in backfill.replay_in_order("case_updates", "received_at"):
         backfill.run(start_closure_windows, updates)
     return closure_windows_table(spark, backfill.out_dir).read()
 
@@ -135,9 +135,8 @@ def stream_quick_closures(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Match the streams of reports and of updates to list cases closed within a week of filing."""
-    backfill = Backfill(spark, out_dir)
-    filed = read_incidents(spark, data_dir).select("report_no", "date_rptd", "status_desc")
-    incidents = backfill.replay("incidents", filed)
-    updates = backfill.replay("case_updates", read_table(spark, data_dir, "case_updates"))
+    backfill = Backfill(spark, data_dir, out_dir)
+    incidents = backfill.replay(ERAS, "report_no", "date_rptd", "status_desc")
+    updates = backfill.replay(["case_updates"], "report_no", *_CHANGE)
     backfill.run(start_quick_closures, incidents, updates)
     return spark.read.schema(_QUICK_CLOSURE_COLUMNS).parquet(f"{backfill.out_dir}/quick_closures")

@@ -13,8 +13,8 @@ from blotter.functions.cases import normal_address
 from blotter.functions.dates import HOUR, event_time, hours, time_slot
 from blotter.operators.columns import with_required
 from blotter.operators.joins import join_lookup
+from blotter.schemas import ERAS
 from blotter.sources.storage import cached
-from blotter.sources.tables import read_incidents
 from blotter.streaming.backfill import Backfill
 from blotter.streaming.sinks import BatchLog, KeyedTable, writer
 
@@ -109,8 +109,8 @@ def stream_address_episodes(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, min_reports: int = 3
 ) -> DataFrame:
     """Track runs of at least three reports at one address, to flag places that need attention."""
-    backfill = Backfill(spark, out_dir)
-    incidents = read_incidents(spark, data_dir).select("report_no", "date_occ", "address")
-    backfill.run(start_address_episodes, backfill.replay("incidents", incidents))
+    backfill = Backfill(spark, data_dir, out_dir)
+    incidents = backfill.replay(ERAS, "report_no", "date_occ", "address")
+    backfill.run(start_address_episodes, incidents)
     episodes = episodes_table(spark, backfill.out_dir).read()
     return episodes.where(F.col("report_count") >= min_reports)

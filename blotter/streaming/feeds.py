@@ -16,11 +16,11 @@ def watch(
     schema: StructType,
     files_per_batch: int | None = MAX_FILES_PER_BATCH,
 ) -> DataFrame:
-    """The Parquet files that land in a folder or below it, as a stream."""
+    """The Parquet files that land in a folder or its partition folders, as a stream."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder, recursiveFileLookup=True)
+    return reader.parquet(folder)
 
 
 def drop_copies(stream: DataFrame, watermark: tuple[str, str] | None = None) -> DataFrame:

@@ -14,7 +14,8 @@ from blotter.plans.closures.counts import case_counts, with_year
 from blotter.plans.closures.rankings import best_precincts
 from blotter.plans.codes.weapons import weapon_distances_by_division
 from blotter.plans.victims.age_groups import known_victims
-from blotter.sources.tables import read_incidents, read_mo_codes, read_table
+from blotter.schemas import ERAS
+from blotter.sources.tables import read_mo_codes, read_table
 from blotter.streaming.backfill import Backfill
 from blotter.streaming.sinks import BatchLog, KeyedTable, writer
 
@@ -84,9 +85,9 @@ def stream_assaults_by_age_group(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Keep monthly assault counts per victim age group current, correcting months for late rows."""
-    backfill = Backfill(spark, out_dir)
-    incidents = read_incidents(spark, data_dir).select("date_occ", "crime_desc", "victim_age")
-    backfill.run(start_monthly_assaults, backfill.replay("incidents", incidents))
+    backfill = Backfill(spark, data_dir, out_dir)
+    incidents = backfill.replay(ERAS, "date_occ", "crime_desc", "victim_age")
+    backfill.run(start_monthly_assaults, incidents)
     return monthly_assaults_table(spark, backfill.out_dir).read()
 
 
@@ -94,10 +95,10 @@ def stream_top_precincts(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each year's three best precincts by closed-case rate current as reports arrive."""
-    backfill = Backfill(spark, out_dir)
-    incidents = read_incidents(spark, data_dir).select("date_occ", "area", "status_desc")
+    backfill = Backfill(spark, data_dir, out_dir)
+    incidents = backfill.replay(ERAS, "date_occ", "area", "status_desc")
     stations = read_table(spark, data_dir, "stations")
-    backfill.run(start_top_precincts, backfill.replay("incidents", incidents), stations)
+    backfill.run(start_top_precincts, incidents, stations)
     return top_precincts_log(spark, backfill.out_dir).read_latest()
 
 
@@ -105,8 +106,8 @@ def stream_weapon_distances(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Keep each division's weapon-coded incidents and their mean distance current."""
-    backfill = Backfill(spark, out_dir)
-    incidents = read_incidents(spark, data_dir).select("area", "mocodes", "lat", "lon")
+    backfill = Backfill(spark, data_dir, out_dir)
+    incidents = backfill.replay(ERAS, "area", "mocodes", "lat", "lon")
     lookups = read_mo_codes(spark, data_dir), read_table(spark, data_dir, "stations")
-    backfill.run(start_weapon_distances, backfill.replay("incidents", incidents), *lookups)
+    backfill.run(start_weapon_distances, incidents, *lookups)
     return weapon_distances_log(spark, backfill.out_dir).read_latest()

@@ -92,7 +92,7 @@ def _time(rng: random.Random) -> datetime:
 
 
 def _report_no(rng: random.Random) -> int:
-    return 2**40 if rng.random() < 0.1 else rng.randrange(-20, 400)
+    return 2**40 if rng.random() < 0.25 else rng.randrange(-20, 400)
 
 
 def _incident(rng: random.Random) -> tuple:

@@ -13,7 +13,7 @@ from tests.tables import write_tables
 LARGE_DATA_LIMITS = {
     settings.BROADCAST_BYTES.key: "-1",
     settings.SMALL_INPUT_BYTES.key: "-1",
-    settings.HOT_KEY_ROWS.key: "8",
+    settings.MIN_HOT_KEY_ROWS.key: "8",
     settings.INLINE_CODES.key: "0",
     settings.INLINE_SITES.key: "0",
     settings.LINES_PER_FILE.key: "16",

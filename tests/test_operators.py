@@ -13,7 +13,7 @@ from blotter.operators.code_lists import count_listed_codes
 from blotter.operators.columns import union_all
 from blotter.operators.components import connected_components
 from blotter.operators.itemsets import frequent_sets
-from blotter.operators.joins import join_lookup, join_salted, lookup_with_default
+from blotter.operators.joins import join_balanced, join_lookup, join_salted, lookup_with_default
 from blotter.operators.medians import geometric_medians
 from blotter.operators.nearest import Sites
 from blotter.operators.ordered import Following, LastBefore, OrderedGroups, RunningSum, number_rows
@@ -61,6 +61,14 @@ def test_salted_join_spreads_a_hot_key(large_data_spark):
     assert len(tasks_holding(joined.where("key = 0"))) > 1
 
 
+def test_balanced_join_spreads_a_key_that_is_hot_on_either_side(large_data_spark):
+    many, few = skewed_rows(large_data_spark, 300), large_data_spark.range(5).toDF("key")
+    for left, right in ((many, few), (few, many), (many, many.withColumnRenamed("id", "other"))):
+        joined = join_balanced(left, right, ["key"]).checkpoint()
+        assert_same_rows(joined, rows_of(left.join(right, "key")))
+        assert len(tasks_holding(joined.where("key = 0"))) > 1
+
+
 def test_salted_join_refuses_to_copy_rows_that_would_show(spark):
     with pytest.raises(ValueError, match="how must be"):
         join_salted(spark.range(1), spark.range(1), ["id"], "full")

@@ -114,6 +114,14 @@ def test_exact_top_list_breaks_ties_and_names_unknown_areas(spark, data_dir):
     assert rankings.top_precincts_exact(spark, data_dir, places=1).count() == 2
 
 
+def test_unpadded_dates_count_only_on_request(spark, data_folder):
+    data_dir = data_folder(incidents_old=[incident(date_occ="3/7/2014 9:30:00 PM"), incident()])
+    strict = rankings.top_precincts_exact(spark, data_dir)
+    lenient = rankings.top_precincts_exact(spark, data_dir, unpadded_dates=True)
+    assert rows_of(strict.select("year")) == [(2020,)]
+    assert rows_of(lenient.select("year")) == [(2014,), (2020,)]
+
+
 def test_income_is_zero_without_residents_and_null_without_figures(spark, data_dir):
     report = income.income_per_capita(
         spark,
