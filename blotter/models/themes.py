@@ -1,68 +1,88 @@
-"""Themes in the modus operandi codes, by latent Dirichlet allocation.
+"""Themes in the modus operandi codes, found without labels.
 
-An incident is treated as a short document whose words are its codes. No labels are used.
+An incident has only about three codes, too few for the usual topic models to see a pattern in. The
+biterm model of Yan et al., "A Biterm Topic Model for Short Texts" (2013), instead explains how
+often codes occur together over all incidents. Those counts take one pass over the data, and their
+size depends on the number of codes and not on the number of incidents.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.code_lists import with_codes
-from blotter.operators.skew import use_all_cores
+from blotter.operators.itemsets import count_code_sets, count_pairs
+from blotter.operators.joins import join_lookup
+from blotter.operators.ranking import top_k_exact
 from blotter.plans.codes.dictionary import with_descriptions
 from blotter.sources.storage import fresh_folder, materialize
-from blotter.sources.tables import read_code_lines, read_incidents
-
-_COLUMNS = (
-    "area bigint, theme_no int, coded_incidents bigint, area_share double, city_share double, "
-    "leading_codes string, leading_descriptions string"
-)
-
-# Learning takes this many steps, which together see as many incidents as there are. On a small
-# table the steps overlap, so that each still sees enough.
-_STEPS = 20
-_MIN_INCIDENTS_PER_STEP = 4000
-
-# The number of four-digit codes. Only the rarest mistyped ones could fall beyond it.
-_VOCABULARY_SIZE = 10_000
-
-
-def train_theme_model(coded: DataFrame, themes: int, seed: int) -> PipelineModel | None:
-    """Learn themes from rows with `codes`; None if there are none."""
-    size = coded.count()
-    if not size:
-        return None
-    counter = CountVectorizer(inputCol="codes", outputCol="features", vocabSize=_VOCABULARY_SIZE)
-    vectorizer = counter.fit(coded)
-    allocation = LDA(
-        k=themes,
-        seed=seed,
-        maxIter=_STEPS,
-        subsamplingRate=min(1.0, max(1 / _STEPS, _MIN_INCIDENTS_PER_STEP / size)),
-        learningOffset=1.0,
-        topicDistributionCol="mix",
-    )
-    return PipelineModel([vectorizer, allocation.fit(vectorizer.transform(coded))])
+from blotter.sources.tables import read_code_lines, read_incidents, write_parquet
 
+# The most codes that a model has weights for. The code list has about 600.
+_VOCABULARY_SIZE = 2000
 
-def describe_themes(model: PipelineModel, code_lines: DataFrame, codes: int) -> DataFrame:
-    """Each `theme_no` with its weightiest codes and their descriptions, weightiest first."""
-    vectorizer, allocation = model.stages
-    vocabulary = F.split(F.lit(" ".join(vectorizer.vocabulary)), " ")
-    leading = allocation.describeTopics(codes).select(
-        (F.col("topic") + 1).alias("theme_no"), F.posexplode("termIndices").alias("place", "index")
+# Expectation-maximisation finds a local optimum, so it runs from several starts side by side.
+_STARTS = 4
+_STEPS = 200
+
+_FIT_COLUMNS = "start int, likelihood double, theme_no int, mo_code string, weight double"
+
+
+def learn_themes(pairs: DataFrame, themes: int, seed: int) -> DataFrame:
+    """Fit themes to pair counts: each `theme_no` and `mo_code` with its joint share, `weight`.
+
+    Themes are numbered from the largest down.
+    """
+
+    def fit(counts: pd.DataFrame) -> pd.DataFrame:
+        start = counts["start"].iloc[0]
+        ends, codes = pd.factorize(pd.concat([counts["code_a"], counts["code_b"]]), sort=True)
+        observed = np.zeros((len(codes), len(codes)))
+        observed[tuple(ends.reshape(2, -1))] = counts["pair_count"] / counts["pair_count"].sum() / 2
+        observed += observed.T
+        # The model's share for a pair is the product of its two codes' rows.
+        factors = 1 + np.random.default_rng([seed, start]).random((len(codes), themes))
+        for _ in range(_STEPS):
+            weights = factors * (observed / (factors @ factors.T) @ factors) + 1e-15
+            factors = weights / np.sqrt(weights.sum(axis=0))
+        return pd.DataFrame(
+            {
+                "start": start,
+                "likelihood": (observed * np.log(factors @ factors.T)).sum(),
+                "theme_no": np.tile(np.arange(1, themes + 1), len(codes)),
+                "mo_code": codes.repeat(themes),
+                "weight": weights[:, np.argsort(-weights.sum(axis=0))].ravel(),
+            }
+        )
+
+    pairs = materialize(pairs)
+    vocabulary = (
+        pairs.select(F.explode(F.array("code_a", "code_b")).alias("code"), "pair_count")
+        .groupBy("code")
+        .agg(F.sum("pair_count").alias("pairs"))
+        .orderBy(F.desc("pairs"), "code")
+        .limit(_VOCABULARY_SIZE)
     )
-    described = with_descriptions(
-        leading.withColumn("mo_code", vocabulary[F.col("index")]),
-        code_lines.where(F.col("description").isNotNull()),
+    for side in ("code_a", "code_b"):
+        pairs = join_lookup(pairs, vocabulary.withColumnRenamed("code", side), [side], "semi")
+    fits = materialize(
+        pairs.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(_STARTS))))
+        .repartitionById(_STARTS, "start")
+        .groupBy("start")
+        .applyInPandas(fit, _FIT_COLUMNS)
     )
-    entry = F.struct("place", "mo_code", F.trim("description").alias("description"))
+    best = fits.select(F.max_by("start", F.struct("likelihood", "start"))).scalar()
+    return fits.where(F.col("start") == best).select("theme_no", "mo_code", "weight")
+
+
+def describe_themes(model: DataFrame, code_lines: DataFrame, codes: int) -> DataFrame:
+    """Each `theme_no` with its weightiest codes and their descriptions, weightiest first."""
+    leading = top_k_exact(model, ["theme_no"], "weight", codes, tiebreak=["mo_code"])
+    entry = F.struct("ranking", "mo_code", F.trim("description").alias("description"))
     return (
-        described.groupBy("theme_no")
+        with_descriptions(leading, code_lines.where(F.col("description").isNotNull()))
+        .groupBy("theme_no")
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(
             "theme_no",
@@ -72,28 +92,33 @@ def describe_themes(model: PipelineModel, code_lines: DataFrame, codes: int) ->
     )
 
 
-def theme_mix(model: PipelineModel, coded: DataFrame) -> DataFrame:
-    """Each theme's `area_share` in an area's `coded_incidents`.
+def theme_mix(model: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Per `area` and `theme_no`, the `theme_incidents` put down to it.
 
-    An area's codes are summed into one document, so inference runs per area and not per incident.
+    An incident is split evenly among its codes, and a code among the themes that use it. A code
+    that the model does not know is split by the sizes of the themes.
     """
-    vectorizer, allocation = model.stages
-    # Inference stops at an absolute change, which the counts of a huge area would never get under.
-    weight = F.least("coded_incidents", F.lit(10_000))
-    scaled = F.transform(vector_to_array(F.col("mean")), lambda uses: uses * weight)
-    areas = (
-        vectorizer.transform(coded)
-        .groupBy("area")
-        .agg(
-            F.count("*").alias("coded_incidents"), Summarizer.mean(F.col("features")).alias("mean")
-        )
-        .withColumn("features", array_to_vector(scaled))
+    unknown = F.lit("")
+    splits = (
+        model.union(model.withColumn("mo_code", unknown))
+        .groupBy("mo_code", "theme_no")
+        .agg(F.sum("weight").alias("weight"))
+        .withColumn("split", F.col("weight") / F.sum("weight").over(Window.partitionBy("mo_code")))
+    )
+    uses = (
+        with_codes(incidents)
+        .select("area", F.explode("codes").alias("mo_code"), (1 / F.size("codes")).alias("part"))
+        .groupBy("area", "mo_code")
+        .agg(F.sum("part").alias("incidents"))
+    )
+    known = model.select("mo_code", F.col("mo_code").alias("known_code")).distinct()
+    uses = join_lookup(uses, known, ["mo_code"], "left").withColumn(
+        "mo_code", F.coalesce("known_code", unknown)
     )
-    shares = F.posexplode(vector_to_array(F.col("mix"))).alias("index", "area_share")
     return (
-        allocation.transform(areas)
-        .select("area", "coded_incidents", shares)
-        .withColumn("theme_no", F.col("index") + 1)
+        join_lookup(uses, splits, ["mo_code"])
+        .groupBy("area", "theme_no")
+        .agg(F.sum(F.col("incidents") * F.col("split")).alias("theme_incidents"))
     )
 
 
@@ -102,29 +127,34 @@ def mo_themes(
     data_dir: str,
     *,
     out_dir: str | None = None,
-    themes: int = 12,
+    themes: int = 16,
     leading_codes: int = 5,
     seed: int = 42,
 ) -> DataFrame:
     """Discover themes in the codes, name each by its leading codes, and give every precinct's mix.
 
-    `area_share` is the theme's share in the precinct and `city_share` in the whole city. The model
-    is stored in `<out_dir>/theme_model`.
+    `area_share` is the theme's share of the precinct's coded incidents, and `city_share` of the
+    whole city's. Every code's weight in every theme is stored in `<out_dir>/theme_weights`.
     """
-    nothing = spark.createDataFrame([], _COLUMNS)
-    coded = with_codes(read_incidents(spark, data_dir)).select("area", "codes")
-    coded = materialize(use_all_cores(coded))
-    model = train_theme_model(coded, themes, seed)
-    if model is None:
-        return nothing
-    model.write().overwrite().save(f"{out_dir or fresh_folder(spark, 'model')}/theme_model")
-
-    theme = Window.partitionBy("theme_no")
-    incidents = F.col("coded_incidents")
-    city_share = F.sum(incidents * F.col("area_share")).over(theme) / F.sum(incidents).over(theme)
+    out_dir = out_dir or fresh_folder(spark, "model")
+    incidents = read_incidents(spark, data_dir)
+    learned = learn_themes(count_pairs(count_code_sets(incidents)), themes, seed)
+    model = write_parquet(learned, f"{out_dir}/theme_weights")
+
+    area, theme = Window.partitionBy("area"), Window.partitionBy("theme_no")
+    city_share = F.sum("theme_incidents").over(theme) / F.sum("area_incidents").over(theme)
     return (
-        theme_mix(model, coded)
-        .withColumn("city_share", city_share)
+        theme_mix(model, incidents)
+        .withColumn("area_incidents", F.sum("theme_incidents").over(area))
         .join(describe_themes(model, read_code_lines(spark, data_dir), leading_codes), "theme_no")
-        .select(nothing.columns)
+        .select(
+            "area",
+            "theme_no",
+            "theme_incidents",
+            (F.col("theme_incidents") / F.col("area_incidents")).alias("area_share"),
+            city_share.alias("city_share"),
+            "leading_codes",
+            "leading_descriptions",
+        )
+        .orderBy("area", "theme_no")
     )

@@ -3,11 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blotter.operators.code_lists import with_codes
 from blotter.operators.columns import union_all
 from blotter.operators.joins import join_lookup
 from blotter.sources.storage import materialize
 
 
+def count_code_sets(incidents: DataFrame) -> DataFrame:
+    """Each non-empty set of `codes` once, with its number of `incidents`."""
+    return with_codes(incidents).groupBy("codes").agg(F.count("*").alias("incidents"))
+
+
 def choose_next_code(rows: DataFrame) -> DataFrame:
     """One row per way to move a code from the sorted array `codes` to the text `chosen`.
 
@@ -25,6 +31,19 @@ def choose_next_code(rows: DataFrame) -> DataFrame:
     )
 
 
+def count_pairs(code_sets: DataFrame) -> DataFrame:
+    """Each `code_a` and later `code_b` of one set, with the `pair_count` of incidents having both.
+
+    A set is expanded once however many incidents share it, and pairs are summed before the shuffle.
+    """
+    return (
+        choose_next_code(code_sets.withColumn("chosen", F.lit("")))
+        .withColumn("code_b", F.explode("codes"))
+        .groupBy(F.col("chosen").alias("code_a"), "code_b")
+        .agg(F.sum("incidents").alias("pair_count"))
+    )
+
+
 def frequent_sets(code_sets: DataFrame, min_incidents: int, max_size: int) -> DataFrame:
     """Every combination, `chosen`, of up to `max_size` codes that has enough `incidents`.
 

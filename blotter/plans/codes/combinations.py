@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.codes import code_pieces
-from blotter.operators.code_lists import with_codes
-from blotter.operators.itemsets import choose_next_code, frequent_sets
+from blotter.operators.itemsets import count_code_sets, count_pairs, frequent_sets
 from blotter.operators.joins import join_lookup
 from blotter.operators.similar_sets import match_similar_sets
 from blotter.sources.storage import materialize
@@ -16,25 +15,17 @@ from blotter.sources.tables import read_incidents
 
 
 def _code_sets(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
-    """Each non-empty set of `codes` once with its number of `incidents`, and the sum of those."""
-    coded = with_codes(read_incidents(spark, data_dir))
-    code_sets = materialize(coded.groupBy("codes").agg(F.count("*").alias("incidents")))
+    """The counted sets of codes, and the number of incidents that have any code."""
+    code_sets = materialize(count_code_sets(read_incidents(spark, data_dir)))
     return code_sets, code_sets.agg(F.sum("incidents")).first()[0] or 0
 
 
 def mo_code_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count which codes occur together; `lift` says how much more often than by chance.
-
-    Equal lists are counted first and expanded once, and pairs are summed before they are shuffled.
-    """
+    """Count which codes occur together; `lift` says how much more often than by chance."""
     code_sets, coded = _code_sets(spark, data_dir)
-    uses = choose_next_code(code_sets.withColumn("chosen", F.lit("")))
-    singles = materialize(uses.groupBy("chosen").sum("incidents"))
-    pairs = (
-        uses.withColumn("code_b", F.explode("codes"))
-        .groupBy(F.col("chosen").alias("code_a"), "code_b")
-        .agg(F.sum("incidents").alias("pair_count"))
-    )
+    uses = code_sets.withColumn("code", F.explode("codes"))
+    singles = materialize(uses.groupBy("code").sum("incidents"))
+    pairs = count_pairs(code_sets)
     for side in "ab":
         pairs = join_lookup(pairs, singles.toDF(f"code_{side}", f"count_{side}"), [f"code_{side}"])
     lift = F.col("pair_count") * float(coded) / (F.col("count_a").cast("double") * F.col("count_b"))

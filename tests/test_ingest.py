@@ -54,9 +54,10 @@ def test_files_keep_their_text_and_a_broken_line_still_gives_a_row(spark, source
     )
 
 
-def test_a_mistyped_source_folder_is_an_error_rather_than_an_empty_delivery(spark, out_dir):
+@pytest.mark.parametrize("job", [ingest_sources, quarantine_bad_lines, publish.files_to_reports])
+def test_a_mistyped_source_folder_is_an_error_rather_than_an_empty_delivery(spark, out_dir, job):
     with pytest.raises(FileNotFoundError):
-        ingest_sources(spark, "unused", source_dir=f"{out_dir}/nowhere", out_dir=out_dir)
+        job(spark, "unused", source_dir=f"{out_dir}/nowhere", out_dir=out_dir)
 
 
 def test_ingest_replaces_earlier_tables_and_gives_a_usable_data_folder(spark, source_dir, out_dir):

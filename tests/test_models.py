@@ -2,20 +2,23 @@
 
 import random
 from datetime import datetime
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from blotter.crosscheck import duckdb_sql
 from blotter.models.closure import predict_case_closure
 from blotter.models.forecast import forecast_monthly_incidents
 from blotter.models.missing_income import estimate_zip_income
 from blotter.models.offence import predict_offence_from_codes
 from blotter.models.themes import mo_themes
+from blotter.plans.codes.combinations import mo_code_pairs
 from blotter.plans.timing.nowcast import nowcast_recent_months
 from blotter.schemas import ERAS
 from blotter.sources.tables import read_table, table_path
-from tests.compare import assert_same_rows, exact_rows, rows_of
+from tests.compare import assert_same_rows, duckdb_rows, exact_rows, rows_of
 from tests.tables import incident, source_time
 
 
@@ -166,6 +169,20 @@ def test_themes_recover_planted_groups_of_codes_and_each_areas_mix(spark, data_f
     for row in themes:
         index = planted.index(set(row.leading_codes.split()))
         assert ("Ran away" in row.leading_descriptions) == (index == 0)
-        assert row.coded_incidents == 200
+        assert row.theme_incidents == pytest.approx(200 * row.area_share)
         assert row.area_share == pytest.approx(abs(index - first_theme_share[row.area]), abs=0.02)
         assert row.city_share == pytest.approx(abs(index - 0.4), abs=0.02)
+
+
+def test_themes_are_coherent_repeatable_and_account_for_every_coded_incident(
+    spark, large_data_spark, sample_dir
+):
+    themes = mo_themes(spark, sample_dir)
+    assert_same_rows(mo_themes(large_data_spark, sample_dir), rows_of(themes))
+    sql = "SELECT area, count(*)::DOUBLE FROM incidents WHERE len(codes) > 0 GROUP BY area"
+    assert_same_rows(themes.groupBy("area").sum("theme_incidents"), exact_rows(sample_dir, sql))
+
+    lift = {row[:2]: row[-1] for row in duckdb_rows(sample_dir, duckdb_sql(mo_code_pairs))}
+    leading = [sorted(codes.split()) for (codes,) in set(rows_of(themes.select("leading_codes")))]
+    lifts = [lift.get(pair, 0) for codes in leading for pair in combinations(codes, 2)]
+    assert np.median(lifts) > 3
