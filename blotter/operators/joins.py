@@ -23,9 +23,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= BROADCAST_BYTES.of(rows.sparkSession)
 
 
-def measured(summary: DataFrame) -> DataFrame:
-    """Compute a summary of a large table first, so that a join sees its true size."""
-    return summary if fits_broadcast(summary) else materialize(summary)
+def measured(rows: DataFrame) -> DataFrame:
+    """Compute a small part or summary of a large table first, so that a join sees its true size."""
+    return rows if fits_broadcast(rows) else materialize(rows)
 
 
 def join_lookup(

@@ -7,7 +7,7 @@ from blotter.functions.cases import is_closed, normal_address
 from blotter.functions.dates import event_day, event_time, utc_day
 from blotter.functions.geo import is_located
 from blotter.operators.columns import with_required
-from blotter.operators.joins import join_lookup
+from blotter.operators.joins import join_lookup, measured
 from blotter.schemas import ERAS
 from blotter.session import run_together
 from blotter.sources.storage import fresh_folder
@@ -94,7 +94,7 @@ def fill_missing_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("address")
         .agg(F.min(F.struct(-F.col("support_count"), "lat", "lon", "support_count")).alias("usual"))
     )
-    unplaced = incidents.where(~located).select("report_no", address)
+    unplaced = measured(incidents.where(~located).select("report_no", address))
     return join_lookup(unplaced, usual, ["address"], "left").select(
         "report_no",
         "address",

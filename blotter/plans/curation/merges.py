@@ -13,7 +13,7 @@ from blotter.operators.joins import join_lookup
 from blotter.plans.ingest.validate import incident_lines, sort_lines
 from blotter.schemas import INCIDENTS
 from blotter.session import run_together
-from blotter.sources.delivery import read_csv_lines
+from blotter.sources.csv_lines import read_csv_lines
 from blotter.sources.storage import fresh_folder
 from blotter.sources.tables import read_incidents, read_table, write_parquet
 from blotter.sources.versioned import VersionedTable

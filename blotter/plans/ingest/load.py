@@ -1,7 +1,7 @@
 """Loading a delivery of CSV files and the code list.
 
 The jobs read the files in `source_dir`. Without one they first unpack the data folder's archived
-delivery. Fields are taken by position; `by_header` is for files with more or reordered columns.
+delivery.
 """
 
 from collections.abc import Mapping
@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from blotter.operators.columns import union_all
 from blotter.schemas import ERAS
 from blotter.session import run_together
-from blotter.sources.delivery import DATASETS, read_dataset, unpack_archive
+from blotter.sources.archive import unpack_archive
+from blotter.sources.delivery import DATASETS, read_dataset
 from blotter.sources.storage import fresh_folder
 from blotter.sources.tables import table_path, write_parquet
 
@@ -66,7 +67,10 @@ def ingest_sources(
     out_dir: str | None = None,
     by_header: bool = False,
 ) -> DataFrame:
-    """Convert a delivery into six Parquet tables, replacing earlier ones, and profile them."""
+    """Convert a delivery into six Parquet tables, replacing earlier ones, and profile them.
+
+    Fields are taken by position. `by_header` is for files with more or reordered columns.
+    """
     source_dir = source_dir or unpack_archive(spark, data_dir)
     out_dir = out_dir or fresh_folder(spark, "tables")
     return profile_columns(ingest_to_parquet(spark, source_dir, out_dir, by_header))

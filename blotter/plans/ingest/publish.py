@@ -12,7 +12,8 @@ from blotter.plans.closures.rankings import top_precincts
 from blotter.plans.codes.weapons import weapon_incident_distances
 from blotter.plans.victims.age_groups import assaults_by_age_group
 from blotter.session import run_together
-from blotter.sources.delivery import DATASETS, delivery_fingerprint, read_dataset, unpack_archive
+from blotter.sources.archive import unpack_archive
+from blotter.sources.delivery import DATASETS, delivery_fingerprint, read_dataset
 from blotter.sources.storage import fresh_folder, write_once
 from blotter.sources.tables import table_path, write_parquet
 

@@ -11,7 +11,7 @@ from blotter.functions.dates import event_time
 from blotter.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, read_as
 from blotter.schemas import ERAS, INCIDENTS
 from blotter.session import run_together
-from blotter.sources.delivery import filled_lines, read_csv_lines, split_headers, with_fields
+from blotter.sources.csv_lines import filled_lines, read_csv_lines, split_headers, with_fields
 from blotter.sources.storage import fresh_folder, materialize
 from blotter.sources.tables import write_parquet
 

@@ -39,6 +39,8 @@ def with_forerunners(events: DataFrame, radius_km: float, window: int) -> DataFr
 
     `earlier_reports` counts those reports and `last_report_no` is the latest, or lowest of these.
     """
+    # Time is cut into slots as long as the window. An event looks back over the start of its own
+    # slot and the end of the slot before, and both stretches end at its own `second` of the slot.
     events = materialize(
         events.withColumns(
             {
@@ -48,35 +50,12 @@ def with_forerunners(events: DataFrame, radius_km: float, window: int) -> DataFr
             }
         )
     )
-    # An event looks back over the start of its own slot and the end of the slot before. Both
-    # stretches are cut at the event's own second within the slot.
-    slots_back = F.col("slot") - F.col("stack_slot")
-    in_own_slot = slots_back == 0
-    has_part = (in_own_slot & (F.col("seconds")[0] < F.col("second"))) | (
-        (slots_back == 1) & (F.element_at("seconds", -1) >= F.col("second"))
-    )
-    period, next_period = (time_slot(F.col("slot") + ahead, _PERIOD_SLOTS) for ahead in (0, 1))
-    stacks = (
-        _stacks(events)
-        .withColumn("period", F.explode(F.sequence(period, next_period)))
-        .withColumnRenamed("slot", "stack_slot")
-    )
-    relevant = has_part & ~F.col("owner").eqNullSafe(F.col("report_no"))
-    meetings = join_nearby(
-        events.withColumn("period", period), stacks, ["crime_desc", "period"], radius_km, relevant
-    )
-
-    entries = F.when(in_own_slot, F.col("cut")).otherwise(F.size("seconds") - F.col("cut"))
-    reports = entries * F.col("reports_per_entry")
-    last = F.when(in_own_slot, F.col("cut")).otherwise(F.size("seconds")) - 1
-    age = F.col("second") + slots_back * window - F.get("seconds", last)
+    meetings = _with_share(_meetings(events, _stacks(events), radius_km), window)
     event = ["event_id", "report_no", "at"]
     counted_once = F.when(F.col("owner").isNull(), F.col("reports")).otherwise(1)
     return (
-        _with_cut(meetings, F.col("seconds"), F.col("second"), longest=window)
-        .withColumns({"age": age, "lowest": F.get("lowest_reports", last)})
-        .groupBy(*event, "owner")
-        .agg(F.sum(reports).alias("reports"), F.min(F.expr(_PACK)).alias("latest"))
+        meetings.groupBy(*event, "owner")
+        .agg(F.sum("reports").alias("reports"), F.min(F.expr(_PACK)).alias("latest"))
         .groupBy(event)
         .agg(F.sum(counted_once).alias("earlier_reports"), F.min("latest").alias("latest"))
         .select("report_no", "at", "earlier_reports", F.expr(_UNPACK).alias("last_report_no"))
@@ -123,6 +102,35 @@ def _stacks(events: DataFrame) -> DataFrame:
     )
 
 
+def _meetings(events: DataFrame, stacks: DataFrame, radius_km: float) -> DataFrame:
+    """Each event with every nearby stack that holds a forerunner, and how many `slots_back`."""
+    period, next_period = (time_slot(F.col("slot") + ahead, _PERIOD_SLOTS) for ahead in (0, 1))
+    residents = events.withColumn("period", period)
+    visitors = stacks.withColumn("period", F.explode(F.sequence(period, next_period)))
+    visitors = visitors.withColumnRenamed("slot", "stack_slot")
+
+    slots_back = F.col("slot") - F.col("stack_slot")
+    starts_before = (slots_back == 0) & (F.col("seconds")[0] < F.col("second"))
+    ends_in_window = (slots_back == 1) & (F.element_at("seconds", -1) >= F.col("second"))
+    relevant = (starts_before | ends_in_window) & ~F.col("owner").eqNullSafe(F.col("report_no"))
+    pairs = join_nearby(residents, visitors, ["crime_desc", "period"], radius_km, relevant)
+    return pairs.withColumn("slots_back", slots_back)
+
+
+def _with_share(meetings: DataFrame, window: int) -> DataFrame:
+    """Add the stack's `reports` in the event's window, and the `age` and `lowest` of the latest."""
+    in_own_slot = F.col("slots_back") == 0
+    start = F.when(in_own_slot, 0).otherwise(F.col("cut"))
+    end = F.when(in_own_slot, F.col("cut")).otherwise(F.size("seconds"))
+    return _with_cut(meetings, F.col("seconds"), F.col("second"), longest=window).withColumns(
+        {
+            "reports": (end - start) * F.col("reports_per_entry"),
+            "age": F.col("second") + F.col("slots_back") * window - F.get("seconds", end - 1),
+            "lowest": F.get("lowest_reports", end - 1),
+        }
+    )
+
+
 def _with_cut(rows: DataFrame, ascending: Column, value: Column, longest: int) -> DataFrame:
     """Add `cut`, the number of array entries below the value: a binary search, one bit per step."""
     rows = rows.withColumn("cut", F.lit(0))

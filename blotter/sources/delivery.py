@@ -1,38 +1,19 @@
-"""A delivery from the publisher, as a folder of files or as an archive of numbered lines.
+"""A delivery from the publisher: a folder of CSV files and the code list.
 
-In a folder, a dataset is every file or subfolder whose name starts with the dataset's name or is
-`dataset=<name>`. The archive is the pair of tables `csv_lines` and `mo_lines`.
+A dataset is every file or subfolder whose name starts with the dataset's name or is
+`dataset=<name>`.
 """
 
-from collections.abc import Sequence
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from blotter.functions.csv_fields import ends_inside_quotes, is_blank, raw_fields
 from blotter.operators.code_lists import split_code_lines
-from blotter.operators.columns import union_all
-from blotter.operators.joins import join_lookup, measured
 from blotter.schemas import CSV_DATASETS, SCHEMAS
-from blotter.settings import LINES_PER_FILE
-from blotter.sources.csv_files import DOUBLED_QUOTE, as_text, scan_csv, scan_csv_by_header
-from blotter.sources.storage import (
-    exists,
-    fingerprint,
-    fresh_folder,
-    matching_paths,
-    materialize,
-    overwriting,
-    write_once,
-)
-from blotter.sources.tables import read_table, table_path
+from blotter.sources.csv_files import DOUBLED_QUOTE, scan_csv, scan_csv_by_header
+from blotter.sources.storage import exists, fingerprint, matching_paths
 
 CODE_LIST = "mo_codes"
 DATASETS = (*CSV_DATASETS, CODE_LIST)
 
-FILE_KEY = ("dataset", "file_name")
-
 
 def dataset_pattern(source_dir: str, dataset: str) -> str:
     """The glob pattern of a dataset's files and subfolders."""
@@ -63,113 +44,6 @@ def read_dataset(
     return scan(spark, paths, SCHEMAS[dataset], escape)
 
 
-def read_csv_lines(spark: SparkSession, data_dir: str, source_dir: str | None) -> DataFrame:
-    """The numbered lines of the CSV files in `source_dir`, or else of the data folder's archive."""
-    if source_dir is None:
-        return read_table(spark, data_dir, "csv_lines")
-
-    def lines_of(dataset: str) -> DataFrame:
-        paths = dataset_paths(spark, source_dir, dataset)
-        return spark.read.text(paths, recursiveFileLookup=True).select(
-            F.lit(dataset).alias("dataset"),
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("line_text"),
-        )
-
-    # Tasks read a long file block by block. Ids are consecutive within a block, and the number of
-    # lines in the blocks before it turns them into line numbers.
-    lines = materialize(union_all(*map(lines_of, CSV_DATASETS)))
-    block = ["file_name", "block"]
-    last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = lines.groupBy(block).agg((last_line_no - F.max("line_id")).alias("shift"))
-    return (
-        join_lookup(lines, measured(shifts), block)
-        .withColumn("line_no", F.col("line_id") + F.col("shift"))
-        .select(SCHEMAS["csv_lines"].names)
-    )
-
-
 def delivery_fingerprint(spark: SparkSession, source_dir: str) -> str:
     """A text that changes whenever one of the delivery's files does."""
     return fingerprint(spark, dataset_paths(spark, source_dir, *DATASETS))
-
-
-def filled_lines(csv_lines: DataFrame, datasets: Sequence[str] | None = None) -> DataFrame:
-    """The archived lines that are not blank, of some datasets or of all."""
-    if datasets is not None:
-        csv_lines = csv_lines.where(F.col("dataset").isin(*datasets))
-    return csv_lines.where(~is_blank(F.col("line_text")))
-
-
-def split_headers(
-    lines: DataFrame, file_key: Sequence[str] = FILE_KEY
-) -> tuple[DataFrame, DataFrame]:
-    """Each file's first line, and all the other lines."""
-    first = measured(lines.groupBy(*file_key).agg(F.min("line_no").alias("line_no")))
-    position = [*file_key, "line_no"]
-    return join_lookup(lines, first, position, "semi"), join_lookup(lines, first, position, "anti")
-
-
-def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the schema's columns as text, and the line's `field_count` and `unclosed_quote`."""
-    line = F.col("line_text")
-    values = F.from_csv(line, as_text(schema).toDDL(), {"escape": DOUBLED_QUOTE})
-    return lines.withColumns({"values": values, "fields": raw_fields(line)}).select(
-        *lines.columns,
-        "values.*",
-        F.size("fields").alias("field_count"),
-        ends_inside_quotes(F.col("fields")).alias("unclosed_quote"),
-    )
-
-
-def unpack_archive(
-    spark: SparkSession,
-    data_dir: str,
-    datasets: Sequence[str] = DATASETS,
-    folder: str | None = None,
-) -> str:
-    """Write archived datasets out as a folder of files, and return the folder.
-
-    A given folder that already holds exactly this archive is left alone, so that whatever has
-    read it can resume.
-    """
-    if folder is None:
-        folder = fresh_folder(spark, "delivery")
-        _write_files(spark, data_dir, datasets, folder)
-    else:
-        archive = matching_paths(spark, table_path(data_dir, "{csv_lines,mo_lines}"))
-        origin = f"{fingerprint(spark, archive)} {sorted(datasets)}"
-        write_once(spark, folder, origin, lambda: _write_files(spark, data_dir, datasets, folder))
-    return folder
-
-
-def _write_files(spark: SparkSession, data_dir: str, datasets: Sequence[str], folder: str) -> None:
-    # A long file is cut into parts that each start with its header, so that a file holding much
-    # of the delivery is still written by many tasks.
-    part = F.floor(F.col("line_no") / LINES_PER_FILE.of(spark))
-    lines = filled_lines(read_table(spark, data_dir, "csv_lines"), set(datasets) - {CODE_LIST})
-    lines = lines.withColumn("part", part)
-    lines = lines.unionByName(_headers_of_later_parts(lines))
-    if CODE_LIST in datasets:
-        place = {"dataset": F.lit(CODE_LIST), "file_name": F.lit(f"{CODE_LIST}.txt"), "part": part}
-        lines = lines.unionByName(read_table(spark, data_dir, "mo_lines").withColumns(place))
-    files = (
-        lines.withColumn("part", F.concat_ws("-", F.url_encode("file_name"), "part"))
-        .repartition("dataset", "part")
-        .sortWithinPartitions("dataset", "part", "line_no")
-        .select("dataset", "part", "line_text")
-    )
-    overwriting(files).partitionBy("dataset", "part").text(folder)
-
-
-def _headers_of_later_parts(lines: DataFrame) -> DataFrame:
-    first_lines = lines.groupBy(*FILE_KEY, "part").agg(
-        F.min(F.struct("line_no", "line_text")).alias("first")
-    )
-    return (
-        first_lines.withColumn("header", F.min("first").over(Window.partitionBy(*FILE_KEY)))
-        .where(F.col("first.line_no") > F.col("header.line_no"))
-        .select(*FILE_KEY, "part", "header.*")
-    )

@@ -8,8 +8,9 @@ from blotter.functions.cases import is_assault
 from blotter.operators.columns import union_all
 from blotter.plans.closures.counts import with_year
 from blotter.schemas import ERAS, INCIDENTS
+from blotter.sources.archive import unpack_archive
 from blotter.sources.csv_files import as_text, csv_options, typed
-from blotter.sources.delivery import dataset_pattern, read_dataset, unpack_archive
+from blotter.sources.delivery import dataset_pattern, read_dataset
 from blotter.sources.storage import fresh_folder
 from blotter.streaming.backfill import files_per_batch
 from blotter.streaming.feeds import MAX_FILES_PER_BATCH

@@ -11,7 +11,8 @@ from blotter.plans.codes.dictionary import mo_code_dictionary
 from blotter.plans.ingest import publish
 from blotter.plans.ingest.load import ingest_sources, load_incident_files
 from blotter.plans.ingest.validate import quarantine_bad_lines
-from blotter.sources.delivery import read_csv_lines, unpack_archive
+from blotter.sources.archive import unpack_archive
+from blotter.sources.csv_lines import read_csv_lines
 from blotter.sources.tables import read_table, table_path
 from tests.compare import assert_same_rows, duckdb_rows, rows_of
 from tests.tables import INCIDENT_HEADER, file_lines, incident, incident_line, write_files
@@ -92,6 +93,13 @@ def test_income_files_are_read_with_backslash_escapes(spark, source_dir):
     assert rows_of(income_per_capita_csv(spark, "unused", source_dir=source_dir)) == [(7, 4.0)]
 
 
+def test_income_files_of_another_layout_can_be_queried_by_header(spark, source_dir):
+    census = ["Zip Code,Total Population,Total Males,Total Households", "7,100,48,25"]
+    write_files(Path(source_dir), {"zip_population.csv": census})
+    report = income_per_capita_csv(spark, "unused", source_dir=source_dir, by_header=True)
+    assert rows_of(report) == [(7, 750.0)]
+
+
 def test_a_long_archived_file_is_unpacked_in_parts_that_repeat_its_header(
     large_data_spark, data_folder
 ):
