@@ -18,6 +18,9 @@ from blotter.sources.storage import materialize
 
 _POSITION = ["lat", "lon"]
 
+# A little more than the floating-point error of a length on the unit sphere.
+_ERROR = 1e-15
+
 
 class Sites:
     """Rows with `station_lat` and `station_lon`, numbered `site_no` from 1 in order of preference.
@@ -56,18 +59,21 @@ class Sites:
         sites = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
         # A site's score is its squared chord, less a term that is the same for all sites. Measuring
         # from the first site keeps the digits that tell close sites apart.
-        origin = sites[0]
+        origin, offsets = sites[0].tolist(), sites - sites[0]
+        lengths = np.square(offsets).sum(axis=1)
+        # A handicap just above the floating-point error gives exact ties to the lower number.
+        handicaps = np.arange(len(sites)) * _ERROR * np.sqrt(lengths.max())
         scores = ", ".join(
-            f"{x * x + y * y + z * z!r}D - x * {2 * x!r}D - y * {2 * y!r}D - z * {2 * z!r}D"
-            for x, y, z in (sites - origin).tolist()
+            f"{base!r}D - x * {x!r}D - y * {y!r}D - z * {z!r}D"
+            for base, x, y, z in np.column_stack([lengths + handicaps, 2 * offsets]).tolist()
         )
+        # Ruling out nulls keeps the generated code short, and a later join from repeating it.
         vector = unit_vector(F.col("lat"), F.col("lon"))
-        offsets = {axis: F.zeroifnull(vector[axis] - at) for axis, at in zip(AXES, origin.tolist())}
+        first_lowest = F.array_position("_scores", F.array_min("_scores")).cast("int")
         return (
-            points.withColumns(offsets)
+            points.withColumns({a: F.zeroifnull(vector[a] - at) for a, at in zip(AXES, origin)})
             .withColumn("_scores", F.expr(f"array({scores})"))
-            .withColumn("site_no", F.expr("int(array_position(_scores, array_min(_scores)))"))
-            .fillna({"site_no": 0})
+            .withColumn("site_no", F.zeroifnull(first_lowest))
             .drop("_scores", *AXES)
         )
 
@@ -75,7 +81,8 @@ class Sites:
         sites = self.table.select("station_lat", "station_lon", "site_no")
         sites = sites.toDF(*_POSITION, "site_no")
         pending = materialize(points.select(_POSITION).distinct())
-        nearest = F.min_by("site_no", F.struct("squared_chord", "site_no")).alias("site_no")
+        length = F.rint(F.sqrt("squared_chord") / (100 * _ERROR))
+        nearest = F.min_by("site_no", F.struct(length, "site_no")).alias("site_no")
         found = []
         radius_km = 2.0
         while True:

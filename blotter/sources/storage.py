@@ -36,17 +36,23 @@ def overwriting(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that does not exist yet."""
+    file_system, location = _locate(spark, target)
+    if not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file that appears whole or not at all."""
-    file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}")
-    stream = file_system.create(draft)
+    draft = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, draft)
+    stream = file_system.create(location)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if not file_system.rename(draft, location):
-        raise OSError(f"Could not create {path}")
+    move(spark, draft, path)
 
 
 def read_note(spark: SparkSession, path: str) -> str | None:

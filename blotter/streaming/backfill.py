@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from blotter.functions.dates import time_slot
 from blotter.operators.columns import standard_names, union_all
 from blotter.operators.skew import estimated_bytes
-from blotter.sources.storage import fresh_folder, is_finished, overwriting
+from blotter.sources.storage import fresh_folder, is_finished, matching_paths, move, overwriting
 from blotter.sources.tables import read_table, table_path
 from blotter.streaming.feeds import MAX_FILES_PER_BATCH, watch
 from blotter.streaming.sinks import finish
@@ -72,17 +73,18 @@ class Backfill:
         rows = read_table(self.spark, self.data_dir, table)
         self._input_bytes += estimated_bytes(rows)
         folder = f"{self.out_dir}/replayed/{table}"
-        seconds = F.unix_seconds(time)
-        first, last = (end or 0 for end in rows.agg(F.min(seconds), F.max(seconds)).first())
-        waves = max(_MIN_BATCHES, math.ceil(estimated_bytes(rows) / _MAX_BYTES_PER_WAVE))
-        length = (last - first) // waves + 1
-        for start in range(first, last + 1, length):
-            path = f"{folder}/from-{start}"
-            if not is_finished(self.spark, path):
-                since, until = (F.timestamp_seconds(F.lit(at)) for at in (start, start + length))
-                due = rows.where((F.col(time) >= since) & (F.col(time) < until))
-                overwriting(due).parquet(path)
-            yield watch(self.spark, f"{folder}/*", rows.schema, files_per_batch=None)
+        if not is_finished(self.spark, folder):
+            seconds = F.unix_seconds(time)
+            first, last = (end or 0 for end in rows.agg(F.min(seconds), F.max(seconds)).first())
+            waves = max(_MIN_BATCHES, math.ceil(estimated_bytes(rows) / _MAX_BYTES_PER_WAVE))
+            wave = F.format_string("%06d", time_slot(seconds - first, (last - first) // waves + 1))
+            overwriting(rows.withColumn("waiting", wave)).partitionBy("waiting").parquet(folder)
+
+        # With nothing left to land, the caller may still have the last wave to catch up on.
+        for waiting in matching_paths(self.spark, f"{folder}/waiting=*") or [None]:
+            if waiting:
+                move(self.spark, waiting, f"{folder}/landed-{waiting.rpartition('=')[2]}")
+            yield watch(self.spark, f"{folder}/landed-*", rows.schema, files_per_batch=None)
 
     def run(
         self, start: Callable[..., StreamingQuery | tuple[StreamingQuery, ...]], *inputs: DataFrame

@@ -176,6 +176,15 @@ def test_nearest_site_is_the_preferred_of_the_closest(any_spark):
     )
 
 
+@pytest.mark.parametrize("preference", [F.asc, F.desc])
+def test_a_point_midway_between_two_sites_goes_to_the_preferred_one(any_spark, preference):
+    places, points = [(41.5, 9.75), (41.5, 10.25)], [(41.3 + n / 100, 10.0) for n in range(40)]
+    sites = frame(any_spark, places, "station_lat double, station_lon double")
+    midway = frame(any_spark, points, "lat double, lon double")
+    found = Sites(sites, [preference("station_lon")]).with_nearest(midway)
+    assert rows_of(found.select("site_no")) == [(1,)] * 40
+
+
 def test_median_is_within_its_promised_error_on_hard_layouts(any_spark):
     rng = random.Random(4)
     layouts = [
