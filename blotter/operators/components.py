@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 from blotter.operators.joins import join_lookup
 from blotter.sources.storage import materialize
 
-# Arrow batches that a task contracts at a time: two million links at Spark's default batch size.
+# Arrow batches that a task flattens at a time: two million links at Spark's default batch size.
 _BATCHES_AT_ONCE = 200
 
-# Nodes that differ only in this many low bits are contracted together.
+# Nodes that differ only in this many low bits are flattened together.
 _BLOCK_BITS = 16
 
 
@@ -30,10 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = [F.col(column).cast("bigint") for column in edges.columns]
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
-    links = materialize(_contract(links))
+    links = materialize(_flatten(links))
     steps = cycle((_link_to_grandparents, _link_parents_together))
     while not _is_settled(links):
-        links = materialize(_contract(next(steps)(links)))
+        links = materialize(_flatten(next(steps)(links)))
     roots = links.select("parent").distinct().select(F.col("parent").alias("node"), "parent")
     return links.union(roots).withColumnRenamed("parent", "component")
 
@@ -65,13 +65,13 @@ def _is_settled(links: DataFrame) -> bool:
     return ends.groupBy("node").agg(unsettled.alias("unsettled")).where("unsettled").isEmpty()
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _flatten(links: DataFrame) -> DataFrame:
     """Point every node at the lowest node that it reaches within its task's share of the links.
 
     Linked nodes tend to have close numbers, so this settles most of the graph in the first pass.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, _BATCHES_AT_ONCE):
             ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
             nodes, ends = np.unique(ends, return_inverse=True)
@@ -90,5 +90,5 @@ def _contract(links: DataFrame) -> DataFrame:
         links.withColumn("block", F.shiftright("node", _BLOCK_BITS))
         .hint("rebalance", "block")
         .drop("block")
-        .mapInArrow(contract, "node bigint, parent bigint")
+        .mapInArrow(flatten, "node bigint, parent bigint")
     )

@@ -111,9 +111,9 @@ class OrderedGroups:
     keys: Sequence[str]
     order: Sequence[str]
 
-    def slice_hot(self, rows: DataFrame, judged_by: DataFrame | None = None) -> DataFrame:
-        """Cut hot groups into slices. `judged_by` is a cheaper table with the same hot keys."""
-        spread = hot_key_spread(rows if judged_by is None else judged_by, self.keys)
+    def slice_hot(self, rows: DataFrame, proxy: DataFrame | None = None) -> DataFrame:
+        """Cut hot groups into slices. `proxy` is a cheaper table with the same hot keys."""
+        spread = hot_key_spread(rows if proxy is None else proxy, self.keys)
         if spread is None:
             return rows
         hot = pin_partitions(_range_slices(rows.where(spread > 1), [*self.keys, *self.order]))

@@ -68,7 +68,7 @@ def community_income_inequality(spark: SparkSession, data_dir: str) -> DataFrame
         .select("community", "zip_code", "population", "income_per_capita")
     )
     communities = OrderedGroups(["community"], ["income_per_capita", "zip_code"])
-    sliced = communities.slice_hot(earning, judged_by=read_table(spark, data_dir, "zip_income"))
+    sliced = communities.slice_hot(earning, proxy=read_table(spark, data_dir, "zip_income"))
     earned = F.col("population") * F.col("income_per_capita")
     middle_rank = F.col("residents_so_far") - F.col("population") / 2
     gini = 2 * F.sum(earned * middle_rank) / (F.sum("population") * F.sum(earned)) - 1

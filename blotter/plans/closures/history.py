@@ -15,7 +15,7 @@ def status_periods(updates: DataFrame) -> DataFrame:
     state = F.struct("withdrawn", "status_desc").alias("state")
     once = updates.select("report_no", "changed_at", "update_id", state).distinct()
     in_sequence = reports.scan(
-        reports.slice_hot(once, judged_by=updates),
+        reports.slice_hot(once, proxy=updates),
         update_no=RunningSum(F.lit(1)),
         previous_state=LastBefore(F.col("state")),
         following=Following(F.struct("state", "changed_at")),

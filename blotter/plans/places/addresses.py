@@ -37,11 +37,11 @@ def approx_distinct_addresses(
     out_dir = out_dir or fresh_folder(spark, "sketches")
     summaries = (
         with_known_year_and_area(_addressed_incidents(spark, data_dir))
+        .withColumn("merge_group", merge_group())
+        .groupBy("area", "year", "merge_group")
+        .agg(F.count("*").alias("rows"), F.hll_sketch_agg("address", _REGISTER_BITS).alias("part"))
         .groupBy("area", "year")
-        .agg(
-            F.count("*").alias("incident_count"),
-            F.hll_sketch_agg("address", _REGISTER_BITS).alias("addresses"),
-        )
+        .agg(F.sum("rows").alias("incident_count"), F.hll_union_agg("part").alias("addresses"))
     )
     return address_totals(write_parquet(summaries, f"{out_dir}/address_sketches"))
 

@@ -49,8 +49,9 @@ def _write_files(spark: SparkSession, data_dir: str, datasets: Sequence[str], fo
     if CODE_LIST in datasets:
         place = {"dataset": F.lit(CODE_LIST), "file_name": F.lit(f"{CODE_LIST}.txt"), "part": part}
         lines = lines.unionByName(read_table(spark, data_dir, "mo_lines").withColumns(place))
+    # An archived file name may be any text, so its digest names the folder.
     files = (
-        lines.withColumn("part", F.concat_ws("-", F.url_encode("file_name"), "part"))
+        lines.withColumn("part", F.concat_ws("-", F.md5("file_name"), "part"))
         .repartition("dataset", "part")
         .sortWithinPartitions("dataset", "part", "line_no")
         .select("dataset", "part", "line_text")

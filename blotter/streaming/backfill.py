@@ -26,9 +26,9 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _partitions_lock = threading.Lock()
 
 
-def files_per_batch(files: DataFrame) -> int:
+def files_per_batch(files: DataFrame, at_most: float = MAX_FILES_PER_BATCH) -> int:
     """How many of a table's files to take at a time, so that it arrives in several batches."""
-    return min(max(1, math.ceil(len(files.inputFiles()) / _MIN_BATCHES)), MAX_FILES_PER_BATCH)
+    return min(max(1, len(files.inputFiles()) // _MIN_BATCHES), at_most)
 
 
 class Backfill:
@@ -43,7 +43,9 @@ class Backfill:
         self.out_dir = out_dir or fresh_folder(spark, "stream")
         self._input_bytes = 0
 
-    def replay(self, tables: Sequence[str], *columns: str) -> DataFrame:
+    def replay(
+        self, tables: Sequence[str], *columns: str, max_files: float = MAX_FILES_PER_BATCH
+    ) -> DataFrame:
         """Columns of tables that are stacked by position, as a stream in no particular order.
 
         Tables of many files are streamed where they lie. Others are first copied to several files.
@@ -59,10 +61,10 @@ class Backfill:
                 overwriting(lots).partitionBy("lot").parquet(folder)
             stored = {folder: self.spark.read.schema(lots.schema).parquet(folder)}
         streams = (
-            standard_names(watch(self.spark, path, table.schema, files_per_batch(table)))
+            watch(self.spark, path, table.schema, files_per_batch(table, max_files))
             for path, table in stored.items()
         )
-        return union_all(*streams).select(*columns)
+        return union_all(*map(standard_names, streams)).select(*columns)
 
     def replay_in_order(self, table: str, time: str) -> Iterator[DataFrame]:
         """Land a table in waves of ascending time, yielding the stream after each.

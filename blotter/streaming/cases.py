@@ -96,13 +96,14 @@ def start_quick_closures(
     week = _WEEK_HOURS * HOUR
     filed_open = incidents.where(is_open(F.col("status_desc")))
     filings = with_required(filed_open, reported_at=event_time(F.col("date_rptd")))
-    filing_week = time_slot(F.unix_seconds("reported_at"), week)
-    filings = drop_copies(filings.select("report_no", "reported_at")).withColumn(
-        "week", F.explode(F.array(filing_week, filing_week + 1))
-    )
+    filings = drop_copies(filings.select("report_no", "reported_at"))
+    filings = filings.withColumn("week", time_slot(F.unix_seconds("reported_at"), week))
+
     closings = updates.where(closes_case(F.col("status_desc"), F.col("withdrawn")))
     closings = drop_copies(closings.select("report_no", "update_id", "changed_at", "status_desc"))
-    closings = closings.withColumn("week", time_slot(F.unix_seconds("changed_at"), week))
+    closing_week = time_slot(F.unix_seconds("changed_at"), week)
+    closings = closings.withColumn("week", F.explode(F.array(closing_week - 1, closing_week)))
+
     matches = (
         filings.join(closings, ["report_no", "week"])
         .where(F.col("changed_at") >= F.col("reported_at"))

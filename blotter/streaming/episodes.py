@@ -5,6 +5,8 @@ must still join two episodes. So the episodes live in a stored table, and each b
 recounts only those that it touches.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -110,7 +112,8 @@ def stream_address_episodes(
 ) -> DataFrame:
     """Track runs of at least three reports at one address, to flag places that need attention."""
     backfill = Backfill(spark, data_dir, out_dir)
-    incidents = backfill.replay(ERAS, "report_no", "date_occ", "address")
+    # Every batch reads the history, so their number must not grow with the tables.
+    incidents = backfill.replay(ERAS, "report_no", "date_occ", "address", max_files=math.inf)
     backfill.run(start_address_episodes, incidents)
     episodes = episodes_table(spark, backfill.out_dir).read()
     return episodes.where(F.col("report_count") >= min_reports)

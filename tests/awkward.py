@@ -166,7 +166,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
 
     csv_lines = [
         *delivered("incidents_old", "old 1.csv", INCIDENT_HEADER, fresh(_incident, 40)),
-        *delivered("incidents_old", "_año/*.csv", 'A ,"B,b",,C', fresh(_incident, 30)),
+        *delivered("incidents_old", "_año/*" * 60, 'A ,"B,b",,C', fresh(_incident, 30)),
         *delivered("incidents_new", "new.csv", INCIDENT_HEADER + ",Extra", fresh(_incident, 40)),
         *delivered("incidents_new", "header only.csv", INCIDENT_HEADER, []),
         *delivered("stations", "stations.csv", "PREC,DIVISION,X,Y", STATIONS),

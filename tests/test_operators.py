@@ -55,10 +55,16 @@ def test_lookup_join_equals_a_plain_join(any_spark, how):
     assert_same_rows(join_lookup(facts, lookup, ["key"], how), rows_of(plain))
 
 
-def test_salted_join_spreads_a_hot_key(large_data_spark):
-    lookup = large_data_spark.range(997).toDF("key")
-    joined = join_salted(skewed_rows(large_data_spark), lookup, ["key"]).checkpoint()
-    assert len(tasks_holding(joined.where("key = 0"))) > 1
+def test_salted_join_spreads_a_hot_key_the_same_way_whatever_the_row_order(large_data_spark):
+    def routes(facts):
+        joined = join_salted(facts, large_data_spark.range(997).toDF("key"), ["key"]).checkpoint()
+        return dict(rows_of(joined.where("key = 0").select("id", F.spark_partition_id())))
+
+    # A task that is run again gets the same rows, but maybe in another order.
+    facts = skewed_rows(large_data_spark)
+    first_run = routes(facts)
+    assert len(set(first_run.values())) > 1
+    assert routes(facts.sortWithinPartitions(F.desc("id")).checkpoint()) == first_run
 
 
 def test_balanced_join_spreads_a_key_that_is_hot_on_either_side(large_data_spark):

@@ -174,3 +174,14 @@ def test_a_closing_that_precedes_its_report_is_matched_once(spark, incidents, up
 def test_a_backfill_takes_several_batches(spark, sample_dir, out_dir):
     reports.stream_top_precincts(spark, sample_dir, out_dir=out_dir)
     assert len(list(Path(out_dir, "top_precincts").iterdir())) >= 3
+
+
+def test_a_small_backfill_keeps_few_state_partitions_and_leaves_the_session_alone(
+    spark, awkward_dir, out_dir
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "5000")
+    reports.stream_assaults_by_age_group(session, awkward_dir, out_dir=out_dir)
+    partitions = Path(out_dir, "checkpoints/monthly_assaults/state/0").glob("[0-9]*")
+    assert len(list(partitions)) == spark.sparkContext.defaultParallelism
+    assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
