@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from blotter.plans.codes.weapons import weapon_incidents_by_nearest_station
 from blotter.plans.places.hotspots import grid_hotspots, hotspot_regions
 from blotter.plans.places.repeats import near_repeat_incidents
 from blotter.plans.places.series import linked_case_series
@@ -76,3 +77,13 @@ def test_a_long_zigzag_of_corners_is_one_region(any_spark, data_folder):
 def test_a_cell_has_no_score_without_anything_to_stand_out_from(spark, data_folder, cells):
     scores = grid_hotspots(spark, data_folder(incidents_old=[in_cell(*cell) for cell in cells]))
     assert rows_of(scores.select("z_score")) == [(None,)] * len(set(cells))
+
+
+def test_of_stations_at_one_site_the_lowest_precinct_and_name_is_nearest(spark, data_folder):
+    names = [(None, "A"), (4, "A"), (3, None), (3, "C"), (3, "B")]
+    data_dir = data_folder(
+        incidents_old=[incident(area=area, mocodes="0100 0100") for area in (3, 4, None)],
+        mo_lines=[(1, "0100 Gun")],
+        stations=[(*name, 10.0, 11.0) for name in names],
+    )
+    assert rows_of(weapon_incidents_by_nearest_station(spark, data_dir)) == [("B", 3, 2, 111.195)]

@@ -1,8 +1,9 @@
-"""The limit beyond which a day is a spike."""
+"""Results over time, worked out by hand at their boundaries."""
 
+from blotter.plans.closures.lifecycle import open_case_backlog, time_to_close
 from blotter.plans.timing.patterns import daily_incident_spikes
-from tests.compare import rows_of
-from tests.tables import after, incident, source_time
+from tests.compare import assert_same_rows, rows_of
+from tests.tables import after, incident, source_time, update
 
 
 def test_a_count_exactly_on_the_limit_is_no_spike(spark, data_folder):
@@ -14,3 +15,19 @@ def test_a_count_exactly_on_the_limit_is_no_spike(spark, data_folder):
     data_dir = data_folder(incidents_new=baseline + on_day(28, 1, 4) + on_day(28, 2, 5))
     spikes = daily_incident_spikes(spark, data_dir)
     assert rows_of(spikes) == [(2, after(days=28).date(), 5, 1.0, 1.0)]
+
+
+def test_a_case_can_end_on_its_first_day_but_not_before(spark, data_folder):
+    data_dir = data_folder(
+        incidents_old=[incident(n, date_rptd=source_time(after(hours=9))) for n in range(4)],
+        case_updates=[
+            update(1, 0, after(hours=1)),
+            update(2, 1, after(seconds=-1)),
+            update(3, 1, after(days=40)),
+            update(4, 2, after(days=2), withdrawn=True),
+        ],
+    )
+    assert_same_rows(time_to_close(spark, data_dir), [(1, 0, 4, 1, 0.75), (1, 40, 3, 1, 0.5)])
+    backlog = open_case_backlog(spark, data_dir, first_year=2020, last_year=2020)
+    by_month = [row[2:] for row in sorted(rows_of(backlog))]
+    assert by_month == [(0, 0, 0)] * 2 + [(4, 2, 2), (0, 1, 1)] + [(0, 0, 1)] * 8
