@@ -55,7 +55,7 @@ def hot_key_spread(rows: DataFrame, keys: Sequence[str], cost: int = 1) -> Colum
     min_rows = MIN_HOT_KEY_ROWS.of(spark)
     fraction = min(1.0, _SAMPLED_HITS / min_rows)
     # The casts let another table's keys, which may be of a narrower type, give the same hash.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes))
     counted = (
         rows.select(key_hash.alias("key_hash"))
         .sample(fraction, seed=0)

@@ -75,6 +75,12 @@ def test_balanced_join_spreads_a_key_that_is_hot_on_either_side(large_data_spark
         assert len(tasks_holding(joined.where("key = 0"))) > 1
 
 
+def test_a_hot_key_may_be_an_array_that_only_one_side_declares_free_of_nulls(large_data_spark):
+    facts = large_data_spark.range(100).withColumn("codes", F.array(F.lit("0100")))
+    lookup = frame(large_data_spark, [(["0100"],)], "codes array<string>")
+    assert join_salted(facts, lookup, ["codes"]).count() == 100
+
+
 def test_salted_join_refuses_to_copy_rows_that_would_show(spark):
     with pytest.raises(ValueError, match="how must be"):
         join_salted(spark.range(1), spark.range(1), ["id"], "full")
