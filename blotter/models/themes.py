@@ -22,6 +22,9 @@ from blotter.sources.tables import read_code_lines, read_incidents, write_parque
 # The most codes that a model has weights for. The code list has about 600.
 _VOCABULARY_SIZE = 2000
 
+# What an incident shares out among its pairs of codes.
+_INCIDENT_WEIGHT = 10_000
+
 # Expectation-maximisation finds a local optimum, so it runs from several starts side by side.
 _STARTS = 4
 _STEPS = 200
@@ -29,6 +32,14 @@ _STEPS = 200
 _FIT_COLUMNS = "start int, likelihood double, theme_no int, mo_code string, weight double"
 
 
+def weighted_pairs(incidents: DataFrame) -> DataFrame:
+    """Pair counts in which every incident weighs the same, so that long lists do not dominate."""
+    pairs_per_set = F.size("codes") * (F.size("codes") - 1.0) / 2
+    # Whole numbers add up to the same in any order, which keeps the themes repeatable.
+    weight = F.ceil(F.try_divide(F.col("incidents") * _INCIDENT_WEIGHT, pairs_per_set))
+    return count_pairs(count_code_sets(incidents).withColumn("incidents", weight))
+
+
 def learn_themes(pairs: DataFrame, themes: int, seed: int) -> DataFrame:
     """Fit themes to pair counts: each `theme_no` and `mo_code` with its joint share, `weight`.
 
@@ -138,7 +149,7 @@ def mo_themes(
     """
     out_dir = out_dir or fresh_folder(spark, "model")
     incidents = read_incidents(spark, data_dir)
-    learned = learn_themes(count_pairs(count_code_sets(incidents)), themes, seed)
+    learned = learn_themes(weighted_pairs(incidents), themes, seed)
     model = write_parquet(learned, f"{out_dir}/theme_weights")
 
     area, theme = Window.partitionBy("area"), Window.partitionBy("theme_no")
