@@ -1,5 +1,7 @@
 """Yearly precinct counts that are kept current batch by batch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from blotter.plans.closures.counts import (
 )
 from blotter.schemas import ERAS
 from blotter.sources.storage import fresh_folder
-from blotter.sources.tables import read_eras
+from blotter.sources.tables import read_eras, scan_parquet
 from blotter.sources.versioned import VersionedTable
 
 
@@ -37,16 +39,19 @@ def add_batch(summary: VersionedTable, incidents: DataFrame, batch_name: str) ->
 
 
 def refresh_precinct_counts(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, batches: Sequence[str] = ()
 ) -> DataFrame:
     """Store the older era's counts per year and precinct, then merge the newer era in, once.
 
-    The summary is the versioned table `<out_dir>/precinct_counts`.
+    The summary is the versioned table `<out_dir>/precinct_counts`. `batches` are the paths of
+    further Parquet tables of incidents; each path is merged only the first time it is given.
     """
     out_dir = out_dir or fresh_folder(spark, "counts")
     summary = VersionedTable(spark, f"{out_dir}/precinct_counts")
     for name, incidents in zip(ERAS, read_eras(spark, data_dir)):
         add_batch(summary, incidents, name)
+    for path in batches:
+        add_batch(summary, scan_parquet(spark, path), path)
     return with_closed_case_rate(summary.read()).select(
         "year", "area", "total_cases", "closed_cases", "closed_case_rate", "added_cases"
     )

@@ -41,7 +41,7 @@ def repaired_codes(mocodes: Column) -> Column:
 
 
 def suggest_text_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose a correction for each misformed date, code list and open status."""
+    """Propose a correction for each malformed date, code list and open status."""
     suspect = {
         "date_occ": event_time(F.col("date_occ")).isNull(),
         "date_rptd": event_time(F.col("date_rptd")).isNull(),

@@ -7,15 +7,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.plans.closures.running_counts import add_batch, refresh_precinct_counts
+from blotter.plans.closures.running_counts import refresh_precinct_counts
 from blotter.plans.curation.clean import curate_incidents, latest_report_versions
 from blotter.plans.curation.merges import merge_case_updates, upsert_delivered_incidents
 from blotter.plans.victims.extract import export_assault_extract
 from blotter.schemas import INCIDENTS
 from blotter.sources.storage import materialize, shared_folder
+from blotter.sources.tables import table_path
 from blotter.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows, rows_of
-from tests.tables import INCIDENT_HEADER, after, file_lines, frame, incident, incident_line, update
+from tests.tables import INCIDENT_HEADER, after, file_lines, incident, incident_line, update
 
 
 def test_intermediate_tables_lie_in_the_configured_folder(spark):
@@ -111,6 +112,6 @@ def test_a_batch_is_counted_once_and_without_the_earlier_ones(spark, data_folder
         counts = refresh_precinct_counts(spark, folder, out_dir=out_dir)
         assert_same_rows(counts, [(2020, 1, 3, 1, 100 / 3, 2)])
 
-    summary = VersionedTable(spark, f"{out_dir}/precinct_counts")
-    add_batch(summary, frame(spark, [incident(4)], INCIDENTS), "next week")
-    assert rows_of(summary.read()) == [(2020, 1, 4, 1, 1)]
+    next_week = table_path(data_folder(incidents_new=[incident(4)]), "incidents_new")
+    counts = refresh_precinct_counts(spark, data_dir, out_dir=out_dir, batches=[next_week] * 2)
+    assert rows_of(counts) == [(2020, 1, 4, 1, 25.0, 1)]
