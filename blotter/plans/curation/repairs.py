@@ -36,6 +36,7 @@ def lenient_time(text: Column) -> Column:
 def repaired_codes(mocodes: Column) -> Column:
     """The list with single spaces between its codes and their lost leading zeros put back."""
     spaced = F.trim(F.regexp_replace(mocodes, "[ ,]+", " "))
+    # No comma is left, so one can mark the padded codes for cutting back to four digits.
     padded = F.regexp_replace(spaced, r"(?<![^ ])(\d{1,3})(?![^ ])", ",000$1")
     return F.regexp_replace(padded, r",\d*(\d{4})", "$1")
 

@@ -1,14 +1,25 @@
 """Session set-up, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
+from pyspark.sql.conf import RuntimeConfig
 
 T = TypeVar("T")
 
+# Keeps streaming state on the executors' disks rather than in their heaps.
+ROCKSDB_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # The jobs give the same results without these; they only make runs cheaper.
 RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -16,12 +27,11 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **ROCKSDB_STATE,
 }
 
+_settings_lock = threading.RLock()
+
 
 def build_session(name: str = "blotter", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. `settings` and the cluster's configuration win over the recommended ones."""
@@ -31,6 +41,21 @@ def build_session(name: str = "blotter", settings: Mapping[str, str] | None = No
     return SparkSession.builder.config(map=unset).getOrCreate()
 
 
+@contextmanager
+def restoring(spark: SparkSession, *keys: str) -> Iterator[RuntimeConfig]:
+    """Let a block change some of the session's settings, and put them back afterwards."""
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in keys}
+        try:
+            yield spark.conf
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run actions at the same time, so that a small one does not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -1,7 +1,6 @@
 """Replaying stored tables through a stream, to build its result from history."""
 
 import math
-import threading
 from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.functions.dates import time_slot
 from blotter.operators.columns import standard_names, union_all
 from blotter.operators.skew import estimated_bytes
+from blotter.session import ROCKSDB_STATE, restoring
 from blotter.sources.storage import fresh_folder, is_finished, matching_paths, move, overwriting
 from blotter.sources.tables import read_table, table_path
 from blotter.streaming.feeds import MAX_FILES_PER_BATCH, watch
@@ -23,7 +23,6 @@ _MAX_BYTES_PER_WAVE = 64 << 30
 _BYTES_PER_STATE_PARTITION = 8 << 20
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
-_partitions_lock = threading.Lock()
 
 
 def files_per_batch(files: DataFrame, at_most: float = MAX_FILES_PER_BATCH) -> int:
@@ -93,16 +92,16 @@ class Backfill:
     ) -> None:
         """Call a `start_*` function with the inputs and wait until it has caught up.
 
-        Every state partition writes files in every batch, and Spark never merges them. So a small
-        backfill starts with fewer than the session's setting, which is put back straight away.
+        Every state partition writes files in every batch, and Spark never merges them, so a small
+        backfill starts with fewer than the session's setting. A large one keeps its state on disk.
         """
         needed = self._input_bytes // _BYTES_PER_STATE_PARTITION
-        useful = max(needed, self.spark.sparkContext.defaultParallelism)
-        with _partitions_lock:
-            configured = self.spark.conf.get(_PARTITIONS)
-            self.spark.conf.set(_PARTITIONS, min(int(configured), useful))
-            try:
-                started = start(*inputs, self.out_dir)
-            finally:
-                self.spark.conf.set(_PARTITIONS, configured)
+        cores = self.spark.sparkContext.defaultParallelism
+        # A query copies the session's settings as it starts.
+        with restoring(self.spark, _PARTITIONS, *ROCKSDB_STATE) as settings:
+            settings.set(_PARTITIONS, min(int(settings.get(_PARTITIONS)), max(needed, cores)))
+            if needed > cores:
+                for key, value in ROCKSDB_STATE.items():
+                    settings.set(key, value)
+            started = start(*inputs, self.out_dir)
         finish(*(started if isinstance(started, tuple) else [started]))

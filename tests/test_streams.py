@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from blotter.schemas import SCHEMAS
+from blotter.session import ROCKSDB_STATE
 from blotter.streaming import cases, episodes, reports
 from blotter.streaming.feeds import watch
 from blotter.streaming.incident_files import stream_incident_files
@@ -185,3 +186,14 @@ def test_a_small_backfill_keeps_few_state_partitions_and_leaves_the_session_alon
     partitions = Path(out_dir, "checkpoints/monthly_assaults/state/0").glob("[0-9]*")
     assert len(list(partitions)) == spark.sparkContext.defaultParallelism
     assert session.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
+def test_a_large_backfill_keeps_its_state_on_disk(spark, awkward_dir, out_dir, monkeypatch):
+    monkeypatch.setattr("blotter.streaming.backfill._BYTES_PER_STATE_PARTITION", 1)
+    session = spark.newSession()
+    for key in ROCKSDB_STATE:
+        session.conf.unset(key)
+    statuses = cases.stream_case_status(session, awkward_dir, out_dir=out_dir)
+    assert_matches_sql(statuses, cases.stream_case_status, awkward_dir)
+    assert list(Path(out_dir, "checkpoints").rglob("*.changelog"))
+    assert [session.conf.get(key, None) for key in ROCKSDB_STATE] == [None, None]
