@@ -1,10 +1,10 @@
 """The point with the least mean distance to each group of points, found with a proof of accuracy.
 
 A pass sums a group's points into cells that are fine near a trial centre and coarse far from it,
-so a group of any size becomes a summary of bounded size. A cell's centroid is never farther
-from any place than its points are on average, so the summary's best value is a lower bound for the
-true one. A trial centre is accepted once it comes close enough to that bound, usually in the
-second pass; otherwise the summary gives the next one.
+so a group of any size becomes a summary of bounded size. A cell's centroid is never farther from
+any place than its points are on average, so the summary's best value is a lower bound for the true
+one. A trial centre is accepted once it comes close enough to that bound, usually in the second
+pass; otherwise the summary gives the next one.
 """
 
 import numpy as np
