@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.skew import estimated_bytes, hot_key_spread
+from blotter.operators.skew import estimated_bytes, hot_key_spread, row_scatter
 from blotter.settings import BROADCAST_BYTES
 from blotter.sources.storage import materialize
 
@@ -66,10 +66,8 @@ def join_balanced(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
 def _salt(
     dealt: DataFrame, copied: DataFrame, spread: Column, salt: str
 ) -> tuple[DataFrame, DataFrame]:
-    # The input partition separates even identical rows and, unlike a random number or a row
-    # position, is the same when a lost task is run again.
     return (
-        dealt.withColumn(salt, F.pmod(F.spark_partition_id(), spread)),
+        dealt.withColumn(salt, F.pmod(row_scatter(dealt), spread)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), spread - 1))),
     )
 

@@ -75,6 +75,16 @@ def hot_key_spread(rows: DataFrame, keys: Sequence[str], cost: int = 1) -> Colum
     return F.when(key_hash.isin(hashes), F.element_at(tasks, position)).otherwise(1)
 
 
+def row_scatter(rows: DataFrame) -> Column:
+    """A number by which the rows of one key can be dealt out.
+
+    A row's content separates rows that lie together, and its input partition separates copies.
+    Unlike a random number or a row position, both are the same when a lost task is run again.
+    """
+    hashable = (name.replace("`", "``") for name, kind in rows.dtypes if "map<" not in kind)
+    return F.xxhash64(F.spark_partition_id(), *(f"`{name}`" for name in hashable))
+
+
 def merge_group() -> Column:
     """A grouping key under which sketches are merged in two levels.
 
