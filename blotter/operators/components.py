@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.joins import join_lookup
-from blotter.sources.storage import materialize
+from blotter.shipping import ship_package
+from blotter.sources.storage import materialize, release
 
 # Arrow batches that a task flattens at a time: two million links at Spark's default batch size.
 _BATCHES_AT_ONCE = 200
@@ -28,16 +29,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A node that is linked only to itself is left out.
     """
+    ship_package(edges.sparkSession)
     ends = [F.col(column).cast("bigint") for column in edges.columns]
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = materialize(_flatten(links))
     steps = cycle((_link_to_grandparents, _link_parents_together))
     while not _is_settled(links):
-        links = materialize(_flatten(next(steps)(links)))
+        earlier, links = links, materialize(_flatten(next(steps)(links)))
+        release(earlier)
     roots = links.select("parent").distinct().select(F.col("parent").alias("node"), "parent")
     return links.union(roots).withColumnRenamed("parent", "component")
 
 
+def merge_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Within a task: each position's lowest relative, once the links in two rows are added."""
+    while (ends := root[ends[:, root[ends[0]] != root[ends[1]]]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(root, shorter := root[root]):
+            root = shorter
+    return root
+
+
 def _lowest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("lowest"))
 
@@ -75,14 +87,7 @@ def _flatten(links: DataFrame) -> DataFrame:
         for chunk in batched(batches, _BATCHES_AT_ONCE):
             ends = np.stack([column.to_numpy() for column in pa.Table.from_batches(chunk).columns])
             nodes, ends = np.unique(ends, return_inverse=True)
-            ends = ends.reshape(2, -1)
-            root = np.arange(len(nodes))
-            while ends.size:
-                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-                while not np.array_equal(root, shorter := root[root]):
-                    root = shorter
-                ends = root[ends]
-                ends = ends[:, ends[0] != ends[1]]
+            root = merge_roots(np.arange(len(nodes)), ends.reshape(2, -1))
             child = nodes != nodes[root]
             yield pa.record_batch({"node": nodes[child], "parent": nodes[root[child]]})
 

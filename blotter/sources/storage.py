@@ -4,16 +4,25 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+_step_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and root that Spark would assume for it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
@@ -43,18 +52,23 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
-def write_note(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file that appears whole or not at all."""
+def _write_file(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     draft = f"{path}.{uuid.uuid4().hex}"
     file_system, location = _locate(spark, draft)
     stream = file_system.create(location)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     move(spark, draft, path)
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file that appears whole or not at all."""
+    _write_file(spark, path, text.encode())
+
+
 def read_note(spark: SparkSession, path: str) -> str | None:
     """The text of a small file; None if there is no such file."""
     file_system, location = _locate(spark, path)
@@ -103,18 +117,41 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/blotter-{purpose}-{uuid.uuid4().hex}"
 
 
+def share_file(spark: SparkSession, purpose: str, suffix: str, content: bytes) -> str:
+    """Put bytes in a new file of the shared folder, which lasts until the application ends."""
+    path = fresh_folder(spark, purpose) + suffix
+    _write_file(spark, path, content)
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they outlive any executor.
 
     The result has no lineage, and Spark knows its true size. Its folder is made here and is
-    removed when the application ends.
+    removed by `release`, or else when the application ends.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "step")
     rows.write.mode("errorifexists").parquet(folder)
     file_system, location = _locate(spark, folder)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _step_folders[stored] = folder
+    return stored
+
+
+def release(*steps: DataFrame) -> None:
+    """Free the folders of results of `materialize` that nothing will read again.
+
+    Any other table is left alone.
+    """
+    for step in steps:
+        if folder := _step_folders.pop(step, None):
+            file_system, location = _locate(step.sparkSession, folder)
+            file_system.cancelDeleteOnExit(location)
+            file_system.delete(location, True)
 
 
 def pin_partitions(rows: DataFrame) -> DataFrame:
