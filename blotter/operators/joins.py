@@ -8,7 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.skew import estimated_bytes, hot_key_spread, row_scatter
+from blotter.operators.skew import (
+    estimated_bytes,
+    hot_key_spread,
+    hot_product_spread,
+    is_small,
+    row_scatter,
+    shuffle_partitions,
+    use_all_cores,
+)
 from blotter.settings import BROADCAST_BYTES
 from blotter.sources.storage import materialize
 
@@ -46,29 +54,45 @@ def join_salted(
     spread = None if facts.isStreaming else hot_key_spread(facts, keys, cost)
     if spread is None:
         return facts.join(lookup, list(keys), how)
-    salted, copies = _salt(facts, lookup, spread, "_salt")
+    salted, copies = _salt(facts, row_scatter(facts), lookup, spread, "_salt")
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def join_balanced(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """An inner join of two growing tables that splits the hot keys of either, or of both."""
+    """An inner join of two growing tables that splits a key with many rows in either, or out."""
+    if is_small(left) and is_small(right):
+        # Dealing out every row is cheaper here than looking for the keys that multiply.
+        return use_all_cores(left).join(F.broadcast(right), list(keys))
     left_spread, right_spread = hot_key_spread(left, keys), hot_key_spread(right, keys)
-    salts = []
+    product_spread = hot_product_spread(left, right, keys)
+    if product_spread is not None:
+        left_spread = F.greatest(product_spread, F.lit(1) if left_spread is None else left_spread)
+    on = list(keys)
     if left_spread is not None:
-        salts.append("_left_salt")
-        left, right = _salt(left, right, left_spread, salts[-1])
+        on.append("_left_salt")
+        left, right = _salt(*_in_turn(left), right, left_spread, on[-1])
     if right_spread is not None:
-        salts.append("_right_salt")
-        right, left = _salt(right, left, right_spread, salts[-1])
-    return left.join(right, [*keys, *salts]).drop(*salts)
+        on.append("_right_salt")
+        right, left = _salt(right, row_scatter(right), left, right_spread, on[-1])
+    if product_spread is not None:
+        # Spark merges partitions by the size of their input, which says nothing about a product.
+        left = left.repartition(shuffle_partitions(left.sparkSession), *on)
+        right = right.hint("merge")
+    return left.join(right, on).drop(*on[len(keys) :])
+
+
+def _in_turn(rows: DataFrame) -> tuple[DataFrame, Column]:
+    """Rows with a number that separates even copies. Sorting makes it the same on a retry."""
+    numbered = rows.sortWithinPartitions(row_scatter(rows))
+    return numbered, F.xxhash64(F.monotonically_increasing_id())
 
 
 def _salt(
-    dealt: DataFrame, copied: DataFrame, spread: Column, salt: str
+    dealt: DataFrame, scatter: Column, copied: DataFrame, spread: Column, salt: str
 ) -> tuple[DataFrame, DataFrame]:
     return (
-        dealt.withColumn(salt, F.pmod(row_scatter(dealt), spread)),
-        copied.withColumn(salt, F.explode(F.sequence(F.lit(0), spread - 1))),
+        dealt.withColumn(salt, F.pmod(scatter, spread)),
+        copied.withColumn(salt, F.explode(F.sequence(F.lit(0).cast("bigint"), spread - 1))),
     )
 
 

@@ -4,7 +4,7 @@ import json
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.settings import MIN_HOT_KEY_ROWS, SMALL_INPUT_BYTES
@@ -18,6 +18,9 @@ _SAMPLED_HITS = 50
 # Hashing pieces of hot keys to partitions is uneven, so a piece is smaller than a partition.
 _PIECES_PER_PARTITION = 4
 
+# A join makes about this many rows in the time it takes to read one from a shuffle.
+_ROWS_PER_READ = 50
+
 _MERGE_GROUPS = 256
 
 # Spark does not split input finer than this.
@@ -49,32 +52,61 @@ def hot_key_spread(rows: DataFrame, keys: Sequence[str], cost: int = 1) -> Colum
     Keys are counted in a sample. That only decides where rows go, so a miss costs time and
     nothing else. The answer is a constant, so retried tasks route their rows the same way.
     """
-    spark = rows.sparkSession
-    if estimated_bytes(rows) <= SMALL_INPUT_BYTES.of(spark):
+    if is_small(rows):
         return None
-    min_rows = MIN_HOT_KEY_ROWS.of(spark)
-    fraction = min(1.0, _SAMPLED_HITS / min_rows)
-    # The casts let another table's keys, which may be of a narrower type, give the same hash.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes))
-    counted = (
-        rows.select(key_hash.alias("key_hash"))
-        .sample(fraction, seed=0)
-        .rollup("key_hash")
-        .count()
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS + 1)
+    key_hash = _key_hash(rows, keys)
+    counted = _sampled_keys(rows, key_hash).rollup("key_hash").sum("rows")
+    return _spread(counted, key_hash, MIN_HOT_KEY_ROWS.of(rows.sparkSession), cost)
+
+
+def hot_product_spread(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Like `hot_key_spread`, but by the rows that a key gives in a join: left times right."""
+    key_hash = _key_hash(left, keys)
+    left_rows, right_rows = (
+        _sampled_keys(side, key_hash).groupBy("key_hash").agg(F.sum("rows").alias(name))
+        for name, side in (("left_rows", left), ("right_rows", right))
     )
-    hits = dict(counted.collect())
-    pieces = int(spark.conf.get("spark.sql.shuffle.partitions")) * _PIECES_PER_PARTITION * cost
-    piece_size = max(hits.pop(None, 0) / pieces, min_rows * fraction)
-    hashes = [key for key, count in hits.items() if count > piece_size]
+    products = F.sum(F.col("left_rows") * F.col("right_rows"))
+    counted = left_rows.join(right_rows, "key_hash").rollup("key_hash").agg(products)
+    return _spread(counted, key_hash, MIN_HOT_KEY_ROWS.of(left.sparkSession) * _ROWS_PER_READ, 1)
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether one task could take the whole table."""
+    return estimated_bytes(rows) <= SMALL_INPUT_BYTES.of(rows.sparkSession)
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    # The casts let another table's keys, which may be of a narrower type, give the same hash.
+    return F.xxhash64(*(F.col(key).try_cast(kind) for key, kind in rows.select(*keys).dtypes))
+
+
+def _sampled_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
+    """The `key_hash` of some rows, each with the number of `rows` that it stands for."""
+    fraction = min(1.0, _SAMPLED_HITS / MIN_HOT_KEY_ROWS.of(rows.sparkSession))
+    weighted = rows.select(key_hash.alias("key_hash"), F.lit(1 / fraction).alias("rows"))
+    return weighted.sample(fraction, seed=0)
+
+
+def _spread(counted: DataFrame, key_hash: Column, min_piece: int, cost: int) -> Column | None:
+    """The tasks per key, from each key hash's load and, under a null hash, their total."""
+    heaviest = counted.toDF("key_hash", "load").orderBy(F.desc("load")).limit(_MAX_HOT_KEYS + 1)
+    loads = dict(heaviest.collect())
+    pieces = shuffle_partitions(counted.sparkSession) * _PIECES_PER_PARTITION * cost
+    piece = max((loads.pop(None, 0) or 0) / pieces, min_piece)
+    hashes = [key for key, load in loads.items() if load > piece]
     if not hashes:
         return None
-    tasks = long_array([math.ceil(hits[key] / piece_size) for key in hashes])
+    tasks = long_array([math.ceil(loads[key] / piece) for key in hashes])
     position = F.array_position(long_array(hashes), key_hash).cast("int")
     return F.when(key_hash.isin(hashes), F.element_at(tasks, position)).otherwise(1)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle before merging small ones."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def row_scatter(rows: DataFrame) -> Column:
     """A number by which the rows of one key can be dealt out.
 
@@ -100,3 +132,12 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if estimated_bytes(rows) > cores * _MIN_SPLIT_BYTES else rows.repartition(cores)
+
+
+def deal_out(rows: DataFrame, source: DataFrame, *keys: str) -> DataFrame:
+    """Shuffle rows that are about to multiply into small partitions, which Spark will not merge.
+
+    Their number follows the size of `source`, the stored table that the rows come from.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, estimated_bytes(source) // _MIN_SPLIT_BYTES), *keys)
