@@ -1,24 +1,50 @@
 """The fields of one CSV line, for jobs that judge a line's shape, which Spark's reader hides."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text between quotes, in which a quote is doubled. Possessive, so long fields cannot backtrack.
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 
+# How a quote inside a quoted field is escaped.
+DOUBLED_QUOTE = '"'
+BACKSLASH = "\\"
+_QUOTED_TEXT_BY_ESCAPE = {DOUBLED_QUOTE: _QUOTED_TEXT, BACKSLASH: r'(?:[^"\\]++|\\["\\]?)*+'}
+
+# Spark's CSV parser fails on a line with more fields than this.
+_PARSER_FIELDS = 20_480
+
+
+def _field_pattern(escape: str) -> str:
+    return rf'(?:"{_QUOTED_TEXT_BY_ESCAPE[escape]})?+[^,]*+'
 
-def raw_fields(line: Column) -> Column:
+
+def raw_fields(line: Column, escape: str = DOUBLED_QUOTE) -> Column:
     """The line cut at every comma outside quotes. An unclosed quote runs to the line's end."""
-    field = rf',((?:"{_QUOTED_TEXT})?+[^,]*+)'
+    field = f",({_field_pattern(escape)})"
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(field), 1)
 
 
-def field_value(raw: Column) -> Column:
+def leading_fields(line: Column, names: Sequence[str], escape: str = DOUBLED_QUOTE) -> Column:
+    """The line's first fields as a struct of texts, however many more it has.
+
+    Missing and empty fields are null.
+    """
+    field = _field_pattern(escape)
+    declared = F.regexp_extract(line, rf"\A{field}(?:,{field}){{0,{len(names) - 1}}}+", 0)
+    # A line with fewer bytes than the parser's limit cannot pass it, and need not be searched.
+    safe = F.when(F.octet_length(line) < _PARSER_FIELDS, line).otherwise(declared)
+    return F.from_csv(safe, ", ".join(f"{name} string" for name in names), {"escape": escape})
+
+
+def field_value(raw: Column, *, escape: str = DOUBLED_QUOTE) -> Column:
     """A raw field without its quoting; null if it is empty."""
-    inner = F.regexp_replace(raw, rf'\A"({_QUOTED_TEXT})"?', "$1")
+    inner = F.regexp_replace(raw, rf'\A"({_QUOTED_TEXT_BY_ESCAPE[escape]})"?', "$1")
     return (
         F.when(raw.isin("", '"', '""'), None)
-        .when(raw.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"')))
+        .when(raw.startswith('"'), F.replace(inner, F.lit(f'{escape}"'), F.lit('"')))
         .otherwise(raw)
     )
 

@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from blotter.schemas import SOURCE_HEADERS
 
+_NAME_BY_HEADER = {header.lower(): name for name, header in SOURCE_HEADERS.items()}
 
-def _header_key(header: str) -> str:
-    return header.strip().lower()
+
+def standard_name(header: str) -> str:
+    """Our name for one of the publisher's headers, whatever its case or padding. Others stay."""
+    return _NAME_BY_HEADER.get(header.strip().lower(), header)
 
 
 def standard_names(rows: DataFrame) -> DataFrame:
-    """Rename the publisher's headers, whatever their case or padding. Other columns stay."""
-    names = {_header_key(header): name for name, header in SOURCE_HEADERS.items()}
-    renamed = [names.get(_header_key(column), column) for column in rows.columns]
+    """Rename the columns that carry the publisher's headers."""
+    renamed = [standard_name(column) for column in rows.columns]
     return rows if renamed == rows.columns else rows.toDF(*renamed)
 
 
@@ -45,3 +47,10 @@ def with_required(rows: DataFrame, **values: Column) -> DataFrame:
     for name, value in values.items():
         rows = rows.withColumn(name, F.explode(F.array(value))).where(F.col(name).isNotNull())
     return rows
+
+
+def values_as_text(rows: DataFrame) -> list[Column]:
+    """Every column as text, in which equal values read alike."""
+    # Adding 0 makes -0.0 read like 0.0.
+    values = (F.col(name) + 0 if kind == "double" else F.col(name) for name, kind in rows.dtypes)
+    return [value.cast("string") for value in values]

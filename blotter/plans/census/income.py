@@ -7,11 +7,11 @@ figures are from different years.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.csv_fields import BACKSLASH
 from blotter.functions.numbers import clean_currency, per_capita
 from blotter.operators.joins import join_balanced, join_salted
 from blotter.operators.ranking import number_within, top_k_exact
 from blotter.sources.archive import unpack_archive
-from blotter.sources.csv_files import BACKSLASH
 from blotter.sources.delivery import read_dataset
 from blotter.sources.tables import read_table, scan_parquet, table_path
 

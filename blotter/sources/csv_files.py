@@ -1,31 +1,27 @@
-"""CSV files with a header line."""
+"""CSV files with a header line, read by field position. No line can stop the read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
+from blotter.functions.csv_fields import DOUBLED_QUOTE, leading_fields
 from blotter.functions.numbers import read_as
-from blotter.operators.columns import standard_names
 
-# How a quote inside a quoted field is escaped.
-DOUBLED_QUOTE = '"'
-BACKSLASH = "\\"
 
+def data_lines(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """Each `line_text` of the files, as a table or a stream, without blank lines and headers."""
+    # No line holds a carriage return, so the reader leaves each in one piece.
+    options = {"sep": "\r", "quote": "", "header": True, "recursiveFileLookup": True}
+    return reader.options(**options).schema("line_text string").csv(paths)
 
-def csv_options(escape: str = DOUBLED_QUOTE) -> dict[str, str]:
-    """Reader options under which a line with too few or too many fields still gives a row."""
-    return {"header": "true", "escape": escape, "mode": "PERMISSIVE", "recursiveFileLookup": "true"}
 
-
-def as_text(schema: StructType) -> StructType:
-    """The schema with every column as text, so that `typed` alone decides what is a number."""
-    return StructType([StructField(name, StringType()) for name in schema.names])
-
-
-def typed(texts: DataFrame, schema: StructType) -> DataFrame:
-    """Give text columns their declared types. An unreadable value becomes null."""
-    return texts.withColumns(
-        {field.name: read_as(F.col(field.name), field.dataType) for field in schema}
+def parse_lines(lines: DataFrame, schema: StructType, escape: str = DOUBLED_QUOTE) -> DataFrame:
+    """One typed row per line. Missing and unreadable values are null; surplus ones are ignored."""
+    fields = lines.select(leading_fields(F.col("line_text"), schema.names, escape).alias("fields"))
+    # The generator keeps Spark from parsing the line again for each column that a filter uses.
+    return fields.select(F.inline(F.array("fields"))).select(
+        *(read_as(F.col(field.name), field.dataType).alias(field.name) for field in schema)
     )
 
 
@@ -33,27 +29,4 @@ def scan_csv(
     spark: SparkSession, paths: list[str], schema: StructType, escape: str = DOUBLED_QUOTE
 ) -> DataFrame:
     """Read files by field position, one row per data line, whatever their headers say."""
-    return typed(spark.read.options(**csv_options(escape)).csv(paths, as_text(schema)), schema)
-
-
-def scan_csv_by_header(
-    spark: SparkSession, paths: list[str], schema: StructType, escape: str = DOUBLED_QUOTE
-) -> DataFrame:
-    """Read files of any layout, finding the schema's columns by their headers.
-
-    Those come first, and are null if the files lack them. All other columns follow under their own
-    headers, with types that Spark infers in an extra pass. All files must have the same header.
-    """
-    if not paths:
-        return scan_csv(spark, paths, schema)
-    reader = spark.read.options(**csv_options(escape), enforceSchema=False)
-    texts = reader.csv(paths)
-    declared = [name in schema.names for name in standard_names(texts).columns]
-    if not all(declared):
-        # Inference would turn a code like 0344 into a number, so declared columns stay text.
-        inferred = reader.csv(paths, inferSchema=True).schema
-        choices = zip(declared, texts.schema, inferred)
-        fields = [text if known else guess for known, text, guess in choices]
-        texts = reader.csv(paths, StructType(fields))
-    blank = spark.createDataFrame([], as_text(schema)).limit(0)
-    return typed(blank.unionByName(standard_names(texts), allowMissingColumns=True), schema)
+    return parse_lines(data_lines(spark.read, paths), schema, escape)

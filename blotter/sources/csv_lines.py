@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.functions.csv_fields import ends_inside_quotes, is_blank, raw_fields
+from blotter.functions.csv_fields import ends_inside_quotes, is_blank, leading_fields, raw_fields
 from blotter.operators.columns import union_all
 from blotter.operators.joins import join_lookup, measured
 from blotter.schemas import CSV_DATASETS, SCHEMAS
-from blotter.sources.csv_files import DOUBLED_QUOTE, as_text
 from blotter.sources.delivery import dataset_paths
 from blotter.sources.storage import materialize
 from blotter.sources.tables import read_table
@@ -65,7 +64,7 @@ def split_headers(
 def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add the schema's columns as text, and the line's `field_count` and `unclosed_quote`."""
     line = F.col("line_text")
-    values = F.from_csv(line, as_text(schema).toDDL(), {"escape": DOUBLED_QUOTE})
+    values = leading_fields(line, schema.names)
     return lines.withColumns({"values": values, "fields": raw_fields(line)}).select(
         *lines.columns,
         "values.*",

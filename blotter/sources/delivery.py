@@ -6,9 +6,11 @@ A dataset is every file or subfolder whose name starts with the dataset's name o
 
 from pyspark.sql import DataFrame, SparkSession
 
+from blotter.functions.csv_fields import DOUBLED_QUOTE
 from blotter.operators.code_lists import split_code_lines
 from blotter.schemas import CSV_DATASETS, SCHEMAS
-from blotter.sources.csv_files import DOUBLED_QUOTE, scan_csv, scan_csv_by_header
+from blotter.sources.csv_files import scan_csv
+from blotter.sources.csv_headers import scan_csv_by_header
 from blotter.sources.storage import exists, fingerprint, matching_paths
 
 CODE_LIST = "mo_codes"

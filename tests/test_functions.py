@@ -117,7 +117,7 @@ def test_fields_survive_a_trip_through_a_csv_writer(spark, records):
     csv.writer(lines).writerows(records)
 
     def fields(line):
-        return F.transform(csv_fields.raw_fields(line), csv_fields.field_value)
+        return F.transform(csv_fields.raw_fields(line), lambda raw: csv_fields.field_value(raw))
 
     expected = [[value or None for value in record] for record in records]
     assert evaluate(spark, fields, lines.getvalue().splitlines()) == expected
