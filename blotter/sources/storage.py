@@ -81,6 +81,13 @@ def read_note(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def file_stamps(spark: SparkSession, paths: list[str]) -> dict[str, str]:
+    """Each file under the paths, with a text that changes when the file is rewritten."""
+    files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+    stamp = F.concat_ws(" ", "length", F.unix_millis("modificationTime"))
+    return dict(files.select("path", stamp).collect())
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """A digest of the names, sizes and change times of the files under the paths."""
     files = spark.read.load(paths, "binaryFile", recursiveFileLookup=True)

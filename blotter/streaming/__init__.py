@@ -5,5 +5,5 @@ query whose checkpoint lies in that folder: started again, it carries on where i
 default it ends when it has caught up; give `every`, such as '1 minute', to keep it running.
 
 Each `stream_*` job backfills one of them from the stored tables and returns the result. Its
-`out_dir` belongs to that one backfill, and giving it again resumes it.
+`out_dir` belongs to that one backfill, and giving it again resumes it with any new rows.
 """

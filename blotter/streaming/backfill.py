@@ -1,18 +1,30 @@
 """Replaying stored tables through a stream, to build its result from history."""
 
+import json
 import math
-from collections.abc import Callable, Iterator, Sequence
+import posixpath
+from collections import ChainMap
+from collections.abc import Callable, Container, Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from blotter.functions.dates import time_slot
 from blotter.operators.columns import standard_names, union_all
 from blotter.operators.skew import estimated_bytes
 from blotter.session import ROCKSDB_STATE, restoring
-from blotter.sources.storage import fresh_folder, is_finished, matching_paths, move, overwriting
-from blotter.sources.tables import read_table, table_path
+from blotter.sources.storage import (
+    file_stamps,
+    fresh_folder,
+    matching_paths,
+    move,
+    overwriting,
+    read_note,
+    write_note,
+)
+from blotter.sources.tables import table_path
 from blotter.streaming.feeds import MAX_FILES_PER_BATCH, watch
 from blotter.streaming.sinks import finish
 
@@ -23,17 +35,27 @@ _MAX_BYTES_PER_WAVE = 64 << 30
 _BYTES_PER_STATE_PARTITION = 8 << 20
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_LANDED = "_LANDED"
 
 
-def files_per_batch(files: DataFrame, at_most: float = MAX_FILES_PER_BATCH) -> int:
+def files_per_batch(files: int) -> int:
     """How many of a table's files to take at a time, so that it arrives in several batches."""
-    return min(max(1, len(files.inputFiles()) // _MIN_BATCHES), at_most)
+    return min(max(1, files // _MIN_BATCHES), MAX_FILES_PER_BATCH)
+
+
+def _read_files(spark: SparkSession, root: str, schema: StructType, paths: list[str]) -> DataFrame:
+    """Some files of a table, with the columns that it keeps in the names of its folders."""
+    reader = spark.read.schema(schema)
+    if matching_paths(spark, f"{root}/*=*"):
+        reader = reader.option("basePath", root)
+    return reader.parquet(*paths)
 
 
 class Backfill:
     """Streams a data folder's tables, and runs queries over them until they have caught up.
 
-    Nothing is landed or processed twice, so the same `out_dir` resumes the backfill.
+    Nothing is landed or processed twice, so the same `out_dir` resumes the backfill and takes in
+    the rows that the tables have gained since.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, out_dir: str | None = None):
@@ -43,49 +65,81 @@ class Backfill:
         self._input_bytes = 0
 
     def replay(
-        self, tables: Sequence[str], *columns: str, max_files: float = MAX_FILES_PER_BATCH
+        self, tables: Sequence[str], *columns: str, order: Column | None = None
     ) -> DataFrame:
-        """Columns of tables that are stacked by position, as a stream in no particular order.
+        """Columns of tables that are stacked by position, as a stream of at least three batches.
 
-        Tables of many files are streamed where they lie. Others are first copied to several files.
+        Rows that are close in `order` share a file, which suits a query whose work per batch
+        depends on the span of its rows. It is no promise about the order of arrival.
         """
-        paths = [table_path(self.data_dir, name) for name in tables]
-        stored = {path: self.spark.read.parquet(path) for path in paths}
-        rows = union_all(*map(standard_names, stored.values())).select(*columns)
-        self._input_bytes += estimated_bytes(rows)
-        if any(len(table.inputFiles()) < _MIN_BATCHES for table in stored.values()):
-            folder = f"{self.out_dir}/replayed/{'-'.join(tables)}"
-            lots = rows.withColumn("lot", F.monotonically_increasing_id() % _MIN_BATCHES)
-            if not is_finished(self.spark, folder):
-                overwriting(lots).partitionBy("lot").parquet(folder)
-            stored = {folder: self.spark.read.schema(lots.schema).parquet(folder)}
-        streams = (
-            watch(self.spark, path, table.schema, files_per_batch(table, max_files))
-            for path, table in stored.items()
-        )
-        return union_all(*map(standard_names, streams)).select(*columns)
+
+        def in_lots(rows: DataFrame) -> DataFrame:
+            rows = rows if order is None else rows.repartitionByRange(order, F.xxhash64(*columns))
+            return rows.withColumn("lot", F.monotonically_increasing_id() % _MIN_BATCHES)
+
+        folder, schema = self._land(tables, columns, in_lots)
+        per_batch = files_per_batch(len(matching_paths(self.spark, f"{folder}/*/*/*.parquet")))
+        return watch(self.spark, f"{folder}/*/lot=*", schema, per_batch)
 
     def replay_in_order(self, table: str, time: str) -> Iterator[DataFrame]:
         """Land a table in waves of ascending time, yielding the stream after each.
 
         The caller lets its queries catch up in between. Unlike the change times of files, that
-        guarantees the order on any file system, which a watermark relies on.
+        guarantees the order on any file system.
         """
-        rows = read_table(self.spark, self.data_dir, table)
-        self._input_bytes += estimated_bytes(rows)
-        folder = f"{self.out_dir}/replayed/{table}"
-        if not is_finished(self.spark, folder):
+
+        def in_waves(rows: DataFrame) -> DataFrame:
             seconds = F.unix_seconds(time)
             first, last = (end or 0 for end in rows.agg(F.min(seconds), F.max(seconds)).first())
-            waves = max(_MIN_BATCHES, math.ceil(estimated_bytes(rows) / _MAX_BYTES_PER_WAVE))
-            wave = F.format_string("%06d", time_slot(seconds - first, (last - first) // waves + 1))
-            overwriting(rows.withColumn("waiting", wave)).partitionBy("waiting").parquet(folder)
+            waves = max(_MIN_BATCHES, math.ceil(self._input_bytes / _MAX_BYTES_PER_WAVE))
+            wave = time_slot(seconds - first, (last - first) // waves + 1)
+            return rows.withColumn("lot", F.format_string("%06d", wave))
 
-        # With nothing left to land, the caller may still have the last wave to catch up on.
-        for waiting in matching_paths(self.spark, f"{folder}/waiting=*") or [None]:
+        folder, schema = self._land([table], ["*"], in_waves)
+        # With nothing left to release, the caller may still have the last wave to catch up on.
+        for waiting in matching_paths(self.spark, f"{folder}/*/lot=*") or [None]:
             if waiting:
-                move(self.spark, waiting, f"{folder}/landed-{waiting.rpartition('=')[2]}")
-            yield watch(self.spark, f"{folder}/landed-*", rows.schema, files_per_batch=None)
+                move(self.spark, waiting, "released-".join(waiting.rsplit("lot=", 1)))
+            yield watch(self.spark, f"{folder}/*/released-*", schema, files_per_batch=None)
+
+    def _land(
+        self,
+        tables: Sequence[str],
+        columns: Sequence[str],
+        with_lot: Callable[[DataFrame], DataFrame],
+    ) -> tuple[str, StructType]:
+        """Copy what the tables have gained since the last landing to `<folder>/<number>/lot=*`.
+
+        A landing counts once it has a note of the tables' files at that time. If some of those have
+        since been rewritten, the new rows are found by comparing with the landed ones.
+        """
+        spark, folder = self.spark, f"{self.out_dir}/replayed/{'-'.join(tables)}"
+        roots = [table_path(self.data_dir, name) for name in tables]
+        schemas = [spark.read.parquet(root).schema for root in roots]
+        files = [file_stamps(spark, [root]) for root in roots]
+        notes = matching_paths(spark, f"{folder}/*/{_LANDED}")
+        landed = json.loads(read_note(spark, notes[-1])) if notes else {}
+        present = dict(ChainMap(*files))
+
+        def rows_outside(known: Container[str]) -> DataFrame:
+            parts = (
+                _read_files(spark, root, schema, [path for path in paths if path not in known])
+                for root, schema, paths in zip(roots, schemas, files)
+            )
+            return union_all(*map(standard_names, parts)).select(*columns)
+
+        rows = rows_outside(())
+        self._input_bytes += estimated_bytes(rows)
+        if landed != present:
+            if landed.items() <= present.items():
+                gained = rows_outside(landed)
+            else:
+                reader = spark.read.schema(rows.schema).option("recursiveFileLookup", True)
+                gained = rows.exceptAll(reader.parquet(*map(posixpath.dirname, notes)))
+            landing = f"{folder}/{len(notes):06d}"
+            overwriting(with_lot(gained)).partitionBy("lot").parquet(landing)
+            write_note(spark, f"{landing}/{_LANDED}", json.dumps(present))
+        return folder, rows.schema
 
     def run(
         self, start: Callable[..., StreamingQuery | tuple[StreamingQuery, ...]], *inputs: DataFrame

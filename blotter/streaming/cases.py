@@ -7,19 +7,27 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.functions.cases import closes_case, is_open
 from blotter.functions.dates import HOUR, event_time, hours, time_slot, utc_day
 from blotter.operators.columns import with_required
+from blotter.operators.joins import join_lookup
 from blotter.schemas import ERAS
 from blotter.streaming.backfill import Backfill
 from blotter.streaming.feeds import drop_copies
-from blotter.streaming.sinks import KeyedTable, append_to, writer
+from blotter.streaming.sinks import (
+    GrowingTable,
+    KeyedTable,
+    append_to,
+    period_of,
+    periods_between,
+    writer,
+)
 
 _WEEK_HOURS = 168
 
 # What an update says about its report. The first two columns put updates in order.
 _CHANGE = ("changed_at", "update_id", "status_desc", "withdrawn")
 
-_QUICK_CLOSURE_COLUMNS = (
-    "update_id bigint, reported_at timestamp, report_no bigint, changed_at timestamp, "
-    "status_desc string"
+_CASE_EVENT_COLUMNS = (
+    "report_no bigint, at timestamp, is_closing boolean, update_id bigint, status_desc string, "
+    "period bigint"
 )
 
 
@@ -62,14 +70,13 @@ def start_closure_windows(
 ) -> tuple[StreamingQuery, StreamingQuery]:
     """Upsert counts per sliding week, and put updates over a week late in `<out_dir>/late_updates`.
 
-    The feed must come in `received_at` order, give or take a day. A copy carries the `received_at`
-    of its first delivery, so a watermark on that column drops nothing but copies.
+    Lateness is judged by an update's own two times, so each is counted or set aside in whatever
+    order the feed comes. A watermark would drop some unseen; use the RocksDB state store instead.
     """
-    watermark = ("received_at", "1 day")
     late = F.col("received_at") > F.col("changed_at") + hours(_WEEK_HOURS)
     closing = closes_case(F.col("status_desc"), F.col("withdrawn"))
     windows = (
-        drop_copies(updates.where(~late), watermark)
+        drop_copies(updates.where(~late))
         .groupBy(F.window("changed_at", "7 days", "1 day"))
         .agg(
             F.count("*").alias("update_count"),
@@ -81,36 +88,64 @@ def start_closure_windows(
     upsert = closure_windows_table(updates.sparkSession, out_dir).upsert
     return (
         writer(windows, out_dir, "closure_windows", "update", every).foreachBatch(upsert).start(),
-        append_to(drop_copies(updates.where(late), watermark), out_dir, "late_updates", every),
+        append_to(drop_copies(updates.where(late)), out_dir, "late_updates", every),
+    )
+
+
+def quick_closures_table(spark: SparkSession, out_dir: str) -> GrowingTable:
+    """The table that `start_quick_closures` appends to."""
+    columns = (
+        "update_id bigint, reported_at timestamp, report_no bigint, changed_at timestamp, "
+        "status_desc string"
+    )
+    return GrowingTable(spark, f"{out_dir}/quick_closures", columns)
+
+
+def match_quick_closures(filed_among: DataFrame, closed_among: DataFrame) -> DataFrame:
+    """Match the filings among some events with the closings among others."""
+    week = time_slot(F.unix_seconds("at"), _WEEK_HOURS * HOUR)
+    filings = filed_among.where("NOT is_closing").select(
+        "report_no",
+        F.col("at").alias("reported_at"),
+        F.explode(F.array(week, week + 1)).alias("week"),
+    )
+    closings = closed_among.where("is_closing").withColumn("week", week)
+    return (
+        join_lookup(closings, filings, ["report_no", "week"])
+        .withColumnRenamed("at", "changed_at")
+        .where(F.col("changed_at") >= F.col("reported_at"))
+        .where(F.col("changed_at") < F.col("reported_at") + hours(_WEEK_HOURS))
     )
 
 
 def start_quick_closures(
     incidents: DataFrame, updates: DataFrame, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each closing within a week of an open filing to `<out_dir>/quick_closures`.
+    """Append each closing within a week of an open filing to `quick_closures_table`.
 
-    Either side may come first and however late, so both stay in the state. The join key includes
-    the week, which spreads a report with very many rows and keeps its far-apart ones from meeting.
+    Either side may come first and however late. A join of the two streams would hold all of a
+    busy report's rows under one state key, so both wait in a stored table instead. Each batch is
+    joined with the periods of that table that it touches, and that join splits hot reports.
     """
-    week = _WEEK_HOURS * HOUR
-    filed_open = incidents.where(is_open(F.col("status_desc")))
-    filings = with_required(filed_open, reported_at=event_time(F.col("date_rptd")))
-    filings = drop_copies(filings.select("report_no", "reported_at"))
-    filings = filings.withColumn("week", time_slot(F.unix_seconds("reported_at"), week))
 
-    closings = updates.where(closes_case(F.col("status_desc"), F.col("withdrawn")))
-    closings = drop_copies(closings.select("report_no", "update_id", "changed_at", "status_desc"))
-    closing_week = time_slot(F.unix_seconds("changed_at"), week)
-    closings = closings.withColumn("week", F.explode(F.array(closing_week - 1, closing_week)))
+    def match(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        events = GrowingTable(spark, f"{out_dir}/case_events", _CASE_EVENT_COLUMNS)
+        events.append(batch.withColumn("period", period_of(F.col("at"))), batch_id)
+        new = events.added_by(batch_id)
+        reach = (F.col("at") + hours(sign * _WEEK_HOURS) for sign in (-1, 1))
+        old = events.read(batch_id, periods_between(new, *reach))
+        matches = match_quick_closures(new, old.union(new)).union(match_quick_closures(old, new))
+        quick_closures_table(spark, out_dir).append(matches, batch_id)
 
-    matches = (
-        filings.join(closings, ["report_no", "week"])
-        .where(F.col("changed_at") >= F.col("reported_at"))
-        .where(F.col("changed_at") < F.col("reported_at") + hours(_WEEK_HOURS))
-        .select("update_id", "reported_at", "report_no", "changed_at", "status_desc")
+    filed_open = incidents.where(is_open(F.col("status_desc")))
+    filings = with_required(filed_open, at=event_time(F.col("date_rptd")))
+    filings = filings.select("report_no", "at", F.lit(False).alias("is_closing"))
+    closings = updates.where(closes_case(F.col("status_desc"), F.col("withdrawn"))).selectExpr(
+        "report_no", "changed_at AS at", "true AS is_closing", "update_id", "status_desc"
     )
-    return append_to(matches, out_dir, "quick_closures", every)
+    events = drop_copies(closings.unionByName(filings, allowMissingColumns=True))
+    return writer(events, out_dir, "quick_closures", "append", every).foreachBatch(match).start()
 
 
 def stream_case_status(
@@ -140,4 +175,4 @@ def stream_quick_closures(
     incidents = backfill.replay(ERAS, "report_no", "date_rptd", "status_desc")
     updates = backfill.replay(["case_updates"], "report_no", *_CHANGE)
     backfill.run(start_quick_closures, incidents, updates)
-    return spark.read.schema(_QUICK_CLOSURE_COLUMNS).parquet(f"{backfill.out_dir}/quick_closures")
+    return quick_closures_table(spark, backfill.out_dir).read()

@@ -2,11 +2,10 @@
 
 Spark's session windows need a watermark or a full rewrite per batch, and a report filed years late
 must still join two episodes. So the episodes live in a stored table, and each batch merges and
-recounts only those that it touches.
+recounts only those that it touches. Episodes and sightings are stored by period, and a batch opens
+only the periods that its own episodes reach.
 """
 
-import math
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,11 +17,11 @@ from blotter.operators.joins import join_lookup
 from blotter.schemas import ERAS
 from blotter.sources.storage import cached
 from blotter.streaming.backfill import Backfill
-from blotter.streaming.sinks import BatchLog, KeyedTable, writer
+from blotter.streaming.sinks import GrowingTable, KeyedTable, period_of, periods_between, writer
 
 _GAP_HOURS = 168
 _EPISODE = ["address", "first_at"]
-_SIGHTING_COLUMNS = "address string, at timestamp, report_no bigint"
+_SIGHTING_COLUMNS = "address string, at timestamp, report_no bigint, period bigint"
 
 
 def _week(time: str) -> Column:
@@ -30,10 +29,17 @@ def _week(time: str) -> Column:
     return time_slot(F.unix_seconds(time), _GAP_HOURS * HOUR)
 
 
-def episodes_table(spark: SparkSession, out_dir: str) -> KeyedTable:
-    """The table that `start_address_episodes` keeps. It includes the shortest episodes too."""
+def _episodes_by_period(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """Every episode, once for each period that it spans."""
     columns = "address string, first_at timestamp, last_at timestamp, report_count bigint"
-    return KeyedTable(spark, f"{out_dir}/episodes", columns, _EPISODE)
+    keys = [*_EPISODE, "period"]
+    return KeyedTable(spark, f"{out_dir}/episodes", f"{columns}, period bigint", keys)
+
+
+def read_episodes(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The episodes that `start_address_episodes` keeps, the shortest ones too."""
+    stored = _episodes_by_period(spark, out_dir).read()
+    return stored.where(stored.period == period_of(stored.first_at)).drop("period")
 
 
 def merge_episodes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
@@ -59,7 +65,7 @@ def merge_episodes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
             F.max("end").alias("last_at"),
             F.bool_or(~is_stored).alias("is_touched"),
             ((F.count("*") == 1) & (F.sum("arrivals") == 1)).alias("is_single"),
-            F.collect_list(absorbed).alias("absorbed"),
+            F.collect_set(absorbed).alias("absorbed"),
         )
         .where("is_touched")
         .drop("is_touched")
@@ -80,10 +86,8 @@ def episode_changes(touched: DataFrame, weeks: DataFrame, sightings: DataFrame)
         .agg(F.count_distinct("report_no").alias("report_count"), F.lit(False).alias("deleted"))
     )
     singles = touched.where("is_single").select(*_EPISODE, "last_at", F.lit(1), F.lit(False))
-    absorbed = touched.select(
-        "address", F.explode("absorbed").alias("first_at"), F.lit(True).alias("deleted")
-    )
-    return counted.union(singles).unionByName(absorbed, allowMissingColumns=True)
+    absorbed = touched.select("address", F.explode("absorbed"), "last_at", F.lit(None), F.lit(True))
+    return counted.union(singles).union(absorbed)
 
 
 def start_address_episodes(
@@ -93,13 +97,21 @@ def start_address_episodes(
 
     def absorb(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        episodes = episodes_table(spark, out_dir)
-        log = BatchLog(spark, f"{out_dir}/sightings", _SIGHTING_COLUMNS)
-        log.write(batch.distinct(), batch_id)
-        sightings = log.read(log.batch_ids(before=batch_id + 1))
-        merged = merge_episodes(episodes.read(before=batch_id), log.read([batch_id]))
-        with cached(merged) as touched, cached(weeks_to_recount(touched)) as weeks:
-            episodes.upsert(episode_changes(touched, weeks, sightings), batch_id)
+        episodes = _episodes_by_period(spark, out_dir)
+        log = GrowingTable(spark, f"{out_dir}/sightings", _SIGHTING_COLUMNS)
+        log.append(batch.distinct().withColumn("period", period_of(F.col("at"))), batch_id)
+        arrived = log.added_by(batch_id)
+        reach = (F.col("at") + hours(sign * _GAP_HOURS) for sign in (-1, 1))
+        nearby = episodes.read(batch_id, periods_between(arrived, *reach))
+        with (
+            cached(merge_episodes(nearby, arrived)) as touched,
+            cached(weeks_to_recount(touched)) as weeks,
+        ):
+            span = F.col("first_at"), F.col("last_at")
+            sightings = log.read(batch_id + 1, periods_between(touched, *span))
+            periods = F.explode(F.sequence(*map(period_of, span)))
+            changes = episode_changes(touched, weeks, sightings)
+            episodes.upsert(changes.withColumn("period", periods), batch_id)
 
     sightings = with_required(
         incidents, address=normal_address(F.col("address")), at=event_time(F.col("date_occ"))
@@ -112,8 +124,7 @@ def stream_address_episodes(
 ) -> DataFrame:
     """Track runs of at least three reports at one address, to flag places that need attention."""
     backfill = Backfill(spark, data_dir, out_dir)
-    # Every batch reads the history, so their number must not grow with the tables.
-    incidents = backfill.replay(ERAS, "report_no", "date_occ", "address", max_files=math.inf)
+    period = period_of(event_time(F.col("date_occ")))
+    incidents = backfill.replay(ERAS, "report_no", "date_occ", "address", order=period)
     backfill.run(start_address_episodes, incidents)
-    episodes = episodes_table(spark, backfill.out_dir).read()
-    return episodes.where(F.col("report_count") >= min_reports)
+    return read_episodes(spark, backfill.out_dir).where(F.col("report_count") >= min_reports)

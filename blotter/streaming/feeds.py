@@ -4,7 +4,6 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 MAX_FILES_PER_BATCH = 1000
@@ -23,8 +22,8 @@ def watch(
     return reader.parquet(folder)
 
 
-def drop_copies(stream: DataFrame, watermark: tuple[str, str] | None = None) -> DataFrame:
-    """Each distinct row once, across all batches. A watermark lets Spark forget old rows.
+def drop_copies(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, across all batches and however late its copies come.
 
     Spark would send all copies of a row to one task, so each input task thins them out first.
     """
@@ -34,10 +33,4 @@ def drop_copies(stream: DataFrame, watermark: tuple[str, str] | None = None) ->
             groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
             yield from groups.aggregate([]).cast(batch.schema).to_batches()
 
-    thinned = stream.mapInArrow(thin_out, stream.schema)
-    if watermark:
-        time, delay = watermark
-        # A watermark starts at the epoch, and would drop a placeholder time from before it.
-        clock = F.greatest(time, F.timestamp_seconds(F.lit(1)))
-        thinned = thinned.withColumn("_clock", clock).withWatermark("_clock", delay)
-    return thinned.dropDuplicates().drop("_clock")
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates()

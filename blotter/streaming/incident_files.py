@@ -9,7 +9,7 @@ from blotter.operators.columns import union_all
 from blotter.plans.closures.counts import with_year
 from blotter.schemas import ERAS, INCIDENTS
 from blotter.sources.archive import unpack_archive
-from blotter.sources.csv_files import as_text, csv_options, typed
+from blotter.sources.csv_files import data_lines, parse_lines
 from blotter.sources.delivery import dataset_pattern, read_dataset
 from blotter.sources.storage import fresh_folder
 from blotter.streaming.backfill import files_per_batch
@@ -23,9 +23,9 @@ def watch_incident_files(
     """The typed rows of both eras' files in a delivery folder as a stream, with their `dataset`."""
 
     def watch_era(era: str) -> DataFrame:
-        reader = spark.readStream.options(**csv_options(), maxFilesPerTrigger=max_files)
-        texts = reader.schema(as_text(INCIDENTS)).csv(dataset_pattern(source_dir, era))
-        return typed(texts, INCIDENTS).withColumn("dataset", F.lit(era))
+        reader = spark.readStream.option("maxFilesPerTrigger", max_files)
+        lines = data_lines(reader, dataset_pattern(source_dir, era))
+        return parse_lines(lines, INCIDENTS).withColumn("dataset", F.lit(era))
 
     return union_all(*map(watch_era, ERAS))
 
@@ -46,8 +46,8 @@ def stream_incident_files(
     """
     out_dir = out_dir or fresh_folder(spark, "stream")
     source_dir = source_dir or unpack_archive(spark, data_dir, ERAS, f"{out_dir}/unpacked")
-    per_batch = max(files_per_batch(read_dataset(spark, source_dir, era)) for era in ERAS)
-    incidents = watch_incident_files(spark, source_dir, per_batch)
+    files = max(len(read_dataset(spark, source_dir, era).inputFiles()) for era in ERAS)
+    incidents = watch_incident_files(spark, source_dir, files_per_batch(files))
     finish(start_incident_load(incidents, out_dir))
     return (
         with_year(spark.read.schema(incidents.schema).parquet(f"{out_dir}/incidents"))

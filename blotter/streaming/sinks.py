@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from blotter.functions.dates import DAY, time_slot
 from blotter.sources.storage import matching_paths, overwriting
 
+_PERIOD_DAYS = 182
+
 
 def writer(
     stream: DataFrame, out_dir: str, name: str, mode: str, every: str | None
@@ -37,8 +40,22 @@ def finish(*queries: StreamingQuery) -> None:
             query.stop()
 
 
+def period_of(time: Column) -> Column:
+    """The half year that holds a time, by which growing stream tables are divided into folders."""
+    return time_slot(F.unix_seconds(time), _PERIOD_DAYS * DAY)
+
+
+def periods_between(rows: DataFrame, first: Column, last: Column) -> list[int]:
+    """The periods that some row's span of time touches. There are two for each year at most."""
+    periods = rows.select(F.explode(F.sequence(period_of(first), period_of(last))))
+    return [period for (period,) in periods.distinct().collect()]
+
+
 class BatchLog:
-    """One Parquet folder per micro-batch. A repeated batch replaces its own folder."""
+    """One Parquet folder per micro-batch. A repeated batch replaces its own folder.
+
+    If one of the columns is `period`, each of its values gets a subfolder and can be read alone.
+    """
 
     def __init__(self, spark: SparkSession, path: str, columns: str):
         self.spark = spark
@@ -46,7 +63,10 @@ class BatchLog:
         self.schema = StructType.fromDDL(columns)
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        overwriting(rows.select(self.schema.names)).parquet(f"{self.path}/{batch_id}")
+        rows, folders = rows.select(self.schema.names), []
+        if "period" in rows.columns:
+            rows, folders = rows.withColumn("in", rows.period).hint("rebalance", "in"), ["in"]
+        overwriting(rows).partitionBy(folders).parquet(f"{self.path}/{batch_id}")
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches that were written to the end, in ascending order."""
@@ -54,22 +74,60 @@ class BatchLog:
         found = sorted(int(marker.split("/")[-2]) for marker in markers)
         return [batch_id for batch_id in found if before is None or batch_id < before]
 
-    def read(self, batch_ids: Sequence[int]) -> DataFrame:
-        folders = (f"{self.path}/{batch_id}" for batch_id in batch_ids)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def read(self, batch_ids: Sequence[int], periods: Sequence[int] | None = None) -> DataFrame:
+        """The rows of some batches: all of them, or only those of some periods."""
+        folders = [f"{self.path}/{batch_id}" for batch_id in batch_ids]
+        if folders and periods is not None:
+            batches, wanted = (",".join(map(str, numbers)) for numbers in (batch_ids, periods))
+            folders = matching_paths(self.spark, f"{self.path}/{{{batches}}}/in={{{wanted}}}")
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
 
     def read_latest(self) -> DataFrame:
         """The last finished batch's rows; none before the first."""
         return self.read(self.batch_ids()[-1:])
 
 
-class KeyedTable:
-    """A stored table with one row per key, which takes upserts at the cost of the changed rows.
+class GrowingTable:
+    """A stored table to which each batch adds rows, at the cost of those rows.
 
-    Each batch's changes go to a folder of their own, and a reader keeps the latest row of each key.
     Now and then the whole table is written as a snapshot, after which nothing older is read.
     """
 
+    def __init__(
+        self, spark: SparkSession, path: str, columns: str, batches_per_snapshot: int = 20
+    ):
+        self.batches_per_snapshot = batches_per_snapshot
+        self._changes = BatchLog(spark, f"{path}/changes", columns)
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", columns)
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows, in place of those of an earlier attempt at it."""
+        self._changes.write(rows, batch_id)
+        if (batch_id + 1) % self.batches_per_snapshot == 0:
+            earlier = self._snapshots.batch_ids(before=batch_id)
+            current = self._merge(earlier, self._changes.batch_ids(before=batch_id + 1))
+            self._snapshots.write(current, batch_id)
+
+    def added_by(self, batch_id: int) -> DataFrame:
+        """The rows that one batch stored."""
+        return self._changes.read([batch_id])
+
+    def read(self, before: int | None = None, periods: Sequence[int] | None = None) -> DataFrame:
+        """The rows as they stand, or stood before a batch; of all periods or of some."""
+        snapshots, changes = self._snapshots.batch_ids(before), self._changes.batch_ids(before)
+        return self._merge(snapshots, changes, periods)
+
+    def _merge(
+        self, snapshots: list[int], changes: list[int], periods: Sequence[int] | None = None
+    ) -> DataFrame:
+        later = [batch_id for batch_id in changes if batch_id > max(snapshots, default=-1)]
+        snapshot = self._snapshots.read(snapshots[-1:], periods)
+        return snapshot.union(self._changes.read(later, periods))
+
+
+class KeyedTable(GrowingTable):
+    """A stored table with one row per key. It logs upserts, and a reader keeps the latest."""
+
     def __init__(
         self,
         spark: SparkSession,
@@ -78,39 +136,27 @@ class KeyedTable:
         keys: Sequence[str],
         batches_per_snapshot: int = 20,
     ):
-        self.keys = list(keys)
-        self.batches_per_snapshot = batches_per_snapshot
         logged = f"{columns}, batch_id bigint, deleted boolean"
-        self._changes = BatchLog(spark, f"{path}/changes", logged)
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", logged)
-        self.columns = self._changes.schema.names[:-2]
+        super().__init__(spark, path, logged, batches_per_snapshot)
+        self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, one per key. Those marked `deleted` remove their key."""
-        self._changes.write(self._logged(rows, batch_id), batch_id)
-        if (batch_id + 1) % self.batches_per_snapshot == 0:
-            earlier = self._snapshots.batch_ids(before=batch_id)
-            current = self._merge(earlier, self._changes.batch_ids(before=batch_id + 1))
-            self._snapshots.write(self._logged(current, batch_id), batch_id)
+        deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
+        stamp = {"batch_id": F.lit(batch_id).cast("bigint"), "deleted": deleted}
+        self.append(rows.withColumns(stamp), batch_id)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they stood before a batch."""
-        return self._merge(self._snapshots.batch_ids(before), self._changes.batch_ids(before))
+    def read(self, before: int | None = None, periods: Sequence[int] | None = None) -> DataFrame:
+        return super().read(before, periods).drop("batch_id", "deleted")
 
-    def _merge(self, snapshots: list[int], changes: list[int]) -> DataFrame:
-        since = max(snapshots, default=-1)
-        log = self._snapshots.read(snapshots[-1:]).union(
-            self._changes.read([batch_id for batch_id in changes if batch_id > since])
-        )
-        values = [column for column in log.columns if column not in (*self.keys, "batch_id")]
+    def _merge(
+        self, snapshots: list[int], changes: list[int], periods: Sequence[int] | None = None
+    ) -> DataFrame:
+        log = super()._merge(snapshots, changes, periods)
+        values = [column for column in log.columns if column not in self.keys]
         return (
             log.groupBy(self.keys)
             .agg(*(F.max_by(column, "batch_id").alias(column) for column in values))
             .where(~F.col("deleted"))
-            .select(self.columns)
+            .select(log.columns)
         )
-
-    @staticmethod
-    def _logged(rows: DataFrame, batch_id: int) -> DataFrame:
-        deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
-        return rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "deleted": deleted})

@@ -1,5 +1,7 @@
 """Streams that are stopped between batches or fail within one, and are then started again."""
 
+import re
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from itertools import count
 from pathlib import Path
@@ -7,8 +9,9 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from blotter.schemas import SCHEMAS
+from blotter.schemas import ERAS, SCHEMAS
 from blotter.session import ROCKSDB_STATE
+from blotter.sources.tables import write_parquet
 from blotter.streaming import cases, episodes, reports
 from blotter.streaming.feeds import watch
 from blotter.streaming.incident_files import stream_incident_files
@@ -25,6 +28,7 @@ from tests.tables import (
     update,
     write_files,
     write_rows,
+    write_tables,
 )
 
 
@@ -51,17 +55,53 @@ def updates(spark, tmp_path):
     return Inbox(spark, tmp_path / "updates", "case_updates")
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        reports.stream_assaults_by_age_group,
-        reports.stream_top_precincts,
-        reports.stream_weapon_distances,
-        cases.stream_case_status,
-        cases.stream_closure_windows,
-        episodes.stream_address_episodes,
-    ],
-)
+BACKFILLS = [
+    reports.stream_assaults_by_age_group,
+    reports.stream_top_precincts,
+    reports.stream_weapon_distances,
+    cases.stream_case_status,
+    cases.stream_closure_windows,
+    cases.stream_quick_closures,
+    episodes.stream_address_episodes,
+]
+
+
+def add_part(folder, part, numbers):
+    """Write one more file of each growing table, with earlier times than those before it."""
+    days = {number: after(days=-number) for number in numbers}
+    filed = [
+        incident(n, date_occ=source_time(day), date_rptd=source_time(day), mocodes="0100")
+        for n, day in days.items()
+    ]
+    changed = [update(n, n + 1, day) for n, day in days.items()]
+    for table, rows in zip((*ERAS, "case_updates"), (filed, filed[:1], changed)):
+        write_rows(folder / f"{table}.parquet" / f"part-{part}.parquet", table, rows)
+
+
+def test_every_backfill_takes_in_added_files_whatever_their_number(spark, tmp_path):
+    folder = tmp_path / "data"
+    data_dir = write_tables(folder, mo_lines=[(1, "0100 Gun")], stations=[(1, "NORTH", 10.0, 11.0)])
+
+    def resume(job):
+        assert_matches_sql(
+            job(spark, data_dir, out_dir=f"{tmp_path}/{job.__name__}"), job, data_dir
+        )
+
+    for part in range(4):
+        add_part(folder, part, range(3 * part, 3 * part + 3))
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(resume, BACKFILLS))
+
+
+def test_a_rewritten_file_adds_only_its_new_rows(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "my data")
+    for rows in (6, 10, 10):
+        add_part(tmp_path / "my data", 0, range(rows))
+        counts = reports.stream_assaults_by_age_group(spark, data_dir, out_dir=out_dir)
+        assert sum(row[2] for row in rows_of(counts)) == rows + 1
+
+
+@pytest.mark.parametrize("job", BACKFILLS)
 def test_a_failure_between_writing_and_committing_a_batch_changes_nothing(
     spark, awkward_dir, out_dir, monkeypatch, job
 ):
@@ -69,7 +109,7 @@ def test_a_failure_between_writing_and_committing_a_batch_changes_nothing(
 
     def write_and_fail(log, rows, batch_id):
         write(log, rows, batch_id)
-        if batch_id == 1 and not log.path.endswith("sightings"):
+        if batch_id == 1 and not re.search("sightings|case_events", log.path):
             raise OSError("stopped")
 
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
@@ -153,7 +193,7 @@ def test_a_late_incident_joins_two_episodes_and_replaces_them(spark, incidents,
     def land(*sightings):
         incidents.land(*(incident(n, date_occ=source_time(after(days=d))) for n, d in sightings))
         finish(episodes.start_address_episodes(incidents.stream, out_dir))
-        return episodes.episodes_table(spark, out_dir).read().drop("address")
+        return episodes.read_episodes(spark, out_dir).drop("address")
 
     apart = [(START, after(days=1), 2), (after(days=15), after(days=15), 1)]
     assert_same_rows(land((1, 0), (2, 1), (1, 15)), apart)
@@ -168,7 +208,7 @@ def test_a_closing_that_precedes_its_report_is_matched_once(spark, incidents, up
         updates.land(*closings)
         incidents.land(*filings)
         finish(cases.start_quick_closures(incidents.stream, updates.stream, out_dir))
-    matches = spark.read.parquet(f"{out_dir}/quick_closures")
+    matches = cases.quick_closures_table(spark, out_dir).read()
     assert rows_of(matches) == [(1, START, 7, START, "Arrest Made")]
 
 
@@ -197,3 +237,50 @@ def test_a_large_backfill_keeps_its_state_on_disk(spark, awkward_dir, out_dir, m
     assert_matches_sql(statuses, cases.stream_case_status, awkward_dir)
     assert list(Path(out_dir, "checkpoints").rglob("*.changelog"))
     assert [session.conf.get(key, None) for key in ROCKSDB_STATE] == [None, None]
+
+
+def test_an_update_far_out_of_order_is_counted_or_set_aside(spark, updates, out_dir):
+    late = update(3, 7, START, received_at=after(days=8))
+    for rows in ([update(1, 7, after(days=300))], [], [update(2, 7, START), late]):
+        updates.land(*rows)
+        finish(*cases.start_closure_windows(updates.stream, out_dir))
+    assert cases.closure_windows_table(spark, out_dir).read().count() == 14
+    assert rows_of(spark.read.parquet(f"{out_dir}/late_updates")) == [tuple(late.values())]
+
+
+def test_a_small_batch_of_sightings_opens_only_its_own_periods(
+    spark, incidents, out_dir, monkeypatch
+):
+    def land(*days):
+        incidents.land(*(incident(day, date_occ=source_time(after(days=day))) for day in days))
+        finish(episodes.start_address_episodes(incidents.stream, out_dir))
+
+    def read_and_note(log, *choice):
+        rows = read(log, *choice)
+        opened.update(re.findall(r"/in=(\d+)/", " ".join(rows.inputFiles())))
+        return rows
+
+    land(*range(0, 3000, 100))
+    read, opened = BatchLog.read, set()
+    with monkeypatch.context() as patch:
+        patch.setattr(BatchLog, "read", read_and_note)
+        land(1201)
+    assert len(opened) == 1
+    assert episodes.read_episodes(spark, out_dir).where("report_count = 2").count() == 1
+
+
+def test_an_episode_can_span_and_absorb_across_periods(spark, incidents, out_dir):
+    for days in (range(0, 400, 7), range(413, 900, 7), [406, -7]):
+        incidents.land(*(incident(day, date_occ=source_time(after(days=day))) for day in days))
+        finish(episodes.start_address_episodes(incidents.stream, out_dir))
+    whole = ("1 MAIN ST", after(days=-7), after(days=896), 130)
+    assert rows_of(episodes.read_episodes(spark, out_dir)) == [whole]
+
+
+def test_the_closings_of_one_busy_report_and_week_reach_several_tasks(large_data_spark, out_dir):
+    rows = [(7, after(seconds=n), n > 0, n, None) for n in range(500)]
+    columns = "report_no long, at timestamp, is_closing boolean, update_id long, status_desc string"
+    events = write_parquet(frame(large_data_spark, rows, columns).coalesce(1), out_dir)
+    matches = cases.match_quick_closures(events, events).checkpoint()
+    tasks = rows_of(matches.selectExpr("spark_partition_id()"))
+    assert len(tasks) == 499 and len(set(tasks)) > 1
