@@ -1,7 +1,9 @@
 """Merging new deliveries and case updates into a stored table of incidents.
 
-The target is the versioned table `<out_dir>/incidents`. It starts as a copy of both eras, and a
-stop in mid-merge leaves its earlier version in force.
+The target is the versioned table `<out_dir>/incidents`. It starts as a copy of both eras. A merge
+rewrites only the files that hold one of its reports, and a stop in mid-merge leaves the earlier
+version in force. Withdrawn reports stay in the files, flagged, since a later update can bring them
+back; `read_merged` hides them.
 """
 
 from functools import partial
@@ -14,7 +16,7 @@ from blotter.plans.ingest.validate import incident_lines, sort_lines
 from blotter.schemas import INCIDENTS
 from blotter.session import run_together
 from blotter.sources.csv_lines import read_csv_lines
-from blotter.sources.storage import fresh_folder
+from blotter.sources.storage import fresh_folder, materialize
 from blotter.sources.tables import read_incidents, read_table, write_parquet
 from blotter.sources.versioned import VersionedTable
 
@@ -39,21 +41,23 @@ def upsert_reports(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 
 
 def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """The stored rows after each report's latest update: given its status, or deleted if withdrawn.
+    """The stored rows after each report's latest update: given its status, or marked `withdrawn`.
 
     Rows remember that update in `changed_at` and `update_id`, so one that is applied again, or
     that arrives in a later feed though it is older, changes nothing.
     """
     stamp = ("changed_at", "update_id")
-    stored = stored.unionByName(updates.select(*stamp).limit(0), allowMissingColumns=True)
+    stored = stored.unionByName(
+        updates.select(*stamp, "withdrawn").limit(0), allowMissingColumns=True
+    )
     latest = updates.groupBy(_REPORT).agg(
         F.max(F.struct(F.struct(*stamp).alias("stamp"), "status_desc", "withdrawn")).alias("update")
     )
     applies = F.coalesce(F.col("update.stamp") > F.struct(*stamp), F.lit(False))
-    new_values = {"status_desc": "update.status_desc"} | {c: f"update.stamp.{c}" for c in stamp}
+    new_values = {c: f"update.{c}" for c in ("status_desc", "withdrawn")}
+    new_values |= {c: f"update.stamp.{c}" for c in stamp}
     return (
         join_lookup(stored, latest, _REPORT, "left")
-        .where(~(applies & F.col("update.withdrawn")))
         .withColumns(
             {c: F.when(applies, F.col(new)).otherwise(F.col(c)) for c, new in new_values.items()}
         )
@@ -61,6 +65,31 @@ def apply_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def without_withdrawn(rows: DataFrame) -> DataFrame:
+    """The rows that `apply_updates` has not marked as withdrawn."""
+    if "withdrawn" not in rows.columns:
+        return rows
+    return rows.where("withdrawn IS NOT TRUE").drop("withdrawn")
+
+
+def read_merged(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The incidents as the merges into `out_dir` have left them."""
+    return without_withdrawn(VersionedTable(spark, f"{out_dir}/incidents").read())
+
+
+def accept_delivery(
+    spark: SparkSession, data_dir: str, source_dir: str | None, out_dir: str
+) -> DataFrame:
+    """The incident lines with twelve fields and a report number. Others go to the quarantine."""
+    reason = F.when(F.col("field_count") != len(INCIDENTS), "field_count").when(
+        F.col("report_no").isNull(), "missing_report_no"
+    )
+    lines = incident_lines(read_csv_lines(spark, data_dir, source_dir))
+    accepted, rejected = sort_lines(lines, reason)
+    write_parquet(rejected, f"{out_dir}/quarantine")
+    return accepted
+
+
 def upsert_delivered_incidents(
     spark: SparkSession, data_dir: str, *, source_dir: str | None = None, out_dir: str | None = None
 ) -> DataFrame:
@@ -71,20 +100,18 @@ def upsert_delivered_incidents(
     """
     out_dir = out_dir or fresh_folder(spark, "merged")
     target = VersionedTable(spark, f"{out_dir}/incidents")
-    reason = F.when(F.col("field_count") != len(INCIDENTS), "field_count").when(
-        F.col("report_no").isNull(), "missing_report_no"
-    )
-
-    def accept_delivery() -> DataFrame:
-        lines = incident_lines(read_csv_lines(spark, data_dir, source_dir))
-        accepted, rejected = sort_lines(lines, reason)
-        write_parquet(rejected, f"{out_dir}/quarantine")
-        return accepted
-
     open_target = partial(target.read_or_create, partial(read_incidents, spark, data_dir))
-    stored, delivered = run_together(spark, [open_target, accept_delivery])
-    merged = target.commit(upsert_reports(stored, delivered))
-    return merged.select("report_no", "area", "victim_age", "status_desc", "outcome")
+    accept = partial(accept_delivery, spark, data_dir, source_dir, out_dir)
+    _, delivered = run_together(spark, [open_target, accept])
+    version = F.lit(target.version() + 1)
+    merged = target.rewrite(
+        delivered.select(_REPORT).distinct(),
+        lambda stored: upsert_reports(stored, delivered).withColumn("outcome_version", version),
+    )
+    outcome = F.when(F.col("outcome_version") == version, F.col("outcome")).otherwise("kept")
+    return without_withdrawn(merged).select(
+        "report_no", "area", "victim_age", "status_desc", outcome.alias("outcome")
+    )
 
 
 def merge_case_updates(
@@ -104,7 +131,8 @@ def merge_case_updates(
         updates = updates.unionByName(pending.read())
 
     # The target goes first: an update may leave the waiting list only once it has been applied.
-    merged = target.commit(apply_updates(stored, updates))
-    known = stored.select(_REPORT).distinct()
+    named = materialize(updates.select(_REPORT).distinct())
+    merged = target.rewrite(named, partial(apply_updates, updates=updates))
+    known = join_lookup(stored.select(_REPORT), named, _REPORT, "semi").distinct()
     pending.commit(join_lookup(updates, known, _REPORT, "anti").distinct())
-    return merged.select("report_no", "area", "status_desc", "changed_at")
+    return without_withdrawn(merged).select("report_no", "area", "status_desc", "changed_at")

@@ -1,10 +1,13 @@
 """A Parquet table that can be rewritten from its own rows without ever being unreadable."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from blotter.operators.joins import join_lookup
 from blotter.sources.storage import matching_paths, read_note, write_note
 from blotter.sources.tables import write_parquet
 
@@ -12,7 +15,7 @@ _COMMIT = "_COMMIT"
 
 
 class VersionedTable:
-    """Numbered Parquet folders, of which the highest with a commit note is the table.
+    """Numbered Parquet folders. The commit note of the highest lists the files of the table.
 
     A stop in mid-write leaves a folder without a note, which readers ignore and the next commit
     replaces. The note also lists the changes applied so far, so they are recorded in the same step
@@ -30,14 +33,15 @@ class VersionedTable:
 
     def applied_changes(self) -> list[str]:
         """The names given to the commits so far, oldest first."""
-        return json.loads(read_note(self.spark, self._note(self.version())) or "[]")
+        return self._note()["changes"] if self.version() else []
+
+    def files(self) -> list[str]:
+        """The current version's files within the table's folder. No other file is still needed."""
+        return self._note()["files"]
 
     def read(self) -> DataFrame:
         """The current rows. Later commits do not affect the returned frame."""
-        version = self.version()
-        if not version:
-            raise FileNotFoundError(f"No version has been committed in {self.path}")
-        return self.spark.read.parquet(self._folder(version))
+        return self._read(self.files())
 
     def read_or_create(self, initial_rows: Callable[[], DataFrame]) -> DataFrame:
         """The current rows, after committing the initial ones if the table is new."""
@@ -45,14 +49,39 @@ class VersionedTable:
 
     def commit(self, rows: DataFrame, change: str | None = None) -> DataFrame:
         """Make the rows the next version, and return them as read from there."""
-        version = self.version() + 1
-        changes = self.applied_changes() + ([change] if change else [])
-        stored = write_parquet(rows, self._folder(version))
-        write_note(self.spark, self._note(version), json.dumps(changes))
-        return stored
+        return self._commit(rows, [change] if change else [], kept_files=[])
+
+    def rewrite(self, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Commit a change to the rows of only those files that hold one of the keys.
+
+        Finding them reads just the key columns. The other files stay where they are, and are null
+        in any column that the change adds. Returns the whole new version.
+        """
+        file = F.substring_index("_metadata.file_path", "/", -2).alias("_file")
+        holders = join_lookup(self.read().select(*keys.columns, file), keys, keys.columns, "semi")
+        touched = {name for (name,) in holders.select("_file").distinct().collect()}
+        kept = [name for name in self.files() if name not in touched]
+        return self._commit(change(self._read(sorted(touched))), [], kept)
+
+    def _commit(self, rows: DataFrame, changes: list[str], kept_files: list[str]) -> DataFrame:
+        folder = self._folder(self.version() + 1)
+        stored = write_parquet(rows, folder)
+        note = {
+            "changes": self.applied_changes() + changes,
+            "schema": stored.schema.jsonValue(),
+            "files": kept_files + ["/".join(path.split("/")[-2:]) for path in stored.inputFiles()],
+        }
+        write_note(self.spark, f"{folder}/{_COMMIT}", json.dumps(note))
+        return self.read()
+
+    def _read(self, files: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(self._note()["schema"]))
+        return reader.parquet(*(f"{self.path}/{name}" for name in files))
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
 
-    def _note(self, version: int) -> str:
-        return f"{self._folder(version)}/{_COMMIT}"
+    def _note(self) -> dict:
+        if not (version := self.version()):
+            raise FileNotFoundError(f"No version has been committed in {self.path}")
+        return json.loads(read_note(self.spark, f"{self._folder(version)}/{_COMMIT}"))
