@@ -2,7 +2,6 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +9,14 @@ from pyspark.sql import functions as F
 from blotter.functions.cases import is_closed
 from blotter.functions.codes import code_set
 from blotter.functions.dates import event_day
+from blotter.models.features import whole_vocabulary
 from blotter.operators.skew import use_all_cores
 from blotter.sources.storage import fresh_folder
 from blotter.sources.tables import read_eras
 
-# A trait needs this share of the incidents to get a weight of its own, or it would learn noise.
-_MIN_SHARE = 0.0005
+# Every trait's weight is drawn towards 0 with this strength, whatever the number of incidents. It
+# takes about a hundred incidents to outweigh that, so rare traits learn little and no noise.
+_PRIOR_PRECISION = 20.0
 
 
 def _traits() -> Column:
@@ -33,11 +34,11 @@ def _traits() -> Column:
 
 def train_closure_model(incidents: DataFrame) -> PipelineModel | None:
     """Learn from incidents and their statuses; None if there are none."""
-    if incidents.isEmpty():
+    if not (examples := incidents.count()):
         return None
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", minDF=_MIN_SHARE),
-        LogisticRegression(regParam=0.01, maxIter=30, tol=1e-3),
+        whole_vocabulary("traits"),
+        LogisticRegression(regParam=_PRIOR_PRECISION / examples, standardization=False, tol=1e-5),
     ]
     label = is_closed(F.col("status_desc")).cast("double").alias("label")
     return Pipeline(stages=stages).fit(incidents.select(_traits().alias("traits"), label))

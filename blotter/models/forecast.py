@@ -16,6 +16,9 @@ from blotter.sources.tables import read_incidents
 # A year's weight in the trend, relative to the year after it.
 _YEARLY_DECAY = 0.8
 
+# Added to the variance of the years. Two years keep half their slope, and five nearly all of it.
+_TREND_PRIOR = 0.25
+
 # A precinct's own seasons count as much as the city's once it has this many incidents.
 _SEASON_PRIOR = 20_000
 
@@ -31,7 +34,7 @@ def _yearly_levels(history: DataFrame, years: range) -> DataFrame:
 
     covariance = mean(age * incidents) - mean(age) * mean(incidents)
     variance = mean(age * age) - mean(age) * mean(age)
-    slope = F.when(F.count("*") > 3, covariance / variance).otherwise(0.0)
+    slope = covariance / (variance + _TREND_PRIOR)
     # The years before a precinct's first incident say nothing about its trend.
     return (
         fill_gaps(totals, ["area"], "year", years)

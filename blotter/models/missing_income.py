@@ -12,21 +12,21 @@ from pyspark.sql import functions as F
 from blotter.plans.census.income import zip_profiles
 from blotter.sources.storage import materialize
 
-# With fewer training codes than this, a regression would only follow their noise.
-_MIN_EXAMPLES = 10
+# The ridge penalty is this much in total, so it tames a fit to few codes and fades with many.
+_PENALTY = 0.5
 
 
-def _with_log_estimate(codes: DataFrame) -> DataFrame:
+def _with_log_estimate(codes: DataFrame, default_income: float) -> DataFrame:
     """Add `prediction`, learned from the rows that have a `label`."""
     labelled = F.col("label").isNotNull()
     age = F.when(F.col("median_age").between(1, 120), F.col("median_age"))
-    examples, lowest, mean, highest, usual_age = (
+    examples, lowest, highest, usual_age = (
         codes.where(labelled)
-        .agg(F.count("*"), F.min("label"), F.avg("label"), F.max("label"), F.avg(age))
+        .agg(F.count("*"), F.min("label"), F.max("label"), F.avg(age))
         .first()
     )
-    if examples < _MIN_EXAMPLES or lowest == highest:
-        return codes.withColumn("prediction", F.lit(mean or 0.0))
+    if not examples:
+        return codes.withColumn("prediction", F.log(F.lit(default_income)))
 
     features = {
         "log_household_size": F.log(F.col("population") / F.col("households")),
@@ -35,17 +35,21 @@ def _with_log_estimate(codes: DataFrame) -> DataFrame:
     }
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     described = assembler.transform(codes.withColumns(features))
-    model = LinearRegression(solver="normal", regParam=0.001).fit(described.where(labelled))
+    ridge = LinearRegression(solver="normal", regParam=_PENALTY / examples)
+    model = ridge.fit(described.where(labelled))
     # Odd census figures must not carry an estimate beyond anything that was seen.
     seen = F.least(F.greatest("prediction", F.lit(lowest)), F.lit(highest))
     return model.transform(described).withColumn("prediction", seen)
 
 
-def estimate_zip_income(spark: SparkSession, data_dir: str) -> DataFrame:
+def estimate_zip_income(
+    spark: SparkSession, data_dir: str, *, default_income: float = 50_000.0
+) -> DataFrame:
     """Estimate each ZIP code's household income from its population, households and median age.
 
     `row_role` is 'missing' without a known income. Every fifth code is held out as 'test', so the
-    result shows how good the estimates are; only the 'train' codes are learned from.
+    result shows how good the estimates are; only the 'train' codes are learned from. If there is
+    not a single one, nothing can be learned and every code gets `default_income`.
     """
     known = F.when(F.col("income") > 0, F.col("income"))
     role = F.when(known.isNull(), "missing").when(F.col("zip_code") % 5 == 0, "test")
@@ -57,6 +61,6 @@ def estimate_zip_income(spark: SparkSession, data_dir: str) -> DataFrame:
         .drop("community", "income", "income_per_capita")
     )
     to_the_cent = F.greatest(F.round(F.exp("prediction"), 2), F.lit(0.01))
-    return _with_log_estimate(codes).select(
+    return _with_log_estimate(codes, default_income).select(
         "zip_code", "row_role", "known_income", to_the_cent.alias("estimated_income")
     )

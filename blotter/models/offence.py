@@ -2,11 +2,12 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.models.features import whole_vocabulary
 from blotter.operators.code_lists import with_codes
 from blotter.operators.skew import use_all_cores
 from blotter.sources.storage import fresh_folder
@@ -20,7 +21,7 @@ def train_offence_model(incidents: DataFrame) -> PipelineModel | None:
         return None
     stages = [
         StringIndexer(inputCol="crime_desc", outputCol="label"),
-        CountVectorizer(inputCol="codes", outputCol="features"),
+        whole_vocabulary("codes"),
         NaiveBayes(),
     ]
     indexer, vectorizer, classifier = Pipeline(stages=stages).fit(examples).stages

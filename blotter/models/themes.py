@@ -2,13 +2,12 @@
 
 An incident has only about three codes, too few for the usual topic models to see a pattern in. The
 biterm model of Yan et al., "A Biterm Topic Model for Short Texts" (2013), instead explains how
-often codes occur together over all incidents. Those counts take one pass over the data, and their
-size depends on the number of codes and not on the number of incidents.
+often codes occur together over all incidents. Those counts take one pass over the data and stay a
+sparse table. Every step of expectation-maximisation is a join of it with the current weights and
+an aggregation, so neither the pairs nor the codes have to fit in one place.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.code_lists import with_codes
@@ -16,75 +15,143 @@ from blotter.operators.itemsets import count_code_sets, count_pairs
 from blotter.operators.joins import join_lookup
 from blotter.operators.ranking import top_k_exact
 from blotter.plans.codes.dictionary import with_descriptions
-from blotter.sources.storage import fresh_folder, materialize
+from blotter.sources.storage import fresh_folder, materialize, release
 from blotter.sources.tables import read_code_lines, read_incidents, write_parquet
 
-# The most codes that a model has weights for. The code list has about 600.
-_VOCABULARY_SIZE = 2000
-
 # What an incident shares out among its pairs of codes.
 _INCIDENT_WEIGHT = 10_000
 
-# Expectation-maximisation finds a local optimum, so it runs from several starts side by side.
-_STARTS = 4
-_STEPS = 200
+# A code's circle are the partners whose bond has this share of the evidence of its strongest.
+_CIRCLE_SHARE = 0.5
+
+# The share of a code's weight that at first goes to themes it has no bond with.
+_OPEN_SHARE = 0.2
 
-_FIT_COLUMNS = "start int, likelihood double, theme_no int, mo_code string, weight double"
 
+def code_partners(incidents: DataFrame) -> DataFrame:
+    """The `weight` of each `mo_code` beside each `partner`, or alone, with a null partner.
 
-def weighted_pairs(incidents: DataFrame) -> DataFrame:
-    """Pair counts in which every incident weighs the same, so that long lists do not dominate."""
-    pairs_per_set = F.size("codes") * (F.size("codes") - 1.0) / 2
+    Every incident weighs the same, so that long lists do not dominate.
+    """
+    sets = materialize(count_code_sets(incidents))
+    ordered_pairs = F.greatest(F.size("codes") * (F.size("codes") - 1.0), F.lit(1))
     # Whole numbers add up to the same in any order, which keeps the themes repeatable.
-    weight = F.ceil(F.try_divide(F.col("incidents") * _INCIDENT_WEIGHT, pairs_per_set))
-    return count_pairs(count_code_sets(incidents).withColumn("incidents", weight))
+    sets = sets.withColumn("incidents", F.ceil(sets.incidents * _INCIDENT_WEIGHT / ordered_pairs))
+    pairs = count_pairs(sets)
+    alone = sets.where(F.size("codes") == 1).select(sets.codes[0], F.lit(None), "incidents")
+    partners = pairs.union(pairs.select("code_b", "code_a", "pair_count")).union(alone)
+    return materialize(partners.toDF("mo_code", "partner", "weight"))
 
 
-def learn_themes(pairs: DataFrame, themes: int, seed: int) -> DataFrame:
-    """Fit themes to pair counts: each `theme_no` and `mo_code` with its joint share, `weight`.
+def learn_themes(partners: DataFrame, themes: int, steps: int) -> DataFrame:
+    """Fit themes: each `theme_no` and `mo_code` with its joint share, `weight`.
 
-    Themes are numbered from the largest down.
+    Themes are numbered from the largest down. There are never more themes than codes.
     """
+    model, sizes = _store(*_first_guess(partners, themes))
+    improve = _Step(partners, len(sizes))
+    for _ in range(steps if any(sizes) else 0):
+        earlier = model
+        model, sizes = _store(improve(model, sizes), len(sizes))
+        release(earlier)
+    by_size = sorted(range(len(sizes)), key=lambda theme: -round(sizes[theme], 3))
+    return model.select(
+        "mo_code", F.posexplode(F.array(*(model.weights[theme] for theme in by_size)))
+    ).select(
+        (F.col("pos") + 1).alias("theme_no"),
+        "mo_code",
+        F.try_divide("col", F.lit(sum(sizes))).alias("weight"),
+    )
+
+
+def _store(model: DataFrame, themes: int) -> tuple[DataFrame, list[float]]:
+    """Store each code's `weights`, and add them up per theme."""
+    stored = materialize(model)
+    return stored, stored.selectExpr(_per_theme("coalesce(sum(weights[{}]), 0)", themes)).first()[0]
 
-    def fit(counts: pd.DataFrame) -> pd.DataFrame:
-        start = counts["start"].iloc[0]
-        ends, codes = pd.factorize(pd.concat([counts["code_a"], counts["code_b"]]), sort=True)
-        observed = np.zeros((len(codes), len(codes)))
-        observed[tuple(ends.reshape(2, -1))] = counts["pair_count"] / counts["pair_count"].sum() / 2
-        observed += observed.T
-        # The model's share for a pair is the product of its two codes' rows.
-        factors = 1 + np.random.default_rng([seed, start]).random((len(codes), themes))
-        for _ in range(_STEPS):
-            weights = factors * (observed / (factors @ factors.T) @ factors) + 1e-15
-            factors = weights / np.sqrt(weights.sum(axis=0))
-        return pd.DataFrame(
-            {
-                "start": start,
-                "likelihood": (observed * np.log(factors @ factors.T)).sum(),
-                "theme_no": np.tile(np.arange(1, themes + 1), len(codes)),
-                "mo_code": codes.repeat(themes),
-                "weight": weights[:, np.argsort(-weights.sum(axis=0))].ravel(),
-            }
+
+def _per_theme(expression: str, themes: int) -> str:
+    return f"array({', '.join(expression.replace('{}', str(theme)) for theme in range(themes))})"
+
+
+class _Step:
+    """Share every pair's weight among the themes by how well each explains it, and sum per code."""
+
+    def __init__(self, partners: DataFrame, themes: int):
+        self._partners = partners
+        # Beside no partner, a code is explained by its own weights alone.
+        self._fits = _per_theme("weights[{}] * coalesce(chances[{}], 1)", themes)
+        self._total = " + ".join(f"fits[{theme}]" for theme in range(themes))
+        self._sums = _per_theme("sum(fits[{}] * scale) + 1e-9", themes)
+
+    def __call__(self, model: DataFrame, sizes: list[float]) -> DataFrame:
+        within_theme = F.zip_with("weights", F.lit(sizes), lambda weight, size: weight / size)
+        chances = model.select(F.col("mo_code").alias("partner"), within_theme.alias("chances"))
+        pairs = join_lookup(self._partners, chances, ["partner"], "left")
+        return (
+            join_lookup(pairs, model, ["mo_code"])
+            .selectExpr("mo_code", "weight", f"{self._fits} AS fits")
+            .selectExpr("mo_code", "fits", f"weight / ({self._total}) AS scale")
+            .groupBy("mo_code")
+            .agg(F.expr(f"{self._sums} AS weights"))
         )
 
-    pairs = materialize(pairs)
-    vocabulary = (
-        pairs.select(F.explode(F.array("code_a", "code_b")).alias("code"), "pair_count")
-        .groupBy("code")
-        .agg(F.sum("pair_count").alias("pairs"))
-        .orderBy(F.desc("pairs"), "code")
-        .limit(_VOCABULARY_SIZE)
+
+def _first_guess(partners: DataFrame, themes: int) -> tuple[DataFrame, int]:
+    """Start each theme from a seed code and the codes that join it more often than by chance.
+
+    Other codes are admitted in proportion to the seed's size, so they cannot drown a rare theme.
+    The theme of the commonest seed takes in whatever belongs nowhere.
+    """
+    totals = materialize(partners.groupBy("mo_code").agg(F.sum("weight").alias("total")))
+    grand_total = float(totals.groupBy().sum("total").first()[0] or 1)
+    bonds = _bonds(partners, totals, grand_total)
+    seeds = _seeds(bonds, totals, themes) or {"": 0}
+    openness = {seed: total / grand_total for seed, total in seeds.items()}
+    openness[max(seeds, key=seeds.get)] = 1.0
+    pulls = bonds.select("mo_code", "partner", "excess").union(totals.select("mo_code", "*"))
+    # A code's greatest pull is its own total.
+    weights = (
+        F.sum(F.when(pulls.partner == seed, pulls.excess).otherwise(0))
+        + F.max("excess") * _OPEN_SHARE * openness[seed]
+        for seed in seeds
     )
-    for side in ("code_a", "code_b"):
-        pairs = join_lookup(pairs, vocabulary.withColumnRenamed("code", side), [side], "semi")
-    fits = materialize(
-        pairs.withColumn("start", F.explode(F.sequence(F.lit(1), F.lit(_STARTS))))
-        .repartitionById(_STARTS, "start")
-        .groupBy("start")
-        .applyInPandas(fit, _FIT_COLUMNS)
+    return pulls.groupBy("mo_code").agg(F.array(*weights).alias("weights")), len(seeds)
+
+
+def _bonds(partners: DataFrame, totals: DataFrame, grand_total: float) -> DataFrame:
+    """The pairs that weigh more than chance would give, with their `excess` and `evidence`."""
+    pairs = join_lookup(partners, totals.toDF("partner", "partner_total"), ["partner"])
+    weight, expected = F.col("weight"), F.col("total") / grand_total * F.col("partner_total")
+    return materialize(
+        join_lookup(pairs, totals, ["mo_code"])
+        .where(weight > expected)
+        .select(
+            *("mo_code", "partner", (weight - expected).alias("excess")),
+            _evidence(weight, expected).alias("evidence"),
+        )
+    )
+
+
+def _evidence(weight: Column, expected: Column) -> Column:
+    """A pair's log-likelihood ratio against chance, less what one incident could account for."""
+    return F.floor(F.greatest(weight * F.log(weight / (expected + _INCIDENT_WEIGHT / 2)), F.lit(0)))
+
+
+def _seeds(bonds: DataFrame, totals: DataFrame, themes: int) -> dict[str, int]:
+    """The codes with the strongest bonds and their totals, preferring the leaders of a circle."""
+    claims = materialize(bonds.groupBy("mo_code").agg(F.sum("evidence").alias("claim")))
+    strongest = F.max("evidence").over(Window.partitionBy("mo_code"))
+    circles = bonds.withColumn("close", bonds.evidence > _CIRCLE_SHARE * strongest).where("close")
+    rivals = join_lookup(circles, claims.toDF("partner", "claim"), ["partner"]).groupBy("mo_code")
+    rivals = rivals.agg(F.max(F.struct("claim", F.col("partner").alias("mo_code"))).alias("rival"))
+    is_led = F.coalesce(F.col("rival") > F.struct("claim", "mo_code"), F.lit(False))
+    ranked = (
+        totals.join(claims, "mo_code", "left")
+        .join(rivals, "mo_code", "left")
+        .orderBy(is_led, F.desc("claim"), F.desc("total"), "mo_code")
     )
-    best = fits.select(F.max_by("start", F.struct("likelihood", "start"))).scalar()
-    return fits.where(F.col("start") == best).select("theme_no", "mo_code", "weight")
+    return {row.mo_code: row.total for row in ranked.limit(themes).collect()}
 
 
 def describe_themes(model: DataFrame, code_lines: DataFrame, codes: int) -> DataFrame:
@@ -140,7 +207,7 @@ def mo_themes(
     out_dir: str | None = None,
     themes: int = 16,
     leading_codes: int = 5,
-    seed: int = 42,
+    steps: int = 12,
 ) -> DataFrame:
     """Discover themes in the codes, name each by its leading codes, and give every precinct's mix.
 
@@ -149,7 +216,7 @@ def mo_themes(
     """
     out_dir = out_dir or fresh_folder(spark, "model")
     incidents = read_incidents(spark, data_dir)
-    learned = learn_themes(weighted_pairs(incidents), themes, seed)
+    learned = learn_themes(code_partners(incidents), themes, steps)
     model = write_parquet(learned, f"{out_dir}/theme_weights")
 
     area, theme = Window.partitionBy("area"), Window.partitionBy("theme_no")

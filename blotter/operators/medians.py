@@ -7,6 +7,8 @@ one. A trial centre is accepted once it comes close enough to that bound, usuall
 pass; otherwise the summary gives the next one.
 """
 
+from itertools import count
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -18,11 +20,12 @@ from blotter.operators.columns import union_all
 from blotter.operators.joins import join_lookup
 from blotter.sources.storage import materialize
 
-# In each pass, how many times smaller a cell is than its distance from the trial centre.
-_RESOLUTIONS = (8, 8, 16, 16, 32, 32, 64, 64)
+# How many times smaller a cell is than its distance from the centre. It doubles every other pass.
+_FIRST_RESOLUTION = 8
 
 # Cells stop shrinking this close to the trial centre.
 _FINEST_KM = 0.001
+_NEGLIGIBLE_KM = 1e-5
 
 _TRIAL = ("centre_lat", "centre_lon", "start_km")
 
@@ -40,17 +43,19 @@ def geometric_medians(
     gives the first centre. The result also has the number of `points` and their `start_km`.
     """
     proven = F.col("mean_km") <= F.col("bound_km") * (1 + relative_error) + absolute_error_km
+    # Errors too small to prove: once a summary is exact and points to its own centre, that is it.
+    step_km = haversine_km(*map(F.col, ("centre_lat", "centre_lon", "next_lat", "next_lon")))
+    proven |= (F.col("blur_km") < _NEGLIGIBLE_KM) & (step_km < _NEGLIGIBLE_KM)
     centres = starts.withColumn("start_km", F.lit(None).cast("double"))
     accepted = []
-    for resolution in _RESOLUTIONS:
-        cells = _sum_into_cells(points, centres, key, resolution)
+    for passes in count():
+        cells = _sum_into_cells(points, centres, key, _FIRST_RESOLUTION << passes // 2)
         trials = materialize(_solve_summaries(cells, key))
         accepted.append(trials.where(proven).select(key, *_TRIAL, "points", "mean_km"))
         centres = trials.where(~proven).select(key, "next_lat", "next_lon", "start_km")
         centres = centres.toDF(key, *_TRIAL)
         if centres.isEmpty():
             return union_all(*accepted)
-    raise RuntimeError(f"Could not prove the wanted accuracy for {centres.first()}")
 
 
 def _sum_into_cells(points: DataFrame, centres: DataFrame, key: str, resolution: int) -> DataFrame:
@@ -75,7 +80,7 @@ def _sum_into_cells(points: DataFrame, centres: DataFrame, key: str, resolution:
 
 def _solve_summaries(cells: DataFrame, key: str) -> DataFrame:
     schema = StructType(list(cells.select(key, *_TRIAL, "points").schema))
-    for name in ("mean_km", "bound_km", "next_lat", "next_lon"):
+    for name in ("mean_km", "bound_km", "blur_km", "next_lat", "next_lon"):
         schema.add(name, "double")
     smoothing_km = _FINEST_KM / 10
     # Blends of Weiszfeld's step, which always descends, with Newton's, which converges fast.
@@ -114,6 +119,7 @@ def _solve_summaries(cells: DataFrame, key: str) -> DataFrame:
             points=total,
             mean_km=mean_km,
             bound_km=bound_km,
+            blur_km=np.sqrt(summary["variance"].max()),
             next_lat=np.degrees(np.arctan2(z, np.hypot(x, y))),
             next_lon=np.degrees(np.arctan2(y, x)),
         )[schema.names]
