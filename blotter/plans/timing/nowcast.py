@@ -4,11 +4,16 @@ This is the chain-ladder method. Older months show what share of the reports fil
 came in the k-th month, and those shares, multiplied up, say how complete a young month is.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import math
+from datetime import date
+from statistics import median, median_low
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import event_month
 from blotter.operators.columns import with_required
+from blotter.operators.gaps import fill_gaps
 from blotter.sources.storage import materialize
 from blotter.sources.tables import read_incidents
 
@@ -17,28 +22,39 @@ def _months_since_crime(month: Column) -> Column:
     return F.months_between(month, "month_start").cast("int")
 
 
-def _completeness(counts: DataFrame, months: int) -> DataFrame:
-    """Per `age` of a month, the share of its reports that is usually in by then."""
+def _latest_full_month(counts: DataFrame) -> date | None:
+    """The last month with several filings and a tenth of the median's; else the middle one."""
+    # One row per calendar month.
+    filings = dict(counts.groupBy("filed_in").sum("incidents").collect())
+    if not filings:
+        return None
+    enough = max(2, median(filings.values()) / 10)
+    return max(
+        (month for month in filings if filings[month] >= enough), default=median_low(filings)
+    )
+
+
+def _completeness(counts: DataFrame, months: int) -> list[float]:
+    """For each age of a month, the share of its reports that is usually in by then."""
     steps = F.explode(F.sequence("delay", F.least("age", F.lit(months))))
     earlier = F.sum(F.when(F.col("delay") < F.col("step"), F.col("incidents")).otherwise(0))
-    # One row per month of delay.
-    later_steps = Window.orderBy("step").rowsBetween(1, Window.unboundedFollowing)
-    return (
-        counts.withColumn("step", steps)
-        .groupBy("step")
-        .agg((earlier / F.sum("incidents")).alias("in_before"))
-        .select(
-            F.col("step").alias("age"),
-            F.coalesce(F.product("in_before").over(later_steps), F.lit(1.0)).alias("completeness"),
-        )
-    )
+    by_step = counts.withColumn("step", steps).groupBy("step").agg(earlier / F.sum("incidents"))
+    in_before = dict(by_step.collect())
+    return [
+        math.prod(in_before.get(step, 1.0) for step in range(age + 1, months + 1))
+        for age in range(months)
+    ]
 
 
-def nowcast_recent_months(spark: SparkSession, data_dir: str, *, months: int = 12) -> DataFrame:
+def nowcast_recent_months(
+    spark: SparkSession, data_dir: str, *, months: int = 12, as_of: str | None = None
+) -> DataFrame:
     """Estimate what each precinct's last twelve months will count once late reports are in.
 
     Without this, the latest months always look like a fall in crime. The present is the month of
-    the latest filing, and only reports filed within `months` of their crime are counted.
+    the day `as_of`, such as '2025-06-30'. By default it is the last month with a usual number of
+    filings, so that a mistyped date cannot move it. Later filings are ignored, and so are those
+    made more than `months` after their crime. Every precinct gets a row for each month.
     """
     dated = with_required(
         read_incidents(spark, data_dir),
@@ -48,15 +64,19 @@ def nowcast_recent_months(spark: SparkSession, data_dir: str, *, months: int = 1
     counts = materialize(
         dated.groupBy("area", "month_start", "filed_in").agg(F.count("*").alias("incidents"))
     )
-    present = F.lit(counts.agg(F.max("filed_in")).first()[0])
+    day = date.fromisoformat(as_of) if as_of else _latest_full_month(counts)
+    present = F.trunc(F.lit(day).cast("date"), "month")
     counts = counts.withColumns(
         {"delay": _months_since_crime(F.col("filed_in")), "age": _months_since_crime(present)}
-    ).where(F.col("delay").between(0, months))
+    ).where(F.col("delay").between(0, months) & (F.col("filed_in") <= present))
+    reported = counts.groupBy("area", "age").agg(F.sum("incidents").alias("reported_count"))
     return (
-        counts.where(F.col("age") < months)
-        .groupBy("area", "month_start", "age")
-        .agg(F.sum("incidents").alias("reported_count"))
-        .join(_completeness(counts, months), "age")
-        .drop("age")
+        fill_gaps(reported, ["area"], "age", range(months))
+        .select(
+            "area",
+            F.add_months(present, -F.col("age")).alias("month_start"),
+            "reported_count",
+            F.get(F.lit(_completeness(counts, months)), "age").alias("completeness"),
+        )
         .withColumn("expected_count", F.try_divide("reported_count", "completeness"))
     )

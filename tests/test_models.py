@@ -93,16 +93,22 @@ def test_forecast_beats_repeating_the_year_before(spark, sample_dir):
     assert error < 0.85 * np.linalg.norm(naive)
 
 
-def test_forecast_follows_a_trend_and_ignores_other_years(spark, data_folder):
+@pytest.mark.parametrize("years", [1, 2, 3, 5, 15])
+def test_forecast_trusts_a_trend_by_degrees_and_ignores_other_years(spark, data_folder, years):
     def in_june(year, count, area=1):
         return [incident(area=area, date_occ=source_time(datetime(year, 6, 1)))] * count
 
-    history = [row for year in range(2020, 2025) for row in in_june(year, year - 2019)]
+    ages = np.arange(1, years + 1)
+    mean_age = np.average(ages, weights=0.8**ages)
+    variance = np.average((ages - mean_age) ** 2, weights=0.8**ages)
+    # The counts rise by one a year, so the undamped line would reach years + 1.
+    level = float(years + 1 - mean_age * 0.25 / (variance + 0.25))
+    history = [row for age in ages.tolist() for row in in_june(2025 - age, years + 1 - age)]
     outside = in_june(2025, 40) + in_june(1900, 9) + in_june(2025, 1, area=2)
     rows = rows_of(forecast_monthly_incidents(spark, data_folder(incidents_new=history + outside)))
     assert_same_rows(
         [(area, day.month, *counts) for area, day, *counts in rows],
-        [(1, month, 40, 6.0) if month == 6 else (1, month, 0, 0.0) for month in range(1, 13)],
+        [(1, month, 40, level) if month == 6 else (1, month, 0, 0.0) for month in range(1, 13)],
     )
 
 
@@ -122,6 +128,13 @@ def test_nowcast_restores_months_whose_late_reports_are_still_to_come(spark, dat
         [(5, 5.0)] * 9 + [(4, 5.0), (4, 5.0), (2, 5.0)],
     )
 
+    mistyped = incident(area=5, date_rptd=source_time(datetime(2099, 1, 1)))
+    data_dir = data_folder(incidents_new=[*rows, mistyped])
+    assert_same_rows(nowcast_recent_months(spark, data_dir), rows_of(estimates))
+
+    earlier = nowcast_recent_months(spark, data_dir, as_of="2020-02-15").orderBy("month_start")
+    assert [row[2] for row in rows_of(earlier)] == [0] * 10 + [4, 2]
+
 
 def test_income_estimates_beat_the_median_on_held_out_codes(spark, sample_dir):
     rows = rows_of(estimate_zip_income(spark, sample_dir))
@@ -186,3 +199,45 @@ def test_themes_are_coherent_repeatable_and_account_for_every_coded_incident(
     leading = [sorted(codes.split()) for (codes,) in set(rows_of(themes.select("leading_codes")))]
     lifts = [lift.get(pair, 0) for codes in leading for pair in combinations(codes, 2)]
     assert np.median(lifts) > 3
+
+
+def test_every_code_is_in_the_model_and_a_theme_of_rare_codes_is_found(spark, data_folder, out_dir):
+    rng, common = random.Random(2), [f"{code:04}" for code in range(3200)]
+    noise = [incident(mocodes=" ".join(rng.sample(common, 3))) for _ in range(40_000)]
+    rare = [incident(area=2, mocodes=" ".join(codes)) for codes in combinations("VWXYZ", 3)] * 3
+    themes = mo_themes(spark, data_folder(incidents_old=noise + rare), out_dir=out_dir, themes=4)
+    assert spark.read.parquet(f"{out_dir}/theme_weights").count() == 3205 * 4
+    leading = themes.where("area = 2").orderBy(F.desc("area_share")).first()
+    assert set(leading.leading_codes.split()) == set("VWXYZ") and leading.area_share > 0.9
+
+
+def test_codes_that_only_occur_alone_give_every_area_its_own_mix(spark, data_folder):
+    rows = [incident(area=1, mocodes="0100")] * 30 + [incident(area=2, mocodes="0200")] * 20
+    themes = mo_themes(spark, data_folder(incidents_old=rows))
+    assert_same_rows(themes.groupBy("area").sum("theme_incidents"), [(1, 30.0), (2, 20.0)])
+    leading = themes.where("area_share > 0.8").select("area", "leading_codes")
+    assert rows_of(leading) == [(1, "0100 0200"), (2, "0200 0100")]
+
+
+def test_income_is_learned_from_however_few_codes_and_has_a_default_without_any(spark, data_folder):
+    def estimates(*incomes):
+        data_dir = data_folder(
+            zip_population=[(code, 300, 50 * code, None) for code in range(1, 5)],
+            zip_income=[(code, None, str(income)) for code, income in enumerate(incomes, start=1)],
+        )
+        return [row[3] for row in sorted(rows_of(estimate_zip_income(spark, data_dir)))]
+
+    assert estimates() == [50_000.0] * 4
+    assert estimates(700) == [700.0] * 4
+    first, second, third, _ = estimates(100, 200, 300)
+    assert 100 <= first < second < third <= 300
+
+
+def test_a_rare_code_still_moves_the_chance_of_closure(spark, data_folder):
+    usual = [incident(status_desc=("UNK", "Arrest Made")[n % 2]) for n in range(20_000)]
+    rare = [incident(status_desc="Arrest Made", mocodes="RARE")] * 8
+    data_dir = data_folder(
+        incidents_old=usual + rare, incidents_new=[incident(1), incident(2, mocodes="RARE")]
+    )
+    (_, _, plain), (_, _, coded) = sorted(rows_of(predict_case_closure(spark, data_dir)))
+    assert plain + 0.01 < coded < 0.7
