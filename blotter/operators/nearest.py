@@ -14,7 +14,7 @@ from blotter.operators.joins import join_lookup
 from blotter.operators.ordered import number_rows
 from blotter.operators.proximity import join_nearby
 from blotter.settings import INLINE_SITES
-from blotter.sources.storage import materialize
+from blotter.sources.storage import materialize, release
 
 _POSITION = ["lat", "lon"]
 
@@ -88,7 +88,8 @@ class Sites:
         while True:
             near = join_nearby(pending, sites, [], radius_km)
             found.append(materialize(near.groupBy(_POSITION).agg(nearest)))
-            pending = materialize(pending.join(found[-1], _POSITION, "anti"))
+            earlier, pending = pending, materialize(pending.join(found[-1], _POSITION, "anti"))
+            release(earlier)
             if pending.isEmpty() or radius_km > math.pi * EARTH_RADIUS_KM:
                 return union_all(*found)
             radius_km *= 4

@@ -1,64 +1,155 @@
-"""Joining points by distance, as an equi-join on the cells of a grid.
+"""Joining points, or boxes of points, by distance, as an equi-join on the cells of a grid.
 
 Cells are cubes around the unit sphere, so the poles and the date line are ordinary places.
+
+In a crowd, points are first gathered into nodes. Two nodes whose boxes lie wholly within reach, or
+wholly beyond it, are settled at once; `subdivide` splits only the nodes of the other pairs.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import AXES, chord_of, squared_chord, unit_vector
-from blotter.operators.joins import join_salted
+from blotter.functions.boxes import (
+    cube_of,
+    enclosing_box,
+    greatest_distance,
+    least_distance,
+    point_box,
+)
+from blotter.functions.geo import AXES, chord_of, haversine_km
+from blotter.operators.joins import join_lookup, join_salted
+from blotter.sources.storage import materialize, release
 
 # With cells this many radii wide, a visitor reaches two or three of them on average.
-_CELL_RADII = 6
+CELL_RADII = 6
 
 # A resident meets many visitors, so a cell is split this many times sooner than a join key.
 _RESIDENT_COST = 10
 
+# A node with no more points than this is split straight into its positions.
+_FEW_POINTS = 8
 
-def grid_cell(side: float) -> list[Column]:
-    """The three numbers of the cube, `side` wide on the unit sphere, that holds `lat` and `lon`."""
-    return [F.floor(axis / side) for axis in unit_vector(F.col("lat"), F.col("lon")).values()]
+# A search for the nearest point starts with cubes of 400 km, and cuts each side in so many parts.
+_TOP_SIDE = 1 / 16
+_SPLIT = 8
 
 
-def home_block(keys: Sequence[str], radius_km: float) -> Column:
-    """The number of the block in which `join_nearby` compares a resident."""
-    return F.xxhash64(*keys, *grid_cell(_CELL_RADII * chord_of(radius_km)))
+def join_nearby(
+    residents: DataFrame, visitors: DataFrame, keys: Sequence[str], radius_km: float
+) -> DataFrame:
+    """Pair rows that have equal keys and lie at most `radius_km` apart.
 
+    Both sides have `lat` and `lon`; the result has the resident's, and the pair's `squared_chord`.
+    """
+    box = point_box(F.col("lat"), F.col("lon"))
+    visitors = visitors.withColumn("other_box", box).drop("lat", "lon")
+    return (
+        join_nearby_boxes(residents.withColumn("box", box), visitors, keys, radius_km)
+        .withColumn("squared_chord", least_distance(F.col("box"), F.col("other_box")))
+        .drop("box", "other_box")
+    )
 
-def join_nearby(
+
+def join_nearby_boxes(
     residents: DataFrame,
     visitors: DataFrame,
     keys: Sequence[str],
     radius_km: float,
     condition: Column | bool = True,
+    resident_side: float = 0.0,
 ) -> DataFrame:
-    """Pair rows that have equal keys, lie at most `radius_km` apart and meet the condition.
+    """Pair rows with equal keys that meet the condition and whose boxes come within the radius.
 
-    Both sides have `lat` and `lon`; the result has the resident's, and the pair's `squared_chord`.
-    A resident stays in its own cell, and a crowded cell's residents are spread over several tasks.
-    A visitor is copied to each cell within its reach, so that side should be reduced first.
+    Residents have a `box` no wider than `resident_side`, and visitors an `other_box`. A resident
+    stays in its own cell, and a crowded cell's residents are spread over several tasks. A visitor
+    is copied to each cell within its reach, so that side should be reduced first.
     """
     reach = chord_of(radius_km)
-    side = _CELL_RADII * reach
-    position = (F.col("lat"), F.col("lon"))
-    residents = residents.withColumns(
-        {**unit_vector(*position), "_block": home_block(keys, radius_km)}
-    )
-    visitor_axes = unit_vector(*position, prefix="_visitor_")
-    visitors = visitors.withColumns(visitor_axes).drop("lat", "lon")
-    cells = [f"{axis}_cell" for axis in visitor_axes]
-    for axis, cell in zip(visitor_axes, cells):
-        first, last = (F.floor((F.col(axis) + step) / side) for step in (-reach, reach))
+    side = CELL_RADII * reach
+    home = (F.floor(F.col(f"box.low_{axis}") / side) for axis in AXES)
+    residents = residents.withColumn("_block", F.xxhash64(*keys, *home))
+    cells = [f"_{axis}_cell" for axis in AXES]
+    for axis, cell in zip(AXES, cells):
+        first = F.floor((F.col(f"other_box.low_{axis}") - reach - resident_side) / side)
+        last = F.floor((F.col(f"other_box.high_{axis}") + reach) / side)
         visitors = visitors.withColumn(cell, F.explode(F.sequence(first, last)))
     visitors = visitors.withColumn("_block", F.xxhash64(*keys, *cells)).drop(*cells)
     # Spark's size estimate ignores the copies, so it must not be left to choose a broadcast.
     pairs = join_salted(residents, visitors.hint("merge"), ["_block", *keys], cost=_RESIDENT_COST)
+    return pairs.where(in_reach(radius_km, condition)).drop("_block")
+
+
+def in_reach(radius_km: float, condition: Column | bool) -> Column:
+    """Whether `box` and `other_box` come within the radius and the condition holds."""
+    is_near = least_distance(F.col("box"), F.col("other_box")) <= chord_of(radius_km) ** 2
     # Spark may reorder the sides of an AND, and the cheap test of distance has to come first.
+    return F.when(is_near, condition)
+
+
+def subdivide(points: DataFrame, nodes: DataFrame, side: float) -> DataFrame:
+    """The points of some nodes, with that node as `parent` and a part of it as their new `node`.
+
+    A point has a `box` and a `node`, which is a struct with a `cube` field. `nodes` has each `node`
+    once, with its number of `points`; its other columns are passed on.
+    """
+    box = F.col("box")
+    cube = F.when(F.col("points") > _FEW_POINTS, cube_of(box, side)).otherwise(cube_of(box, None))
+    return (
+        join_lookup(points, nodes, ["node"])
+        .withColumns({"parent": F.col("node"), "node": F.col("node").withField("cube", cube)})
+        .drop("points")
+    )
+
+
+def nearest_points(positions: DataFrame, points: DataFrame, tolerance_km: float) -> DataFrame:
+    """Each distinct position with its nearest point and all at most `tolerance_km` farther away.
+
+    Both have `lat` and `lon`; the result has the position's, the points' other columns and `km`.
+    The search descends from the whole globe through ever smaller nodes, and keeps for a position
+    only those that could hold its nearest point. So neither a crowd nor a far outlier meets many.
+    """
+    position, box = ["lat", "lon"], point_box(F.col("lat"), F.col("lon"))
+    root = F.struct(F.struct(*(F.lit(0.0).alias(axis) for axis in AXES)).alias("cube"))
+    carried = points.drop(*position).columns
+    points = points.withColumns({"node": root, "box": box})
+    wanted = materialize(positions.withColumns({"node": root, "points": F.lit(_FEW_POINTS + 1)}))
+
+    per_position = Window.partitionBy(position)
+    sample = point_box(F.col("sample_lat"), F.col("sample_lon"))
+    limit = F.sqrt(
+        F.min(least_distance(box, sample)).over(per_position)
+    ) + 2 * chord_of(tolerance_km)
+    has_extent = greatest_distance(F.col("other_box"), F.col("other_box")) > 0
+    side = _TOP_SIDE
+    while True:
+        nodes = materialize(wanted.select("node", "points").distinct())
+        earlier = nodes, points, wanted
+        points = materialize(subdivide(points, nodes, side))
+        parts = points.groupBy("parent", "node").agg(
+            F.count("*").alias("points"),
+            enclosing_box(F.col("box")).alias("other_box"),
+            *(F.first(axis).alias(f"sample_{axis}") for axis in position),
+        )
+        wanted = materialize(
+            join_lookup(wanted.select(*position, wanted.node.alias("parent")), parts, ["parent"])
+            .withColumn("in_reach", F.sqrt(least_distance(box, F.col("other_box"))) <= limit)
+            .where("in_reach")
+            .select(*position, "node", "points", has_extent.alias("has_extent"))
+        )
+        release(*earlier)
+        if wanted.where("has_extent").isEmpty():
+            break
+        side /= _SPLIT
+
+    found = points.select(
+        "node", F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), *carried
+    )
     return (
-        pairs.withColumn("squared_chord", squared_chord("_visitor_"))
-        .where(F.when(F.col("squared_chord") <= reach * reach, condition))
-        .drop("_block", *AXES, *visitor_axes)
+        join_lookup(wanted, found, ["node"])
+        .withColumn("km", haversine_km(*map(F.col, (*position, "to_lat", "to_lon"))))
+        .withColumn("beyond_km", F.col("km") - F.min("km").over(per_position))
+        .where(F.col("beyond_km") <= tolerance_km)
+        .select(*position, *carried, "km")
     )

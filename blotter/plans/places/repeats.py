@@ -1,22 +1,27 @@
 """Near repeats: incidents that follow the same offence close by and soon after.
 
-At a busy address the number of such pairs grows with the square of its incidents, so they are not
-formed. Each position's incidents of one week are stacked in time order, and an incident finds its
-share of a nearby stack by binary search. The work per incident depends on how many different
-positions lie within reach, not on how busy they are.
+In a crowd the number of such pairs grows with the square of its incidents, so they are not formed.
+The incidents of one week in one small cube are stacked in time order, with running totals. If a
+stack lies wholly within an incident's radius, a binary search gives the incident its share. Only
+the stacks on the rim of the radius are divided, again and again, down to single positions.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.functions.boxes import cube_of, enclosing_box, greatest_distance, point_box
 from blotter.functions.dates import HOUR, event_time, time_slot
-from blotter.operators.columns import with_required
+from blotter.functions.geo import chord_of
+from blotter.operators.columns import union_all, with_required
 from blotter.operators.joins import join_lookup, measured
-from blotter.operators.proximity import join_nearby
+from blotter.operators.proximity import in_reach, join_nearby_boxes, subdivide
+from blotter.operators.skew import use_all_cores
 from blotter.plans.places.distances import located_incidents
-from blotter.sources.storage import materialize
+from blotter.sources.storage import materialize, release
 
-_STACK = ["crime_desc", "lat", "lon", "slot", "owner"]
+_EVENT = ["event_id", "report_no", "at"]
 
 # Events and stacks meet within periods of this many slots, so that few stacks are needed in two.
 _PERIOD_SLOTS = 4
@@ -39,29 +44,55 @@ def with_forerunners(events: DataFrame, radius_km: float, window: int) -> DataFr
 
     `earlier_reports` counts those reports and `last_report_no` is the latest, or lowest of these.
     """
-    # Time is cut into slots as long as the window. An event looks back over the start of its own
-    # slot and the end of the slot before, and both stretches end at its own `second` of the slot.
     events = materialize(
         events.withColumns(
-            {
-                "event_id": F.monotonically_increasing_id(),
-                "slot": time_slot(F.col("at"), window),
-                "second": F.pmod("at", F.lit(window)).cast("int"),
-            }
+            {"event_id": F.monotonically_increasing_id(), "slot": time_slot(F.col("at"), window)}
         )
     )
-    meetings = _with_share(_meetings(events, _stacks(events), radius_km), window)
-    event = ["event_id", "report_no", "at"]
     counted_once = F.when(F.col("owner").isNull(), F.col("reports")).otherwise(1)
     return (
-        meetings.groupBy(*event, "owner")
-        .agg(F.sum("reports").alias("reports"), F.min(F.expr(_PACK)).alias("latest"))
-        .groupBy(event)
+        union_all(*_shares(events, radius_km, window))
+        .groupBy(*_EVENT, "owner")
+        .agg(F.sum("reports").alias("reports"), F.min("latest").alias("latest"))
+        .groupBy(_EVENT)
         .agg(F.sum(counted_once).alias("earlier_reports"), F.min("latest").alias("latest"))
         .select("report_no", "at", "earlier_reports", F.expr(_UNPACK).alias("last_report_no"))
     )
 
 
+def _shares(events: DataFrame, radius_km: float, window: int) -> Iterator[DataFrame]:
+    """For ever smaller stacks: the `reports` and `latest` of those in each event's radius."""
+    side, box = chord_of(radius_km) / 2, point_box(F.col("lat"), F.col("lon"))
+    node = F.struct("crime_desc", "slot", "owner", cube_of(F.col("box"), side).alias("cube"))
+    points = (
+        join_lookup(events, _owners(events), ["report_no"], "left")
+        .withColumn("box", box)
+        .select(F.lit(0).alias("parent"), node.alias("node"), "report_no", "at", "box")
+    )
+    stacks = _stacks(points, window)
+    meetings = _first_meetings(events.withColumn("box", box), stacks, radius_km, window)
+    is_inside = greatest_distance(F.col("box"), F.col("other_box")) <= chord_of(radius_km) ** 2
+    rim = F.when(~is_inside, F.struct("lat", "lon", "node", "points")).alias("rim")
+    while True:
+        judged = materialize(
+            _with_share(meetings, window)
+            .groupBy(*_EVENT, "node.owner", rim)
+            .agg(F.sum("reports").alias("reports"), F.min(F.expr(_PACK)).alias("latest"))
+        )
+        release(stacks)
+        yield judged.where("rim IS NULL").drop("rim")
+        undecided = judged.where("rim IS NOT NULL").select(*_EVENT, "rim.*")
+        if undecided.isEmpty():
+            return
+        side /= 4
+        divided = materialize(undecided.select("node", "points").distinct())
+        points = subdivide(points, divided, side)
+        stacks = materialize(_stacks(points, window))
+        seekers = use_all_cores(undecided.withColumnRenamed("node", "parent").drop("points"))
+        meetings = join_lookup(seekers.withColumn("box", box), stacks, ["parent"])
+        meetings = meetings.where(in_reach(radius_km, _holds_forerunner(window)))
+
+
 def _owners(events: DataFrame) -> DataFrame:
     """The reports with differing versions that one event could have within its window."""
     version = F.xxhash64("at", "lat", "lon")
@@ -78,53 +109,77 @@ def _owners(events: DataFrame) -> DataFrame:
     )
 
 
-def _stacks(events: DataFrame) -> DataFrame:
-    """The events of each offence, position and slot as arrays, with at most one entry per second.
+def _stacks(points: DataFrame, window: int) -> DataFrame:
+    """Each node's events as arrays with at most one entry per second of its slot.
 
-    Seconds with equally many reports share a stack, so that counting entries counts reports. Counts
-    can be added up only if no report is met twice; one that could be is the `owner` of its stacks.
+    Counts can be added up only if no report is met twice; one that could be is the `owner` of its
+    own nodes.
     """
+    stack = ["parent", "node"]
+    second = F.pmod("at", F.lit(window)).cast("int").alias("second")
+    entries = F.sort_array(F.collect_list(F.struct("second", "lowest", "total")))
     return (
-        join_lookup(events, _owners(events), ["report_no"], "left")
-        .groupBy(*_STACK, "second")
+        points.groupBy(*stack, second)
         .agg(
-            F.count_distinct("report_no").alias("reports_per_entry"),
+            F.count_distinct("report_no").alias("reports"),
             F.min("report_no").alias("lowest"),
+            F.count("*").alias("points"),
+            enclosing_box(F.col("box")).alias("box"),
         )
-        .groupBy(*_STACK, "reports_per_entry")
-        .agg(F.sort_array(F.collect_list(F.struct("second", "lowest"))).alias("entries"))
-        .select(
-            *_STACK,
-            "reports_per_entry",
-            F.col("entries.second").alias("seconds"),
-            F.col("entries.lowest").alias("lowest_reports"),
+        .withColumn("total", F.sum("reports").over(Window.partitionBy(stack).orderBy("second")))
+        .groupBy(stack)
+        .agg(
+            entries["second"].alias("seconds"),
+            entries["lowest"].alias("lowest_reports"),
+            entries["total"].alias("totals"),
+            F.sum("points").alias("points"),
+            enclosing_box(F.col("box")).alias("other_box"),
         )
     )
 
 
-def _meetings(events: DataFrame, stacks: DataFrame, radius_km: float) -> DataFrame:
-    """Each event with every nearby stack that holds a forerunner, and how many `slots_back`."""
-    period, next_period = (time_slot(F.col("slot") + ahead, _PERIOD_SLOTS) for ahead in (0, 1))
-    residents = events.withColumn("period", period)
-    visitors = stacks.withColumn("period", F.explode(F.sequence(period, next_period)))
-    visitors = visitors.withColumnRenamed("slot", "stack_slot")
+def _look_back(window: int) -> tuple[Column, Column]:
+    """How many slots before an event a stack lies, and the event's second within its own slot.
 
-    slots_back = F.col("slot") - F.col("stack_slot")
-    starts_before = (slots_back == 0) & (F.col("seconds")[0] < F.col("second"))
-    ends_in_window = (slots_back == 1) & (F.element_at("seconds", -1) >= F.col("second"))
-    relevant = (starts_before | ends_in_window) & ~F.col("owner").eqNullSafe(F.col("report_no"))
-    pairs = join_nearby(residents, visitors, ["crime_desc", "period"], radius_km, relevant)
-    return pairs.withColumn("slots_back", slots_back)
+    Slots are as long as the window. An event looks back over the start of its own slot and the end
+    of the one before, and both stretches end at that second.
+    """
+    slots_back = time_slot(F.col("at"), window) - F.col("node.slot")
+    return slots_back, F.pmod("at", F.lit(window))
+
+
+def _holds_forerunner(window: int) -> Column:
+    """Whether a stack holds another report in an event's window of time."""
+    slots_back, second = _look_back(window)
+    starts_before = (slots_back == 0) & (F.col("seconds")[0] < second)
+    ends_in_window = (slots_back == 1) & (F.element_at("seconds", -1) >= second)
+    return (starts_before | ends_in_window) & ~F.col("node.owner").eqNullSafe(F.col("report_no"))
+
+
+def _first_meetings(
+    events: DataFrame, stacks: DataFrame, radius_km: float, window: int
+) -> DataFrame:
+    period, next_period = (time_slot(F.col("node.slot") + ahead, _PERIOD_SLOTS) for ahead in (0, 1))
+    return join_nearby_boxes(
+        events.withColumn("period", time_slot(F.col("slot"), _PERIOD_SLOTS)),
+        stacks.withColumn("period", F.explode(F.sequence(period, next_period))).withColumn(
+            "crime_desc", F.col("node.crime_desc")
+        ),
+        ["crime_desc", "period"],
+        radius_km,
+        _holds_forerunner(window),
+    )
 
 
 def _with_share(meetings: DataFrame, window: int) -> DataFrame:
     """Add the stack's `reports` in the event's window, and the `age` and `lowest` of the latest."""
+    meetings = meetings.withColumns(dict(zip(("slots_back", "second"), _look_back(window))))
     in_own_slot = F.col("slots_back") == 0
     start = F.when(in_own_slot, 0).otherwise(F.col("cut"))
     end = F.when(in_own_slot, F.col("cut")).otherwise(F.size("seconds"))
     return _with_cut(meetings, F.col("seconds"), F.col("second"), longest=window).withColumns(
         {
-            "reports": (end - start) * F.col("reports_per_entry"),
+            "reports": F.get("totals", end - 1) - F.zeroifnull(F.get("totals", start - 1)),
             "age": F.col("second") + F.col("slots_back") * window - F.get("seconds", end - 1),
             "lowest": F.get("lowest_reports", end - 1),
         }

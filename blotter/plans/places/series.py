@@ -2,105 +2,153 @@
 
 A series needs only enough links to hold it together, so not all linked pairs are listed:
 
-- Incidents with the same codes in one time slot and one small cube are all linked. They take on
-  their lowest report number, and those at one position become one stack.
-- Stacks in quiet blocks of the map are compared with all their neighbours.
-- In a block crowded with different code sets, stacks are not compared with each other. They are
-  filed under each of their codes, which thins the crowd, and go through the same steps again. Once
-  filed under as many codes as a link needs, their other codes no longer matter.
+- Incidents with the same codes in one time slot and one small cube are all linked. They form a
+  clique that goes by its lowest report number.
+- Two cliques need one link at most. Their boxes and time spans usually settle whether they have
+  it, and only those of undecided pairs are divided.
+- In a block of the map that is crowded with cliques, they are not compared with each other. Their
+  incidents are filed under each of their codes, which thins the crowd, and go through the same
+  steps again. Once filed under as many codes as a link needs, their other codes no longer matter,
+  and a block has no more cliques than cubes and slots.
 """
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.functions.boxes import cube_of, enclosing_box, greatest_distance, point_box
 from blotter.functions.codes import code_set
 from blotter.functions.dates import HOUR, time_slot
-from blotter.functions.geo import chord_of
+from blotter.functions.geo import AXES, chord_of
 from blotter.operators.columns import union_all, with_required
 from blotter.operators.components import connected_components
 from blotter.operators.itemsets import choose_next_code
 from blotter.operators.joins import join_lookup
-from blotter.operators.proximity import grid_cell, home_block, join_nearby
+from blotter.operators.proximity import CELL_RADII, in_reach, join_nearby_boxes, subdivide
 from blotter.plans.places.repeats import placed_events
 from blotter.settings import CROWDED_BLOCK
 from blotter.sources.storage import materialize
 
-_BLOCK = ["crime_desc", "chosen", "period"]
-
-# Stacks meet within periods of this many slots, so that few are copied to a second period.
+# Cliques meet within periods of this many slots, so that few are copied to a second period.
 _PERIOD_SLOTS = 4
 
+# A block is this many cubes wide, which makes a cube's diagonal just shorter than the radius.
+_BLOCK_CUBES = 11
+
+_SUMMARY = ("node", "leader", "points", "first_at", "last_at", "box")
+
 
 def series_links(events: DataFrame, radius_km: float, window: int, shared_codes: int) -> DataFrame:
     """Pairs of linked report numbers that connect exactly what all the links would connect."""
-    crowd_size = max(CROWDED_BLOCK.of(events.sparkSession), 1)
-    rows = events.withColumns(
-        {
-            "chosen": F.lit(""),
-            "period": time_slot(F.col("at"), _PERIOD_SLOTS * window),
-            "slot": time_slot(F.col("at"), window),
-            "first_at": F.col("at"),
-            "last_at": F.col("at"),
-        }
+    side = chord_of(radius_km) * CELL_RADII / _BLOCK_CUBES
+    slot, cube = time_slot(F.col("at"), window), cube_of(F.col("box"), side)
+    node = F.struct("crime_desc", "chosen", "codes", slot.alias("slot"), cube.alias("cube"))
+    block = F.xxhash64(
+        *("node.crime_desc", "node.chosen", time_slot(F.col("node.slot"), _PERIOD_SLOTS)),
+        *(F.floor(F.col(f"node.cube.{axis}") / _BLOCK_CUBES) for axis in AXES),
     )
-    links = []
+    is_crowded = F.col("count") > CROWDED_BLOCK.of(events.sparkSession)
+
+    rows, links = events.withColumn("chosen", F.lit("")), []
     for missing in range(shared_codes, -1, -1):
-        stacks, inner_links = _stack(rows.where(F.size("codes") >= missing), radius_km)
-        stacks = stacks.withColumn("block", home_block(_BLOCK, radius_km))
-        variety = F.approx_count_distinct("codes", rsd=0.2).alias("code_sets")
-        blocks = stacks.groupBy("block").agg(variety)
-        crowded = materialize(blocks.where(F.col("code_sets") > crowd_size))
-
-        quiet = join_lookup(stacks, crowded, ["block"], "anti")
-        links += [inner_links, _links_between(stacks, quiet, radius_km, window, missing)]
+        if not missing:
+            rows = rows.withColumn("codes", F.slice("codes", 1, 0))
+        rows = rows.where(F.size("codes") >= missing)
+        points = (
+            materialize(
+                rows.select("report_no", "crime_desc", "chosen", "codes", "at", "lat", "lon")
+            )
+            .withColumn("box", point_box(F.col("lat"), F.col("lon")))
+            .withColumn("node", node)
+            .withColumn("block", block)
+        )
+        leader = F.min("report_no").alias("leader")
+        cliques = materialize(points.groupBy("node", "block").agg(leader, *_extent()))
+        leaders = materialize(cliques.where("points > 1").select("node", "leader"))
+        links.append(join_lookup(points, leaders, ["node"]).select("report_no", "leader"))
+
+        crowded = materialize(
+            cliques.groupBy("block").count().where(is_crowded & F.lit(missing > 0))
+        )
+        quiet = join_lookup(cliques, crowded, ["block"], "anti")
+        pairs = _clique_pairs(cliques, quiet, radius_km, side, window, missing)
+        links += _settle(pairs, points.select("node", "at", "box"), radius_km, side, window)
         if crowded.isEmpty():
             break
-        rows = choose_next_code(join_lookup(stacks, crowded, ["block"], "semi"))
-        if missing == 1:
-            rows = rows.withColumn("codes", F.slice("codes", 1, 0))
+        rows = choose_next_code(join_lookup(points, crowded, ["block"], "semi"))
     return union_all(*links).distinct()
 
 
-def _stack(rows: DataFrame, radius_km: float) -> tuple[DataFrame, DataFrame]:
-    """The stacks, and the links from reports to the report numbers that their stacks go by."""
-    clique = ["crime_desc", "chosen", "codes", "slot", "cube"]
-    rows = rows.withColumn("cube", F.array(*grid_cell(chord_of(radius_km) / math.sqrt(3))))
-    leaders = materialize(
-        rows.groupBy(clique)
-        .agg(F.min("report_no").alias("leader"), F.max("report_no").alias("highest"))
-        .where("leader < highest")
-    )
-    report_no = F.coalesce("leader", "report_no").alias("report_no")
-    stacks = materialize(
-        join_lookup(rows, leaders, clique, "left")
-        .groupBy(*_BLOCK, "slot", "codes", "lat", "lon", report_no)
-        .agg(F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"))
-    )
-    return stacks, join_lookup(rows, leaders, clique).select("report_no", "leader")
+def _extent() -> list[Column]:
+    return [
+        F.count("*").alias("points"),
+        F.min("at").alias("first_at"),
+        F.max("at").alias("last_at"),
+        enclosing_box(F.col("box")).alias("box"),
+    ]
 
 
-def _links_between(
-    stacks: DataFrame, others: DataFrame, radius_km: float, window: int, shared_codes: int
-) -> DataFrame:
-    """The report numbers of each stack and each of the others that it is linked with.
+def _as_other(nodes: DataFrame) -> DataFrame:
+    return nodes.withColumnsRenamed({name: f"other_{name}" for name in ("parent", *_SUMMARY)})
 
-    A stack spans less than the window, so the ends of the two spans decide closeness in time.
-    """
-    earliest, latest = F.col("other.first_at") - window, F.col("other.last_at") + window
-    periods = F.sequence(*(time_slot(end, _PERIOD_SLOTS * window) for end in (earliest, latest)))
-    place = ("crime_desc", "chosen", "lat", "lon")
-    other = F.struct("report_no", "first_at", "last_at", "codes").alias("other")
-    visitors = others.select(*place, other).withColumn("period", F.explode(periods))
-    linked = (
-        (F.col("report_no") != F.col("other.report_no"))
-        & (F.col("last_at") >= earliest)
-        & (F.col("first_at") <= latest)
-        & (F.size(F.array_intersect("codes", "other.codes")) >= shared_codes)
+
+def _close_in_time(window: int) -> Column:
+    """A node spans less than the window, so the ends of the two spans decide."""
+    ends_late_enough = F.col("last_at") >= F.col("other_first_at") - window
+    return ends_late_enough & (F.col("first_at") <= F.col("other_last_at") + window)
+
+
+def _clique_pairs(
+    cliques: DataFrame, others: DataFrame, radius_km: float, side: float, window: int, codes: int
+) -> DataFrame:
+    """Each clique with each of the others that shares enough codes and may be close enough."""
+    kind = ("node.crime_desc", "node.chosen")
+    reached = F.col("other_first_at") - window, F.col("other_last_at") + window
+    periods = F.sequence(*(time_slot(end, _PERIOD_SLOTS * window) for end in reached))
+    may_link = (
+        (F.col("leader") != F.col("other_leader"))
+        & _close_in_time(window)
+        & (F.size(F.array_intersect("node.codes", "other_node.codes")) >= codes)
+    )
+    return join_nearby_boxes(
+        cliques.select(
+            *kind, *_SUMMARY, time_slot(F.col("node.slot"), _PERIOD_SLOTS).alias("period")
+        ),
+        _as_other(others.select(*kind, *_SUMMARY)).withColumn("period", F.explode(periods)),
+        ["crime_desc", "chosen", "period"],
+        radius_km,
+        may_link,
+        resident_side=side,
     )
-    pairs = join_nearby(stacks, visitors, _BLOCK, radius_km, linked)
-    return pairs.select("report_no", "other.report_no")
+
+
+def _settle(
+    pairs: DataFrame, points: DataFrame, radius_km: float, side: float, window: int
+) -> Iterator[DataFrame]:
+    """The leaders of the pairs of cliques that are linked, judged by ever smaller parts of them."""
+    leaders = ["leader", "other_leader"]
+    certain = greatest_distance(F.col("box"), F.col("other_box")) <= chord_of(radius_km) ** 2
+    doubt = F.when(~certain, F.struct("node", "points", "other_node", "other_points"))
+    while True:
+        judged = materialize(pairs.select(*leaders, doubt.alias("doubt")).distinct())
+        linked = judged.where("doubt IS NULL").select(leaders)
+        yield linked
+        doubtful = judged.where("doubt IS NOT NULL").select(*leaders, "doubt.*")
+        undecided = materialize(join_lookup(doubtful, linked, leaders, "anti"))
+        if undecided.isEmpty():
+            return
+        ends = (
+            undecided.select(f"{end}node", f"{end}leader", f"{end}points") for end in ("", "other_")
+        )
+        side /= 2
+        points = materialize(subdivide(points.drop("leader"), union_all(*ends).distinct(), side))
+        parts = materialize(points.groupBy("parent", "node", "leader").agg(*_extent()))
+        pairs = undecided.selectExpr("node AS parent", "other_node AS other_parent")
+        pairs = join_lookup(
+            join_lookup(pairs, parts, ["parent"]), _as_other(parts), ["other_parent"]
+        )
+        pairs = pairs.where(in_reach(radius_km, _close_in_time(window)))
 
 
 def linked_case_series(

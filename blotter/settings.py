@@ -33,5 +33,5 @@ INLINE_SITES = Setting("spark.blotter.inlineSites", 64)
 # Most lines in one file of an unpacked delivery.
 LINES_PER_FILE = Setting("spark.blotter.linesPerFile", 500_000)
 
-# A block of the map with more different code sets than this is divided before linking series.
-CROWDED_BLOCK = Setting("spark.blotter.crowdedBlock", 128)
+# A block of the map with more cliques than this is divided by code before linking series.
+CROWDED_BLOCK = Setting("spark.blotter.crowdedBlock", 256)
