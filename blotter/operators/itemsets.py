@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from blotter.operators.code_lists import with_codes
 from blotter.operators.columns import union_all
 from blotter.operators.joins import join_lookup
-from blotter.sources.storage import materialize
+from blotter.operators.skew import deal_out
+from blotter.sources.storage import materialize, release
 
 
 def count_code_sets(incidents: DataFrame) -> DataFrame:
@@ -50,17 +51,31 @@ def frequent_sets(code_sets: DataFrame, min_incidents: int, max_size: int) -> Da
     Only frequent combinations are extended, so a long list does not cost all its subsets. Spark's
     FP-growth has no size limit, and a few copies of one long list would never let it finish.
 
-    `code_sets` is read once per size and should be materialized. Its rows are not shuffled as long
-    as the frequent combinations are few enough to broadcast.
+    Codes that are rare by themselves are removed first. Each size is then expanded once, from the
+    stored survivors of the last, which are dealt out anew so that a long list fills no one task.
     """
-    candidates = code_sets.withColumn("chosen", F.lit(""))
-    levels = []
-    for size in range(1, max_size + 1):
-        if levels:
-            survivors = levels[-1].select("chosen")
-            candidates = join_lookup(candidates, survivors, ["chosen"], "semi")
-        candidates = choose_next_code(candidates)
-        counts = candidates.groupBy("chosen").agg(F.sum("incidents").alias("incidents"))
-        frequent = materialize(counts.where(F.col("incidents") >= min_incidents))
-        levels.append(frequent.withColumn("size", F.lit(size)))
-    return union_all(*levels)
+
+    def frequent(expanded: DataFrame) -> DataFrame:
+        counts = expanded.groupBy("chosen").agg(F.sum("incidents").alias("incidents"))
+        return materialize(counts.where(F.col("incidents") >= min_incidents))
+
+    uses = code_sets.withColumn("chosen", F.explode("codes"))
+    survivors = materialize(
+        join_lookup(uses, frequent(uses).select("chosen"), ["chosen"], "semi")
+        .groupBy(F.col("codes").alias("all_codes"))
+        .agg(F.sort_array(F.collect_set("chosen")).alias("codes"), F.sum("incidents").alias("uses"))
+        .selectExpr("codes", "uses div size(codes) AS incidents", "'' AS chosen")
+    )
+    levels, stored = [], survivors
+    while True:
+        expanded = choose_next_code(deal_out(survivors, stored, "chosen", "codes"))
+        if len(levels) + 1 >= max_size:
+            break
+        earlier, stored = stored, materialize(expanded)
+        release(earlier)
+        levels.append(frequent(stored))
+        extendable = stored.where(F.size("codes") > 0)
+        survivors = join_lookup(extendable, levels[-1].select("chosen"), ["chosen"], "semi")
+    levels.append(frequent(expanded))
+    release(stored)
+    return union_all(*(sets.withColumn("size", F.lit(n)) for n, sets in enumerate(levels, start=1)))

@@ -1,26 +1,28 @@
-"""Finding, for each set of codes, one other set with a high Jaccard similarity.
+"""Finding, for each set of codes, one other set with a high Jaccard similarity. None is missed.
 
-Equal sets are matched by grouping. Short sets are matched exactly through shared subsets, without
-forming candidate pairs. Only pairs that involve a long set rest on MinHash and can be missed.
+Codes are ordered rarest first. Two similar sets differ in few codes, so their first common codes
+lie near the start of both. Sets are filed under each code that could be the first they share with a
+match, then within a file under each that could be the second, and so on: a prefix filter, repeated.
+
+A set stops seeking at its first match. In each file, seekers try the smallest set, which needs the
+fewest common codes. A file is divided further only while many of its sets are still seeking;
+otherwise those few are compared with its members.
 """
 
-import json
-import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import join_lookup, join_salted
-from blotter.sources.storage import materialize
+from blotter.operators.columns import union_all, with_required
+from blotter.operators.joins import join_lookup
+from blotter.operators.skew import use_all_cores
+from blotter.sources.storage import materialize, release
 
-# Sets up to this size have few enough subsets to list.
-_SHORT = 10
+_FEW_SEEKERS = 48
 
-# A bucket is a set's first codes in one random order of all codes. At a similarity of 3/5, two
-# sets share at least one of their buckets 96 times in 100, and more often the longer they are.
-_BUCKETS = 80
-_CODES_PER_BUCKET = 5
+# A code that this share of a file's seekers have does not divide them.
+_UNDIVIDED_SHARE = 0.9
 
 
 def match_similar_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
@@ -32,8 +34,7 @@ def match_similar_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> D
     distinct = materialize(
         sets.groupBy("codes", "size").agg(F.min("id").alias("id"), F.max("id").alias("last_id"))
     )
-    repeated = distinct.where(F.col("id") < F.col("last_id"))
-    twins = repeated.select("codes", F.col("id").alias("first_id"), "last_id")
+    twins = distinct.where("id < last_id").select("codes", F.col("id").alias("first_id"), "last_id")
     other_twin = F.when(F.col("id") == F.col("first_id"), F.col("last_id"))
     equal = join_lookup(sets, twins, ["codes"]).select(
         "id",
@@ -42,99 +43,94 @@ def match_similar_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> D
         F.lit(1.0).alias("similarity"),
     )
 
-    short_pairs = _short_matches(distinct, threshold, min_size)
-    pairs = _add_long_matches(distinct, short_pairs, threshold)
-    chosen = _one_each(pairs).join(repeated, "id", "anti")
-    return equal.unionByName(_with_similarity(chosen, distinct))
+    entries = _rarest_first(distinct.withColumn("seeking", F.col("id") == F.col("last_id")))
+    start = {"file": 0, "common": 0, "passed": 0, "smallest_size": min_size, "seekers": 2**62}
+    entries = entries.withColumns({name: F.lit(value) for name, value in start.items()})
+    matches, filed = [equal], []
+    while True:
+        filed.append(_file_by_next_code(entries, threshold))
+        matches.append(materialize(_matches(filed[-1], threshold)))
+        unsettled = filed[-1].where("NOT settled")
+        if unsettled.isEmpty():
+            release(*filed)
+            return union_all(*matches)
+        found = matches[-1].select("id", "match_id")
+        entries = join_lookup(unsettled, found, ["id"], "left").withColumn(
+            "seeking", F.col("seeking") & F.col("match_id").isNull()
+        )
 
 
-def _one_each(pairs: DataFrame) -> DataFrame:
-    both_ways = F.array(F.array("id", "match_id"), F.array("match_id", "id"))
-    return (
-        pairs.select(F.explode(both_ways).alias("pair"))
-        .groupBy(F.col("pair")[0].alias("id"))
-        .agg(F.min(F.col("pair")[1]).alias("match_id"))
+def _rarest_first(sets: DataFrame) -> DataFrame:
+    uses = sets.select("id", "size", "seeking", F.explode("codes").alias("code"))
+    return materialize(
+        join_lookup(uses, materialize(uses.groupBy("code").count()), ["code"])
+        .groupBy("id", "size", "seeking")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "code")))["code"].alias("codes"))
     )
 
 
-def _with_similarity(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    own = sets.select("id", "size", "codes")
-    pairs = join_lookup(pairs, own, ["id"])
-    pairs = join_lookup(pairs, own.toDF("match_id", "match_size", "match_codes"), ["match_id"])
-    either = F.col("size") + F.col("match_size") - F.col("shared")
-    return pairs.withColumn("shared", F.size(F.array_intersect("codes", "match_codes"))).select(
-        "id", "size", "match_id", (F.col("shared") / either).alias("similarity")
-    )
+def _at_least(share: Fraction, amount: Column) -> Column:
+    return F.ceil(amount.cast("decimal(10)") * share.numerator / share.denominator).cast("int")
 
 
-def _short_matches(sets: DataFrame, threshold: Fraction, min_size: int) -> DataFrame:
-    """Pairs that cover every short set with a similar short set.
+def _file_by_next_code(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """File each entry under every code that could be its next in common with a match.
 
-    Two sets are similar exactly if they share a subset that is large enough for the sum of their
-    sizes. So if any holder of a subset suits another, the smallest holder does.
+    An entry has `passed` some of its codes, of which `common` name its file. Only files with a
+    seeker and another set are kept.
     """
-    needed = threshold / (1 + threshold)
-    masks_by_size = [
-        [
-            mask
-            for mask in range(1 << size)
-            if mask.bit_count() >= max(threshold * size, needed * (size + min_size))
-        ]
-        for size in range(_SHORT + 1)
-    ]
-    masks = F.from_json(F.lit(json.dumps(masks_by_size)), "array<array<int>>")
-    picked = (F.when(F.getbit("mask", F.lit(i)) == 1, F.col("codes")[i]) for i in range(_SHORT))
-    holders = (
-        sets.where(F.col("size") <= _SHORT)
-        .withColumn("mask", F.explode(masks[F.col("size")]))
+    size = F.col("size")
+    match_size = F.greatest("smallest_size", _at_least(threshold, size))
+    needed = _at_least(threshold / (1 + threshold), size + match_size)
+    last_choice = size - F.greatest(needed - F.col("common"), F.lit(1))
+    entries = (
+        use_all_cores(entries.where(F.col("passed") <= last_choice))
+        .withColumn("choice", F.explode(F.sequence("passed", last_choice)))
         .select(
-            "id",
-            "size",
-            F.concat_ws(" ", *picked).alias("subset"),
-            F.bit_count("mask").alias("shared"),
+            *("id", "size", "codes", "seeking"),
+            F.xxhash64("file", F.get("codes", "choice")).alias("file"),
+            (F.col("common") + 1).alias("common"),
+            (F.col("choice") + 1).alias("passed"),
+            F.col("seekers").alias("seekers_before"),
         )
     )
-    smallest = materialize(
-        holders.groupBy("subset")
-        .agg(F.min(F.struct("size", "id")).alias("smallest"), F.count("*").alias("holders"))
-        .where(F.col("holders") > 1)
+    seekers = F.count_if("seeking")
+    # Long sets that stay together would be filed under more combinations than they have pairs.
+    stay_together = (seekers > _UNDIVIDED_SHARE * F.max("seekers_before")) & (
+        F.max(size - F.col("passed")) > F.log2(seekers)
     )
-    sizes = F.col("size") + F.col("smallest.size")
-    return (
-        join_lookup(holders, smallest, ["subset"])
-        .where(F.col("shared") * needed.denominator >= sizes * needed.numerator)
-        .select("id", F.col("smallest.id").alias("match_id"))
-        .where(F.col("id") != F.col("match_id"))
+    files = materialize(
+        entries.groupBy("file")
+        .agg(
+            F.when(F.count("*") > 1, seekers).alias("seekers"),
+            F.min("size").alias("smallest_size"),
+            ((seekers <= _FEW_SEEKERS) | stay_together).alias("settled"),
+        )
+        .where("seekers > 0")
     )
+    return materialize(join_lookup(entries.drop("seekers_before"), files, ["file"]))
 
 
-def _add_long_matches(sets: DataFrame, known_pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Add pairs of which at least one set is long.
-
-    Each bucket's members are first compared with one long member, which settles a crowd of near
-    copies in linear time. Only sets that are still unmatched then meet the rest of their buckets.
-    """
-
-    def confirmed(candidates: DataFrame) -> DataFrame:
-        pairs = candidates.select("id", "match_id").where("id != match_id").distinct()
-        similar = _with_similarity(pairs, sets).where(F.col("similarity") >= float(threshold))
-        return similar.select("id", "match_id")
-
-    order = F.sort_array(F.transform("codes", lambda code: F.xxhash64("seed", code)))
-    members = (
-        sets.where(F.col("size") >= math.ceil(threshold * (_SHORT + 1)))
-        .withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(_BUCKETS))))
-        .select(
-            "id",
-            (F.col("size") > _SHORT).alias("is_long"),
-            F.xxhash64(F.slice(order, 1, _CODES_PER_BUCKET)).alias("bucket"),
+def _matches(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """The best match that each seeker has in a settled file, or as the smallest set of another."""
+    seekers = entries.where("seeking").select("file", "settled", "id", "size", "codes")
+    members = entries.select("file", "settled", F.struct("size", "id", "codes").alias("other"))
+    smallest = members.where("NOT settled").groupBy("file").agg(F.min("other").alias("other"))
+    pairs = join_lookup(seekers.where("NOT settled"), materialize(smallest), ["file"]).unionByName(
+        join_lookup(
+            use_all_cores(members.where("settled")), seekers.where("settled"), ["file", "settled"]
         )
     )
-    leaders = members.where("is_long").groupBy("bucket").agg(F.min("id").alias("match_id"))
-    members = materialize(join_lookup(members, materialize(leaders), ["bucket"]))
-    matched = materialize(_one_each(known_pairs.union(confirmed(members))))
-
-    unmatched = members.drop("match_id").join(matched, "id", "anti")
-    seekers = unmatched.select("bucket", "id", "is_long").toDF("bucket", "match_id", "seeks_any")
-    meetings = join_salted(members.drop("match_id"), seekers, ["bucket"])
-    return matched.union(confirmed(meetings.where("is_long OR seeks_any")))
+    sizes = F.col("size"), F.col("other.size")
+    comparable = F.least(*sizes) / F.greatest(*sizes) >= float(threshold)
+    shared = F.size(F.array_intersect("codes", "other.codes"))
+    similarity = F.when(
+        comparable & (F.col("id") != F.col("other.id")), shared / (sum(sizes) - shared)
+    )
+    best = F.max(F.struct("similarity", F.col("other.id").alias("match_id")))
+    return (
+        with_required(pairs, similarity=similarity)
+        .where(F.col("similarity") >= float(threshold))
+        .groupBy("id", "size")
+        .agg(best["match_id"].alias("match_id"), best["similarity"].alias("similarity"))
+    )

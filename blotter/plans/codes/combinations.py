@@ -59,8 +59,8 @@ def approx_similar_reports(
 ) -> DataFrame:
     """Give each richly coded report another with nearly the same codes, from any place or year.
 
-    `similarity` is the exact share of either report's codes that both have. No match is wrong, but
-    a few that involve a list of more than ten codes can be missed.
+    `similarity` is the exact share of either report's codes that both have. Every report that has
+    a similar one gets a match, which need not be its most similar.
     """
     reports = (
         read_incidents(spark, data_dir)

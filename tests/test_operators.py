@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from blotter.operators.code_lists import count_listed_codes
 from blotter.operators.columns import union_all
 from blotter.operators.components import connected_components
-from blotter.operators.itemsets import frequent_sets
+from blotter.operators.itemsets import choose_next_code, frequent_sets
 from blotter.operators.joins import join_balanced, join_lookup, join_salted, lookup_with_default
 from blotter.operators.medians import geometric_medians
 from blotter.operators.nearest import Sites
@@ -238,10 +238,11 @@ def test_frequent_sets_stop_at_the_size_limit_despite_a_long_repeated_list(any_s
 
 
 @pytest.mark.parametrize(
-    ("sizes", "vocabulary", "recall"), [(range(3, 11), 30, 1.0), (range(7, 60), 500, 0.9)]
+    ("sizes", "vocabulary", "threshold"),
+    [(range(3, 11), 30, 0.6), *((range(7, 60), 500, threshold) for threshold in (0.4, 0.6, 0.8))],
 )
-def test_similar_sets_are_exact_when_short_and_nearly_so_when_long(
-    any_spark, sizes, vocabulary, recall
+def test_similar_sets_are_exact_at_any_length_and_threshold(
+    any_spark, sizes, vocabulary, threshold
 ):
     rng = random.Random(5)
     sets = []
@@ -251,6 +252,64 @@ def test_similar_sets_are_exact_when_short_and_nearly_so_when_long(
         shift = rng.choice([0, 1, size // 4, size // 4, size // 4 + 1, size])
         sets += [set(codes[:size]), set(codes[shift : shift + size - rng.choice([0, 0, 1, 3])])]
     sets = dict(enumerate(sets + sets[:1] * 20))
+    check_similar_sets(similar_among(any_spark, sets, threshold), sets, threshold)
+
+
+def similar_among(spark, sets, threshold):
     rows = [(number, sorted(codes)) for number, codes in sets.items()]
-    table = frame(any_spark, rows, "id bigint, codes array<string>")
-    check_similar_sets(rows_of(match_similar_sets(table, Fraction(3, 5), 5)), sets, recall)
+    table = frame(spark, rows, "id bigint, codes array<string>")
+    return rows_of(match_similar_sets(table, Fraction(str(threshold)), 5))
+
+
+def test_crowds_of_sets_that_overlap_without_being_similar_are_divided(spark):
+    rng, codes = random.Random(6), [f"{code:04}" for code in range(200)]
+    short = [set(rng.sample(codes[:28], rng.randint(5, 9))) for _ in range(2500)]
+    long = [set(codes[100:150] + rng.sample(codes[:100], 8)) for _ in range(150)]
+    sets = dict(enumerate(short + long))
+    check_similar_sets(similar_among(spark, sets, 0.85), sets, 0.85)
+
+
+def stored_in_one_file(spark, path, rows, key):
+    spark.range(rows, numPartitions=1).select(
+        key.alias("key"), F.xxhash64("id")
+    ).write.parquet(path)
+    return spark.read.parquet(path).toDF("key", path[-1])
+
+
+def test_a_hot_key_that_lies_in_one_file_reaches_several_tasks(spark, out_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    facts = stored_in_one_file(session, out_dir, 300_000, F.lit(7))
+    joined = join_salted(facts, session.range(9).toDF("key").hint("merge"), ["key"]).checkpoint()
+    assert max(tasks_holding(joined).values()) < 100_000
+
+
+@pytest.mark.parametrize("other_rows", [0, 300_000])
+def test_a_key_that_is_hot_only_in_the_product_reaches_several_tasks(spark, out_dir, other_rows):
+    key = F.greatest(F.col("id") - 2999, F.lit(0))
+    left, right = (stored_in_one_file(spark, out_dir + end, 3000 + other_rows, key) for end in "ab")
+    joined = join_balanced(left, right, ["key"]).select("key", F.spark_partition_id().alias("task"))
+    loads = [load for _, load in rows_of(joined.groupBy("task").agg(F.count_if(joined.key == 0)))]
+    assert sum(loads) == 9_000_000 and max(loads) < 8_000_000
+
+
+def test_a_repeated_long_list_is_expanded_once_per_size_by_several_tasks(spark, monkeypatch):
+    def expand_and_note(rows):
+        tasks.append(len(tasks_holding(rows)))
+        return choose_next_code(rows)
+
+    tasks = []
+    monkeypatch.setattr("blotter.operators.itemsets.choose_next_code", expand_and_note)
+    lists = [([f"{code:02}" for code in range(30)], 5), (["00", "rare"], 1)]
+    found = frequent_sets(frame(spark, lists, "codes array<string>, incidents bigint"), 5, 4)
+    assert found.count() == 30 + 435 + 4060 + 27_405
+    assert len(tasks) == 4 and min(tasks[1:]) > 1
+
+
+def test_median_search_ends_even_if_the_wanted_accuracy_cannot_be_proven(spark):
+    layout = scatter(random.Random(7), REGIONS[0], 0.1, 20)
+    points = frame(spark, [(0, *point) for point in layout], "key bigint, lat double, lon double")
+    starts = points.limit(1).toDF("key", "centre_lat", "centre_lon")
+    (median,) = geometric_medians(points, starts, "key", 0, 0).collect()
+    assert median.mean_km == pytest.approx(least_mean_km(layout), rel=1e-5)
