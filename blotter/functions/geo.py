@@ -23,7 +23,7 @@ def is_located(lat: Column, lon: Column) -> Column:
 def haversine_km(
     lat1: Column, lon1: Column, lat2: Column, lon2: Column, radius: float = EARTH_RADIUS_KM
 ) -> Column:
-    """The great-circle distance between two points; null if a coordinate is."""
+    """The great-circle distance between two points; null if a coordinate is null or not finite."""
 
     def haversine(degrees: Column) -> Column:
         return F.pow(F.sin(F.radians(degrees) / 2), 2)
@@ -32,7 +32,8 @@ def haversine_km(
     central = haversine(lat2 - lat1) + narrowing * haversine(lon2 - lon1)
     # Floating-point error can leave [0, 1], for instance between opposite points.
     clamped = F.least(F.greatest(central, F.lit(0.0)), F.lit(1.0))
-    return F.when((lat1 + lon1 + lat2 + lon2).isNotNull(), F.asin(F.sqrt(clamped)) * 2 * radius)
+    all_finite = F.abs(lat1 + lon1 + lat2 + lon2) < math.inf
+    return F.when(all_finite, F.asin(F.sqrt(clamped)) * 2 * radius)
 
 
 def station_km() -> Column:

@@ -18,13 +18,17 @@ from blotter.sources.tables import read_incidents, read_table
 # Other ways in which the source writes a time, each with the shape of text it applies to.
 _OTHER_TIME_FORMATS = {
     UNPADDED_TIME_FORMAT: r"\d\d?/\d\d?/[1-9]\d{3} .*",
+    "M/d/yyyy H:m:s a": r"\d\d?/\d\d?/[1-9]\d{3} .*",
     "yyyy-MM-dd'T'HH:mm:ss": r"[1-9]\d{3}-.*",
     "M/d/yyyy": r"\d\d?/\d\d?/[1-9]\d{3}",
 }
 
 
 def lenient_time(text: Column) -> Column:
-    """The time in text of one of the other formats. A bare day gives its midnight."""
+    """The time in text of one of the other formats.
+
+    A bare day gives its midnight. A 24-hour time must agree with the AM or PM after it.
+    """
     trimmed = F.trim(text)
     readings = (
         F.when(trimmed.rlike(rf"\A{shape}\z"), utc_time(trimmed, time_format))

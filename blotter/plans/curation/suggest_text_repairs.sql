@@ -3,9 +3,11 @@ WITH bad_times(report_no, column_name, filed_text) AS (
     UNION ALL
     SELECT report_no, 'date_rptd', date_rptd FROM incidents WHERE reported_at IS NULL
 ), readings AS (
-    SELECT *, try_strptime(upper(trim(filed_text, ' ')),
-                           ['%m/%d/%Y %I:%M:%S %p', '%Y-%m-%dT%H:%M:%S', '%m/%d/%Y']) AS time
-    FROM bad_times
+    SELECT * EXCLUDE (text), coalesce(
+               try_strptime(text, ['%m/%d/%Y %I:%M:%S %p', '%Y-%m-%dT%H:%M:%S', '%m/%d/%Y']),
+               CASE WHEN regexp_matches(text, ' ((1[3-9]|2[0-3]):\S* PM|00?:\S* AM)$')
+                    THEN try_strptime(text[:-4], '%m/%d/%Y %H:%M:%S') END) AS time
+    FROM (SELECT *, upper(trim(filed_text, ' ')) AS text FROM bad_times)
 ), proposals AS (
     SELECT * EXCLUDE (time), strftime(time, '%m/%d/%Y %I:%M:%S %p') AS repaired_text
     FROM readings
