@@ -36,8 +36,8 @@ def lloyd(points, sites, moves):
     return sites, nearest, km.min(axis=1)
 
 
-def check_similar_sets(matches, sets, recall):
-    """No match is wrong, no set with an equal one is missed, and enough of the rest are found."""
+def check_similar_sets(matches, sets, threshold=0.6):
+    """No match is wrong, and every set that has a similar one is matched."""
     sets = {key: codes for key, codes in sets.items() if len(codes) >= 5}
     vocabulary = sorted(set().union(*sets.values()))
     holds = np.array([[code in codes for code in vocabulary] for codes in sets.values()], float)
@@ -48,8 +48,9 @@ def check_similar_sets(matches, sets, recall):
 
     for key, size, match, similarity in matches:
         assert key != match and size == len(sets[key])
-        assert similarity == len(sets[key] & sets[match]) / len(sets[key] | sets[match]) >= 0.6
+        assert similarity == len(sets[key] & sets[match]) / len(
+            sets[key] | sets[match]
+        ) >= threshold
     found = {match[0] for match in matches}
     assert len(found) == len(matches)
-    assert found >= {key for key in sets if best[key] == 1}
-    assert len(found) >= recall * sum(similarity >= 0.6 for similarity in best.values()) > 0
+    assert found and found == {key for key in sets if best[key] >= threshold}

@@ -78,10 +78,10 @@ def test_distance_percentiles_are_within_half_a_percent_in_rank(scenario):
 
 
 @usual
-def test_similar_reports_are_right_and_few_are_missed(scenario):
+def test_similar_reports_are_right_and_none_is_missed(scenario):
     sql = "SELECT report_no, flatten(list(codes)) FROM incidents GROUP BY report_no"
     sets = {report: set(codes) for report, codes in exact_rows(scenario[1], sql)}
-    check_similar_sets(rows_of(approx_similar_reports(*scenario)), sets, recall=0.99)
+    check_similar_sets(rows_of(approx_similar_reports(*scenario)), sets)
 
 
 def audit_strata(data_dir):
