@@ -8,9 +8,9 @@ from blotter.models import closure, forecast, missing_income, offence, themes
 from blotter.plans.census import income, neighbourhoods
 from blotter.plans.closures import audit, comparisons, history, lifecycle, rankings, running_counts
 from blotter.plans.codes import combinations, dictionary, weapons
-from blotter.plans.curation import clean, merges, quality, repairs
-from blotter.plans.ingest import load, publish, validate
-from blotter.plans.places import addresses, distances, hotspots, repeats, series, siting
+from blotter.plans.curation import clean, merges, quality, repairs, restate
+from blotter.plans.ingest import load, publish, reconcile, validate
+from blotter.plans.places import addresses, distances, geocoding, hotspots, repeats, series, siting
 from blotter.plans.timing import nowcast, patterns
 from blotter.plans.victims import age_groups, extract
 from blotter.streaming import cases, episodes, incident_files, reports
@@ -20,10 +20,12 @@ Job = Callable[..., DataFrame]
 SUBJECTS: dict[str, tuple[Job, ...]] = {
     "Loading": (
         load.ingest_sources,
+        load.ingest_by_header,
         load.load_incident_files,
         publish.files_to_reports,
         validate.quarantine_bad_lines,
         validate.infer_csv_schemas,
+        reconcile.reconcile_delivery,
     ),
     "Curation": (
         clean.curate_incidents,
@@ -31,6 +33,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         clean.fill_missing_coordinates,
         merges.upsert_delivered_incidents,
         merges.merge_case_updates,
+        restate.restate_reports,
         quality.incident_quality_report,
         quality.join_key_audit,
         quality.era_drift,
@@ -98,6 +101,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         series.linked_case_series,
         siting.relocate_stations,
         siting.precinct_median_sites,
+        geocoding.reverse_geocode_incidents,
     ),
     "Models": (
         closure.predict_case_closure,

@@ -53,27 +53,32 @@ def curate_incidents(
     return published
 
 
-def latest_report_versions(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
-) -> DataFrame:
-    """Reduce both eras to one current row per report, so that amendments no longer count twice.
-
-    The latest filing wins, then the newer era, then the greatest status, area and age. The winning
-    rows are stored whole in `<out_dir>/current_reports`.
-    """
-    out_dir = out_dir or fresh_folder(spark, "current")
-    versions = read_incidents_with_source(spark, data_dir).withColumns(
+def latest_versions(incidents: DataFrame) -> DataFrame:
+    """Each report's winning row, with `reported_at` and `row_count`, from rows with a `source`."""
+    versions = incidents.withColumns(
         {"reported_at": event_time(F.col("date_rptd")), "is_newer": F.col("source") == ERAS[-1]}
     )
     precedence = ["reported_at", "is_newer", "status_desc", "area", "victim_age"]
     rest = [column for column in versions.columns if column not in ("report_no", *precedence)]
     # Unlike a window, an aggregate reduces a much repeated report before the shuffle.
-    winners = (
+    return (
         versions.groupBy("report_no")
         .agg(F.max(F.struct(*precedence, *rest)).alias("winner"), F.count("*").alias("row_count"))
         .select("report_no", "winner.*", "row_count")
         .select(*versions.drop("is_newer").columns, "row_count")
     )
+
+
+def latest_report_versions(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+) -> DataFrame:
+    """Reduce both eras to one current row per report, so that amendments no longer count twice.
+
+    The latest filing wins, then the newer era, then the greatest status, area and age. The winning
+    rows are stored whole in `<out_dir>/current_reports`.
+    """
+    out_dir = out_dir or fresh_folder(spark, "current")
+    winners = latest_versions(read_incidents_with_source(spark, data_dir))
     return write_parquet(winners, f"{out_dir}/current_reports").select(
         "report_no", "reported_at", "source", "status_desc", "area", "victim_age", "row_count"
     )

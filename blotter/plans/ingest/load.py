@@ -7,14 +7,15 @@ delivery.
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.columns import union_all
-from blotter.schemas import ERAS
+from blotter.operators.columns import union_all, values_as_text
+from blotter.schemas import CSV_DATASETS, ERAS, INCIDENTS
 from blotter.session import run_together
 from blotter.sources.archive import unpack_archive
-from blotter.sources.delivery import DATASETS, read_dataset
+from blotter.sources.csv_headers import scan_csv_by_header
+from blotter.sources.delivery import DATASETS, dataset_paths, read_dataset
 from blotter.sources.storage import fresh_folder
 from blotter.sources.tables import table_path, write_parquet
 
@@ -31,30 +32,32 @@ def ingest_to_parquet(
     return dict(zip(DATASETS, run_together(spark, [partial(convert, name) for name in DATASETS])))
 
 
-def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The exact numbers of rows, of values and of distinct values in every column."""
-
-    def cells(name: str, table: DataFrame) -> DataFrame:
-        # Headers may hold dots or backticks, so columns are addressed by number.
-        table = table.toDF(*map(str, range(len(table.columns))))
-        # Adding 0 makes -0.0 read like 0.0.
-        values = (F.col(c) + 0 if kind == "double" else F.col(c) for c, kind in table.dtypes)
-        texts = F.array(*(value.cast("string") for value in values))
-        # A cell of no weight per column keeps the columns of an empty table in the result.
-        blanks = table.sparkSession.range(len(table.columns), numPartitions=1)
-        return (
-            table.select(F.lit(name), F.posexplode(texts), F.lit(1))
-            .union(blanks.select(F.lit(name), F.col("id").cast("int"), F.lit(None), F.lit(0)))
-            .toDF("table_name", "index", "value", "weight")
-        )
+def _cells(name: str, table: DataFrame) -> DataFrame:
+    """Every `value` of a table as text, with the `index` of its column and a `weight` of 1."""
+    # Headers may hold dots or backticks, so columns are addressed by number.
+    table = table.toDF(*map(str, range(len(table.columns))))
+    # A cell of no weight per column keeps the columns of an empty table in the result.
+    blanks = table.sparkSession.range(len(table.columns), numPartitions=1)
+    return (
+        table.select(F.lit(name), F.posexplode(F.array(*values_as_text(table))), F.lit(1))
+        .union(blanks.select(F.lit(name), F.col("id").cast("int"), F.lit(None), F.lit(0)))
+        .toDF("table_name", "index", "value", "weight")
+    )
+
+
+def profile_columns(tables: Mapping[str, DataFrame], *measures: Column) -> DataFrame:
+    """The exact numbers of rows, of values and of distinct values in every column.
 
+    Further `measures` may aggregate the text `value`.
+    """
     return (
-        union_all(*(cells(name, table) for name, table in tables.items()))
+        union_all(*(_cells(name, table) for name, table in tables.items()))
         .groupBy("table_name", (F.col("index") + 1).alias("column_no"))
         .agg(
             F.sum("weight").alias("row_count"),
             F.count("value").alias("filled_count"),
             F.count_distinct("value").alias("distinct_count"),
+            *measures,
         )
     )
 
@@ -76,13 +79,60 @@ def ingest_sources(
     return profile_columns(ingest_to_parquet(spark, source_dir, out_dir, by_header))
 
 
+def ingest_by_header(
+    spark: SparkSession, data_dir: str, *, source_dir: str | None = None, out_dir: str | None = None
+) -> DataFrame:
+    """Convert files with differing headers into one table per dataset, keeping every column.
+
+    Columns are matched and named by their headers in lower case, and typed by all their values.
+    Without `source_dir`, the files are the data folder's archived export. Returns a profile of the
+    written columns, in which `value_sum` adds up numbers, or the lengths of texts.
+    """
+    source_dir = source_dir or unpack_archive(spark, data_dir, CSV_DATASETS, table="export_lines")
+    out_dir = out_dir or fresh_folder(spark, "tables")
+    paths = {
+        name: found for name in CSV_DATASETS if (found := dataset_paths(spark, source_dir, name))
+    }
+
+    def convert(dataset: str) -> DataFrame:
+        rows = scan_csv_by_header(
+            spark, paths[dataset], name_of=lambda text: text.strip(" ").lower()
+        )
+        return write_parquet(rows, table_path(out_dir, dataset)) if rows.columns else rows
+
+    tables = dict(zip(paths, run_together(spark, [partial(convert, name) for name in paths])))
+    columns = spark.createDataFrame(
+        [
+            (name, n, *kind)
+            for name in tables
+            for n, kind in enumerate(tables[name].dtypes, start=1)
+        ],
+        "table_name string, column_no int, column_name string, column_type string",
+    )
+    profile = profile_columns(
+        tables or {"": spark.range(0)},
+        F.sum(F.length("value")).alias("characters"),
+        F.sum(F.col("value").try_cast("double")).alias("total"),
+    )
+    value_sum = F.expr("coalesce(if(column_type = 'string', characters, total), 0) AS value_sum")
+    return profile.join(columns, ["table_name", "column_no"]).select(
+        *(F.col("table_name").alias("dataset"), "column_name", "column_type"),
+        *("row_count", "filled_count", "distinct_count", value_sum),
+    )
+
+
 def load_incident_files(
-    spark: SparkSession, data_dir: str, *, source_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, source_dir: str | None = None, by_header: bool = False
 ) -> DataFrame:
     """Read both eras' incident files as one typed table, whatever their headers say.
 
-    A broken line still gives a row, with null for each missing or unreadable field.
+    A broken line still gives a row, with null for each missing or unreadable field. `by_header` is
+    for files with more or reordered columns.
     """
     source_dir = source_dir or unpack_archive(spark, data_dir, ERAS)
-    eras = {era: read_dataset(spark, source_dir, era) for era in ERAS}
-    return union_all(*(rows.select(F.lit(era).alias("dataset"), "*") for era, rows in eras.items()))
+
+    def load(era: str) -> DataFrame:
+        rows = read_dataset(spark, source_dir, era, by_header=by_header)
+        return rows.select(F.lit(era).alias("dataset"), *INCIDENTS.names)
+
+    return union_all(*map(load, ERAS))

@@ -32,6 +32,10 @@ INCIDENTS = _table(
     lon=DoubleType(),
 )
 
+_FILE_LINES = _table(
+    file_name=StringType(), line_no=LongType(), dataset=StringType(), line_text=StringType()
+)
+
 SCHEMAS = {
     "incidents_old": INCIDENTS,
     "incidents_new": INCIDENTS,
@@ -47,9 +51,8 @@ SCHEMAS = {
     "zip_income": _table(zip_code=LongType(), community=StringType(), income_text=StringType()),
     "mo_lines": _table(line_no=LongType(), line_text=StringType()),
     "mo_codes": _table(mo_code=StringType(), description=StringType()),
-    "csv_lines": _table(
-        file_name=StringType(), line_no=LongType(), dataset=StringType(), line_text=StringType()
-    ),
+    "csv_lines": _FILE_LINES,
+    "export_lines": _FILE_LINES,
     "case_updates": _table(
         update_id=LongType(),
         report_no=LongType(),

@@ -1,6 +1,7 @@
-"""Unpacking an archived delivery, the tables `csv_lines` and `mo_lines`, into files."""
+"""Unpacking an archived delivery, a table of CSV lines and `mo_lines`, into files."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,27 +24,31 @@ def unpack_archive(
     data_dir: str,
     datasets: Sequence[str] = DATASETS,
     folder: str | None = None,
+    table: str = "csv_lines",
 ) -> str:
     """Write archived datasets out as a folder of files, and return the folder.
 
     A given folder that already holds exactly this archive is left alone, so that whatever has
     read it can resume.
     """
+    write = partial(_write_files, spark, data_dir, table, datasets)
     if folder is None:
         folder = fresh_folder(spark, "delivery")
-        _write_files(spark, data_dir, datasets, folder)
+        write(folder)
     else:
-        archive = matching_paths(spark, table_path(data_dir, "{csv_lines,mo_lines}"))
+        archive = matching_paths(spark, table_path(data_dir, f"{{{table},mo_lines}}"))
         origin = f"{fingerprint(spark, archive)} {sorted(datasets)}"
-        write_once(spark, folder, origin, lambda: _write_files(spark, data_dir, datasets, folder))
+        write_once(spark, folder, origin, lambda: write(folder))
     return folder
 
 
-def _write_files(spark: SparkSession, data_dir: str, datasets: Sequence[str], folder: str) -> None:
+def _write_files(
+    spark: SparkSession, data_dir: str, table: str, datasets: Sequence[str], folder: str
+) -> None:
     # A long file is cut into parts that each start with its header, so that a file holding much
     # of the delivery is still written by many tasks.
     part = F.floor(F.col("line_no") / LINES_PER_FILE.of(spark))
-    lines = filled_lines(read_table(spark, data_dir, "csv_lines"), set(datasets) - {CODE_LIST})
+    lines = filled_lines(read_table(spark, data_dir, table), set(datasets) - {CODE_LIST})
     lines = lines.withColumn("part", part)
     lines = lines.unionByName(_headers_of_later_parts(lines))
     if CODE_LIST in datasets:

@@ -1,5 +1,8 @@
 """From folders of files to tables and reports. The broken lines are made up for the tests."""
 
+import csv
+from collections import Counter
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -8,12 +11,16 @@ from pyspark.sql import functions as F
 from blotter.crosscheck import duckdb_sql
 from blotter.plans.census.income import income_per_capita_csv
 from blotter.plans.codes.dictionary import mo_code_dictionary
+from blotter.plans.curation.merges import upsert_delivered_incidents
 from blotter.plans.ingest import publish
-from blotter.plans.ingest.load import ingest_sources, load_incident_files
+from blotter.plans.ingest.load import ingest_by_header, ingest_sources, load_incident_files
+from blotter.plans.ingest.reconcile import reconcile_delivery
 from blotter.plans.ingest.validate import quarantine_bad_lines
 from blotter.sources.archive import unpack_archive
 from blotter.sources.csv_lines import read_csv_lines
+from blotter.sources.delivery import read_dataset
 from blotter.sources.tables import read_table, table_path
+from blotter.streaming.incident_files import stream_incident_files
 from tests.compare import assert_same_rows, duckdb_rows, rows_of
 from tests.tables import INCIDENT_HEADER, file_lines, incident, incident_line, write_files
 
@@ -176,3 +183,89 @@ def test_publishing_resumes_after_a_stop_and_starts_afresh_for_a_new_delivery(
         publish.publish_reports(spark, source_dir, out_dir),
         [*CONTROL_TOTALS[:3], ("weapon_incident_distances", 0, 0.0)],
     )
+
+
+def test_a_line_of_100_000_fields_is_loaded_or_quarantined_and_stops_no_job(spark, data_folder):
+    surplus = ",x" * 100_000
+    lines = {
+        "incidents_new": [INCIDENT_HEADER + surplus, incident_line(1) + surplus, incident_line(2)],
+        "zip_population": ["Zip", "7,100,50" + surplus],
+        "zip_income": ["Zip", r'7,"a\",b","$3,000"' + surplus],
+    }
+    data_dir = data_folder(csv_lines=[row for n in lines for row in file_lines(n, n, lines[n])])
+    loaded = [("incidents_new", *incident(number).values()) for number in (1, 2)]
+    assert_same_rows(load_incident_files(spark, data_dir), loaded)
+    assert rows_of(income_per_capita_csv(spark, data_dir)) == [(7, 1500.0)]
+    assert ("incidents_new", 12, 2, 2, 1) in rows_of(ingest_sources(spark, data_dir))
+    assert ("assaults_by_age_group", 1, 2.0) in rows_of(publish.files_to_reports(spark, data_dir))
+    assert rows_of(stream_incident_files(spark, data_dir)) == [("incidents_new", 2020, 2, 2, 2)]
+    assert [
+        row[1:3] for row in rows_of(quarantine_bad_lines(spark, data_dir))
+    ] == [(2, "field_count")]
+    assert [row[0] for row in rows_of(upsert_delivered_incidents(spark, data_dir))] == [2]
+
+
+@pytest.mark.parametrize("escape", ['"', "\\"])
+def test_no_tangle_of_quotes_lets_a_wide_line_through_to_the_parser(spark, tmp_path, escape):
+    starts = ("".join(marks) for size in range(5) for marks in product('"\\, x', repeat=size))
+    lines = [start + "," * 21_000 + end for start in starts for end in ("", '"', '"x')]
+    folder = write_files(tmp_path, {"stations.csv": ["PREC", *lines]})
+    assert len(rows_of(read_dataset(spark, folder, "stations", escape=escape))) == len(lines)
+
+
+def test_files_with_different_headers_are_combined_by_name(any_spark, data_folder, out_dir):
+    first = ["", ',ID ,"A, b.c",Note,note,Empty', '0,07,1,"é""",x,,surplus', "1,+7,3000000000"]
+    second = ['"a, B.c",Size,id', '-1,1.5,8', '2,1e2,"8']
+    lines = file_lines("stations", "1", first) + file_lines("stations", "2", second)
+    data_dir = data_folder(export_lines=lines + file_lines("zip_income", "3", ["Only"]))
+    assert_same_rows(
+        ingest_by_header(any_spark, data_dir, out_dir=out_dir),
+        [
+            ("stations", "_c0", "int", 4, 2, 2, 1.0),
+            ("stations", "id", "int", 4, 4, 2, 30.0),
+            ("stations", "a, b.c", "bigint", 4, 4, 4, 3_000_000_002.0),
+            ("stations", "note3", "string", 4, 1, 1, 2.0),
+            ("stations", "note4", "string", 4, 1, 1, 1.0),
+            ("stations", "empty", "string", 4, 0, 0, 0.0),
+            ("stations", "size", "double", 4, 2, 2, 101.5),
+            ("zip_income", "only", "string", 0, 0, 0, 0.0),
+        ],
+    )
+
+
+def test_the_sample_export_has_the_values_that_pythons_reader_finds(spark, sample_dir):
+    sql = """SELECT dataset, list(line_text ORDER BY line_no) FROM export_lines
+             WHERE trim(line_text) <> '' GROUP BY dataset, file_name"""
+    filled = Counter()
+    for dataset, lines in duckdb_rows(sample_dir, sql):
+        header, *rows = (next(csv.reader([line])) for line in lines)
+        names = [name.strip().lower() for name in header]
+        for at, name in enumerate(names):
+            unique = name if name and names.count(name) == 1 else f"{name or '_c'}{at}"
+            filled[dataset, unique] += sum(any(row[at : at + 1]) for row in rows)
+    assert {row[:2]: row[4] for row in rows_of(ingest_by_header(spark, sample_dir))} == dict(filled)
+
+
+def test_a_delivery_is_reconciled_as_sets_of_rows(any_spark, data_folder):
+    stations = ["PREC", "1,,-0.0,1", "2,B,1,2.5", "3,C,1,2", "3,D,1,1", "5,E", "x,N,1,1"]
+    incidents = [INCIDENT_HEADER, incident_line(1, area="01", address="1 Main St", lon=3)]
+    data_dir = data_folder(
+        stations=[(1, "", 0, 1)] * 2
+        + [(2, "B ", 1, 2), (3, "C", 1, 1), (3, "D", 1, 2), (4, "G", 1, 1), (None, "N", 1, 1)],
+        incidents_old=[incident(1)],
+        csv_lines=file_lines("stations", "s", stations) + file_lines(
+            "incidents_new", "i", incidents
+        ),
+    )
+    assert_same_rows(
+        reconcile_delivery(any_spark, data_dir),
+        [
+            ("incidents", 1, 1, 1, "changed", "address,lon"),
+            ("stations", 1, 2, 1, "same", None),
+            ("stations", 2, 1, 1, "changed", "division,station_lat"),
+            ("stations", 3, 2, 2, "changed", ""),
+            ("stations", 4, 1, 0, "stored_only", None),
+            ("stations", 5, 0, 1, "delivered_only", None),
+            ("stations", None, 1, 1, "same", None),
+        ],
+    )

@@ -2,12 +2,15 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from blotter.plans.codes.weapons import weapon_incidents_by_nearest_station
+from blotter.plans.places.geocoding import reverse_geocode_incidents
 from blotter.plans.places.hotspots import grid_hotspots, hotspot_regions
 from blotter.plans.places.repeats import near_repeat_incidents
 from blotter.plans.places.series import linked_case_series
+from tests.brute_force import great_circle_km
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.tables import after, incident, source_time, write_tables
 
@@ -47,19 +50,73 @@ def test_shortcuts_in_crowds_equal_comparing_all_pairs(any_spark, crowded_dir, j
     assert_matches_sql(job(any_spark, crowded_dir), job, crowded_dir)
 
 
-def test_one_very_busy_address_needs_no_pairs(spark, data_folder):
-    # Listing the pairs of these would take 1.8 billion rows.
-    count = 60_000
-    rows = [
+def crowd(count, metres, start=0, lat=10.0):
+    """Incidents a second apart, scattered over a square."""
+    offsets = np.random.default_rng(start).uniform(0, metres / 111_195, (count, 2)).tolist()
+    return [
         incident(n, date_occ=source_time(after(seconds=n)), mocodes=f"A B C {n % 7}")
-        for n in range(count)
+        | {"lat": lat + north, "lon": 10 + east}
+        for n, (north, east) in enumerate(offsets, start)
     ]
-    data_dir = data_folder(incidents_old=rows)
+
+
+@pytest.mark.parametrize("metres", [0, 150])
+def test_one_very_busy_place_needs_no_pairs(spark, data_folder, metres):
+    # Listing the pairs of these would take 1.8 billion rows.
+    count = 60_000
+    data_dir = data_folder(incidents_old=crowd(count, metres))
     repeats = near_repeat_incidents(spark, data_dir).drop("occurred_at")
     assert_same_rows(repeats, [(n, n, n - 1) for n in range(1, count)])
     assert_same_rows(linked_case_series(spark, data_dir), [(n, 0, count) for n in range(count)])
 
 
+def test_a_crowd_wider_than_the_radius_is_counted_exactly_on_the_rim(spark, data_folder):
+    rows = crowd(4000, 600)
+    lat, lon = (np.array([row[axis] for row in rows]) for axis in ("lat", "lon"))
+    near = (great_circle_km(lat[:n], lon[:n], lat[n], lon[n]) <= 0.25 for n in range(len(rows)))
+    earlier = [np.flatnonzero(is_near).tolist() for is_near in near]
+    assert_same_rows(
+        near_repeat_incidents(spark, data_folder(incidents_old=rows)).drop("occurred_at"),
+        [(n, len(reports), reports[-1]) for n, reports in enumerate(earlier) if reports],
+    )
+
+
+@pytest.mark.parametrize(("gap_metres", "series"), [(499, 1), (500.1, 2)])
+def test_two_crowds_are_linked_only_if_their_closest_incidents_are(
+    spark, data_folder, gap_metres, series
+):
+    rows = crowd(3000, 100) + crowd(3000, 100, start=3000, lat=10 + (100 + gap_metres) / 111_195)
+    found = linked_case_series(spark, data_folder(incidents_old=rows))
+    assert rows_of(found.select("series_size").distinct()) == [(6000 // series,)]
+
+
+def test_the_nearest_incidents_vote_however_far_away_they_are(spark, data_folder, out_dir):
+    metre = 1 / 111_195
+    rows = [
+        incident(1, area=90, zip_code=None),
+        incident(2, area=2, zip_code=7, lat=11.0),
+        incident(3, area=1, zip_code=8, lat=11 + 0.9 * metre),
+        incident(4, area=None, zip_code=8, lat=11 + 0.9 * metre),
+        *[incident(5, area=2, zip_code=9, lat=11 + 2 * metre)] * 3,
+        incident(6, area=None, lat=0.0),
+    ]
+    data_dir = data_folder(incidents_old=rows, stations=[(n, "S", None, None) for n in (1, 2, 2)])
+    degree = 6371 * np.pi / 180
+    assert_same_rows(
+        reverse_geocode_incidents(spark, data_dir, out_dir=out_dir),
+        [
+            (1, "area", 90, 1, degree, 1),
+            (1, "zip_code", None, 8, degree, 2),
+            (4, "area", None, 1, 0.0, 1),
+        ],
+    )
+    rows[0] |= {"area": 1, "zip_code": 8}
+    rows[3] |= {"area": 1}
+    assert_same_rows(
+        spark.read.parquet(f"{out_dir}/incidents"), [tuple(row.values()) for row in rows]
+    )
+
+
 def in_cell(y, x):
     return incident(lat=(y + 0.5) / 100, lon=(x + 0.5) / 100)
 

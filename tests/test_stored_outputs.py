@@ -1,5 +1,7 @@
 """What the jobs leave on storage, and what happens when they are repeated or stopped."""
 
+import random
+from itertools import batched
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,14 +11,27 @@ from pyspark.sql import functions as F
 
 from blotter.plans.closures.running_counts import refresh_precinct_counts
 from blotter.plans.curation.clean import curate_incidents, latest_report_versions
-from blotter.plans.curation.merges import merge_case_updates, upsert_delivered_incidents
+from blotter.plans.curation.merges import (
+    merge_case_updates,
+    read_merged,
+    upsert_delivered_incidents,
+)
+from blotter.plans.curation.restate import restate_reports
 from blotter.plans.victims.extract import export_assault_extract
 from blotter.schemas import INCIDENTS
-from blotter.sources.storage import materialize, shared_folder
+from blotter.sources.storage import materialize, release, shared_folder
 from blotter.sources.tables import table_path
 from blotter.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows, rows_of
-from tests.tables import INCIDENT_HEADER, after, file_lines, incident, incident_line, update
+from tests.tables import (
+    INCIDENT_HEADER,
+    after,
+    file_lines,
+    incident,
+    incident_line,
+    update,
+    write_tables,
+)
 
 
 def test_intermediate_tables_lie_in_the_configured_folder(spark):
@@ -96,12 +111,13 @@ def test_updates_apply_once_never_backwards_and_wait_for_unknown_reports(
     assert_same_rows(merge(incidents_old=[incident(1), incident(2)], case_updates=feed), [closed])
     assert rows_of(waiting()) == [(3,)]
     assert_same_rows(merge(case_updates=feed), [closed])
+    assert rows_of(waiting()) == [(3,)]
     assert_same_rows(merge(case_updates=[update(9, 1, after(days=1), withdrawn=True)]), [closed])
 
     delivery = file_lines("incidents_new", "a.csv", [INCIDENT_HEADER, incident_line(3)])
     upsert_delivered_incidents(spark, data_folder(csv_lines=delivery), out_dir=out_dir)
     assert_same_rows(merge(), [closed, (3, 1, "Arrest Made", day)])
-    assert (3,) not in rows_of(waiting())
+    assert rows_of(waiting()) == []
 
 
 def test_a_batch_is_counted_once_and_without_the_earlier_ones(spark, data_folder, out_dir):
@@ -115,3 +131,73 @@ def test_a_batch_is_counted_once_and_without_the_earlier_ones(spark, data_folder
     next_week = table_path(data_folder(incidents_new=[incident(4)]), "incidents_new")
     counts = refresh_precinct_counts(spark, data_dir, out_dir=out_dir, batches=[next_week] * 2)
     assert rows_of(counts) == [(2020, 1, 4, 1, 25.0, 1)]
+
+
+def test_release_frees_intermediate_tables_and_nothing_else(spark, out_dir):
+    spark.range(3).write.parquet(out_dir)
+    tables = materialize(spark.range(3)), spark.read.parquet(out_dir)
+    files = [Path(table.inputFiles()[0].removeprefix("file:")) for table in tables]
+    release(*tables)
+    assert [path.exists() for path in files] == [False, True]
+
+
+def test_any_split_of_a_feed_gives_the_table_of_one_merge(spark, data_folder, out_dir):
+    rng = random.Random(0)
+    feed = [
+        update(n, n % 9, after(days=rng.randrange(3)), withdrawn=n % 2 == 0, status_desc=str(n))
+        for n in range(45)
+    ]
+    stored = [incident(n % 8) for n in range(10)]
+    at_once = rows_of(
+        merge_case_updates(spark, data_folder(incidents_old=stored, case_updates=feed))
+    )
+    for part in batched(rng.sample(feed, len(feed)) + feed[:5], 17):
+        data_dir = data_folder(incidents_old=stored, case_updates=part)
+        in_parts = merge_case_updates(spark, data_dir, out_dir=out_dir)
+    assert_same_rows(in_parts, at_once)
+    assert 0 < read_merged(spark, out_dir).count() == len(at_once) < len(stored)
+
+
+def test_a_small_merge_rewrites_only_the_file_it_touches(large_data_spark, tmp_path, out_dir):
+    lines = file_lines("incidents_new", "a.csv", [INCIDENT_HEADER, incident_line(2, area=9)])
+    tables = {"incidents_old": map(incident, range(40)), "case_updates": [update(1, 1, after())]}
+    tables = {name: list(rows) for name, rows in tables.items()}
+    data_dir = write_tables(tmp_path / "data", files=4, csv_lines=lines, **tables)
+    target = VersionedTable(large_data_spark, f"{out_dir}/incidents")
+    target.commit(
+        large_data_spark.read.parquet(table_path(data_dir, "incidents_old")).repartition(4)
+    )
+    for merge in (merge_case_updates, upsert_delivered_incidents):
+        before = set(target.files())
+        assert merge(large_data_spark, data_dir, out_dir=out_dir).count() == 40
+        assert len(before - set(target.files())) == 1
+    assert target.read().where("area = 9 OR status_desc = 'Arrest Made'").count() == 2
+
+
+def test_restated_figures_follow_the_delivery_amendments_and_updates(spark, data_folder, out_dir):
+    delivery = [INCIDENT_HEADER, incident_line(2, victim_age=70), incident_line(4), "broken"]
+    data_dir = data_folder(
+        incidents_old=[incident(1), incident(2), incident(3, mocodes="0100")],
+        incidents_new=[incident(1, victim_age=10)],
+        csv_lines=file_lines("incidents_new", "a.csv", delivery),
+        case_updates=[
+            update(1, 3, after(), withdrawn=True), update(2, 4, after()), update(3, 9, after())
+        ],
+        stations=[(1, "NORTH", 10.0, 10.0)],
+        mo_lines=[(1, "0100 Gun")],
+    )
+    for _ in range(2):
+        assert_same_rows(
+            restate_reports(spark, data_dir, out_dir=out_dir),
+            [
+                ("assaults_by_age_group", None, "Adults", 3.0, 1.0),
+                ("assaults_by_age_group", None, "Kids", 1.0, 1.0),
+                ("assaults_by_age_group", None, "Elderly", None, 1.0),
+                ("top_precincts", 2020, "NORTH", 0.0, 100 / 3),
+                ("weapon_incident_distances", None, "NORTH", 1.0, None),
+            ],
+        )
+    stored = (
+        spark.read.parquet(f"{out_dir}/{t}") for t in ("incidents", "quarantine", "unknown_updates")
+    )
+    assert [table.count() for table in stored] == [3, 1, 1]
