@@ -17,18 +17,23 @@ from blotter.operators.skew import (
     shuffle_partitions,
     use_all_cores,
 )
-from blotter.settings import BROADCAST_BYTES
+from blotter.settings import BROADCAST_BYTES, BROADCAST_ROWS
 from blotter.sources.storage import materialize
 
 _JOIN_KINDS = ("inner", "left", "semi", "anti")
+_TRIVIAL_BYTES = 128 << 10
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the table is known to be small enough to copy to every executor.
 
+    Stored bytes can hide very many rows, so unless there are hardly any, the rows are counted too.
     The estimate does not see rows that `explode` adds, so materialize or cache such a table first.
     """
-    return estimated_bytes(rows) <= BROADCAST_BYTES.of(rows.sparkSession)
+    size, spark = estimated_bytes(rows), rows.sparkSession
+    if size > BROADCAST_BYTES.of(spark):
+        return False
+    return size <= _TRIVIAL_BYTES or rows.count() <= BROADCAST_ROWS.of(spark)
 
 
 def measured(rows: DataFrame) -> DataFrame:
@@ -60,7 +65,7 @@ def join_salted(
 
 def join_balanced(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An inner join of two growing tables that splits a key with many rows in either, or out."""
-    if is_small(left) and is_small(right):
+    if is_small(left) and is_small(right) and fits_broadcast(right):
         # Dealing out every row is cheaper here than looking for the keys that multiply.
         return use_all_cores(left).join(F.broadcast(right), list(keys))
     left_spread, right_spread = hot_key_spread(left, keys), hot_key_spread(right, keys)

@@ -15,8 +15,9 @@ class Setting(NamedTuple):
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Largest lookup table, in stored bytes, that is copied to every executor.
+# Largest lookup table, in stored bytes and in rows, that is copied to every executor.
 BROADCAST_BYTES = Setting("spark.blotter.broadcastBytes", 8 << 20)
+BROADCAST_ROWS = Setting("spark.blotter.broadcastRows", 500_000)
 
 # Input up to this many stored bytes cannot overload a task and is not searched for hot keys.
 SMALL_INPUT_BYTES = Setting("spark.blotter.smallInputBytes", 1 << 20)
