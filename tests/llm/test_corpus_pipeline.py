@@ -13,7 +13,10 @@ from blotter.sources.tables import table_path
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.samples import prose, words
 
-DOCUMENTS = "doc_id long, text string, lang string, source string, score string, size int, document int"
+# The last three have names that the stages use for their own columns.
+DOCUMENTS = (
+    "doc_id long, text string, lang string, source string, score string, size int, document int"
+)
 
 
 def write_corpus(spark, folder, texts, labels):
