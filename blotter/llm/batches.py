@@ -58,6 +58,8 @@ def in_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, stop in spans(lengths_of(batch.columns[-1])):
             yield batch.slice(start, stop - start)
+            # Workers outlive their tasks, and the allocator would hold on to every peak.
+            pa.default_memory_pool().release_unused()
 
 
 def spans(sizes: np.ndarray, limit: int = CHUNK_SIZE) -> Iterator[tuple[int, int]]:

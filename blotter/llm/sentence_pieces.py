@@ -25,7 +25,7 @@ _SPACE_MARK = "▁"
 # No piece may hold this character, so it keeps concatenated segments apart.
 _SEPARATOR = "\0"
 
-_INDEXED_CHARACTERS = 1 << 19
+_INDEXED_CHARACTERS = 1 << 18
 
 _EACH_BAD_BYTE = "blotter.replace_each_byte"
 codecs.register_error(_EACH_BAD_BYTE, lambda error: ("�", error.start + 1))
