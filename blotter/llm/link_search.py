@@ -27,7 +27,7 @@ from blotter.llm.batches import as_lists, lengths_of, map_column, offsets_of, pe
 from blotter.llm.set_sketch import JointLikelihood
 from blotter.llm.shingles import shingle_sets
 from blotter.operators.components import connected_components
-from blotter.operators.joins import join_lookup
+from blotter.operators.joins import join_lookup, join_salted
 from blotter.sources.storage import materialize, release
 
 # Four registers make one 64-bit band.
@@ -99,7 +99,7 @@ class LinkSearch:
         if not crowd.isEmpty():
             divided = self._unsettled_circles(self._prefix_buckets(crowd.distinct(), texts))
             circles = circles.where("NOT crowded").union(divided)
-        links = self._verify(self._screen(circles, sketches), texts)
+        links = self._store(self._verify(self._screen(circles, sketches), texts))
         components = connected_components(links.union(stars))
         release(*self._steps)
         return components
@@ -221,8 +221,9 @@ class LinkSearch:
 
     def _verify(self, trials: DataFrame, texts: DataFrame) -> DataFrame:
         """Confirmed links between labels, from (tile, id, label, partners in that tile)."""
+        # The pivot of a huge group is needed in every tile, which makes it a hot key.
         return (
-            trials.join(texts, "id")
+            join_salted(self._store(trials), texts, ["id"])
             .groupBy("tile")
             .applyInArrow(per_group(_verify_tile, self._similarity), "left long, right long")
         )
