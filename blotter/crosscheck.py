@@ -17,5 +17,5 @@ def with_shared_relations(query: str) -> str:
 
 def duckdb_sql(job: Callable) -> str | None:
     """The statement for a job's result with default options, if it has one."""
-    query = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    query = files(job.__module__) / f"{job.__name__}.sql"
     return with_shared_relations(query.read_text(encoding="utf-8")) if query.is_file() else None
