@@ -23,7 +23,7 @@ _KEY_BYTES = 15
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 _PROBES = 2
-_SURVEY_TASKS = 4
+_TALLY_TASKS = 4
 
 
 def _keys(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,12 +89,12 @@ def count_tokens(
     *,
     text_col: str = "text",
     table_entries: int = 250_000,
-    survey_docs: int = 10_000,
+    sample_docs: int = 10_000,
 ) -> DataFrame:
     """Replace the text by `n_bytes`, its UTF-8 size, and `n_tokens`, as the tokenizer counts them.
 
     No special tokens are added; their strings within a text count as one token each. The broadcast
-    table holds at most `table_entries` pre-tokens, the most frequent in about `survey_docs` random
+    table holds at most `table_entries` pre-tokens, the most frequent in about `sample_docs` random
     documents. Neither number can change a count, only the tier that answers.
 
     A null or empty text has no bytes and no tokens, and a long one is counted whole. Every row
@@ -103,8 +103,8 @@ def count_tokens(
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_file, CachedTokenizer)
     texts = docs.select(F.col(text_col))
-    surveyed = texts.sample(min(1.0, survey_docs / max(texts.count(), 1)), seed=0)
-    table = spark.sparkContext.broadcast(_frequent_lengths(surveyed, tokenizer, table_entries))
+    sampled = texts.sample(min(1.0, sample_docs / max(texts.count(), 1)), seed=0)
+    table = spark.sparkContext.broadcast(_frequent_lengths(sampled, tokenizer, table_entries))
 
     def count(texts: pa.Array) -> list[np.ndarray]:
         segments = split_pretokens(texts)
@@ -141,6 +141,6 @@ def _frequent_lengths(
 
     ship_package(texts.sparkSession)
     schema = "pretoken string, uses bigint, length bigint"
-    tallies = texts.repartition(_SURVEY_TASKS).mapInArrow(tally, schema)
+    tallies = texts.repartition(_TALLY_TASKS).mapInArrow(tally, schema)
     best = _most_used(tallies.toArrow(), entries)
     return LengthTable.build(best["pretoken"].to_pylist(), best["length"].to_numpy())
