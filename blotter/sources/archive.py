@@ -1,11 +1,12 @@
 """Unpacking an archived delivery, a table of CSV lines and `mo_lines`, into files."""
 
 from collections.abc import Sequence
-from functools import partial
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import join_lookup
 from blotter.settings import LINES_PER_FILE
 from blotter.sources.csv_lines import FILE_KEY, filled_lines
 from blotter.sources.delivery import CODE_LIST, DATASETS
@@ -31,7 +32,12 @@ def unpack_archive(
     A given folder that already holds exactly this archive is left alone, so that whatever has
     read it can resume.
     """
-    write = partial(_write_files, spark, data_dir, table, datasets)
+
+    def write(target: str) -> None:
+        lines = filled_lines(read_table(spark, data_dir, table), set(datasets) - {CODE_LIST})
+        code_lines = read_table(spark, data_dir, "mo_lines") if CODE_LIST in datasets else None
+        _write_files(lines, code_lines, target)
+
     if folder is None:
         folder = fresh_folder(spark, "delivery")
         write(folder)
@@ -42,18 +48,33 @@ def unpack_archive(
     return folder
 
 
-def _write_files(
-    spark: SparkSession, data_dir: str, table: str, datasets: Sequence[str], folder: str
-) -> None:
+def unpack_new_files(
+    spark: SparkSession, data_dir: str, datasets: Sequence[str], folder: str
+) -> str:
+    """Add the archived CSV files that the folder lacks, and return a pattern for all its parts.
+
+    What was unpacked before stays as it is, so a stream watching the folder sees each file once.
+    """
+    finished = matching_paths(spark, f"{folder}/*/names/_SUCCESS")
+    lines = filled_lines(read_table(spark, data_dir, "csv_lines"), datasets)
+    known = spark.read.schema(lines.select(*FILE_KEY).schema).parquet(*map(dirname, finished))
+    lines = join_lookup(lines, known, FILE_KEY, "anti")
+    if not lines.isEmpty():
+        part = f"{folder}/{len(finished):06d}"
+        _write_files(lines, None, part)
+        lines.select(*FILE_KEY).distinct().write.parquet(f"{part}/names")
+    return f"{folder}/*"
+
+
+def _write_files(lines: DataFrame, code_lines: DataFrame | None, folder: str) -> None:
     # A long file is cut into parts that each start with its header, so that a file holding much
     # of the delivery is still written by many tasks.
-    part = F.floor(F.col("line_no") / LINES_PER_FILE.of(spark))
-    lines = filled_lines(read_table(spark, data_dir, table), set(datasets) - {CODE_LIST})
+    part = F.floor(F.col("line_no") / LINES_PER_FILE.of(lines.sparkSession))
     lines = lines.withColumn("part", part)
     lines = lines.unionByName(_headers_of_later_parts(lines))
-    if CODE_LIST in datasets:
+    if code_lines is not None:
         place = {"dataset": F.lit(CODE_LIST), "file_name": F.lit(f"{CODE_LIST}.txt"), "part": part}
-        lines = lines.unionByName(read_table(spark, data_dir, "mo_lines").withColumns(place))
+        lines = lines.unionByName(code_lines.withColumns(place))
     # An archived file name may be any text, so its digest names the folder.
     files = (
         lines.withColumn("part", F.concat_ws("-", F.md5("file_name"), "part"))

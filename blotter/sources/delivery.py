@@ -22,10 +22,15 @@ def dataset_pattern(source_dir: str, dataset: str) -> str:
     return f"{source_dir}/{{{dataset}*,dataset={dataset}}}"
 
 
-def dataset_paths(spark: SparkSession, source_dir: str, *datasets: str) -> list[str]:
-    """The files and subfolders that a delivery has for the datasets."""
+def check_delivery(spark: SparkSession, source_dir: str) -> None:
+    """Raise if the folder is missing, so that a mistyped path is not taken for no files."""
     if not exists(spark, source_dir):
         raise FileNotFoundError(f"There is no delivery at {source_dir}")
+
+
+def dataset_paths(spark: SparkSession, source_dir: str, *datasets: str) -> list[str]:
+    """The files and subfolders that a delivery has for the datasets."""
+    check_delivery(spark, source_dir)
     patterns = (dataset_pattern(source_dir, dataset) for dataset in datasets)
     return [path for pattern in patterns for path in matching_paths(spark, pattern)]
 

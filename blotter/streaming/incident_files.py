@@ -8,10 +8,10 @@ from blotter.functions.cases import is_assault
 from blotter.operators.columns import union_all
 from blotter.plans.closures.counts import with_year
 from blotter.schemas import ERAS, INCIDENTS
-from blotter.sources.archive import unpack_archive
+from blotter.sources.archive import unpack_new_files
 from blotter.sources.csv_files import data_lines, parse_lines
-from blotter.sources.delivery import dataset_pattern, read_dataset
-from blotter.sources.storage import fresh_folder
+from blotter.sources.delivery import check_delivery, dataset_pattern
+from blotter.sources.storage import fresh_folder, matching_paths
 from blotter.streaming.backfill import files_per_batch
 from blotter.streaming.feeds import MAX_FILES_PER_BATCH
 from blotter.streaming.sinks import append_to, finish
@@ -45,8 +45,11 @@ def stream_incident_files(
     The watched folder is `source_dir`, or else the data folder's archived delivery, unpacked.
     """
     out_dir = out_dir or fresh_folder(spark, "stream")
-    source_dir = source_dir or unpack_archive(spark, data_dir, ERAS, f"{out_dir}/unpacked")
-    files = max(len(read_dataset(spark, source_dir, era).inputFiles()) for era in ERAS)
+    if source_dir:
+        check_delivery(spark, source_dir)
+    source_dir = source_dir or unpack_new_files(spark, data_dir, ERAS, f"{out_dir}/unpacked")
+    paths = (matching_paths(spark, dataset_pattern(source_dir, era)) for era in ERAS)
+    files = max(len(data_lines(spark.read, of_era).inputFiles()) for of_era in paths)
     incidents = watch_incident_files(spark, source_dir, files_per_batch(files))
     finish(start_incident_load(incidents, out_dir))
     return (

@@ -21,6 +21,7 @@ from tests.tables import (
     INCIDENT_HEADER,
     START,
     after,
+    file_lines,
     frame,
     incident,
     incident_line,
@@ -151,6 +152,15 @@ def test_files_that_land_between_runs_are_loaded_once(spark, tmp_path, out_dir):
     assert_same_rows(load({}), both)
 
 
+def test_a_growing_archive_is_loaded_once(spark, tmp_path, out_dir):
+    data_dir = write_tables(tmp_path / "data")
+    for files in (1, 2, 2):
+        lines = file_lines("incidents_new", f"{files}.csv", [INCIDENT_HEADER, incident_line(files)])
+        write_rows(Path(data_dir, "csv_lines.parquet", f"{files}.parquet"), "csv_lines", lines)
+        counts = stream_incident_files(spark, data_dir, out_dir=out_dir)
+        assert rows_of(counts) == [("incidents_new", 2020, files, files, files)]
+
+
 def test_a_running_stream_corrects_past_months(spark, incidents, out_dir):
     query = reports.start_monthly_assaults(incidents.stream, out_dir, every="50 milliseconds")
     try:
