@@ -13,13 +13,20 @@ from blotter.operators.code_lists import count_listed_codes
 from blotter.operators.columns import union_all
 from blotter.operators.components import connected_components
 from blotter.operators.itemsets import choose_next_code, frequent_sets
-from blotter.operators.joins import join_balanced, join_lookup, join_salted, lookup_with_default
+from blotter.operators.joins import (
+    fits_broadcast,
+    join_balanced,
+    join_lookup,
+    join_salted,
+    lookup_with_default,
+)
 from blotter.operators.medians import geometric_medians
 from blotter.operators.nearest import Sites
 from blotter.operators.ordered import Following, LastBefore, OrderedGroups, RunningSum, number_rows
 from blotter.operators.proximity import join_nearby
 from blotter.operators.similar_sets import match_similar_sets
 from blotter.operators.user_code import count_by_rule
+from blotter.sources.tables import write_parquet
 from tests.brute_force import check_similar_sets, great_circle_km, least_mean_km, mean_km
 from tests.compare import assert_same_rows, rows_of
 from tests.tables import frame
@@ -81,6 +88,12 @@ def test_a_hot_key_may_be_an_array_that_only_one_side_declares_free_of_nulls(lar
     assert join_salted(facts, lookup, ["codes"]).count() == 100
 
 
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, out_dir):
+    for rows, fits in ((300_000, True), (3_000_000, False)):
+        lookup = write_parquet(spark.range(rows).selectExpr("xxhash64(id) % 50 AS key"), out_dir)
+        assert fits_broadcast(lookup) == fits
+
+
 def test_salted_join_refuses_to_copy_rows_that_would_show(spark):
     with pytest.raises(ValueError, match="how must be"):
         join_salted(spark.range(1), spark.range(1), ["id"], "full")
