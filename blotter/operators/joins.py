@@ -38,7 +38,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def measured(rows: DataFrame) -> DataFrame:
     """Compute a small part or summary of a large table first, so that a join sees its true size."""
-    return rows if fits_broadcast(rows) else materialize(rows)
+    return rows if estimated_bytes(rows) <= _TRIVIAL_BYTES else materialize(rows)
 
 
 def join_lookup(

@@ -69,24 +69,19 @@ def _shares(events: DataFrame, radius_km: float, window: int) -> Iterator[DataFr
         .withColumn("box", box)
         .select(F.lit(0).alias("parent"), node.alias("node"), "report_no", "at", "box")
     )
-    stacks = _stacks(points, window)
+    stacks, longest = _stacks(points, window), window
     meetings = _first_meetings(events.withColumn("box", box), stacks, radius_km, window)
-    is_inside = greatest_distance(F.col("box"), F.col("other_box")) <= chord_of(radius_km) ** 2
-    rim = F.when(~is_inside, F.struct("lat", "lon", "node", "points")).alias("rim")
     while True:
-        judged = materialize(
-            _with_share(meetings, window)
-            .groupBy(*_EVENT, "node.owner", rim)
-            .agg(F.sum("reports").alias("reports"), F.min(F.expr(_PACK)).alias("latest"))
-        )
+        tallied = materialize(_tally(meetings, radius_km, window, longest))
         release(stacks)
-        yield judged.where("rim IS NULL").drop("rim")
-        undecided = judged.where("rim IS NOT NULL").select(*_EVENT, "rim.*")
+        yield tallied.where("rim IS NULL").drop("rim")
+        undecided = tallied.where("rim IS NOT NULL").select(*_EVENT, "rim.*")
         if undecided.isEmpty():
             return
         side /= 4
         divided = materialize(undecided.select("node", "points").distinct())
-        points = subdivide(points, divided, side)
+        longest = divided.agg(F.max("points")).first()[0]
+        points = materialize(subdivide(points, divided, side))
         stacks = materialize(_stacks(points, window))
         seekers = use_all_cores(undecided.withColumnRenamed("node", "parent").drop("points"))
         meetings = join_lookup(seekers.withColumn("box", box), stacks, ["parent"])
@@ -171,29 +166,44 @@ def _first_meetings(
     )
 
 
-def _with_share(meetings: DataFrame, window: int) -> DataFrame:
-    """Add the stack's `reports` in the event's window, and the `age` and `lowest` of the latest."""
-    meetings = meetings.withColumns(dict(zip(("slots_back", "second"), _look_back(window))))
+def _tally(meetings: DataFrame, radius_km: float, window: int, longest: int) -> DataFrame:
+    """Sum an event's shares of the stacks within its radius, and list those on the `rim` apart."""
+    is_inside = greatest_distance(F.col("box"), F.col("other_box")) <= chord_of(radius_km) ** 2
+    slots_back, second = _look_back(window)
+    meeting = F.struct(
+        *(*_EVENT, "node.owner", "seconds", "lowest_reports", "totals"),
+        F.when(~is_inside, F.struct("lat", "lon", "node", "points")).alias("rim"),
+        slots_back.alias("slots_back"),
+        second.alias("second"),
+    )
+    # A generator starts a new method in Spark's generated code. In one piece with the join, the
+    # search would be too long for the JVM to compile, and many times slower.
+    meetings = meetings.select(F.inline(F.array(meeting)))
+
     in_own_slot = F.col("slots_back") == 0
     start = F.when(in_own_slot, 0).otherwise(F.col("cut"))
     end = F.when(in_own_slot, F.col("cut")).otherwise(F.size("seconds"))
-    return _with_cut(meetings, F.col("seconds"), F.col("second"), longest=window).withColumns(
-        {
-            "reports": F.get("totals", end - 1) - F.zeroifnull(F.get("totals", start - 1)),
-            "age": F.col("second") + F.col("slots_back") * window - F.get("seconds", end - 1),
-            "lowest": F.get("lowest_reports", end - 1),
-        }
+    share = {
+        "reports": F.get("totals", end - 1) - F.zeroifnull(F.get("totals", start - 1)),
+        "age": F.col("second") + F.col("slots_back") * window - F.get("seconds", end - 1),
+        "lowest": F.get("lowest_reports", end - 1),
+    }
+    return (
+        _with_cut(meetings, min(longest, window))
+        .withColumns(share)
+        .groupBy(*_EVENT, "owner", "rim")
+        .agg(F.sum("reports").alias("reports"), F.min(F.expr(_PACK)).alias("latest"))
     )
 
 
-def _with_cut(rows: DataFrame, ascending: Column, value: Column, longest: int) -> DataFrame:
-    """Add `cut`, the number of array entries below the value: a binary search, one bit per step."""
-    rows = rows.withColumn("cut", F.lit(0))
+def _with_cut(meetings: DataFrame, longest: int) -> DataFrame:
+    """Add `cut`, the number of `seconds` before `second`: a binary search, one bit per step."""
+    meetings = meetings.withColumn("cut", F.lit(0))
     for bit in reversed(range(longest.bit_length())):
-        further = F.col("cut") + (1 << bit)
-        below = F.get(ascending, further - 1) < value
-        rows = rows.withColumn("cut", F.when(below, further).otherwise(F.col("cut")))
-    return rows
+        further = f"cut + {1 << bit}"
+        step = f"if(get(seconds, {further} - 1) < second, {further}, cut)"
+        meetings = meetings.withColumn("cut", F.expr(step))
+    return meetings
 
 
 def near_repeat_incidents(
