@@ -108,7 +108,6 @@ def _holds_article(content: list[tuple[str, _Context]], scope: int) -> bool:
     return size >= _LEAST_ARTICLE_SHARE * total
 
 
-@lru_cache(maxsize=4096)
 def _hints(attributes: str) -> tuple[frozenset[str], bool, str]:
     """The words of an element's class, id and role, whether it is hidden, and its role."""
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
@@ -118,6 +117,11 @@ def _hints(attributes: str) -> tuple[frozenset[str], bool, str]:
     return frozenset(re.findall("[a-z]+", own_names)), hidden, values.get("role", "")
 
 
+# Attributes can hold whole images, so only short ones are remembered.
+_remembered_hints = lru_cache(maxsize=4096)(_hints)
+_SHORT_ATTRIBUTES = 256
+
+
 class _Scanner:
     """Follows the open elements through a page, as forgiving of missing end tags as a browser."""
 
@@ -173,7 +177,8 @@ class _Scanner:
         if tag in _VOID or self_closed:
             return
         outer, depth = self._stack[-1], len(self._stack)
-        words, hidden, role = _hints("" if tag in ("html", "body", "main") else attributes)
+        hints = _remembered_hints if len(attributes) <= _SHORT_ATTRIBUTES else _hints
+        words, hidden, role = hints("" if tag in ("html", "body", "main") else attributes)
         marked = tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
         is_main = "main" in (tag, role)
         self._depths[tag].append(depth)

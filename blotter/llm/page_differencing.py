@@ -54,22 +54,16 @@ def extract_main_text(
     alone on its host, is cleaned by its markup only. Pages with the same URL are neighbours in
     order of id. Every row gives one row, repeated or not, and other columns are ignored.
     """
-    pages = pages.select(
-        F.col(id_col).alias("id"),
-        F.col(url_col).alias("url"),
-        F.struct(
-            F.col(id_col).alias("id"), F.xxhash64(url_col, html_col).alias("hash")
-        ).alias(_KEY),
-        F.col(html_col).alias("html"),
-    )
+    pages = pages.select(id_col, url_col, html_col).toDF("id", "url", "html")
+    pages = pages.withColumn(_KEY, F.struct("id", F.xxhash64("url", "html").alias("hash")))
     outlines = materialize(_outlines(pages))
     template = materialize(_template_lines(outlines, partners, block_pages))
     release(outlines)
 
-    lines = map_column(pages, "html", _content_lines, "lines array<struct<n: int, text: string>>")
+    lines = map_column(pages, "html", _content_lines, "lines array<string>")
     shared = F.coalesce("shared", F.array())
-    own_lines = F.filter("lines", lambda line: ~F.array_contains(shared, line.n))
-    text = F.array_join(own_lines.text, "\n")
+    own_lines = F.array_except(F.sequence(F.lit(0), F.size("lines")), shared)
+    text = F.array_join(F.transform(own_lines, lambda number: F.get("lines", number)), "\n")
     return (
         join_lookup(lines, template, [_KEY], "left")
         .select("id", "url", text.alias("text"), F.size(shared).alias("n_template_lines"))
@@ -79,11 +73,12 @@ def extract_main_text(
 
 
 def _content_lines(markups: pa.Array) -> list[pa.Array]:
+    """Each page's lines, with null in the place of furniture."""
     lines = [
-        [(n, line.text) for n, line in enumerate(page_lines(markup)) if line.role != Role.FURNITURE]
+        [None if line.role == Role.FURNITURE else line.text for line in page_lines(markup)]
         for markup in markups.to_pylist()
     ]
-    return [pa.array(lines, pa.list_(pa.struct({"n": pa.int32(), "text": pa.string()})))]
+    return [pa.array(lines, pa.list_(pa.string()))]
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
