@@ -4,13 +4,15 @@ import json
 import math
 import operator
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 type Json = None | bool | int | float | str | list[Json] | dict[str, Json]
 
 # An object with just this key stands for the result of the call that it names.
 _REFERENCE = "$ref"
 
+_MAX_DEPTH = 200
+
 _TYPES = {
     "null": (type(None),),
     "boolean": (bool,),
@@ -40,13 +42,25 @@ _ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "forma
 
 
 def parse_strictly(text: str) -> Json:
-    """Parse JSON, reading 1.0 as 1. Raises ValueError for repeated keys and non-finite numbers."""
+    """Parse JSON, reading 1.0 as 1.
+
+    Raises ValueError for repeated keys, non-finite numbers and more than 200 levels of nesting.
+    """
+    hooks = {"object_pairs_hook": _object, "parse_float": _number, "parse_constant": _number}
     try:
-        return json.loads(
-            text, object_pairs_hook=_object, parse_float=_number, parse_constant=_number
-        )
+        level = [value := json.loads(text, **hooks)]
     except RecursionError as error:
         raise ValueError("nested too deeply") from error
+    for _ in range(_MAX_DEPTH):
+        if not (level := [child for parent in level for child in _children(parent)]):
+            return value
+    raise ValueError("nested too deeply")
+
+
+def _children(value: Json) -> Iterable[Json]:
+    if isinstance(value, dict):
+        return value.values()
+    return value if isinstance(value, list) else ()
 
 
 def _object(pairs: list[tuple[str, Json]]) -> dict[str, Json]:
@@ -81,8 +95,8 @@ def references(value: Json) -> set[str]:
     while waiting:
         if _is_reference(value := waiting.pop()):
             found.add(_valid_utf8(value[_REFERENCE]))
-        elif isinstance(value, dict | list):
-            waiting.extend(value.values() if isinstance(value, dict) else value)
+        else:
+            waiting.extend(_children(value))
     return found
 
 

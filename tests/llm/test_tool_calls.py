@@ -50,7 +50,9 @@ def test_equal_values_have_one_canonical_text():
     assert canonical(parse_strictly(written)) == '{"a":"é\\n\\ud800","b":[1,2.5,0,100]}'
 
 
-@pytest.mark.parametrize("text", ['{"a": 1, "a": 2}', "NaN", "1e999", "{", "[" * 100_000], ids=len)
+@pytest.mark.parametrize(
+    "text", ['{"a": 1, "a": 2}', "NaN", "1e999", "{", "[" * 100_000, "[" * 999 + "]" * 999], ids=len
+)
 def test_ambiguous_json_is_refused(text):
     with pytest.raises(ValueError):
         parse_strictly(text)
