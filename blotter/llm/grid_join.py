@@ -186,9 +186,7 @@ def close_runs(runs: DataFrame, dimensions: int, epsilon: float) -> DataFrame:
         F.greatest(gap(a, "first", "second"), gap(a, "second", "first"), F.lit(0)) for a in axes
     )
     is_close = sum(distance**2 for distance in gaps) <= epsilon**2
-    pairs = runs.sparkSession.range(1).select(
-        F.col("id").alias("first"), F.col("id").alias("second")
-    )
+    pairs = runs.sparkSession.range(1).selectExpr("id AS first", "id AS second")
     for shift in reversed(range(0, max(boxes.count() - 1, 1).bit_length(), _SPLIT_BITS)):
         intervals = enclose(boxes.withColumn("run", F.shiftright("run", shift)), "low", "high")
         for side in ("first", "second"):
@@ -196,9 +194,7 @@ def close_runs(runs: DataFrame, dimensions: int, epsilon: float) -> DataFrame:
             parts = F.explode(F.sequence(lowest, lowest + (1 << _SPLIT_BITS) - 1))
             box = intervals.toDF(side, f"{side}_low", f"{side}_high")
             pairs = pairs.withColumn(side, parts).join(box, side)
-        pairs = pairs.where(
-            (F.col("first") <= F.col("second")) & is_close
-        ).select("first", "second")
+        pairs = pairs.where("first <= second").where(is_close).select("first", "second")
     return materialize(pairs)
 
 

@@ -51,19 +51,15 @@ def mix_to_weights(
     """
     ship_package(docs.sparkSession)
     size = F.greatest(F.col(size_col).cast("bigint"), F.lit(0))
-    stratum = F.struct(
-        F.struct(*weights).alias("cell"), F.length(F.bin(size)).alias("size_class")
-    )
+    stratum = F.struct(F.struct(*weights).alias("cell"), F.length(F.bin(size)).alias("size_class"))
     bucket = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(_BUCKETS))
-    lots = materialize(
-        docs.groupBy(
-            stratum.alias("stratum"), bucket.alias("bucket")
-        ).agg(F.sum(size).alias("tokens"))
-    )
+    by_lot = docs.groupBy(stratum.alias("stratum"), bucket.alias("bucket"))
+    lots = materialize(by_lot.agg(F.sum(size).alias("tokens")))
     rates = _balanced_rates(lots, weights, max_copies, budget)
     plan = materialize(_rounding_plan(lots, rates))
     release(lots)
 
+    # Longer than any of the documents' own column names.
     key, decided = (f"{'_' * max(map(len, docs.columns))}{name}" for name in ("key", "plan"))
     plan = plan.select(F.struct("cell", "size_class").alias(key), F.struct("*").alias(decided))
     own = F.col(decided)

@@ -93,6 +93,7 @@ def _steps(stage: dict | None, key: str) -> list[dict]:
 def _splits_like_us(definition: dict) -> bool:
     """Whether encoding the segments of a text one by one is the same as encoding the text."""
     collapse_spaces = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+    cut_before = {*string.whitespace, *_STOPS}
     splitters = _steps(definition["pre_tokenizer"], "pretokenizers") or [{}]
     return (
         (splitters[0].get("use_regex") or splitters[0].get("pattern") == {"Regex": _WORD_PATTERN})
@@ -102,9 +103,7 @@ def _splits_like_us(definition: dict) -> bool:
             for step in _steps(definition["normalizer"], "normalizers")
         )
         and not any(
-            token["lstrip"] or token["rstrip"] or {*token["content"]} & {
-                *string.whitespace, *_STOPS
-            }
+            token["lstrip"] or token["rstrip"] or cut_before & {*token["content"]}
             for token in definition["added_tokens"]
         )
     )
