@@ -55,9 +55,8 @@ def learn_themes(partners: DataFrame, themes: int, steps: int) -> DataFrame:
         model, sizes = _store(improve(model, sizes), len(sizes))
         release(earlier)
     by_size = sorted(range(len(sizes)), key=lambda theme: -round(sizes[theme], 3))
-    return model.select(
-        "mo_code", F.posexplode(F.array(*(model.weights[theme] for theme in by_size)))
-    ).select(
+    weights = F.array(*(model.weights[theme] for theme in by_size))
+    return model.select("mo_code", F.posexplode(weights)).select(
         (F.col("pos") + 1).alias("theme_no"),
         "mo_code",
         F.try_divide("col", F.lit(sum(sizes))).alias("weight"),

@@ -118,9 +118,8 @@ def nearest_points(positions: DataFrame, points: DataFrame, tolerance_km: float)
 
     per_position = Window.partitionBy(position)
     sample = point_box(F.col("sample_lat"), F.col("sample_lon"))
-    limit = F.sqrt(
-        F.min(least_distance(box, sample)).over(per_position)
-    ) + 2 * chord_of(tolerance_km)
+    nearest_sample = F.min(least_distance(box, sample)).over(per_position)
+    limit = F.sqrt(nearest_sample) + 2 * chord_of(tolerance_km)
     has_extent = greatest_distance(F.col("other_box"), F.col("other_box")) > 0
     side = _TOP_SIDE
     while True:
@@ -143,9 +142,7 @@ def nearest_points(positions: DataFrame, points: DataFrame, tolerance_km: float)
             break
         side /= _SPLIT
 
-    found = points.select(
-        "node", F.col("lat").alias("to_lat"), F.col("lon").alias("to_lon"), *carried
-    )
+    found = points.selectExpr("node", "lat AS to_lat", "lon AS to_lon", *carried)
     return (
         join_lookup(wanted, found, ["node"])
         .withColumn("km", haversine_km(*map(F.col, (*position, "to_lat", "to_lon"))))
