@@ -2,8 +2,9 @@
 
 import json
 import os
+import re
 import string
-from itertools import batched, product
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,6 @@ _WIDE_SPACES = [
 # The split pattern of word-level vocabularies that drop white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-_ENCODED_AT_ONCE = 4096
-
 
 def _pair_table(pairs) -> np.ndarray:
     table = np.zeros((256, 256), bool)
@@ -69,6 +68,9 @@ class CachedTokenizer:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._spelling = _model_spelling(self._tokenizer)
+        letters = "".join(map(chr, self._spelling)).replace(" ", "")
+        self._is_plain_word = re.compile(f" ?[{letters}]+").fullmatch
         self.cache = SegmentCache(self.encode_each)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -77,15 +79,37 @@ class CachedTokenizer:
         return segments.join_by_text(self.cache.ids_of(segments.strings()))
 
     def encode_each(self, pretokens: list[str]) -> pa.ListArray:
-        """The ids of each string, straight from the library."""
+        """The ids of each string, from the library.
+
+        A plain word is one pre-token, so it goes straight to the model, which is much faster.
+        """
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
         encoded = (
-            encoding.ids
-            for some in batched(pretokens, _ENCODED_AT_ONCE)
-            for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            [token.id for token in tokenize(pretoken.translate(spelling))]
+            if self._is_plain_word(pretoken)
+            else self._tokenizer.encode(pretoken, add_special_tokens=False).ids
+            for pretoken in pretokens
         )
         return pa.array(encoded, pa.list_(pa.int32()), size=len(pretokens))
 
 
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """How a leading space and each Latin letter reach the model, as a table for `str.translate`.
+
+    A letter that falls apart or could start an added token is left out.
+    """
+
+    def pretokens(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [pretoken for pretoken, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    initials = {token.content[0].lower() for token in tokenizer.get_added_tokens_decoder().values()}
+    letters = (letter for letter in map(chr, range(256)) if letter.isalpha())
+    forms = {letter: pretokens(letter) for letter in letters if letter.lower() not in initials}
+    spelling = {ord(letter): parts[0] for letter, parts in forms.items() if len(parts) == 1}
+    return spelling | {ord(" "): pretokens(" a")[0].removesuffix("a")}
+
+
 def _steps(stage: dict | None, key: str) -> list[dict]:
     return stage.get(key, [stage]) if stage else []
 

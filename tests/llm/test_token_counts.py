@@ -1,4 +1,5 @@
 import json
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +32,15 @@ def test_segments_encode_like_whole_texts(both_tokenizers, texts):
     assert ours.encode(pa.array(texts, pa.string())).to_pylist() == expected
 
 
+def test_words_of_any_two_latin_letters_encode_like_the_librarys(both_tokenizers):
+    library = Tokenizer.from_str(both_tokenizers[1].to_str())
+    library.add_tokens(["qx"])
+    letters = [letter for letter in map(chr, range(256)) if letter.isalpha()]
+    words = ["".join(parts) for parts in product(("", " ", " in"), letters, letters)]
+    expected = [library.encode(word, add_special_tokens=False).ids for word in words]
+    assert CachedTokenizer(library.to_str().encode()).encode_each(words).to_pylist() == expected
+
+
 def test_a_tokenizer_that_splits_otherwise_is_refused(both_tokenizers):
     definition = json.loads(both_tokenizers[1].to_str()) | {"pre_tokenizer": None}
     with pytest.raises(ValueError, match="span white space"):
