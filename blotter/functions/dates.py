@@ -8,6 +8,9 @@ TIME_FORMAT = "MM/dd/yyyy hh:mm:ss a"
 TIME_LENGTH = 22
 UNPADDED_TIME_FORMAT = "M/d/yyyy h:m:s a"
 
+# That format with a real time of day. Whether the day exists is left open.
+_TIME_SHAPE = r"\A\d\d/\d\d/(?!0000)\d{4} (?:0[1-9]|1[0-2]):[0-5]\d:[0-5]\d [AaPp][Mm]\z"
+
 HOUR = 3600
 DAY = 24 * HOUR
 
@@ -39,8 +42,9 @@ def source_text(time: Column) -> Column:
 
 
 def event_day(text: Column) -> Column:
-    """The calendar day in source text; null if the text is invalid."""
-    return utc_day(event_time(text))
+    """The calendar day of `event_time`, found without the cost of the timestamp parser."""
+    iso_day = F.concat_ws("-", text.substr(7, 4), text.substr(1, 2), text.substr(4, 2))
+    return F.when(text.rlike(_TIME_SHAPE), iso_day).try_cast("date")
 
 
 def event_year(text: Column) -> Column:

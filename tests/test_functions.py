@@ -156,3 +156,21 @@ def test_distance_is_bounded_symmetric_and_zero_to_itself(spark, pairs):
     assert all(0 <= km <= math.pi * 6371 for km in there)
     assert distances(spark, [pair[2:] + pair[:2] for pair in pairs]) == pytest.approx(there)
     assert set(distances(spark, [pair[:2] * 2 for pair in pairs])) == {0.0}
+
+
+def test_the_day_of_a_text_is_that_of_its_time_whatever_its_digits(spark):
+    days = [f"{month:02}/{day:02}" for month in range(14) for day in (0, 1, 10, 28, 29, 30, 31, 32)]
+    years = ("0000", "0001", "1582", "1900", "2000", "2023", "2024", "9999", "-001", "+202", " 202")
+    clocks = [f"{hour:02}:{rest}" for hour in range(25) for rest in ("00:00", "59:60", "60:59")]
+    halves = ("AM", "PM", "am", "pM", "XM", "A", "AM ", "AM\n")
+    valid = "12/31/2020 11:59:59 PM"
+    texts = [None, "", *(f"{day}/{year} 11:59:59 PM" for day in days for year in years)]
+    texts += [f"12/31/2020 {clock} {half}" for clock in clocks for half in halves]
+    texts += [valid[:at] + other + valid[at + 1 :] for at in range(22) for other in " -+T٣0"]
+    text = F.col("text")
+    days = spark.createDataFrame(zip(texts), "text string").select(
+        text, dates.event_day(text), dates.utc_day(dates.event_time(text))
+    )
+    compared = days.toDF("text", "direct", "parsed")
+    assert compared.where("NOT direct <=> parsed").select("text").collect() == []
+    assert compared.where("direct IS NOT NULL").count() > 400

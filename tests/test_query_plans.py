@@ -44,11 +44,14 @@ def test_incidents_are_aggregated_before_any_shuffle_or_python(plan, name):
     assert re.findall(r"partial_|Exchange|EvalPython", above_first_scan)[-1] == "partial_"
 
 
-@pytest.mark.parametrize("name", ["precinct_league_table", "top_precincts_sql"])
-def test_a_date_is_parsed_once_per_row(plan, name):
+@pytest.mark.parametrize(
+    ("name", "parser"),
+    [("precinct_league_table", "RLIKE(date_occ"), ("top_precincts_sql", "gettimestamp")],
+)
+def test_a_date_is_parsed_once_per_row(plan, name, parser):
     text = plan(name)
     down_to_first_scan = text[: text.index("FileScan")]
-    assert down_to_first_scan.count("gettimestamp") == 1
+    assert down_to_first_scan.count(parser) == 1
 
 
 def test_lookups_are_broadcast_only_while_they_are_small(plan, large_data_spark, sample_dir):
