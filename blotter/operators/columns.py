@@ -15,6 +15,12 @@ def standard_name(header: str) -> str:
     return _NAME_BY_HEADER.get(header.strip().lower(), header)
 
 
+def standard_name_of(header: Column) -> Column:
+    """`standard_name` as an expression, in lower case."""
+    names = F.map_from_arrays(F.lit(list(_NAME_BY_HEADER)), F.lit(list(_NAME_BY_HEADER.values())))
+    return F.coalesce(names[F.lower(F.btrim(header, F.lit(" \t")))], F.lower(header))
+
+
 def standard_names(rows: DataFrame) -> DataFrame:
     """Rename the columns that carry the publisher's headers."""
     renamed = [standard_name(column) for column in rows.columns]

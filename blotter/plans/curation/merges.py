@@ -78,30 +78,39 @@ def read_merged(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def accept_delivery(
-    spark: SparkSession, data_dir: str, source_dir: str | None, out_dir: str
+    spark: SparkSession,
+    data_dir: str,
+    source_dir: str | None,
+    out_dir: str,
+    by_header: bool = False,
 ) -> DataFrame:
-    """The incident lines with twelve fields and a report number. Others go to the quarantine."""
-    reason = F.when(F.col("field_count") != len(INCIDENTS), "field_count").when(
-        F.col("report_no").isNull(), "missing_report_no"
-    )
-    lines = incident_lines(read_csv_lines(spark, data_dir, source_dir))
+    """The incident lines of the right width with a report number. Others go to the quarantine."""
+    unnumbered = F.col("report_no").isNull()
+    reason = F.when(F.col("wrong_width"), "field_count").when(unnumbered, "missing_report_no")
+    lines = incident_lines(read_csv_lines(spark, data_dir, source_dir), by_header)
     accepted, rejected = sort_lines(lines, reason)
     write_parquet(rejected, f"{out_dir}/quarantine")
     return accepted
 
 
 def upsert_delivered_incidents(
-    spark: SparkSession, data_dir: str, *, source_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source_dir: str | None = None,
+    out_dir: str | None = None,
+    by_header: bool = False,
 ) -> DataFrame:
     """Merge a delivery into the stored incidents: replace resent reports and add new ones.
 
     The files are those in `source_dir`, or else the data folder's archived delivery. Lines without
-    twelve fields or a report number go to `<out_dir>/quarantine`.
+    twelve fields or a report number go to `<out_dir>/quarantine`. `by_header` is for files with
+    more or reordered columns: a line must then be as wide as its file's header.
     """
     out_dir = out_dir or fresh_folder(spark, "merged")
     target = VersionedTable(spark, f"{out_dir}/incidents")
     open_target = partial(target.read_or_create, partial(read_incidents, spark, data_dir))
-    accept = partial(accept_delivery, spark, data_dir, source_dir, out_dir)
+    accept = partial(accept_delivery, spark, data_dir, source_dir, out_dir, by_header)
     _, delivered = run_together(spark, [open_target, accept])
     version = F.lit(target.version() + 1)
     merged = target.rewrite(

@@ -11,29 +11,36 @@ from blotter.functions.dates import event_time
 from blotter.functions.numbers import DECIMAL_PATTERN, INTEGER_PATTERN, read_as
 from blotter.schemas import ERAS, INCIDENTS
 from blotter.session import run_together
-from blotter.sources.csv_lines import filled_lines, read_csv_lines, split_headers, with_fields
+from blotter.sources.csv_lines import (
+    filled_lines,
+    read_csv_lines,
+    split_headers,
+    with_fields,
+    with_named_fields,
+)
 from blotter.sources.storage import fresh_folder, materialize
 from blotter.sources.tables import write_parquet
 
 
-def incident_lines(csv_lines: DataFrame) -> DataFrame:
-    """The data lines of a delivery's incident files."""
-    _, data = split_headers(filled_lines(csv_lines, ERAS))
-    return data
+def incident_lines(csv_lines: DataFrame, by_header: bool = False) -> DataFrame:
+    """The data lines of a delivery's incident files, with their fields by position or by header."""
+    headers, data = split_headers(filled_lines(csv_lines, ERAS))
+    if by_header:
+        return with_named_fields(headers, data, INCIDENTS)
+    return with_fields(data, INCIDENTS)
 
 
 def sort_lines(lines: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
-    """Parse incident lines once and divide them into accepted rows and rejected lines.
+    """Type `incident_lines` once and divide them into accepted rows and rejected lines.
 
     `reason` says why a line is rejected, or is null. It can use the typed columns, their text in
-    the struct `text`, `field_count` and `unclosed_quote`. Both results keep the line's place.
+    the struct `text`, `wrong_width` and `unclosed_quote`. Both results keep the line's place.
     """
     place = ("file_name", "line_no")
     values = {field.name: read_as(F.col(field.name), field.dataType) for field in INCIDENTS}
     rejected = F.col("reason").isNotNull()
     judged = materialize(
-        with_fields(lines, INCIDENTS)
-        .withColumns({"text": F.struct(*INCIDENTS.names), **values})
+        lines.withColumns({"text": F.struct(*INCIDENTS.names), **values})
         .withColumn("reason", reason)
         .withColumn("line_text", F.when(rejected, F.col("line_text")))
         .select(*place, "reason", "line_text", *INCIDENTS.names)
@@ -48,7 +55,7 @@ def _first_fault() -> Column:
     text = F.col("text")
     unreadable = (text[name].isNotNull() & F.col(name).isNull() for name in INCIDENTS.names)
     return (
-        F.when((F.col("field_count") != len(INCIDENTS)) | F.col("unclosed_quote"), "field_count")
+        F.when(F.col("wrong_width") | F.col("unclosed_quote"), "field_count")
         .when(F.col("text.report_no").isNull(), "missing_report_no")
         .when(F.greatest(*unreadable), "bad_number")
         .when(event_time(F.col("date_occ")).isNull(), "bad_date")
@@ -56,15 +63,21 @@ def _first_fault() -> Column:
 
 
 def quarantine_bad_lines(
-    spark: SparkSession, data_dir: str, *, source_dir: str | None = None, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source_dir: str | None = None,
+    out_dir: str | None = None,
+    by_header: bool = False,
 ) -> DataFrame:
     """Load the sound incident lines, and return the others with their place and first fault.
 
     They are stored in `<out_dir>/accepted` and `<out_dir>/quarantine`. The job fails unless the two
-    tables account for every data line.
+    tables account for every data line. `by_header` is for files with more or reordered columns: a
+    line must then be as wide as its file's header.
     """
     out_dir = out_dir or fresh_folder(spark, "validated")
-    lines = incident_lines(read_csv_lines(spark, data_dir, source_dir))
+    lines = incident_lines(read_csv_lines(spark, data_dir, source_dir), by_header)
     good, bad = sort_lines(lines, _first_fault())
     lines_read, accepted, quarantine = run_together(
         spark,

@@ -2,12 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from blotter.functions.csv_fields import ends_inside_quotes, is_blank, leading_fields, raw_fields
-from blotter.operators.columns import union_all
+from blotter.functions.csv_fields import (
+    ends_inside_quotes,
+    field_value,
+    is_blank,
+    leading_fields,
+    raw_fields,
+)
+from blotter.operators.columns import standard_name_of, union_all
 from blotter.operators.joins import join_lookup, measured
 from blotter.schemas import CSV_DATASETS, SCHEMAS
 from blotter.sources.delivery import dataset_paths
@@ -62,12 +68,39 @@ def split_headers(
 
 
 def with_fields(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the schema's columns as text, and the line's `field_count` and `unclosed_quote`."""
+    """Add the schema's columns as text, and the flags `wrong_width` and `unclosed_quote`."""
     line = F.col("line_text")
     values = leading_fields(line, schema.names)
     return lines.withColumns({"values": values, "fields": raw_fields(line)}).select(
         *lines.columns,
         "values.*",
-        F.size("fields").alias("field_count"),
+        (F.size("fields") != len(schema)).alias("wrong_width"),
+        ends_inside_quotes(F.col("fields")).alias("unclosed_quote"),
+    )
+
+
+def with_named_fields(headers: DataFrame, lines: DataFrame, schema: StructType) -> DataFrame:
+    """Like `with_fields`, but each file's header says where the columns are and how wide a line is.
+
+    A column that the header lacks, or names more than once, is null.
+    """
+    names = F.transform(
+        raw_fields(F.col("line_text")), lambda raw: standard_name_of(field_value(raw))
+    )
+
+    def place_of(name: str) -> Column:
+        is_unique = F.size(F.array_remove("names", name)) == F.size("names") - 1
+        return F.when(is_unique, F.array_position("names", name) - 1).cast("int").alias(name)
+
+    layouts = headers.withColumn("names", names).select(
+        *FILE_KEY,
+        F.size("names").alias("width"),
+        F.struct(*map(place_of, schema.names)).alias("places"),
+    )
+    split = lines.withColumn("fields", raw_fields(F.col("line_text")))
+    return join_lookup(split, materialize(layouts), FILE_KEY).select(
+        *lines.columns,
+        *(field_value(F.get("fields", F.col("places")[name])).alias(name) for name in schema.names),
+        (F.size("fields") != F.col("width")).alias("wrong_width"),
         ends_inside_quotes(F.col("fields")).alias("unclosed_quote"),
     )

@@ -199,9 +199,8 @@ def test_a_line_of_100_000_fields_is_loaded_or_quarantined_and_stops_no_job(spar
     assert ("incidents_new", 12, 2, 2, 1) in rows_of(ingest_sources(spark, data_dir))
     assert ("assaults_by_age_group", 1, 2.0) in rows_of(publish.files_to_reports(spark, data_dir))
     assert rows_of(stream_incident_files(spark, data_dir)) == [("incidents_new", 2020, 2, 2, 2)]
-    assert [
-        row[1:3] for row in rows_of(quarantine_bad_lines(spark, data_dir))
-    ] == [(2, "field_count")]
+    rejected = rows_of(quarantine_bad_lines(spark, data_dir))
+    assert [row[1:3] for row in rejected] == [(2, "field_count")]
     assert [row[0] for row in rows_of(upsert_delivered_incidents(spark, data_dir))] == [2]
 
 
@@ -269,3 +268,30 @@ def test_a_delivery_is_reconciled_as_sets_of_rows(any_spark, data_folder):
             ("stations", None, 1, 1, "same", None),
         ],
     )
+
+
+def test_lines_are_validated_and_merged_by_their_files_headers(any_spark, data_folder, tmp_path):
+    time = "01/02/2020 01:00:00 AM"
+    narrow = ['Note,"AREA ",date occ,report_no', f'"a, b",07,{time},1', "cut,7", f"x,y,{time},2"]
+    wide = ["Report No,,DATE OCC,Vict Age,AREA,Area", f"3,,{time},30,5,6", f",,{time},30,5,6"]
+    files = {"incidents_old.csv": narrow, "incidents_new.csv": [*wide, "4" + "," * 100_000]}
+    options = {"source_dir": write_files(tmp_path / "delivery", files), "by_header": True}
+    checked = str(tmp_path / "checked")
+
+    rejected = quarantine_bad_lines(any_spark, "unused", out_dir=checked, **options)
+    assert_same_rows(
+        rejected.select("line_no", "reason"),
+        [(3, "field_count"), (4, "bad_number"), (3, "missing_report_no"), (4, "field_count")],
+    )
+    accepted = any_spark.read.parquet(f"{checked}/accepted")
+    assert_same_rows(
+        accepted.select("report_no", "date_occ", "area", "victim_age"),
+        [(1, time, 7, None), (3, time, None, 30)],
+    )
+
+    stored = data_folder(incidents_old=[incident(1), incident(9, area=4)])
+    merged = upsert_delivered_incidents(any_spark, stored, **options)
+    assert_same_rows(
+        merged.select("report_no", "area", "outcome"),
+        [(1, 7, "replaced"), (2, None, "inserted"), (3, None, "inserted"), (9, 4, "kept")],
+    )
