@@ -48,9 +48,8 @@ def check_similar_sets(matches, sets, threshold=0.6):
 
     for key, size, match, similarity in matches:
         assert key != match and size == len(sets[key])
-        assert similarity == len(sets[key] & sets[match]) / len(
-            sets[key] | sets[match]
-        ) >= threshold
+        assert similarity == len(sets[key] & sets[match]) / len(sets[key] | sets[match])
+        assert similarity >= threshold
     found = {match[0] for match in matches}
     assert len(found) == len(matches)
     assert found and found == {key for key in sets if best[key] >= threshold}

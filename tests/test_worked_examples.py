@@ -28,9 +28,8 @@ def check(spark, job, data_dir, expected):
 
 
 def test_league_table_and_rates_by_year(spark, data_folder):
-    rows = cases(2020, 3, CLOSED, OPEN) + cases(
-        2020, 2, None, CLOSED, OPEN, OPEN
-    ) + cases(2020, 10, OPEN)
+    rows = cases(2020, 3, CLOSED, OPEN) + cases(2020, 2, None, CLOSED, OPEN, OPEN)
+    rows += cases(2020, 10, OPEN)
     rows += cases(2020, None, CLOSED, OPEN) + cases(None, 3, CLOSED) + cases(2021, 3, "unk")
     data_dir = data_folder(incidents_old=rows)
     table = [
@@ -57,9 +56,8 @@ def test_the_cube_tells_totals_from_nulls(spark, data_folder):
 
 
 def test_a_rate_changes_only_against_the_year_just_before(spark, data_folder):
-    rows = cases(2016, 1, CLOSED) + cases(
-        2017, 1, CLOSED, OPEN, OPEN, OPEN
-    ) + cases(2019, 1, CLOSED)
+    rows = cases(2016, 1, CLOSED) + cases(2017, 1, CLOSED, OPEN, OPEN, OPEN)
+    rows += cases(2019, 1, CLOSED)
     expected = [
         (1, 2016, 1, 100.0, None, 100.0),
         (1, 2017, 4, 25.0, -75.0, 40.0),
@@ -207,9 +205,8 @@ def test_every_piece_of_a_list_is_described_by_the_last_matching_line(spark, dat
 
 
 def test_top_codes_keep_ties_and_share_among_all_rows(spark, data_folder):
-    rows = coded(
-        "A A B C D E", "A B C D", "A B", None, crime_desc="T"
-    ) + coded("E", crime_desc=None)
+    rows = coded("A A B C D E", "A B C D", "A B", None, crime_desc="T")
+    rows += coded("E", crime_desc=None)
     data_dir = data_folder(incidents_old=rows, mo_lines=[(1, "A first"), (2, "A")])
     expected = [("T", "A", "first", 3, 0.75, 1), ("T", "B", "Unknown", 3, 0.75, 1)]
     expected += [("T", code, "Unknown", 2, 0.5, 3) for code in "CD"]
