@@ -8,7 +8,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -21,6 +21,9 @@ from blotter.sources.storage import materialize, release
 
 _DESCRIPTION = "size bigint, digest binary, bands array<bigint>"
 
+_TILE_DOCS = 256
+_CROWD_DOCS = 4096
+
 
 def near_duplicates(
     docs: DataFrame,
@@ -28,8 +31,8 @@ def near_duplicates(
     *,
     id_col: str = "doc_id",
     text_col: str = "text",
-    tile_docs: int = 256,
-    crowd_docs: int = 4096,
+    tile_docs: int = _TILE_DOCS,
+    crowd_docs: int = _CROWD_DOCS,
 ) -> DataFrame:
     """Group documents that are linked by chains of near duplicates.
 
@@ -39,28 +42,12 @@ def near_duplicates(
 
     A null, empty or blank text has no shingles, links with nothing and is kept, and so is a row
     without an id. Long texts are read whole. All occurrences of a repeated row get the same
-    result. Other columns are ignored, and an empty table gives no rows.
+    result, while different texts under one id are each judged alone. Other columns are ignored,
+    and an empty table gives no rows.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    sketches = materialize(map_column(texts, "text", partial(_describe, similarity), _DESCRIPTION))
-    originals = materialize(
-        sketches.where("size > 0 AND id IS NOT NULL")
-        .groupBy("digest", "size", "bands")
-        .agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    )
-    components = LinkSearch(similarity, tile_docs, crowd_docs).components(originals, texts)
-    groups = materialize(
-        originals.join(components.withColumnRenamed("node", "id"), "id", "left")
-        .where("copies > 1 OR component IS NOT NULL")
-        .select("digest", F.coalesce("component", "id").alias("component"))
-    )
-    release(originals)
-    component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return join_lookup(sketches.drop("bands"), groups, ["digest"], "left").select(
-        F.col("id").alias(id_col),
-        F.col("size").alias("n_shingles"),
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("id")).alias("kept"),
+    search = LinkSearch(similarity, tile_docs, crowd_docs)
+    return _verdicts(docs, id_col, text_col, similarity, search).select(
+        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), "component_id", "kept"
     )
 
 
@@ -71,19 +58,87 @@ def drop_near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Keep, with all its columns, the document with the lowest id of each group, and only once."""
-    verdicts = near_duplicates(docs, similarity, id_col=id_col, text_col=text_col)
+    """Keep, with all its columns, one row of each group that `near_duplicates` finds.
+
+    It is the row with the lowest id. If several of the group have that id, a hash of their texts
+    decides.
+    """
+    search = LinkSearch(similarity, _TILE_DOCS, _CROWD_DOCS)
+    verdicts = _verdicts(docs, id_col, text_col, similarity, search)
     flagged = materialize(
-        verdicts.groupBy(id_col)
-        .agg(F.min("kept").alias("kept"), F.count("*").alias("rows"))
-        .where("NOT kept OR rows > 1")
+        verdicts.groupBy("id")
+        .agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
+        .where("id IS NOT NULL AND (NOT kept OR rows > 1)")
+    )
+    unique = join_lookup(docs, flagged.select("id").toDF(id_col), [id_col], "anti")
+    repeated = flagged.where("kept").select("id")
+    if repeated.isEmpty():
+        return unique.to(docs.schema)
+
+    # Longer than any of the documents' own column names.
+    variant = f"{'_' * max(map(len, docs.columns))}variant"
+    winners = materialize(
+        join_lookup(verdicts.where("kept"), repeated, ["id"], "semi")
+        .groupBy("id", "label")
+        .agg(F.min("variant"))
+        .drop("label")
+        .toDF(id_col, variant)
+    )
+    named = docs.withColumn(variant, _variant(id_col, text_col))
+    once = join_lookup(named, winners, winners.columns, "semi").dropDuplicates(winners.columns)
+    return unique.unionByName(once.drop(variant)).to(docs.schema)
+
+
+def _variant(id_col: str, text_col: str) -> Column:
+    """A number that tells the texts under one id apart."""
+    return F.xxhash64(F.col(id_col).cast("bigint"), text_col)
+
+
+def _verdicts(
+    docs: DataFrame, id_col: str, text_col: str, similarity: Similarity, search: LinkSearch
+) -> DataFrame:
+    """Per row: `id`, `variant`, `size`, its group's `label`, `component_id` and `kept`."""
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    texts = texts.withColumn("variant", _variant("id", "text"))
+    sketches = materialize(map_column(texts, "text", partial(_describe, similarity), _DESCRIPTION))
+    groups = _groups(sketches.where("id IS NOT NULL"), texts, search)
+    component = F.when(F.col("id").isNotNull(), F.coalesce("first_id", "id"))
+    return join_lookup(sketches.drop("bands"), groups, ["digest"], "left").select(
+        *("id", "variant", "size"),
+        F.coalesce("label", "variant").alias("label"),
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("id")).alias("kept"),
+    )
+
+
+def _groups(sketches: DataFrame, texts: DataFrame, search: LinkSearch) -> DataFrame:
+    """For each `digest` with copies or links, its group's `label` and `first_id`."""
+    ambiguous = materialize(
+        sketches.groupBy("id")
+        .agg((F.min("variant") < F.max("variant")).alias("ambiguous"))
+        .where("ambiguous")
+    )
+    # A text is known to the search by its id, unless that stands for other texts as well.
+    node = F.col("id")
+    if not ambiguous.isEmpty():
+        sketches = join_lookup(sketches, ambiguous, ["id"], "left")
+        texts = join_lookup(texts, ambiguous, ["id"], "left")
+        node = F.when(F.col("ambiguous"), F.col("variant")).otherwise(node)
+    originals = materialize(
+        sketches.where("size > 0")
+        .groupBy("digest", "size", "bands")
+        .agg(F.min(node).alias("id"), F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    )
+    components = search.components(originals, texts.select(node.alias("id"), "text"))
+    labelled = materialize(
+        originals.join(components.withColumnRenamed("node", "id"), "id", "left")
+        .where("copies > 1 OR component IS NOT NULL")
+        .select("digest", F.coalesce("component", "id").alias("label"), "first_id")
     )
-    unique = join_lookup(docs, flagged.select(id_col), [id_col], "anti")
-    repeated = flagged.where("kept").select(id_col)
-    if not repeated.isEmpty():
-        once = join_lookup(docs, repeated, [id_col], "semi").dropDuplicates([id_col, text_col])
-        unique = unique.unionByName(once)
-    return unique.to(docs.schema)
+    firsts = materialize(labelled.groupBy("label").agg(F.min("first_id").alias("first_id")))
+    groups = materialize(join_lookup(labelled.drop("first_id"), firsts, ["label"]))
+    release(ambiguous, originals, labelled, firsts)
+    return groups
 
 
 def _describe(similarity: Similarity, texts: pa.Array) -> list:

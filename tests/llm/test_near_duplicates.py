@@ -89,3 +89,12 @@ def test_sketches_merge_and_estimate_similarity(left_only, both, right_only):
     joint = JointLikelihood(of_left[None], of_right[None], len(left), len(right))
     assert joint.estimate[0] == pytest.approx(both / len(union), abs=0.025)
     assert joint.may_reach(0.75, 1e-5)[0] == (both / len(union) >= 0.75)
+
+
+def test_a_text_is_not_lost_for_sharing_its_id_with_a_copy(any_spark):
+    first, second, third = (" ".join(words(50, seed)) for seed in range(3))
+    rows = [(3, first), (5, first), (5, second), (7, second), (8, first + " more"), (8, third)]
+    rows += [(8, None), (9, "Two words"), (9, "two  words")]
+    kept = drop_near_duplicates(any_spark.createDataFrame(rows, DOCUMENTS))
+    assert_same_rows(kept.where("doc_id < 9"), [(3, first), (5, second), (8, third), (8, None)])
+    assert kept.where("doc_id = 9").count() == 1
