@@ -40,19 +40,22 @@ def mix_to_weights(
     `weights` names one or more columns, such as source and language, with weights for their
     values; a value that is left out weighs nothing. Each column's values share `budget` times the
     corpus's size. A target stops at `max_copies` times its group's size, and the excess is shared
-    again by weight. Raises ValueError if the targets of several columns contradict each other.
+    again by weight. Raises ValueError if the targets of several columns contradict each other, or
+    if a column has more than 100,000 values.
 
     Adds `rate` and `copies`, and per column `<column>_size` and `<column>_target`, replacing
-    columns of those names. Copies are the rate rounded up or down, by a hash of the id and `seed`,
-    so that each group's tokens come within about a document or a 4096th of its size of the target.
+    columns of those names. Copies are the rate rounded up or down, by a hash of the id, the size
+    and `seed`, so that each group's tokens come within about a document or a 4096th of its size of
+    the target.
 
     Null is a value like any other and sorts last. A document whose size is null or not positive
-    gets no copy. Repeated rows each count and are treated alike. An empty table gives no rows.
+    gets no copy. Rows with the same id and size, repeated ones among them, each count and are
+    treated alike. An empty table gives no rows.
     """
     ship_package(docs.sparkSession)
     size = F.greatest(F.col(size_col).cast("bigint"), F.lit(0))
     stratum = F.struct(F.struct(*weights).alias("cell"), F.length(F.bin(size)).alias("size_class"))
-    bucket = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(_BUCKETS))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), id_col, size), F.lit(_BUCKETS))
     by_lot = docs.groupBy(stratum.alias("stratum"), bucket.alias("bucket"))
     lots = materialize(by_lot.agg(F.sum(size).alias("tokens")))
     rates = _balanced_rates(lots, weights, max_copies, budget)

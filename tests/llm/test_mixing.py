@@ -29,18 +29,16 @@ def test_excess_is_shared_again_until_no_limit_is_passed():
 
 
 def test_sources_come_close_to_their_targets_on_any_partitioning(any_spark, corpus):
-    docs, weights = any_spark.createDataFrame(corpus, SIZED), {
-        "web": 2, "books": 2, "code": 3, None: 1
-    }
+    docs = any_spark.createDataFrame(corpus, SIZED)
+    weights = {"web": 2, "books": 2, "code": 3, None: 1}
     mixed = mix_to_weights(docs, {"source": weights})
     total, code = sum(row[3] for row in corpus), sum(row[3] for row in corpus if row[1] == "code")
     for source, target, expected, taken in totals(mixed, "source"):
         assert target == pytest.approx(
             3 * code if source == "code" else (total - 3 * code) * weights[source] / 5
         )
-        assert expected == pytest.approx(target, rel=1e-8) and taken == pytest.approx(
-            target, rel=1e-3
-        )
+        assert expected == pytest.approx(target, rel=1e-8)
+        assert taken == pytest.approx(target, rel=1e-3)
     assert mixed.where("copies NOT IN (floor(rate), ceil(rate)) OR copies > 3").count() == 0
     assert_same_rows(mix_to_weights(docs.repartition(5), {"source": weights}), rows_of(mixed))
 
@@ -77,3 +75,14 @@ def test_odd_rows_and_a_rate_just_under_the_cap(spark):
     assert_same_rows(mixed.select("doc_id", "rate", "copies"), expected)
     assert rows_of(repeat_rows(mixed.select("source", "copies"))) == [("a",)] * 6
     assert mix_to_weights(docs.limit(0), {"source": {}}).count() == 0
+
+
+def test_documents_that_share_an_id_or_have_none_are_not_rounded_as_one(spark, corpus):
+    rows = [((None, 7, doc_id)[doc_id % 3], *rest) for doc_id, *rest in corpus]
+    weights = {"source": {"web": 3, "books": 2, None: 1}}
+    mixed = mix_to_weights(spark.createDataFrame(rows, SIZED), weights)
+    for _, target, _, taken in totals(mixed, "source"):
+        assert taken == pytest.approx(target, rel=1e-3)
+    by_id = mixed.where("source = 'web'").groupBy(F.col("doc_id") == 7)
+    for _, copies, rate in rows_of(by_id.agg(F.avg("copies"), F.avg("rate"))):
+        assert copies == pytest.approx(rate, abs=0.1)
