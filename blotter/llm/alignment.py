@@ -9,9 +9,8 @@ def common_positions(own: Sequence[int], other: Sequence[int]) -> list[int]:
     """The ascending positions in `own` of one longest subsequence that `other` has too."""
     both = set(own).intersection(other)
     positions = [position for position, item in enumerate(own) if item in both]
-    left, right = [own[position] for position in positions], [
-        item for item in other if item in both
-    ]
+    left = [own[position] for position in positions]
+    right = [item for item in other if item in both]
     if left == right:
         return positions
     return [positions[index] for index in _align(np.array(left), np.array(right), 0)]

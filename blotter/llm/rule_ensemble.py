@@ -158,9 +158,8 @@ def _best_split(
         )
         if gains.max() > best_gain:
             cut = cuts[gains.argmax()]
-            best, best_gain = Condition(
-                name, True, float(values[cut : cut + 2].mean())
-            ), gains.max()
+            threshold = float(values[cut : cut + 2].mean())
+            best, best_gain = Condition(name, True, threshold), gains.max()
     return best
 
 

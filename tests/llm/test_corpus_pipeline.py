@@ -47,9 +47,8 @@ def test_each_stages_decisions_take_effect(spark, out_dir):
     taken = Counter()
     for source, text in rows_of(mixed.select("source", "text")):
         taken[source] += len(text.split())
-    assert [
-        taken[s] / taken.total() for s in ("a", "b", None)
-    ] == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.01)
+    shares = [taken[source] / taken.total() for source in ("a", "b", None)]
+    assert shares == pytest.approx([1 / 6, 2 / 6, 3 / 6], abs=0.01)
     assert_same_rows(
         decode_pieces(encoded, tokenizer_path(PIECE_MODEL)).select(docs.columns), rows_of(mixed)
     )

@@ -20,9 +20,8 @@ def divs(*lines):
 
 
 def texts_of(spark, pages, **options):
-    return extract_main_text(
-        spark.createDataFrame(pages, PAGES), **options
-    ).select("page_id", "text")
+    table = spark.createDataFrame(pages, PAGES)
+    return extract_main_text(table, **options).select("page_id", "text")
 
 
 @given(sequences, sequences)
@@ -31,9 +30,9 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     def longest(a, b):
         if not (a and b):
             return 0
-        return longest(a - 1, b - 1) + 1 if own[a - 1] == other[b - 1] else max(
-            longest(a - 1, b), longest(a, b - 1)
-        )
+        if own[a - 1] == other[b - 1]:
+            return longest(a - 1, b - 1) + 1
+        return max(longest(a - 1, b), longest(a, b - 1))
 
     positions, rest = common_positions(own, other), iter(other)
     assert positions == sorted(set(positions)) and all(own[at] in rest for at in positions)

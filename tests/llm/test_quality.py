@@ -45,9 +45,8 @@ def test_the_lasso_finds_a_planted_conjunction_despite_noise(spark):
         statistics, (truth ^ (random.random(6000) < 0.05)).astype(int), penalty=5e-3
     )
     assert len(model.weighted_rules) <= 12
-    assert {
-        (part.statistic, part.above) for part in model.weighted_rules[0][1]
-    } >= {("a", True), ("c", False)}
+    _, strongest = model.weighted_rules[0]
+    assert {(part.statistic, part.above) for part in strongest} >= {("a", True), ("c", False)}
     assert RuleEnsemble.from_json(model.to_json()) == model
     points = spark.createDataFrame(
         [(a, 0.5, c, 0.5, 0.5) for a in (0.2, 0.6) for c in (0.5, 0.9)], list("abcde")
