@@ -56,8 +56,8 @@ def embedding_duplicates(
 
     A vector that is null, empty or zero, has a null or non-finite component, or has no id links
     with nothing and is kept. Shorter vectors are read as ending in zeros. Identical vectors,
-    repeated rows among them, link with each other and are compared only once. Other columns are
-    ignored, and an empty table gives no rows.
+    repeated rows among them, link with each other and are compared only once. Different vectors
+    under one id are each judged alone. Other columns are ignored; an empty table gives no rows.
     """
     rows = vectors.select(
         F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector")
@@ -69,23 +69,16 @@ def embedding_duplicates(
         rows.dropna(subset="digest")
         .groupBy("digest")
         .agg(
-            F.min("id").alias("node"),
+            F.min("id").alias("first_id"),
             F.count("*").alias("copies"),
             F.first("vector").alias("vector"),
         )
     )
 
-    found = materialize(_join_in_grid_order(distinct, min_cosine, grid_dimensions, run_vectors))
-    components = connected_components(found.select("node", "root"))
-    classes = materialize(
-        distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-        .join(components, "node", "left")
-        .select(
-            "digest",
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
-            F.coalesce("component", "node").alias("component"),
-        )
-    )
+    epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
+    sequence = _in_grid_order(distinct, epsilon, grid_dimensions)
+    found = materialize(_join_sequence(sequence, min_cosine, epsilon, run_vectors))
+    classes = _linked_classes(sequence, found)
     release(distinct, found)
     component = F.coalesce("component", "id")
     return join_lookup(rows.drop("vector"), classes, ["digest"], "left").select(
@@ -96,11 +89,8 @@ def embedding_duplicates(
     )
 
 
-def _join_in_grid_order(
-    distinct: DataFrame, min_cosine: float, dimensions: int, run_vectors: int
-) -> DataFrame:
-    """Per task and linked vector: `node`, its `links` there and the lowest node it reaches."""
-    epsilon = math.sqrt(2 - 2 * min_cosine) + _SLACK
+def _in_grid_order(distinct: DataFrame, epsilon: float, dimensions: int) -> DataFrame:
+    """Add each vector's `point` on the principal axes and its `position` in the order of cells."""
     centre, axes = _principal_axes(distinct.select("vector"), dimensions)
 
     def project(vectors: pa.Array) -> list[pa.Array]:
@@ -108,24 +98,48 @@ def _join_in_grid_order(
         return [as_lists(points.ravel(), np.arange(len(points) + 1) * axes.shape[1])]
 
     located = map_column(
-        distinct.select("node", "copies", "vector", F.col("vector").alias("point")),
-        "point",
-        project,
-        "point array<double>",
+        distinct.withColumn("point", F.col("vector")), "point", project, "point array<double>"
     ).withColumn("cell", F.transform("point", lambda x: F.floor(x / epsilon)))
-    runs = number_rows(located, ["cell", "point", "node"], "position").drop("cell")
-    runs = runs.withColumn("run", F.floor((F.col("position") - 1) / run_vectors))
+    return number_rows(located, ["cell", "point", "first_id"], "position").drop("cell")
+
 
-    tiles = close_runs(runs, axes.shape[1], epsilon)
+def _join_sequence(
+    sequence: DataFrame, min_cosine: float, epsilon: float, run_vectors: int
+) -> DataFrame:
+    """Per task and linked vector: `position`, its `links` there and the first that it reaches."""
+    run = F.floor((F.col("position") - 1) / run_vectors)
+    runs = sequence.select("position", "copies", "vector", "point", run.alias("run"))
+    (dimensions,) = sequence.select(F.size("point")).first() or (1,)
+    tiles = close_runs(runs, dimensions, epsilon)
     needed = tiles.withColumn("run", F.explode(F.array_distinct(F.array("first", "second"))))
     return (
         runs.join(needed, "run")
         .repartition(max(tiles.count(), 1), "first", "second")
         .groupBy("first", "second")
         .applyInArrow(
-            per_group(_join_runs, min_cosine, epsilon), "node bigint, links bigint, root bigint"
+            per_group(_join_runs, min_cosine, epsilon), "position bigint, links bigint, root bigint"
+        )
+    )
+
+
+def _linked_classes(sequence: DataFrame, found: DataFrame) -> DataFrame:
+    """For each `digest` that links with another row, its `links` and its `component`."""
+    labels = connected_components(found.select("position", "root")).toDF("position", "label")
+    counts = found.groupBy("position").agg(F.sum("links").alias("links"))
+    linked = materialize(
+        sequence.join(counts, "position", "left")
+        .join(labels, "position", "left")
+        .select(
+            *("digest", "first_id"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
+            F.coalesce("label", "position").alias("label"),
         )
+        .where("links > 0")
     )
+    firsts = materialize(linked.groupBy("label").agg(F.min("first_id").alias("component")))
+    classes = materialize(join_lookup(linked, firsts, ["label"]).drop("label", "first_id"))
+    release(linked, firsts)
+    return classes
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -200,15 +214,13 @@ def close_runs(runs: DataFrame, dimensions: int, epsilon: float) -> DataFrame:
 
 def _join_runs(min_cosine: float, epsilon: float, tile: pa.Table) -> pa.Table:
     tile = tile.sort_by("position")
-    run, nodes = tile["run"].to_numpy(), tile["node"].to_numpy()
+    run, positions = tile["run"].to_numpy(), tile["position"].to_numpy()
     border = int(np.searchsorted(run, run[0], "right"))
     first = range(border)
     join = _SequenceJoin(tile, min_cosine, epsilon)
     join.join(first, range(border, len(run)) or first)
-    linked = join.links > 0
-    return pa.table(
-        {"node": nodes[linked], "links": join.links[linked], "root": nodes[join.root[linked]]}
-    )
+    found = pa.table({"position": positions, "links": join.links, "root": positions[join.root]})
+    return found.filter(join.links > 0)
 
 
 class _SequenceJoin:

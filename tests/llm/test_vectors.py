@@ -55,6 +55,13 @@ def test_odd_vectors_link_as_documented(spark):
     assert embedding_duplicates(table.limit(0)).count() == 0
 
 
+def test_vectors_that_share_an_id_keep_their_own_links_and_groups(spark):
+    east = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (5, [1.0, 0.2])]
+    north = [(3, [0.0, 1.0]), (5, [0.1, 1.0])]
+    expected = [(n, 2, 1, n == 1) for n, _ in east] + [(n, 1, 3, n == 3) for n, _ in north]
+    assert_same_rows(embedding_duplicates(spark.createDataFrame(east + north, VECTORS)), expected)
+
+
 @pytest.mark.parametrize(
     ("width", "span", "shard_vectors"), [(2, 3, 100), (16, 60, 250), (3, 10**9, 999)]
 )
