@@ -9,25 +9,32 @@ it deletes paragraphs that two articles really share. So where the markup is exp
 last word: what it marks as furniture goes, and the paragraphs of a marked article stay.
 
 Only line hashes are sorted, in blocks of a fixed size, so a huge host costs no more than any other.
+Pages of a host with the same content are differenced once, and a page that lacks partners nearby
+looks in ever more blocks, up to the ends of its host.
 """
 
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from heapq import merge
+from itertools import count, islice
 from os.path import commonprefix
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from blotter.llm.alignment import common_positions
 from blotter.llm.batches import map_column, per_group
 from blotter.llm.html_lines import Role, page_lines
+from blotter.operators.columns import union_all
 from blotter.operators.joins import join_lookup
 from blotter.operators.ordered import number_rows
 from blotter.sources.storage import materialize, release
 
-# A page's partners are chosen among this many pages on either side of it.
-_REACH = 2
+# A page that still lacks partners looks this many times as far in the next pass.
+_WIDENING = 16
 
 # The host without user, "www." and port, and the path with its query.
 _URL = r"^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?(?i:www\.)?([^/?#:]*)(?::\d*)?([^#]*)"
@@ -48,7 +55,8 @@ def extract_main_text(
 
     The text has one line per block, with references decoded and white space collapsed. A line
     belongs to the template if each of the page's nearest `partners` has it too. A neighbour that
-    has all of the page's content is a copy and no partner.
+    has all of the page's content is a copy and no partner; the search goes on past any number of
+    them. Pages of a host with the same content count as one, which lies at the first of their URLs.
 
     Null or empty HTML gives an empty text, and a long page is read whole. A page without a URL, or
     alone on its host, is cleaned by its markup only. Pages with the same URL are neighbours in
@@ -57,7 +65,7 @@ def extract_main_text(
     pages = pages.select(id_col, url_col, html_col).toDF("id", "url", "html")
     pages = pages.withColumn(_KEY, F.struct("id", F.xxhash64("url", "html").alias("hash")))
     outlines = materialize(_outlines(pages))
-    template = materialize(_template_lines(outlines, partners, block_pages))
+    template = _template_lines(outlines, partners, block_pages)
     release(outlines)
 
     lines = map_column(pages, "html", _content_lines, "lines array<string>")
@@ -73,22 +81,27 @@ def extract_main_text(
 
 
 def _content_lines(markups: pa.Array) -> list[pa.Array]:
-    """Each page's lines, with null in the place of furniture."""
+    """Each page's lines without its furniture."""
     lines = [
-        [None if line.role == Role.FURNITURE else line.text for line in page_lines(markup)]
+        [line.text for line in page_lines(markup) if line.role != Role.FURNITURE]
         for markup in markups.to_pylist()
     ]
     return [pa.array(lines, pa.list_(pa.string()))]
 
 
 def _outlines(pages: DataFrame) -> DataFrame:
-    """Each page with a host as its address and the hash and role of every line."""
+    """Each page with a host as address, digest of content, and every line's hash, role and id."""
 
     def outline(markups: pa.Array) -> list[pa.Array]:
         pages = [page_lines(markup) for markup in markups.to_pylist()]
         hashes = [[xxh3_64_intdigest(line.text) >> 1 for line in lines] for lines in pages]
         roles = [bytes(line.role for line in lines) for lines in pages]
-        return [pa.array(hashes, pa.list_(pa.int64())), pa.array(roles, pa.binary())]
+        return [
+            pa.array(map(_content_digest, hashes, roles), pa.binary()),
+            pa.array(hashes, pa.list_(pa.int64())),
+            pa.array(roles, pa.binary()),
+            pa.array(map(_line_ids, hashes, roles), pa.list_(pa.int64())),
+        ]
 
     located = pages.select(
         _KEY,
@@ -96,53 +109,142 @@ def _outlines(pages: DataFrame) -> DataFrame:
         F.regexp_extract("url", _URL, 2).alias("path"),
         "html",
     ).where(F.col("host") != "")
-    return map_column(located, "html", outline, "hashes array<bigint>, roles binary")
+    schema = "digest binary, hashes array<bigint>, roles binary, line_ids array<bigint>"
+    return map_column(located, "html", outline, schema)
+
+
+def _content_digest(hashes: list[int], roles: bytes) -> bytes:
+    content = (b"%d:%d," % line for line in zip(hashes, roles) if line[1] != Role.FURNITURE)
+    return xxh3_128_digest(b"".join(content))
+
+
+def _line_ids(hashes: list[int], roles: bytes) -> list[int]:
+    """Ids on which copies agree whatever their furniture.
+
+    Content is numbered from 0. Furniture gets a negative hash of its text and its repetition.
+    """
+    numbers, repeats, ids = count(), Counter(), []
+    for line, role in zip(hashes, roles):
+        if role == Role.FURNITURE:
+            ids.append(~(line ^ repeats[line]))
+            repeats[line] += 1
+        else:
+            ids.append(next(numbers))
+    return ids
 
 
 def _template_lines(outlines: DataFrame, partners: int, block_pages: int) -> DataFrame:
-    """The numbers of the lines to delete, as `shared`, for each page that has any."""
-    ordered = number_rows(outlines, ["host", "path", _KEY], "position")
-    # Pages near the edge of a block are also lent to the next one.
-    lowest, highest = (F.floor((F.col("position") + d) / block_pages) for d in (-_REACH, _REACH))
-    schema = outlines.select(_KEY, F.array().cast("array<int>").alias("shared")).schema
+    """The ids of the lines to delete, as `shared`, for each page that has any."""
+    content = ["host", "digest"]
+    distinct = (
+        outlines.groupBy(*content)
+        .agg(F.min(F.struct("path", _KEY, "hashes", "roles")).alias("first"))
+        .select(*content, "first.*")
+    )
+    ordered = number_rows(distinct, ["host", "path", _KEY], "position").drop(_KEY)
+    seekers, reach, passes = ordered, partners, []
+    while True:
+        passes.append(materialize(_difference(seekers, ordered, partners, reach, block_pages)))
+        unsettled = passes[-1].where("shared IS NULL").select(*content)
+        if unsettled.isEmpty():
+            break
+        seekers = join_lookup(ordered, unsettled, content, "semi")
+        reach = max(reach * _WIDENING, block_pages)
+
+    found = materialize(union_all(*passes).where(F.size("shared") > 0))
+    template = materialize(
+        join_lookup(outlines.select(_KEY, *content, "line_ids"), found, content)
+        .select(_KEY, F.array_intersect("line_ids", "shared").alias("shared"))
+        .distinct()
+    )
+    release(found, *passes)
+    return template
+
+
+def _difference(
+    seekers: DataFrame, pages: DataFrame, partners: int, reach: int, block_pages: int
+) -> DataFrame:
+    """The lines that each seeker shares with its partners in the blocks within `reach` rows.
+
+    `shared` is null if one of its nearest partners could lie beyond those blocks.
+    """
+    lowest, own, highest = (
+        F.floor((F.col("position") + step) / block_pages) for step in (-reach, 0, reach)
+    )
+    edges = F.array(lowest * block_pages, (highest + 1) * block_pages - 1)
+    visits = seekers.select(
+        "*", edges.alias("edges"), F.explode(F.sequence(lowest, highest)).alias("block")
+    )
+    schema = "host string, digest binary, rank array<bigint>, common array<bigint>"
+    nearest = F.slice(F.sort_array(F.collect_list(F.struct("rank", "common"))), 1, partners)
+    in_all = F.aggregate("common", F.get("common", 0), F.array_intersect)
     return (
-        ordered.withColumn("block", F.explode(F.sequence(lowest, highest)))
-        .withColumn("is_lent", F.col("block") != F.floor(F.col("position") / block_pages))
+        visits.unionByName(pages.withColumn("block", own), allowMissingColumns=True)
         .groupBy("block")
-        .applyInArrow(per_group(_difference_block, partners), schema.simpleString())
-        .groupBy(_KEY)
-        .agg(F.max_by("shared", F.struct(F.size("shared"), "shared")).alias("shared"))
+        .applyInArrow(per_group(_difference_block, partners), schema)
+        .groupBy("host", "digest")
+        .agg(nearest["common"].alias("common"))
+        .select("host", "digest", in_all.alias("shared"))
     )
 
 
 class _Outline(NamedTuple):
+    """A block's own page, or a seeker with the first and last position it visits as `edges`."""
+
     host: str
+    digest: bytes
     path: str
+    position: int
     hashes: list[int]
     roles: bytes
-    is_lent: bool
+    edges: list[int] | None
+
+
+# Lower is nearer: by the length of the common start of the paths, then by rows, then by position.
+_Rank = tuple[int, int, int]
 
 
 def _difference_block(partners: int, block: pa.Table) -> pa.Table:
-    block = block.sort_by("position")
-    pages = [_Outline(**row) for row in block.select(_Outline._fields).to_pylist()]
-    steps = [sign * step for step in range(1, _REACH + 1) for sign in (-1, 1)]
-    shared = []
-    for at, page in enumerate(pages):
-        around = (pages[at + step] for step in steps if 0 <= at + step < len(pages))
-        neighbours = [other for other in around if other.host == page.host and not page.is_lent]
-        shared.append(_shared_lines(page, neighbours, partners))
-    result = pa.table({_KEY: block[_KEY], "shared": pa.array(shared, pa.list_(pa.int32()))})
-    return result.filter([bool(lines) for lines in shared])
-
-
-def _shared_lines(page: _Outline, neighbours: list[_Outline], partners: int) -> list[int]:
+    block = block.sort_by("position").select(_Outline._fields)
+    rows = [_Outline(**row) for row in block.to_pylist()]
+    pages = [row for row in rows if not row.edges]
+    found = [
+        {"host": seeker.host, "digest": seeker.digest, "rank": rank, "common": common}
+        for seeker in rows
+        if seeker.edges and pages
+        for rank, common in islice(_alignments(seeker, pages), partners)
+    ]
+    numbers = pa.list_(pa.int64())
+    fields = {"host": pa.string(), "digest": pa.binary(), "rank": numbers, "common": numbers}
+    return pa.Table.from_pylist(found, pa.schema(fields))
+
+
+def _alignments(page: _Outline, block: list[_Outline]) -> Iterator[tuple[_Rank, list[int] | None]]:
+    """The deletable lines in common with each partner, nearest first; None for the unvisited."""
     content = {n for n, role in enumerate(page.roles) if role != Role.FURNITURE}
-    alignments: list[set[int]] = []
-    for other in sorted(neighbours, key=lambda other: -len(commonprefix([page.path, other.path]))):
-        if len(alignments) == partners:
-            break
-        if not content <= (common := set(common_positions(page.hashes, other.hashes))):
-            alignments.append(common)
-    in_all = set.intersection(*alignments) if alignments else ()
-    return sorted(n for n in in_all if page.roles[n] != Role.PROSE)
+    if not content:
+        return
+    ids = _line_ids(page.hashes, page.roles)
+    at = page.position - block[0].position
+    sides = reversed(range(min(at, len(block)))), range(max(at + 1, 0), len(block))
+    for rank, other in merge(*(_ranked(page, (block[n] for n in side)) for side in sides)):
+        if other is None:
+            yield rank, None
+        elif not content.issubset(common := common_positions(page.hashes, other.hashes)):
+            yield rank, [ids[n] for n in common if page.roles[n] != Role.PROSE]
+
+
+def _ranked(page: _Outline, side: Iterable[_Outline]) -> Iterator[tuple[_Rank, _Outline | None]]:
+    """The host's pages on one side, and past an edge None, at the best rank a page there can have.
+
+    Paths are sorted, so ranks only grow on the way outwards.
+    """
+    for other in side:
+        if other.host != page.host:
+            return
+        prefix = len(commonprefix([page.path, other.path]))
+        rows = abs(other.position - page.position)
+        yield (-prefix, rows, other.position), other
+        if other.position in page.edges:
+            beyond = other.position + (1 if other.position > page.position else -1)
+            yield (-prefix, rows + 1, beyond), None

@@ -102,6 +102,39 @@ def test_shared_article_text_and_copied_pages_survive(spark):
     )
 
 
+def test_every_copy_in_a_run_longer_than_a_block_loses_its_template(any_spark):
+    def copy(number):
+        adverts = f"<aside>Advert {number}</aside>" * (number % 3)
+        return adverts + "<nav>Home</nav>" * (1 - number % 2) + divs("Menu", "Same", "Imprint")
+
+    pages = [(n, f"http://a.example/1?utm={n // 2}", copy(n)) for n in range(20)]
+    pages.append((20, "http://a.example/2", "<nav>Home</nav>" + divs("Menu", "Own", "Imprint")))
+    pages.append((21, "http://b.example/1", copy(0)))
+    found = extract_main_text(any_spark.createDataFrame(pages, PAGES), block_pages=7)
+    expected = [(n, "Same", 3 - n % 2) for n in range(20)]
+    assert_same_rows(
+        found.select("page_id", "text", "n_template_lines"),
+        [*expected, (20, "Own", 3), (21, "Menu\nSame\nImprint", 0)],
+    )
+
+
+@pytest.mark.parametrize("block_pages", [3, 1024])
+def test_partners_are_found_past_all_pages_that_hold_the_whole_content(spark, block_pages):
+    markups = [divs("Menu", "News", "Same", "Sport", f"Reply {n}") for n in range(81)]
+    markups[0], markups[80] = divs("Menu", "News", "First"), divs("Menu", "Sport", "Last")
+    markups[40] = divs("Menu", "News", "Same", "Sport")
+    pages = [(n, f"http://a.example/{n:02}", markup) for n, markup in enumerate(markups)]
+    found = texts_of(spark, pages, block_pages=block_pages)
+    assert_same_rows(found.where("page_id = 40"), [(40, "News\nSame\nSport")])
+
+
+def test_as_many_partners_count_as_are_asked_for(spark):
+    lines = [["Quote"] * (n < 5) + [f"Text {n}"] for n in range(6)]
+    pages = [(n, f"http://a.example/{n}", divs("Menu", *own)) for n, own in enumerate(lines)]
+    expected = [(n, "\n".join(own)) for n, own in enumerate(lines)]
+    assert_same_rows(texts_of(spark, pages, partners=5, block_pages=2), expected)
+
+
 def test_odd_pages_each_give_a_row(spark):
     long = [f"line {n} 🙂" for n in range(60_000)]
     pages = [
