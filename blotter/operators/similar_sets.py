@@ -5,8 +5,9 @@ lie near the start of both. Sets are filed under each code that could be the fir
 match, then within a file under each that could be the second, and so on: a prefix filter, repeated.
 
 A set stops seeking at its first match. In each file, seekers try the smallest set, which needs the
-fewest common codes. A file is divided further only while many of its sets are still seeking;
-otherwise those few are compared with its members.
+fewest common codes, and that set tries all the others. So a seeker has a match by the time a file
+names all that it shares with a similar set. A file is divided further only while many of its sets
+are still seeking; otherwise those few are compared with its members.
 """
 
 from fractions import Fraction
@@ -112,11 +113,17 @@ def _file_by_next_code(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
 
 def _matches(entries: DataFrame, threshold: Fraction) -> DataFrame:
-    """The best match that each seeker has in a settled file, or as the smallest set of another."""
+    """Each seeker's best match. An unsettled file gives only the pairs with its smallest set."""
     seekers = entries.where("seeking").select("file", "settled", "id", "size", "codes")
-    members = entries.select("file", "settled", F.struct("size", "id", "codes").alias("other"))
-    smallest = members.where("NOT settled").groupBy("file").agg(F.min("other").alias("other"))
-    pairs = join_lookup(seekers.where("NOT settled"), materialize(smallest), ["file"]).unionByName(
+    member = F.struct("size", "id", "codes", "seeking")
+    members = entries.select("file", "settled", member.alias("other"))
+    smallest = materialize(
+        members.where("NOT settled").groupBy("file").agg(F.min("other").alias("other"))
+    )
+    leaders = smallest.where("other.seeking").select("file", "other.*").drop("seeking")
+    to_smallest = join_lookup(seekers.where("NOT settled"), smallest, ["file"])
+    from_smallest = join_lookup(members.where("NOT settled"), leaders, ["file"])
+    pairs = to_smallest.unionByName(from_smallest).unionByName(
         join_lookup(
             use_all_cores(members.where("settled")), seekers.where("settled"), ["file", "settled"]
         )

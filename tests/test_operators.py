@@ -282,6 +282,14 @@ def test_crowds_of_sets_that_overlap_without_being_similar_are_divided(spark):
     check_similar_sets(similar_among(spark, sets, 0.85), sets, 0.85)
 
 
+@pytest.mark.parametrize("crowd", [48, 49])
+def test_the_smallest_set_of_a_crowd_is_matched_too(any_spark, crowd):
+    alike = [{f"rare{n}", *"abcd"} for n in range(crowd)]
+    unlike = [{*"df", f"u{n}", f"v{n}", f"w{n}"} for n in range(60)]
+    sets = dict(enumerate([set("zabcf"), *alike, *unlike]))
+    check_similar_sets(similar_among(any_spark, sets, 0.6), sets)
+
+
 def stored_in_one_file(spark, path, rows, key):
     spark.range(rows, numPartitions=1).select(
         key.alias("key"), F.xxhash64("id")
