@@ -2,7 +2,8 @@
 
 The first tier is a broadcast hash table with the token counts of frequent pre-tokens. What it
 lacks goes to the second, a cache in each worker in front of the tokenizer. Counting is one narrow
-pass: no pre-token is ever shuffled.
+pass. To fill the table, a pass before it tallies all documents where they lie, and only a bounded
+list of tallies leaves each partition.
 """
 
 from collections.abc import Iterator
@@ -23,7 +24,6 @@ _KEY_BYTES = 15
 _BYTE_MASKS = np.array([(1 << 8 * size) - 1 for size in range(9)], np.uint64)
 
 _PROBES = 2
-_TALLY_TASKS = 4
 
 
 def _keys(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,13 +89,12 @@ def count_tokens(
     *,
     text_col: str = "text",
     table_entries: int = 250_000,
-    sample_docs: int = 10_000,
 ) -> DataFrame:
     """Replace the text by `n_bytes`, its UTF-8 size, and `n_tokens`, as the tokenizer counts them.
 
     No special tokens are added; their strings within a text count as one token each. The broadcast
-    table holds at most `table_entries` pre-tokens, the most frequent in about `sample_docs` random
-    documents. Neither number can change a count, only the tier that answers.
+    table holds at most `table_entries` pre-tokens, the most frequent by tallies of that size over
+    every partition. That number cannot change a count, only the tier that answers.
 
     A null or empty text has no bytes and no tokens, and a long one is counted whole. Every row
     gives one row, repeated or not. Other columns are kept unless they have one of the new names.
@@ -103,8 +102,7 @@ def count_tokens(
     spark = docs.sparkSession
     tokenizer = SharedTokenizer(spark, tokenizer_file, CachedTokenizer)
     texts = docs.select(F.col(text_col))
-    sampled = texts.sample(min(1.0, sample_docs / max(texts.count(), 1)), seed=0)
-    table = spark.sparkContext.broadcast(_frequent_lengths(sampled, tokenizer, table_entries))
+    table = spark.sparkContext.broadcast(_frequent_lengths(texts, tokenizer, table_entries))
 
     def count(texts: pa.Array) -> list[np.ndarray]:
         segments = split_pretokens(texts)
@@ -126,7 +124,7 @@ def _most_used(tallies: pa.Table, entries: int) -> pa.Table:
 def _frequent_lengths(
     texts: DataFrame, tokenizer: SharedTokenizer[CachedTokenizer], entries: int
 ) -> LengthTable:
-    """A few tasks each tally and encode their commonest pre-tokens, and the lists are merged."""
+    """Every partition tallies its commonest pre-tokens; the commonest of all are encoded."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = pa.schema({"pretoken": pa.string(), "uses": pa.int64()}).empty_table()
@@ -135,12 +133,19 @@ def _frequent_lengths(
             counted = pretokens.filter(lengths_of(pretokens) <= _KEY_BYTES).value_counts()
             seen = pa.table(counted.flatten(), schema=best.schema)
             best = _most_used(pa.concat_tables([best, seen]), entries)
-        best = best.slice(0, entries // 2)
-        lengths = lengths_of(tokenizer.get().encode_each(best["pretoken"].to_pylist()))
-        yield from best.append_column("length", pa.array(lengths)).to_batches()
+        yield from best.to_batches()
+
+    def encode(pretokens: pa.Array) -> list[pa.Array | np.ndarray]:
+        return [pretokens, lengths_of(tokenizer.get().encode_each(pretokens.to_pylist()))]
 
     ship_package(texts.sparkSession)
-    schema = "pretoken string, uses bigint, length bigint"
-    tallies = texts.repartition(_TALLY_TASKS).mapInArrow(tally, schema)
-    best = _most_used(tallies.toArrow(), entries)
+    merged = (
+        texts.mapInArrow(tally, "pretoken string, uses bigint")
+        .groupBy("pretoken")
+        .agg(F.sum("uses").alias("uses"))
+        .orderBy(F.desc("uses"), "pretoken")
+        .limit(entries)
+    )
+    encoded = map_column(merged, "pretoken", encode, "pretoken string, length bigint")
+    best = encoded.toArrow().sort_by([("uses", "descending")])
     return LengthTable.build(best["pretoken"].to_pylist(), best["length"].to_numpy())

@@ -1,5 +1,6 @@
 import json
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -82,6 +83,15 @@ def test_counts_are_the_librarys_whatever_the_table_holds(spark, table_entries):
     assert_same_rows(counted, [(n, len(t.encode()), len(library.encode(t))) for n, t in texts])
 
 
+def test_the_table_is_filled_from_all_documents(spark):
+    docs = spark.range(0, 30_000, numPartitions=3).selectExpr("concat(' the w', id) AS text")
+    with patch.object(LengthTable, "build", wraps=LengthTable.build) as build:
+        count_tokens(docs, tokenizer_path("byte_bpe_50k.json"))
+    commonest, *others = build.call_args.args[0]
+    assert (commonest, len(others)) == (" the", 30_000)
+    assert set(others) == {f" w{number}" for number in range(30_000)}
+
+
 def test_other_columns_pass_through_and_clashing_ones_are_replaced(spark):
     schema = "`a.b` int, text string, N_TOKENS string, c0 array<int>"
     docs = spark.createDataFrame([(None, "two words", "stale", [1])], schema)
