@@ -19,6 +19,8 @@ from blotter.functions.boxes import (
     point_box,
 )
 from blotter.functions.geo import AXES, chord_of, haversine_km
+from blotter.operators.cells import home_cell, visit_cells
+from blotter.operators.columns import union_all
 from blotter.operators.joins import join_lookup, join_salted
 from blotter.sources.storage import materialize, release
 
@@ -31,7 +33,13 @@ _RESIDENT_COST = 10
 # A node with no more points than this is split straight into its positions.
 _FEW_POINTS = 8
 
-# A search for the nearest point starts with cubes of 400 km, and cuts each side in so many parts.
+_POSITION = ["lat", "lon"]
+
+# The nearest point is first sought within these radii, in cells of no more than so many points.
+_NEAR_RADII_KM = (0.02, 0.16)
+_MAX_CELL_POINTS = 512
+
+# A search of the whole globe starts with cubes of 400 km, and cuts each side in so many parts.
 _TOP_SIDE = 1 / 16
 _SPLIT = 8
 
@@ -107,13 +115,60 @@ def nearest_points(positions: DataFrame, points: DataFrame, tolerance_km: float)
     """Each distinct position with its nearest point and all at most `tolerance_km` farther away.
 
     Both have `lat` and `lon`; the result has the position's, the points' other columns and `km`.
+    Most positions are settled by the cells around them. Only those far from any point, or beside a
+    crowd of points, need a search of the whole globe.
+    """
+    pending, found = materialize(positions), []
+    for radius_km in _NEAR_RADII_KM:
+        found.append(materialize(_nearest_within(pending, points, radius_km, tolerance_km)))
+        earlier, pending = pending, materialize(pending.join(found[-1], _POSITION, "anti"))
+        release(earlier)
+        if pending.isEmpty():
+            return union_all(*found)
+    return union_all(*found, _nearest_anywhere(pending, points, tolerance_km))
+
+
+def _nearest_within(
+    positions: DataFrame, points: DataFrame, radius_km: float, tolerance_km: float
+) -> DataFrame:
+    """`nearest_points` for the positions that have a point in the radius and no crowd nearby."""
+    reach_km = 1.001 * (radius_km + tolerance_km)
+    reach, carried = chord_of(reach_km), points.drop(*_POSITION).columns
+    side = 3 * reach
+    visitors = visit_cells(positions, reach, side)
+    visited = materialize(visitors.select("cell").distinct())
+    # One point more than a cell may hold is enough to tell its visitors that it is crowded.
+    number = F.row_number().over(Window.partitionBy("cell").orderBy(*_POSITION))
+    residents = (
+        join_lookup(points.withColumn("cell", home_cell(side)), visited, ["cell"], "semi")
+        .withColumn("number", number)
+        .where(F.col("number") <= _MAX_CELL_POINTS + 1)
+        .withColumnsRenamed({"lat": "to_lat", "lon": "to_lon"})
+    )
+    is_crowded = F.col("number") > _MAX_CELL_POINTS
+    per_position = Window.partitionBy(_POSITION)
+    nearest_km = F.min("km").over(per_position)
+    is_settled = (nearest_km <= radius_km) & ~F.max(is_crowded).over(per_position)
+    return (
+        join_salted(visitors, residents.hint("merge"), ["cell"], cost=_RESIDENT_COST)
+        .withColumn("km", haversine_km(*map(F.col, (*_POSITION, "to_lat", "to_lon"))))
+        .where(is_crowded | (F.col("km") <= reach_km))
+        .withColumn("is_nearest", is_settled & (F.col("km") - nearest_km <= tolerance_km))
+        .where("is_nearest")
+        .select(*_POSITION, *carried, "km")
+    )
+
+
+def _nearest_anywhere(positions: DataFrame, points: DataFrame, tolerance_km: float) -> DataFrame:
+    """`nearest_points` for any positions, at a higher cost for each.
+
     The search descends from the whole globe through ever smaller nodes, and keeps for a position
     only those that could hold its nearest point. So neither a crowd nor a far outlier meets many.
     """
-    position, box = ["lat", "lon"], point_box(F.col("lat"), F.col("lon"))
+    position, box = _POSITION, point_box(F.col("lat"), F.col("lon"))
     root = F.struct(F.struct(*(F.lit(0.0).alias(axis) for axis in AXES)).alias("cube"))
     carried = points.drop(*position).columns
-    points = points.withColumns({"node": root, "box": box})
+    points = points.withColumn("node", root)
     wanted = materialize(positions.withColumns({"node": root, "points": F.lit(_FEW_POINTS + 1)}))
 
     per_position = Window.partitionBy(position)
@@ -125,10 +180,10 @@ def nearest_points(positions: DataFrame, points: DataFrame, tolerance_km: float)
     while True:
         nodes = materialize(wanted.select("node", "points").distinct())
         earlier = nodes, points, wanted
-        points = materialize(subdivide(points, nodes, side))
+        points = materialize(subdivide(points.withColumn("box", box), nodes, side).drop("box"))
         parts = points.groupBy("parent", "node").agg(
             F.count("*").alias("points"),
-            enclosing_box(F.col("box")).alias("other_box"),
+            enclosing_box(box).alias("other_box"),
             *(F.first(axis).alias(f"sample_{axis}") for axis in position),
         )
         wanted = materialize(

@@ -57,7 +57,9 @@ def reverse_geocode_incidents(
         donors = flagged.where(located & usable[column]).withColumnRenamed(column, "value")
         return materialize(vote_by_nearest(positions, donors, tolerance_km))
 
-    filled, findings = flagged, []
+    # Only the incidents that lack a value pass through the joins.
+    has_gap = located & ~(usable["area"] & usable["zip_code"])
+    filled, findings = flagged.where(has_gap), []
     for column, votes in zip(_COLUMNS, run_together(spark, [partial(vote, c) for c in _COLUMNS])):
         replacement = F.when(~usable[column], F.col("new_value"))
         filled = join_lookup(filled, votes.select(*_POSITION, "new_value"), _POSITION, "left")
@@ -72,5 +74,6 @@ def reverse_geocode_incidents(
                 *("new_value", "distance_km", F.zeroifnull("support_count").alias("support_count")),
             )
         )
-    write_parquet(filled.select(incidents.columns), f"{out_dir}/incidents")
+    stored = filled.unionByName(flagged.where(~has_gap)).select(incidents.columns)
+    write_parquet(stored, f"{out_dir}/incidents")
     return union_all(*findings)
