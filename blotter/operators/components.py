@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import join_lookup
+from blotter.operators.joins import join_in_loop
 from blotter.shipping import ship_package
 from blotter.sources.storage import materialize, release
 
@@ -29,7 +29,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A node that is linked only to itself is left out.
     """
-    ship_package(edges.sparkSession)
     ends = [F.col(column).cast("bigint") for column in edges.columns]
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = materialize(_flatten(links))
@@ -56,7 +55,7 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 
 def _link_to_grandparents(links: DataFrame) -> DataFrame:
     grandparents = _lowest_parents(links).withColumnRenamed("node", "parent")
-    return join_lookup(links, grandparents, ["parent"], "left").select(
+    return join_in_loop(links, grandparents, ["parent"], "left").select(
         "node", F.coalesce("lowest", "parent").alias("parent")
     )
 
@@ -64,7 +63,7 @@ def _link_to_grandparents(links: DataFrame) -> DataFrame:
 def _link_parents_together(links: DataFrame) -> DataFrame:
     moved = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
     return (
-        join_lookup(links, _lowest_parents(links), ["node"])
+        join_in_loop(links, _lowest_parents(links), ["node"])
         .select(moved.alias("node"), F.col("lowest").alias("parent"))
         .distinct()
     )
@@ -82,6 +81,13 @@ def _flatten(links: DataFrame) -> DataFrame:
 
     Linked nodes tend to have close numbers, so this settles most of the graph in the first pass.
     """
+    blocked = links.withColumn("block", F.shiftright("node", _BLOCK_BITS))
+    return thin_links(blocked.hint("rebalance", "block").drop("block"))
+
+
+def thin_links(links: DataFrame) -> DataFrame:
+    """Fewer links that connect the same nodes, found within each task and without a shuffle."""
+    ship_package(links.sparkSession)
 
     def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batched(batches, _BATCHES_AT_ONCE):
@@ -91,9 +97,5 @@ def _flatten(links: DataFrame) -> DataFrame:
             child = nodes != nodes[root]
             yield pa.record_batch({"node": nodes[child], "parent": nodes[root[child]]})
 
-    return (
-        links.withColumn("block", F.shiftright("node", _BLOCK_BITS))
-        .hint("rebalance", "block")
-        .drop("block")
-        .mapInArrow(flatten, "node bigint, parent bigint")
-    )
+    links = links.select(*(F.col(column).cast("bigint") for column in links.columns))
+    return links.mapInArrow(flatten, "node bigint, parent bigint")

@@ -50,6 +50,18 @@ def join_lookup(
     return join_salted(facts, lookup, keys, how)
 
 
+def join_in_loop(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like `join_lookup`, for a lookup that each pass of a loop derives from the facts.
+
+    Broadcasts are collected in one place and those of a loop add up, so only tiny ones are made.
+    """
+    if estimated_bytes(lookup) <= _TRIVIAL_BYTES:
+        return join_lookup(facts, lookup, keys, how)
+    return join_salted(facts, lookup.hint("merge"), keys, how)
+
+
 def join_salted(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", cost: int = 1
 ) -> DataFrame:

@@ -21,7 +21,7 @@ from blotter.functions.boxes import (
 from blotter.functions.geo import AXES, chord_of, haversine_km
 from blotter.operators.cells import home_cell, visit_cells
 from blotter.operators.columns import union_all
-from blotter.operators.joins import join_lookup, join_salted
+from blotter.operators.joins import join_in_loop, join_lookup, join_salted
 from blotter.sources.storage import materialize, release
 
 # With cells this many radii wide, a visitor reaches two or three of them on average.
@@ -105,7 +105,7 @@ def subdivide(points: DataFrame, nodes: DataFrame, side: float) -> DataFrame:
     box = F.col("box")
     cube = F.when(F.col("points") > _FEW_POINTS, cube_of(box, side)).otherwise(cube_of(box, None))
     return (
-        join_lookup(points, nodes, ["node"])
+        join_in_loop(points, nodes, ["node"])
         .withColumns({"parent": F.col("node"), "node": F.col("node").withField("cube", cube)})
         .drop("points")
     )

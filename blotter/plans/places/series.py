@@ -1,6 +1,7 @@
 """Likely crime series: chains of the same offence, close in place and time, with shared codes.
 
-A series needs only enough links to hold it together, so not all linked pairs are listed:
+A series needs only enough links to hold it together. Where few incidents meet, they are compared
+directly and each task thins out its links. In a crowd, not all linked pairs are listed:
 
 - Incidents with the same codes in one time slot and one small cube are all linked. They form a
   clique that goes by its lowest report number.
@@ -21,10 +22,11 @@ from blotter.functions.boxes import cube_of, enclosing_box, greatest_distance, p
 from blotter.functions.codes import code_set
 from blotter.functions.dates import HOUR, time_slot
 from blotter.functions.geo import AXES, chord_of
+from blotter.operators.close_events import pairs_and_crowds
 from blotter.operators.columns import union_all, with_required
-from blotter.operators.components import connected_components
+from blotter.operators.components import connected_components, thin_links
 from blotter.operators.itemsets import choose_next_code
-from blotter.operators.joins import join_lookup
+from blotter.operators.joins import join_in_loop, join_lookup
 from blotter.operators.proximity import CELL_RADII, in_reach, join_nearby_boxes, subdivide
 from blotter.plans.places.repeats import placed_events
 from blotter.settings import CROWDED_BLOCK
@@ -41,6 +43,20 @@ _SUMMARY = ("node", "leader", "points", "first_at", "last_at", "box")
 
 def series_links(events: DataFrame, radius_km: float, window: int, shared_codes: int) -> DataFrame:
     """Pairs of linked report numbers that connect exactly what all the links would connect."""
+    events = events.select("report_no", "crime_desc", "codes", "at", "lat", "lon")
+    events = materialize(events.where(F.size("codes") >= shared_codes))
+    is_link = (F.col("report_no") != F.col("other_report_no")) & (
+        F.size(F.array_intersect("codes", "other_codes")) >= shared_codes
+    )
+    pairs, crowds = pairs_and_crowds(events, ["crime_desc"], radius_km, window, is_link)
+    links = thin_links(pairs.select("report_no", "other_report_no"))
+    if crowds.isEmpty():
+        return links
+    return links.union(_crowd_links(crowds, radius_km, window, shared_codes))
+
+
+def _crowd_links(events: DataFrame, radius_km: float, window: int, shared_codes: int) -> DataFrame:
+    """`series_links` by way of cliques, however many of the events lie close together."""
     side = chord_of(radius_km) * CELL_RADII / _BLOCK_CUBES
     slot, cube = time_slot(F.col("at"), window), cube_of(F.col("box"), side)
     node = F.struct("crime_desc", "chosen", "codes", slot.alias("slot"), cube.alias("cube"))
@@ -66,7 +82,7 @@ def series_links(events: DataFrame, radius_km: float, window: int, shared_codes:
         leader = F.min("report_no").alias("leader")
         cliques = materialize(points.groupBy("node", "block").agg(leader, *_extent()))
         leaders = materialize(cliques.where("points > 1").select("node", "leader"))
-        links.append(join_lookup(points, leaders, ["node"]).select("report_no", "leader"))
+        links.append(join_in_loop(points, leaders, ["node"]).select("report_no", "leader"))
 
         crowded = materialize(
             cliques.groupBy("block").count().where(is_crowded & F.lit(missing > 0))
@@ -135,7 +151,7 @@ def _settle(
         linked = judged.where("doubt IS NULL").select(leaders)
         yield linked
         doubtful = judged.where("doubt IS NOT NULL").select(*leaders, "doubt.*")
-        undecided = materialize(join_lookup(doubtful, linked, leaders, "anti"))
+        undecided = materialize(join_in_loop(doubtful, linked, leaders, "anti"))
         if undecided.isEmpty():
             return
         ends = (
@@ -145,8 +161,8 @@ def _settle(
         points = materialize(subdivide(points.drop("leader"), union_all(*ends).distinct(), side))
         parts = materialize(points.groupBy("parent", "node", "leader").agg(*_extent()))
         pairs = undecided.selectExpr("node AS parent", "other_node AS other_parent")
-        pairs = join_lookup(
-            join_lookup(pairs, parts, ["parent"]), _as_other(parts), ["other_parent"]
+        pairs = join_in_loop(
+            join_in_loop(pairs, parts, ["parent"]), _as_other(parts), ["other_parent"]
         )
         pairs = pairs.where(in_reach(radius_km, _close_in_time(window)))
 

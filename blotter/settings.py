@@ -34,5 +34,8 @@ INLINE_SITES = Setting("spark.blotter.inlineSites", 64)
 # Most lines in one file of an unpacked delivery.
 LINES_PER_FILE = Setting("spark.blotter.linesPerFile", 500_000)
 
+# Events are compared pair by pair in a cell of the map and calendar that no more than these reach.
+PAIRED_CELL_EVENTS = Setting("spark.blotter.pairedCellEvents", 2048)
+
 # A block of the map with more cliques than this is divided by code before linking series.
 CROWDED_BLOCK = Setting("spark.blotter.crowdedBlock", 256)

@@ -17,6 +17,7 @@ LARGE_DATA_LIMITS = {
     settings.INLINE_CODES.key: "0",
     settings.INLINE_SITES.key: "0",
     settings.LINES_PER_FILE.key: "16",
+    settings.PAIRED_CELL_EVENTS.key: "4",
     settings.CROWDED_BLOCK.key: "2",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
