@@ -1,5 +1,7 @@
 """Near repeats: incidents that follow the same offence close by and soon after.
 
+Where few incidents meet, each is compared with its neighbours and its pairs are counted in place.
+
 In a crowd the number of such pairs grows with the square of its incidents, so they are not formed.
 The incidents of one week in one small cube are stacked in time order, with running totals. If a
 stack lies wholly within an incident's radius, a binary search gives the incident its share. Only
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 from blotter.functions.boxes import cube_of, enclosing_box, greatest_distance, point_box
 from blotter.functions.dates import HOUR, event_time, time_slot
 from blotter.functions.geo import chord_of
+from blotter.operators.close_events import pairs_and_crowds
 from blotter.operators.columns import union_all, with_required
 from blotter.operators.joins import join_lookup, measured
 from blotter.operators.proximity import in_reach, join_nearby_boxes, subdivide
@@ -44,11 +47,31 @@ def with_forerunners(events: DataFrame, radius_km: float, window: int) -> DataFr
 
     `earlier_reports` counts those reports and `last_report_no` is the latest, or lowest of these.
     """
-    events = materialize(
-        events.withColumns(
-            {"event_id": F.monotonically_increasing_id(), "slot": time_slot(F.col("at"), window)}
-        )
+    events = materialize(events.withColumn("event_id", F.monotonically_increasing_id()))
+    follows = (F.col("at") > F.col("other_at")) & (F.col("report_no") != F.col("other_report_no"))
+    pairs, crowds = pairs_and_crowds(events, ["crime_desc"], radius_km, window, follows)
+    counted = _count_pairs(pairs)
+    if not crowds.isEmpty():
+        counted = union_all(counted, _count_crowds(crowds, radius_km, window))
+    last_report_no = F.expr(_UNPACK).alias("last_report_no")
+    return counted.select("report_no", "at", "earlier_reports", last_report_no)
+
+
+def _count_pairs(pairs: DataFrame) -> DataFrame:
+    """Each paired event's `earlier_reports` and `latest`, found in the task that made its pairs."""
+    event = ["cell", "crime_desc", *_EVENT]
+    return (
+        pairs.groupBy(*event, F.col("other_report_no").alias("lowest"))
+        .agg(F.min(F.col("at") - F.col("other_at")).alias("age"))
+        .groupBy(event)
+        .agg(F.count("*").alias("earlier_reports"), F.min(F.expr(_PACK)).alias("latest"))
+        .drop("cell", "crime_desc")
     )
+
+
+def _count_crowds(events: DataFrame, radius_km: float, window: int) -> DataFrame:
+    """The same for the events that are `in_crowd`, from stacks of all the events."""
+    events = events.withColumn("slot", time_slot(F.col("at"), window))
     counted_once = F.when(F.col("owner").isNull(), F.col("reports")).otherwise(1)
     return (
         union_all(*_shares(events, radius_km, window))
@@ -56,7 +79,6 @@ def with_forerunners(events: DataFrame, radius_km: float, window: int) -> DataFr
         .agg(F.sum("reports").alias("reports"), F.min("latest").alias("latest"))
         .groupBy(_EVENT)
         .agg(F.sum(counted_once).alias("earlier_reports"), F.min("latest").alias("latest"))
-        .select("report_no", "at", "earlier_reports", F.expr(_UNPACK).alias("last_report_no"))
     )
 
 
@@ -70,7 +92,8 @@ def _shares(events: DataFrame, radius_km: float, window: int) -> Iterator[DataFr
         .select(F.lit(0).alias("parent"), node.alias("node"), "report_no", "at", "box")
     )
     stacks, longest = _stacks(points, window), window
-    meetings = _first_meetings(events.withColumn("box", box), stacks, radius_km, window)
+    seekers = events.where("in_crowd").withColumn("box", box)
+    meetings = _first_meetings(seekers, stacks, radius_km, window)
     while True:
         tallied = materialize(_tally(meetings, radius_km, window, longest))
         release(stacks)
