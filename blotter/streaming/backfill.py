@@ -32,6 +32,7 @@ from blotter.streaming.sinks import finish
 _MIN_BATCHES = 3
 
 _MAX_BYTES_PER_WAVE = 64 << 30
+_BYTES_PER_ORDERED_FILE = 16 << 20
 _BYTES_PER_STATE_PARTITION = 8 << 20
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
@@ -74,8 +75,13 @@ class Backfill:
         """
 
         def in_lots(rows: DataFrame) -> DataFrame:
-            rows = rows if order is None else rows.repartitionByRange(order, F.xxhash64(*columns))
-            return rows.withColumn("lot", F.monotonically_increasing_id() % _MIN_BATCHES)
+            if order is None:
+                return rows.withColumn("lot", F.monotonically_increasing_id() % _MIN_BATCHES)
+            # A range stays in one file. Dealt out to all lots, it would be part of every batch.
+            cores = self.spark.sparkContext.defaultParallelism
+            files = max(_MIN_BATCHES * cores, estimated_bytes(rows) // _BYTES_PER_ORDERED_FILE)
+            rows = rows.repartitionByRange(files, order, F.xxhash64(*columns))
+            return rows.withColumn("lot", F.spark_partition_id() % _MIN_BATCHES)
 
         folder, schema = self._land(tables, columns, in_lots)
         per_batch = files_per_batch(len(matching_paths(self.spark, f"{folder}/*/*/*.parquet")))

@@ -13,7 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from blotter.functions.cases import normal_address
 from blotter.functions.dates import HOUR, event_time, hours, time_slot
 from blotter.operators.columns import with_required
-from blotter.operators.joins import join_lookup
+from blotter.operators.joins import fits_broadcast, join_lookup
+from blotter.operators.skew import hot_key_spread
 from blotter.schemas import ERAS
 from blotter.sources.storage import cached
 from blotter.streaming.backfill import Backfill
@@ -36,35 +37,67 @@ def _episodes_by_period(spark: SparkSession, out_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{out_dir}/episodes", f"{columns}, period bigint", keys)
 
 
-def read_episodes(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The episodes that `start_address_episodes` keeps, the shortest ones too."""
-    stored = _episodes_by_period(spark, out_dir).read()
-    return stored.where(stored.period == period_of(stored.first_at)).drop("period")
+def read_episodes(spark: SparkSession, out_dir: str, min_reports: int = 0) -> DataFrame:
+    """The episodes that `start_address_episodes` keeps; by default the shortest ones too."""
+    table = _episodes_by_period(spark, out_dir)
+    # An episode never loses a report, so a row with too few replaces none that has enough.
+    matters = F.col("deleted") | (F.col("report_count") >= min_reports)
+    log = table.log().where(matters & (F.col("period") == period_of(F.col("first_at"))))
+    return table.latest(log).select(*_EPISODE, "last_at", "report_count")
+
+
+def _spans(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Stretches of time that each lie within one episode. A single sighting has its `report_no`.
+
+    A very busy address is summed up by calendar week, so that no one task gets all its sightings.
+    """
+
+    def spans(rows: DataFrame, start: str, end: str, is_stored: bool) -> DataFrame:
+        is_sighting = "report_no" in rows.columns
+        return rows.select(
+            "address",
+            F.col(start).alias("start"),
+            F.col(end).alias("end"),
+            F.lit(is_stored).alias("is_stored"),
+            F.lit(is_sighting).alias("is_sighting"),
+            "report_no" if is_sighting else F.lit(None).alias("report_no"),
+        )
+
+    addresses = arrived.select("address").distinct()
+    # Dropping the other addresses saves part of one shuffle, so it is not worth another.
+    if fits_broadcast(addresses):
+        stored = stored.join(F.broadcast(addresses), "address", "semi")
+    summaries = spans(stored, "first_at", "last_at", is_stored=True)
+    if (spread := hot_key_spread(arrived, ["address"])) is not None:
+        busy, arrived = arrived.where(spread > 1), arrived.where(spread <= 1)
+        weeks = busy.groupBy("address", _week("at")).agg(
+            F.min("at").alias("first_at"), F.max("at").alias("last_at")
+        )
+        summaries = summaries.union(spans(weeks, "first_at", "last_at", is_stored=False))
+    return spans(arrived, "at", "at", is_stored=False).union(summaries)
 
 
 def merge_episodes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The episodes that hold a new sighting, each with the starts of the ones it has `absorbed`.
 
-    An address brings at most two rows per calendar week to the window, however busy it is.
+    An episode that consists of single new sightings gets its `report_count`; otherwise it is null.
+    `stored` may hold outdated episodes, since each lies within the one that replaced it.
     """
-    new_spans = arrived.groupBy("address", _week("at").alias("week")).agg(
-        F.min("at").alias("start"), F.max("at").alias("end"), F.count("*").alias("arrivals")
-    )
-    old_spans = join_lookup(stored, arrived.select("address").distinct(), ["address"], "semi")
-    spans = new_spans.drop("week").union(old_spans.select(*_EPISODE, "last_at", F.lit(0)))
-    is_stored = F.col("arrivals") == 0
-    in_time = Window.partitionBy("address").orderBy("start", "arrivals")
+    is_stored = F.col("is_stored")
+    in_time = Window.partitionBy("address").orderBy("start")
     reached = F.max("end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     continues = F.col("start") <= reached + hours(_GAP_HOURS)
     absorbed = F.when(is_stored & (F.col("start") > F.col("first_at")), F.col("start"))
+    reports = F.when(F.bool_and("is_sighting"), F.size(F.collect_set("report_no")))
     return (
-        spans.withColumn("opens_at", F.when(continues, None).otherwise(F.col("start")))
+        _spans(stored, arrived)
+        .withColumn("opens_at", F.when(continues, None).otherwise(F.col("start")))
         .withColumn("first_at", F.max("opens_at").over(in_time))
         .groupBy(_EPISODE)
         .agg(
             F.max("end").alias("last_at"),
             F.bool_or(~is_stored).alias("is_touched"),
-            ((F.count("*") == 1) & (F.sum("arrivals") == 1)).alias("is_single"),
+            reports.cast("bigint").alias("report_count"),
             F.collect_set(absorbed).alias("absorbed"),
         )
         .where("is_touched")
@@ -73,9 +106,9 @@ def merge_episodes(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
 
 def weeks_to_recount(touched: DataFrame) -> DataFrame:
-    """One row per `week` of each touched episode that is more than a single sighting."""
+    """One row per `week` of each touched episode whose reports are not counted yet."""
     weeks = F.explode(F.sequence(_week("first_at"), _week("last_at")))
-    return touched.where(~F.col("is_single")).select(*_EPISODE, "last_at", weeks.alias("week"))
+    return touched.where("report_count IS NULL").select(*_EPISODE, "last_at", weeks.alias("week"))
 
 
 def episode_changes(touched: DataFrame, weeks: DataFrame, sightings: DataFrame) -> DataFrame:
@@ -85,9 +118,9 @@ def episode_changes(touched: DataFrame, weeks: DataFrame, sightings: DataFrame)
         .groupBy(*_EPISODE, "last_at")
         .agg(F.count_distinct("report_no").alias("report_count"), F.lit(False).alias("deleted"))
     )
-    singles = touched.where("is_single").select(*_EPISODE, "last_at", F.lit(1), F.lit(False))
+    fresh = touched.where("report_count IS NOT NULL").drop("absorbed").select("*", F.lit(False))
     absorbed = touched.select("address", F.explode("absorbed"), "last_at", F.lit(None), F.lit(True))
-    return counted.union(singles).union(absorbed)
+    return counted.union(fresh).union(absorbed)
 
 
 def start_address_episodes(
@@ -99,10 +132,10 @@ def start_address_episodes(
         spark = batch.sparkSession
         episodes = _episodes_by_period(spark, out_dir)
         log = GrowingTable(spark, f"{out_dir}/sightings", _SIGHTING_COLUMNS)
-        log.append(batch.distinct().withColumn("period", period_of(F.col("at"))), batch_id)
+        log.append(batch.withColumn("period", period_of(F.col("at"))), batch_id)
         arrived = log.added_by(batch_id)
         reach = (F.col("at") + hours(sign * _GAP_HOURS) for sign in (-1, 1))
-        nearby = episodes.read(batch_id, periods_between(arrived, *reach))
+        nearby = episodes.log(batch_id, periods_between(arrived, *reach)).where("NOT deleted")
         with (
             cached(merge_episodes(nearby, arrived)) as touched,
             cached(weeks_to_recount(touched)) as weeks,
@@ -127,4 +160,4 @@ def stream_address_episodes(
     period = period_of(event_time(F.col("date_occ")))
     incidents = backfill.replay(ERAS, "report_no", "date_occ", "address", order=period)
     backfill.run(start_address_episodes, incidents)
-    return read_episodes(spark, backfill.out_dir).where(F.col("report_count") >= min_reports)
+    return read_episodes(spark, backfill.out_dir, min_reports)

@@ -149,10 +149,18 @@ class KeyedTable(GrowingTable):
     def read(self, before: int | None = None, periods: Sequence[int] | None = None) -> DataFrame:
         return super().read(before, periods).drop("batch_id", "deleted")
 
+    def log(self, before: int | None = None, periods: Sequence[int] | None = None) -> DataFrame:
+        """Like `read` but without a shuffle, so with outdated rows and those marked `deleted`."""
+        snapshots, changes = self._snapshots.batch_ids(before), self._changes.batch_ids(before)
+        return super()._merge(snapshots, changes, periods)
+
     def _merge(
         self, snapshots: list[int], changes: list[int], periods: Sequence[int] | None = None
     ) -> DataFrame:
-        log = super()._merge(snapshots, changes, periods)
+        return self.latest(super()._merge(snapshots, changes, periods))
+
+    def latest(self, log: DataFrame) -> DataFrame:
+        """Of some logged rows, each key's last, unless that deleted it."""
         values = [column for column in log.columns if column not in self.keys]
         return (
             log.groupBy(self.keys)
