@@ -8,6 +8,9 @@ A set stops seeking at its first match. In each file, seekers try the smallest s
 fewest common codes, and that set tries all the others. So a seeker has a match by the time a file
 names all that it shares with a similar set. A file is divided further only while many of its sets
 are still seeking; otherwise those few are compared with its members.
+
+Each code flips one bit of its set's signature. Two signatures differ in no more bits than their
+sets do in codes, which rules out most pairs before their codes are looked at.
 """
 
 from fractions import Fraction
@@ -17,11 +20,15 @@ from pyspark.sql import functions as F
 
 from blotter.operators.columns import union_all, with_required
 from blotter.operators.joins import join_lookup
+from blotter.operators.ordered import number_rows
 from blotter.operators.skew import use_all_cores
 from blotter.sources.storage import materialize, release
 
 _FEW_SEEKERS = 48
 
+_SIGNATURE = ("low_bits", "high_bits")
+_SET = ("size", "id", "codes", *_SIGNATURE)
+
 # A code that this share of a file's seekers have does not divide them.
 _UNDIVIDED_SHARE = 0.9
 
@@ -62,11 +69,19 @@ def match_similar_sets(sets: DataFrame, threshold: Fraction, min_size: int) -> D
 
 
 def _rarest_first(sets: DataFrame) -> DataFrame:
+    """The sets with their signatures, and with each code replaced by its rank in rarity."""
     uses = sets.select("id", "size", "seeking", F.explode("codes").alias("code"))
+    ranks = number_rows(materialize(uses.groupBy("code").count()), ["count", "code"], "rank")
+    ranks = materialize(ranks.select("code", F.col("rank").cast("int")))
+    bit, word = F.expr("shiftleft(1L, rank % 64)"), F.expr("rank div 64") % len(_SIGNATURE)
+    signature = (
+        F.bit_xor(F.when(word == number, bit).otherwise(0)).alias(name)
+        for number, name in enumerate(_SIGNATURE)
+    )
     return materialize(
-        join_lookup(uses, materialize(uses.groupBy("code").count()), ["code"])
+        join_lookup(uses, ranks, ["code"])
         .groupBy("id", "size", "seeking")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "code")))["code"].alias("codes"))
+        .agg(F.sort_array(F.collect_list("rank")).alias("codes"), *signature)
     )
 
 
@@ -88,7 +103,7 @@ def _file_by_next_code(entries: DataFrame, threshold: Fraction) -> DataFrame:
         use_all_cores(entries.where(F.col("passed") <= last_choice))
         .withColumn("choice", F.explode(F.sequence("passed", last_choice)))
         .select(
-            *("id", "size", "codes", "seeking"),
+            *(*_SET, "seeking"),
             F.xxhash64("file", F.get("codes", "choice")).alias("file"),
             (F.col("common") + 1).alias("common"),
             (F.col("choice") + 1).alias("passed"),
@@ -114,11 +129,13 @@ def _file_by_next_code(entries: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _matches(entries: DataFrame, threshold: Fraction) -> DataFrame:
     """Each seeker's best match. An unsettled file gives only the pairs with its smallest set."""
-    seekers = entries.where("seeking").select("file", "settled", "id", "size", "codes")
-    member = F.struct("size", "id", "codes", "seeking")
+    seekers = entries.where("seeking").select("file", "settled", *_SET)
+    member = F.struct(*_SET, "seeking")
     members = entries.select("file", "settled", member.alias("other"))
     smallest = materialize(
-        members.where("NOT settled").groupBy("file").agg(F.min("other").alias("other"))
+        entries.where("NOT settled AND size = smallest_size")
+        .groupBy("file")
+        .agg(F.min(member).alias("other"))
     )
     leaders = smallest.where("other.seeking").select("file", "other.*").drop("seeking")
     to_smallest = join_lookup(seekers.where("NOT settled"), smallest, ["file"])
@@ -130,10 +147,11 @@ def _matches(entries: DataFrame, threshold: Fraction) -> DataFrame:
     )
     sizes = F.col("size"), F.col("other.size")
     comparable = F.least(*sizes) / F.greatest(*sizes) >= float(threshold)
+    differing = sum(F.bit_count(F.col(n).bitwiseXOR(F.col(f"other.{n}"))) for n in _SIGNATURE)
+    may_match = (sum(sizes) - differing) / (sum(sizes) + differing) >= float(threshold)
+    pairs = pairs.where(may_match & comparable & (F.col("id") != F.col("other.id")))
     shared = F.size(F.array_intersect("codes", "other.codes"))
-    similarity = F.when(
-        comparable & (F.col("id") != F.col("other.id")), shared / (sum(sizes) - shared)
-    )
+    similarity = shared / (sum(sizes) - shared)
     best = F.max(F.struct("similarity", F.col("other.id").alias("match_id")))
     return (
         with_required(pairs, similarity=similarity)

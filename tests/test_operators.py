@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from blotter.operators.code_lists import count_listed_codes
-from blotter.operators.columns import union_all
+from blotter.operators.columns import union_all, with_required
 from blotter.operators.components import connected_components
 from blotter.operators.itemsets import choose_next_code, frequent_sets
 from blotter.operators.joins import (
@@ -290,6 +290,23 @@ def test_the_smallest_set_of_a_crowd_is_matched_too(any_spark, crowd):
     check_similar_sets(similar_among(any_spark, sets, 0.6), sets)
 
 
+def test_the_codes_of_clearly_different_sets_are_not_compared(spark, monkeypatch):
+    def count_and_compare(pairs, **values):
+        compared.append(pairs.count())
+        return with_required(pairs, **values)
+
+    rng, codes, compared = random.Random(7), [f"{code:04}" for code in range(600)], []
+    lists = [rng.sample(codes, rng.choice([8, 8, 8, 40])) for _ in range(500)]
+    # These replace a quarter of a set's codes, which puts them exactly on the threshold.
+    for own in lists[:20]:
+        quarter = len(own) // 4
+        lists.append(own[quarter:] + rng.sample(sorted({*codes} - {*own}), quarter))
+    sets = dict(enumerate(map(set, lists)))
+    monkeypatch.setattr("blotter.operators.similar_sets.with_required", count_and_compare)
+    check_similar_sets(similar_among(spark, sets, 0.6), sets)
+    assert sum(compared) < len(sets)
+
+
 def stored_in_one_file(spark, path, rows, key):
     spark.range(rows, numPartitions=1).select(
         key.alias("key"), F.xxhash64("id")
