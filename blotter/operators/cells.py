@@ -1,25 +1,50 @@
-"""Filing rows with `lat` and `lon` under the cells of a grid of cubes around the unit sphere.
+"""Filing rows with `lat` and `lon` under the cells of a grid on the unit sphere.
+
+The sphere is cut into bands of latitude, and each band into as many cells as fit around it. So
+cells keep their size towards the poles, and a band's last cell borders its first at the date line.
 
 A cell goes by a hash, so it adds a single number to the rows that are shuffled.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geo import unit_vector
+# Added to the angle of a reach, so that rounding cannot hide a position on its rim. About 6 mm.
+_MARGIN = 1e-9
+
+
+def _cells_around(band: Column, side: float) -> Column:
+    """The number of cells in a band."""
+    return F.greatest(F.floor(math.tau * F.cos((band + 0.5) * side) / side), F.lit(1))
 
 
 def home_cell(side: float, *keys: Column | str) -> Column:
     """The cell that holds a row's position. Each combination of keys has a grid of its own."""
-    axes = unit_vector(F.col("lat"), F.col("lon"))
-    return F.xxhash64(*keys, *(F.floor(value / side) for value in axes.values()))
+    band = F.floor(F.radians("lat") / side)
+    around = _cells_around(band, side)
+    return F.xxhash64(*keys, band, F.pmod(F.floor(F.col("lon") / 360 * around), around))
 
 
 def visit_cells(rows: DataFrame, reach: float, side: float, *keys: Column | str) -> DataFrame:
     """Each row once for every `cell` that could hold a position within the chord `reach`."""
-    axes = unit_vector(F.col("lat"), F.col("lon"), "_")
-    rows = rows.withColumns(axes)
-    for axis in axes:
-        ends = (F.floor((F.col(axis) + step) / side) for step in (-reach, reach))
-        rows = rows.withColumn(axis, F.explode(F.sequence(*ends)))
-    return rows.withColumn("cell", F.xxhash64(*keys, *axes)).drop(*axes)
+    lat, angle = F.radians("lat"), 2 * math.asin(reach / 2) + _MARGIN
+    bands = F.sequence(*(F.floor((lat + step) / side) for step in (-angle, angle)))
+    around = _cells_around(F.col("_band"), side)
+    # How many degrees the reach extends to the east and west. Around a pole it meets all meridians.
+    sideways = F.degrees(F.asin(F.least(math.sin(angle) / F.cos(lat), F.lit(1.0))))
+    sideways = F.when(F.abs(lat) + angle < math.pi / 2, sideways).otherwise(180)
+    first, last = (
+        F.floor((F.col("lon") + sign * F.col("_sideways")) / 360 * F.col("_around"))
+        for sign in (-1, 1)
+    )
+    sectors = F.sequence(first, F.least(last, first + F.col("_around") - 1))
+    return (
+        rows.withColumn("_sideways", sideways)
+        .withColumn("_band", F.explode(bands))
+        .withColumn("_around", around)
+        .withColumn("_sector", F.explode(sectors))
+        .withColumn("cell", F.xxhash64(*keys, "_band", F.pmod("_sector", "_around")))
+        .drop("_sideways", "_band", "_around", "_sector")
+    )

@@ -2,54 +2,66 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import time_slot
-from blotter.functions.geo import chord_of, squared_chord, unit_vector
+from blotter.functions.geo import AXES, chord_of, squared_chord, unit_vector
 from blotter.operators.cells import home_cell, visit_cells
 from blotter.operators.joins import join_lookup
-from blotter.operators.proximity import CELL_RADII
 from blotter.settings import PAIRED_CELL_EVENTS
 from blotter.sources.storage import materialize
 
-# A cell lasts this many windows, so that few events are needed in the next one too.
-_CELL_WINDOWS = 4
+# A cell is this many radii wide. Wider cells need fewer copies of an event, but more comparisons.
+_CELL_RADII = 8
+
+# A cell lasts this many windows, so that few events are needed in the next one too. Its length adds
+# no comparisons, because an event looks back over one window only.
+_CELL_WINDOWS = 8
 
 
 def pairs_and_crowds(
-    events: DataFrame, keys: Sequence[str], radius_km: float, window: int, condition: Column
+    events: DataFrame,
+    keys: Sequence[str],
+    radius_km: float,
+    window: int,
+    condition: Column,
+    carried: Sequence[str] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Pair the events of quiet cells, and set those of crowded cells aside.
 
     Events have `lat`, `lon` and a time `at` in seconds. Each is paired with the events of equal
     keys that lie within the radius, are 0 to `window` seconds earlier and meet the condition. Their
-    columns have the prefix `other_`. Grouping the pairs by `cell`, the keys and any further columns
-    needs no shuffle.
+    `at` and `carried` columns, by default all, have the prefix `other_`. `cell`, the keys and
+    `turn` identify the later event of a pair, even among repeated rows. Grouping the pairs by
+    `cell`, the keys and any further columns needs no shuffle.
 
     The second table has the events whose pairs were not formed, marked `in_crowd`, and all that
     they could have been paired with.
     """
     reach, at, block = chord_of(radius_km), F.col("at"), ["cell", *keys]
-    side, length = CELL_RADII * reach, _CELL_WINDOWS * window
+    side, length = _CELL_RADII * reach, _CELL_WINDOWS * window
     home = home_cell(side, *keys, time_slot(at, length))
     periods = F.explode(F.sequence(time_slot(at, length), time_slot(at + window, length)))
     visitors = visit_cells(events.withColumn("_period", periods), reach, side, *keys, "_period")
     is_crowded = F.col("count") > PAIRED_CELL_EVENTS.of(events.sparkSession)
     crowded = materialize(visitors.groupBy("cell").count().where(is_crowded).select("cell"))
 
-    def in_quiet_cells(rows: DataFrame) -> DataFrame:
-        # Unit vectors do not compress, so they are added after the shuffle.
-        quiet = join_lookup(rows, crowded, ["cell"], "anti").repartition(*block)
-        return quiet.withColumns(unit_vector(F.col("lat"), F.col("lon")))
-
-    others = in_quiet_cells(visitors.drop("_period"))
-    others = others.withColumnsRenamed({c: f"other_{c}" for c in others.drop(*block).columns})
-    is_close = (at - F.col("other_at")).between(0, window) & (squared_chord("other_") <= reach**2)
+    carried = events.drop(*keys, "at").columns if carried is None else carried
+    other = F.struct(*(F.col(name).alias(f"other_{name}") for name in ("at", *AXES, *carried)))
+    in_time = Window.partitionBy(block).orderBy("at")
+    earlier = F.collect_list(other).over(in_time.rangeBetween(-window, Window.currentRow))
+    # An event also visits its own cell, so one shuffle brings both ends of every pair together.
     pairs = (
-        in_quiet_cells(events.withColumn("cell", home))
-        .join(others.hint("merge"), block)
-        .where(F.when(is_close, condition))
+        join_lookup(visitors.drop("_period"), crowded, ["cell"], "anti")
+        .repartition(*block)
+        # Unit vectors do not compress, so they are added after the shuffle.
+        .withColumns(unit_vector(F.col("lat"), F.col("lon")))
+        .withColumns({"turn": F.row_number().over(in_time), "_earlier": earlier})
+        .where(F.col("cell") == home)
+        .select("*", F.inline("_earlier"))
+        .where(F.when(squared_chord("other_") <= reach**2, condition))
+        .drop("_earlier")
     )
     crowds = (
         join_lookup(visitors, crowded, ["cell"], "semi")

@@ -49,7 +49,9 @@ def with_forerunners(events: DataFrame, radius_km: float, window: int) -> DataFr
     """
     events = materialize(events.withColumn("event_id", F.monotonically_increasing_id()))
     follows = (F.col("at") > F.col("other_at")) & (F.col("report_no") != F.col("other_report_no"))
-    pairs, crowds = pairs_and_crowds(events, ["crime_desc"], radius_km, window, follows)
+    pairs, crowds = pairs_and_crowds(
+        events, ["crime_desc"], radius_km, window, follows, carried=["report_no"]
+    )
     counted = _count_pairs(pairs)
     if not crowds.isEmpty():
         counted = union_all(counted, _count_crowds(crowds, radius_km, window))
@@ -59,13 +61,13 @@ def with_forerunners(events: DataFrame, radius_km: float, window: int) -> DataFr
 
 def _count_pairs(pairs: DataFrame) -> DataFrame:
     """Each paired event's `earlier_reports` and `latest`, found in the task that made its pairs."""
-    event = ["cell", "crime_desc", *_EVENT]
+    event = ["cell", "crime_desc", "turn", "report_no", "at"]
     return (
         pairs.groupBy(*event, F.col("other_report_no").alias("lowest"))
         .agg(F.min(F.col("at") - F.col("other_at")).alias("age"))
         .groupBy(event)
         .agg(F.count("*").alias("earlier_reports"), F.min(F.expr(_PACK)).alias("latest"))
-        .drop("cell", "crime_desc")
+        .drop("cell", "crime_desc", "turn")
     )
 
 
@@ -79,6 +81,7 @@ def _count_crowds(events: DataFrame, radius_km: float, window: int) -> DataFrame
         .agg(F.sum("reports").alias("reports"), F.min("latest").alias("latest"))
         .groupBy(_EVENT)
         .agg(F.sum(counted_once).alias("earlier_reports"), F.min("latest").alias("latest"))
+        .drop("event_id")
     )
 
 

@@ -1,12 +1,15 @@
 """Near repeats outside crowds, and where a crowd borders on quiet cells."""
 
 import numpy as np
+import pytest
 
+from blotter.functions.geo import chord_of
+from blotter.operators.cells import visit_cells
 from blotter.plans.places.repeats import near_repeat_incidents
 from blotter.settings import PAIRED_CELL_EVENTS
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.costs import task_costs
-from tests.tables import after, incident, source_time
+from tests.tables import after, frame, incident, source_time
 
 
 def town(count, degrees, days, reports):
@@ -33,3 +36,39 @@ def test_forerunners_count_once_across_the_edge_of_a_crowd(spark, data_folder):
     session.conf.set(PAIRED_CELL_EVENTS.key, "150")
     data_dir = data_folder(incidents_old=town(2000, degrees=0.01, days=60, reports=1500))
     assert_matches_sql(near_repeat_incidents(session, data_dir), near_repeat_incidents, data_dir)
+
+
+def test_quiet_cells_are_paired_and_counted_with_one_shuffle(spark, data_folder):
+    data_dir = data_folder(incidents_old=town(200, degrees=0.01, days=60, reports=150))
+    assert plan_of(near_repeat_incidents(spark, data_dir)).count("Exchange hashpartitioning") == 1
+
+
+def test_a_position_is_copied_to_fewer_than_two_cells_on_average(spark):
+    places = np.random.default_rng(0).uniform((-80, -180), (80, 180), (2000, 2)).tolist()
+    positions, reach = frame(spark, places, "lat double, lon double"), chord_of(0.25)
+    assert visit_cells(positions, reach, 6 * reach).count() < 2 * len(places)
+
+
+@pytest.mark.parametrize(
+    ("lats", "lons"),
+    [((89.97, 90), (0, 360)), ((-90, -89.995), (0, 360)), ((-0.02, 0.02), (179.98, 180.02))],
+)
+def test_forerunners_are_found_across_the_poles_and_the_date_line(spark, data_folder, lats, lons):
+    places = np.random.default_rng(0).uniform(*zip(lats, lons), (1500, 2)).tolist()
+    rows = [
+        incident(n, lat=lat, lon=(lon + 180) % 360 - 180, date_occ=source_time(after(hours=n)))
+        for n, (lat, lon) in enumerate(places)
+    ]
+    data_dir = data_folder(incidents_old=rows)
+    assert_matches_sql(near_repeat_incidents(spark, data_dir), near_repeat_incidents, data_dir)
+
+
+def test_repeated_rows_repeat_and_incomplete_ones_take_no_part(any_spark, data_folder):
+    def at_hour(number, hour, **values):
+        return incident(number, date_occ=source_time(after(hours=hour))) | values
+
+    rows = [at_hour(2, 0), at_hour(1, 0), at_hour(1, 0), *[at_hour(3, 168)] * 2, at_hour(3, 169)]
+    gaps = ({"crime_desc": None}, {"date_occ": None}, {"lat": None}, {"lon": 0.0})
+    rows += [at_hour(number, number, **gap) for gap in gaps for number in (8, 9)]
+    found = near_repeat_incidents(any_spark, data_folder(incidents_old=rows))
+    assert_same_rows(found, [(3, after(hours=168), 2, 1)] * 2)
