@@ -34,6 +34,7 @@ _RESIDENT_COST = 10
 _FEW_POINTS = 8
 
 _POSITION = ["lat", "lon"]
+_SEARCH = [*_POSITION, "kind"]
 
 # The nearest point is first sought within these radii, in cells of no more than so many points.
 _NEAR_RADII_KM = (0.02, 0.16)
@@ -43,6 +44,9 @@ _MAX_CELL_POINTS = 512
 _TOP_SIDE = 1 / 16
 _SPLIT = 8
 
+# The cubes of its first steps, down to 800 m, are each likely to hold very many points.
+_COARSE_SIDES = [_TOP_SIDE / _SPLIT**step for step in range(4)]
+
 
 def join_nearby(
     residents: DataFrame, visitors: DataFrame, keys: Sequence[str], radius_km: float
@@ -111,25 +115,30 @@ def subdivide(points: DataFrame, nodes: DataFrame, side: float) -> DataFrame:
     )
 
 
-def nearest_points(positions: DataFrame, points: DataFrame, tolerance_km: float) -> DataFrame:
-    """Each distinct position with its nearest point and all at most `tolerance_km` farther away.
+def nearest_points(
+    positions: DataFrame, points: DataFrame, kinds: Column, tolerance_km: float
+) -> DataFrame:
+    """Each position with its nearest point of a kind, and all at most `tolerance_km` farther away.
+
+    Positions are distinct rows of `lat`, `lon` and the `kind` that they seek. Points have `lat` and
+    `lon` too, and `kinds` gives the array of a point's kinds. All kinds share each pass over the
+    points. The result has the position's columns, the points' other columns and `km`.
 
-    Both have `lat` and `lon`; the result has the position's, the points' other columns and `km`.
     Most positions are settled by the cells around them. Only those far from any point, or beside a
     crowd of points, need a search of the whole globe.
     """
     pending, found = materialize(positions), []
     for radius_km in _NEAR_RADII_KM:
-        found.append(materialize(_nearest_within(pending, points, radius_km, tolerance_km)))
-        earlier, pending = pending, materialize(pending.join(found[-1], _POSITION, "anti"))
+        found.append(materialize(_nearest_within(pending, points, kinds, radius_km, tolerance_km)))
+        earlier, pending = pending, materialize(pending.join(found[-1], _SEARCH, "anti"))
         release(earlier)
         if pending.isEmpty():
             return union_all(*found)
-    return union_all(*found, _nearest_anywhere(pending, points, tolerance_km))
+    return union_all(*found, _nearest_anywhere(pending, points, kinds, tolerance_km))
 
 
 def _nearest_within(
-    positions: DataFrame, points: DataFrame, radius_km: float, tolerance_km: float
+    positions: DataFrame, points: DataFrame, kinds: Column, radius_km: float, tolerance_km: float
 ) -> DataFrame:
     """`nearest_points` for the positions that have a point in the radius and no crowd nearby."""
     reach_km = 1.001 * (radius_km + tolerance_km)
@@ -146,62 +155,95 @@ def _nearest_within(
         .withColumnsRenamed({"lat": "to_lat", "lon": "to_lon"})
     )
     is_crowded = F.col("number") > _MAX_CELL_POINTS
-    per_position = Window.partitionBy(_POSITION)
+    per_position = Window.partitionBy(_SEARCH)
     nearest_km = F.min("km").over(per_position)
     is_settled = (nearest_km <= radius_km) & ~F.max(is_crowded).over(per_position)
     return (
         join_salted(visitors, residents.hint("merge"), ["cell"], cost=_RESIDENT_COST)
         .withColumn("km", haversine_km(*map(F.col, (*_POSITION, "to_lat", "to_lon"))))
-        .where(is_crowded | (F.col("km") <= reach_km))
+        .where(is_crowded | ((F.col("km") <= reach_km) & F.array_contains(kinds, F.col("kind"))))
         .withColumn("is_nearest", is_settled & (F.col("km") - nearest_km <= tolerance_km))
         .where("is_nearest")
-        .select(*_POSITION, *carried, "km")
+        .select(*_SEARCH, *carried, "km")
     )
 
 
-def _nearest_anywhere(positions: DataFrame, points: DataFrame, tolerance_km: float) -> DataFrame:
+def _nearest_anywhere(
+    positions: DataFrame, points: DataFrame, kinds: Column, tolerance_km: float
+) -> DataFrame:
     """`nearest_points` for any positions, at a higher cost for each.
 
     The search descends from the whole globe through ever smaller nodes, and keeps for a position
     only those that could hold its nearest point. So neither a crowd nor a far outlier meets many.
-    """
-    position, box = _POSITION, point_box(F.col("lat"), F.col("lon"))
-    root = F.struct(F.struct(*(F.lit(0.0).alias(axis) for axis in AXES)).alias("cube"))
-    carried = points.drop(*position).columns
-    points = points.withColumn("node", root)
-    wanted = materialize(positions.withColumns({"node": root, "points": F.lit(_FEW_POINTS + 1)}))
 
-    per_position = Window.partitionBy(position)
-    sample = point_box(F.col("sample_lat"), F.col("sample_lon"))
-    nearest_sample = F.min(least_distance(box, sample)).over(per_position)
-    limit = F.sqrt(nearest_sample) + 2 * chord_of(tolerance_km)
-    has_extent = greatest_distance(F.col("other_box"), F.col("other_box")) > 0
-    side = _TOP_SIDE
+    The first steps rule out few points, so they work on summaries, each made from the next finer
+    one. Only the points of the nodes that remain after them are stored and divided further.
+    """
+    box, carried = point_box(F.col("lat"), F.col("lon")), points.drop(*_POSITION).columns
+    root = F.struct(*(F.lit(0.0).alias(axis) for axis in AXES))
+    cubes = [root, *(cube_of(F.col("box"), side) for side in _COARSE_SIDES)]
+    *ancestors, parent, node = (F.struct("kind", cube.alias("cube")) for cube in cubes)
+    points = (
+        points.withColumn("box", box)
+        .withColumn("kind", F.explode(kinds))
+        .where(F.col("kind").isNotNull())
+        .withColumns({"parent": parent, "node": node})
+    )
+    levels = [_summaries(points, F.count("*"))]
+    for ancestor in reversed(ancestors):
+        finer = levels[-1].withColumns({"node": F.col("parent"), "parent": ancestor})
+        levels.append(_summaries(finer, F.sum("points")))
+    wanted = positions.withColumn("node", ancestors[0])
+    for parts in reversed(levels):
+        earlier, wanted = wanted, _descend(wanted, parts, tolerance_km)
+        release(earlier, parts)
+
+    side = _COARSE_SIDES[-1]
     while True:
+        side /= _SPLIT
         nodes = materialize(wanted.select("node", "points").distinct())
         earlier = nodes, points, wanted
         points = materialize(subdivide(points.withColumn("box", box), nodes, side).drop("box"))
-        parts = points.groupBy("parent", "node").agg(
-            F.count("*").alias("points"),
-            enclosing_box(box).alias("other_box"),
-            *(F.first(axis).alias(f"sample_{axis}") for axis in position),
-        )
-        wanted = materialize(
-            join_lookup(wanted.select(*position, wanted.node.alias("parent")), parts, ["parent"])
-            .withColumn("in_reach", F.sqrt(least_distance(box, F.col("other_box"))) <= limit)
-            .where("in_reach")
-            .select(*position, "node", "points", has_extent.alias("has_extent"))
-        )
-        release(*earlier)
+        parts = _summaries(points.withColumn("box", box), F.count("*"))
+        wanted = _descend(wanted, parts, tolerance_km)
+        release(*earlier, parts)
         if wanted.where("has_extent").isEmpty():
             break
-        side /= _SPLIT
 
     found = points.selectExpr("node", "lat AS to_lat", "lon AS to_lon", *carried)
     return (
         join_lookup(wanted, found, ["node"])
-        .withColumn("km", haversine_km(*map(F.col, (*position, "to_lat", "to_lon"))))
-        .withColumn("beyond_km", F.col("km") - F.min("km").over(per_position))
+        .withColumn("km", haversine_km(*map(F.col, (*_POSITION, "to_lat", "to_lon"))))
+        .withColumn("beyond_km", F.col("km") - F.min("km").over(Window.partitionBy(_SEARCH)))
         .where(F.col("beyond_km") <= tolerance_km)
-        .select(*position, *carried, "km")
+        .select(*_SEARCH, *carried, "km")
+    )
+
+
+def _summaries(members: DataFrame, points: Column) -> DataFrame:
+    """Per `parent` and `node`: its number of `points`, their `box` and the position of one."""
+    return materialize(
+        members.groupBy("kind", "parent", "node").agg(
+            points.alias("points"),
+            enclosing_box(F.col("box")).alias("box"),
+            *(F.first(axis).alias(axis) for axis in _POSITION),
+        )
+    )
+
+
+def _descend(wanted: DataFrame, parts: DataFrame, tolerance_km: float) -> DataFrame:
+    """Replace each position's nodes by those of their parts that could hold a nearest point."""
+    parts = parts.selectExpr(
+        "parent", "node", "points", "box AS other_box", "lat AS sample_lat", "lon AS sample_lon"
+    )
+    box, other_box = point_box(F.col("lat"), F.col("lon")), F.col("other_box")
+    sample = point_box(F.col("sample_lat"), F.col("sample_lon"))
+    nearest_sample = F.min(least_distance(box, sample)).over(Window.partitionBy(_SEARCH))
+    limit = F.sqrt(nearest_sample) + 2 * chord_of(tolerance_km)
+    has_extent = greatest_distance(other_box, other_box) > 0
+    return materialize(
+        join_lookup(wanted.select(*_SEARCH, wanted.node.alias("parent")), parts, ["parent"])
+        .withColumn("in_reach", F.sqrt(least_distance(box, other_box)) <= limit)
+        .where("in_reach")
+        .select(*_SEARCH, "node", "points", has_extent.alias("has_extent"))
     )

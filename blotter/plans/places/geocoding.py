@@ -2,33 +2,43 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import is_located
-from blotter.operators.columns import union_all
 from blotter.operators.joins import join_lookup
 from blotter.operators.proximity import nearest_points
 from blotter.session import run_together
-from blotter.sources.storage import fresh_folder, materialize
+from blotter.sources.storage import fresh_folder, materialize, release
 from blotter.sources.tables import read_incidents, read_table, write_parquet
 
 _POSITION = ["lat", "lon"]
 _COLUMNS = ("area", "zip_code")
 
+# A position and the name of a column that is to be filled there.
+_SEARCH = [*_POSITION, "kind"]
+
+
+def _value_of_kind() -> Column:
+    """A row's value in the column that its `kind` names."""
+    return F.coalesce(*(F.when(F.col("kind") == column, F.col(column)) for column in _COLUMNS))
+
 
 def vote_by_nearest(positions: DataFrame, donors: DataFrame, tolerance_km: float) -> DataFrame:
-    """Per distinct position: the `new_value` of most of its nearest donors, the lowest of equals.
+    """Per position and `kind`: the `new_value` of most of its nearest donors, the lowest of equals.
 
-    `donors` have a position and a `value`. The result has the `distance_km` to the nearest, and as
-    `support_count` the winner's votes among those at most `tolerance_km` farther away.
+    `donors` have a position, a number of `votes`, and an `area` and `zip_code` that are null unless
+    usable. The result has the `distance_km` to the nearest, and as `support_count` the winner's
+    votes among those at most `tolerance_km` farther away.
     """
-    votes = materialize(donors.groupBy(*_POSITION, "value").agg(F.count("*").alias("votes")))
+    kinds = F.array(*(F.when(F.col(column).isNotNull(), column) for column in _COLUMNS))
     return (
-        nearest_points(positions.distinct(), votes, tolerance_km)
-        .groupBy(*_POSITION, "value")
-        .agg(F.sum("votes").alias("votes"), F.min("km").alias("km"))
-        .groupBy(_POSITION)
+        nearest_points(positions.distinct(), donors, kinds, tolerance_km)
+        .select(*_SEARCH, _value_of_kind().alias("value"), "votes", "km")
+        # One shuffle serves both the sums per value and the choice between them.
+        .repartition(*_SEARCH)
+        .withColumn("votes", F.sum("votes").over(Window.partitionBy(*_SEARCH, "value")))
+        .groupBy(_SEARCH)
         .agg(
             F.min_by("value", F.struct(-F.col("votes"), "value")).alias("new_value"),
             F.min("km").alias("distance_km"),
@@ -52,28 +62,31 @@ def reverse_geocode_incidents(
     flagged = join_lookup(incidents, precincts.distinct(), ["area"], "left")
     usable = {"area": F.col("listed").isNotNull(), "zip_code": F.col("zip_code").isNotNull()}
 
-    def vote(column: str) -> DataFrame:
-        positions = flagged.where(located & ~usable[column]).select(_POSITION)
-        donors = flagged.where(located & usable[column]).withColumnRenamed(column, "value")
-        return materialize(vote_by_nearest(positions, donors, tolerance_km))
-
     # Only the incidents that lack a value pass through the joins.
     has_gap = located & ~(usable["area"] & usable["zip_code"])
-    filled, findings = flagged.where(has_gap), []
-    for column, votes in zip(_COLUMNS, run_together(spark, [partial(vote, c) for c in _COLUMNS])):
+    offers = (F.when(usable[column], F.col(column)).alias(column) for column in _COLUMNS)
+    counted = flagged.where(located).groupBy(*_POSITION, *offers).agg(F.count("*").alias("votes"))
+    gaps, donors = run_together(
+        spark, [partial(materialize, rows) for rows in (flagged.where(has_gap), counted)]
+    )
+    lacking = F.array(*(F.when(~usable[column], column) for column in _COLUMNS))
+    sought = gaps.withColumn("kind", F.explode(lacking)).where(F.col("kind").isNotNull())
+    votes = materialize(vote_by_nearest(sought.select(_SEARCH), donors, tolerance_km))
+    release(donors)
+
+    filled = gaps
+    for column in _COLUMNS:
+        winners = votes.where(F.col("kind") == column).select(*_POSITION, "new_value")
         replacement = F.when(~usable[column], F.col("new_value"))
-        filled = join_lookup(filled, votes.select(*_POSITION, "new_value"), _POSITION, "left")
+        filled = join_lookup(filled, winners, _POSITION, "left")
         filled = filled.withColumn(column, F.coalesce(replacement, column)).drop("new_value")
-        findings.append(
-            join_lookup(flagged.where(located & ~usable[column]), votes, _POSITION, "left").select(
-                *(
-                    "report_no",
-                    F.lit(column).alias("column_name"),
-                    F.col(column).alias("old_value"),
-                ),
-                *("new_value", "distance_km", F.zeroifnull("support_count").alias("support_count")),
-            )
-        )
     stored = filled.unionByName(flagged.where(~has_gap)).select(incidents.columns)
     write_parquet(stored, f"{out_dir}/incidents")
-    return union_all(*findings)
+    return join_lookup(sought, votes, _SEARCH, "left").select(
+        "report_no",
+        F.col("kind").alias("column_name"),
+        _value_of_kind().alias("old_value"),
+        "new_value",
+        "distance_km",
+        F.zeroifnull("support_count").alias("support_count"),
+    )

@@ -14,7 +14,7 @@ _REPORT_BYTES = 20_000
 
 @contextmanager
 def task_costs(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """After the block: bytes `moved` (shuffled, spilled or written) and `collected` from tasks."""
+    """After the block: rows `read`, bytes `moved` (shuffled, spilled, written) and `collected`."""
     jvm, context = spark._jvm, spark._jsc.sc()
     conf = context.getConf()
     conf.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -31,6 +31,7 @@ def task_costs(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         log.stop()
     for line in (folder / "costs").read_text().splitlines():
         if task := json.loads(line).get("Task Metrics"):
+            costs["read"] += task["Input Metrics"]["Records Read"]
             costs["moved"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             costs["moved"] += task["Disk Bytes Spilled"] + task["Output Metrics"]["Bytes Written"]
             costs["collected"] += max(0, task["Result Size"] - _REPORT_BYTES)

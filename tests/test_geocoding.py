@@ -3,7 +3,7 @@
 import numpy as np
 
 from blotter.plans.places.geocoding import reverse_geocode_incidents
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.costs import task_costs
 from tests.tables import incident
 
@@ -37,3 +37,39 @@ def test_votes_are_exact_in_crowds_at_the_rim_of_a_search_and_beyond(spark, data
     data_dir = data_folder(incidents_old=donors, incidents_new=seekers, stations=STATIONS)
     found = reverse_geocode_incidents(spark, data_dir)
     assert_matches_sql(found, reverse_geocode_incidents, data_dir)
+
+
+def test_an_outlier_that_lacks_both_values_costs_few_passes(spark, data_folder, tmp_path):
+    rows = scattered(10_000, 10_000) + scattered(1, 0, north=50_000, area=None, zip_code=None)
+    data_dir = data_folder(incidents_old=rows, stations=STATIONS)
+    with task_costs(spark, tmp_path) as costs:
+        found = reverse_geocode_incidents(spark, data_dir)
+        assert_matches_sql(found, reverse_geocode_incidents, data_dir)
+    assert costs["read"] / len(rows) < 9
+
+
+def test_a_donor_votes_only_in_the_columns_where_it_is_usable(spark, data_folder):
+    rows = []
+    for north, step in ((0, 5), (10_000, 50), (100_000, 5000)):
+        values = [(None, None), (None, None), (1, None), (90, 7), (2, 8)]
+        rows += [
+            incident(area=area, zip_code=zip_code, lat=10 + (north + max(n - 1, 0) * step) * METRE)
+            for n, (area, zip_code) in enumerate(values)
+        ]
+    data_dir = data_folder(incidents_old=rows, stations=[*STATIONS, (2, "T", None, None)])
+    found = reverse_geocode_incidents(spark, data_dir)
+    assert_matches_sql(found, reverse_geocode_incidents, data_dir)
+
+
+def test_without_a_donor_or_a_position_a_value_stays_as_it_is(spark, data_folder, out_dir):
+    rows = [incident(1, area=90, zip_code=None)] * 2 + [incident(2, area=None, zip_code=7)]
+    rows += [incident(3, zip_code=None, lat=lat) for lat in (None, 0.0, 91.0)]
+    data_dir = data_folder(incidents_old=rows, stations=[(None, "S", None, None)])
+    assert_same_rows(
+        reverse_geocode_incidents(spark, data_dir, out_dir=out_dir),
+        [(1, "area", 90, None, None, 0), (1, "zip_code", None, 7, 0.0, 1)] * 2
+        + [(2, "area", None, None, None, 0)],
+    )
+    rows[:2] = [incident(1, area=90, zip_code=7)] * 2
+    stored = spark.read.parquet(f"{out_dir}/incidents")
+    assert_same_rows(stored, [tuple(row.values()) for row in rows])
