@@ -9,6 +9,7 @@ from blotter.functions.dates import time_slot
 from blotter.functions.geo import AXES, chord_of, squared_chord, unit_vector
 from blotter.operators.cells import home_cell, visit_cells
 from blotter.operators.joins import join_lookup
+from blotter.operators.skew import shuffle_partitions
 from blotter.settings import PAIRED_CELL_EVENTS
 from blotter.sources.storage import materialize
 
@@ -19,6 +20,9 @@ _CELL_RADII = 8
 # no comparisons, because an event looks back over one window only.
 _CELL_WINDOWS = 8
 
+# Events are shuffled by tiles this many cells wide and long, on whose borders few of them lie.
+_TILE_CELLS = 5
+
 
 def pairs_and_crowds(
     events: DataFrame,
@@ -32,20 +36,43 @@ def pairs_and_crowds(
 
     Events have `lat`, `lon` and a time `at` in seconds. Each is paired with the events of equal
     keys that lie within the radius, are 0 to `window` seconds earlier and meet the condition. Their
-    `at` and `carried` columns, by default all, have the prefix `other_`. `cell`, the keys and
-    `turn` identify the later event of a pair, even among repeated rows. Grouping the pairs by
-    `cell`, the keys and any further columns needs no shuffle.
+    `at` and `carried` columns, by default all, have the prefix `other_`. `tile`, `cell`, the keys
+    and `turn` identify the later event of a pair, even among repeated rows. Grouping the pairs by
+    `tile` and any further columns needs no shuffle.
 
     The second table has the events whose pairs were not formed, marked `in_crowd`, and all that
     they could have been paired with.
     """
-    reach, at, block = chord_of(radius_km), F.col("at"), ["cell", *keys]
+    reach, at, block = chord_of(radius_km), F.col("at"), ["tile", "cell", *keys]
     side, length = _CELL_RADII * reach, _CELL_WINDOWS * window
-    home = home_cell(side, *keys, time_slot(at, length))
-    periods = F.explode(F.sequence(time_slot(at, length), time_slot(at + window, length)))
-    visitors = visit_cells(events.withColumn("_period", periods), reach, side, *keys, "_period")
+
+    def home(cells: int = 1) -> Column:
+        return home_cell(cells * side, *keys, time_slot(at, cells * length))
+
+    def visit(rows: DataFrame, cells: int = 1) -> DataFrame:
+        periods = F.sequence(*(time_slot(time, cells * length) for time in (at, at + window)))
+        rows = rows.withColumn("_period", F.explode(periods))
+        return visit_cells(rows, reach, cells * side, *keys, "_period").drop("_period")
+
     is_crowded = F.col("count") > PAIRED_CELL_EVENTS.of(events.sparkSession)
-    crowded = materialize(visitors.groupBy("cell").count().where(is_crowded).select("cell"))
+    crowded = materialize(visit(events).groupBy("cell").count().where(is_crowded).select("cell"))
+    crowds = materialize(
+        join_lookup(visit(events), crowded, ["cell"], "semi")
+        .groupBy(events.columns)
+        .agg(F.bool_or(F.col("cell") == home()).alias("in_crowd"))
+    )
+
+    def in_quiet_cells(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, crowded, ["cell"], "anti")
+
+    # Only events that reach a quiet cell are shuffled, so no crowd can overload a tile.
+    needed = in_quiet_cells(events.withColumn("cell", home())).select(events.columns)
+    if not crowds.isEmpty():
+        fringe = in_quiet_cells(visit(crowds.where("in_crowd")))
+        needed = needed.union(fringe.select(events.columns).distinct())
+    tiles = visit(needed, _TILE_CELLS).withColumnRenamed("cell", "tile")
+    # Spark would merge partitions by their size before the events are copied to their cells.
+    tiles = tiles.repartition(shuffle_partitions(events.sparkSession), "tile")
 
     carried = events.drop(*keys, "at").columns if carried is None else carried
     other = F.struct(*(F.col(name).alias(f"other_{name}") for name in ("at", *AXES, *carried)))
@@ -53,19 +80,14 @@ def pairs_and_crowds(
     earlier = F.collect_list(other).over(in_time.rangeBetween(-window, Window.currentRow))
     # An event also visits its own cell, so one shuffle brings both ends of every pair together.
     pairs = (
-        join_lookup(visitors.drop("_period"), crowded, ["cell"], "anti")
-        .repartition(*block)
-        # Unit vectors do not compress, so they are added after the shuffle.
+        in_quiet_cells(visit(tiles))
+        .sortWithinPartitions(*block, "at")
+        # Unit vectors would widen every row, so they are added after the shuffle and the sort.
         .withColumns(unit_vector(F.col("lat"), F.col("lon")))
         .withColumns({"turn": F.row_number().over(in_time), "_earlier": earlier})
-        .where(F.col("cell") == home)
+        .where((F.col("cell") == home()) & (F.col("tile") == home(_TILE_CELLS)))
         .select("*", F.inline("_earlier"))
         .where(F.when(squared_chord("other_") <= reach**2, condition))
         .drop("_earlier")
     )
-    crowds = (
-        join_lookup(visitors, crowded, ["cell"], "semi")
-        .groupBy(events.columns)
-        .agg(F.bool_or(F.col("cell") == home).alias("in_crowd"))
-    )
-    return pairs, materialize(crowds)
+    return pairs, crowds

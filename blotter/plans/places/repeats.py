@@ -61,13 +61,13 @@ def with_forerunners(events: DataFrame, radius_km: float, window: int) -> DataFr
 
 def _count_pairs(pairs: DataFrame) -> DataFrame:
     """Each paired event's `earlier_reports` and `latest`, found in the task that made its pairs."""
-    event = ["cell", "crime_desc", "turn", "report_no", "at"]
+    event = ["tile", "cell", "crime_desc", "turn", "report_no", "at"]
     return (
         pairs.groupBy(*event, F.col("other_report_no").alias("lowest"))
         .agg(F.min(F.col("at") - F.col("other_at")).alias("age"))
         .groupBy(event)
         .agg(F.count("*").alias("earlier_reports"), F.min(F.expr(_PACK)).alias("latest"))
-        .drop("cell", "crime_desc", "turn")
+        .drop("tile", "cell", "crime_desc", "turn")
     )
 
 

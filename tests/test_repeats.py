@@ -72,3 +72,12 @@ def test_repeated_rows_repeat_and_incomplete_ones_take_no_part(any_spark, data_f
     rows += [at_hour(number, number, **gap) for gap in gaps for number in (8, 9)]
     found = near_repeat_incidents(any_spark, data_folder(incidents_old=rows))
     assert_same_rows(found, [(3, after(hours=168), 2, 1)] * 2)
+
+
+def test_an_event_is_copied_to_its_cells_only_after_the_shuffle(spark, data_folder, tmp_path):
+    rows = town(20_000, degrees=0.1, days=700, reports=10**9)
+    found = near_repeat_incidents(spark, data_folder(incidents_old=rows))
+    with task_costs(spark, tmp_path) as costs:
+        assert rows_of(found)
+    assert costs["moved"] / len(rows) < 50
+    assert "_sector" in plan_of(found).partition("Exchange hashpartitioning")[0]
