@@ -3,9 +3,13 @@
 Spark's session windows need a watermark or a full rewrite per batch, and a report filed years late
 must still join two episodes. So the episodes live in a stored table, and each batch merges and
 recounts only those that it touches. Episodes and sightings are stored by period, and a batch opens
-only the periods that its own episodes reach.
+only the periods that its own episodes reach. Within a period, sightings are sorted by address and
+episodes by size, so that a reader who wants few of them skips the rest.
 """
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,7 +18,7 @@ from blotter.functions.cases import normal_address
 from blotter.functions.dates import HOUR, event_time, hours, time_slot
 from blotter.operators.columns import with_required
 from blotter.operators.joins import fits_broadcast, join_lookup
-from blotter.operators.skew import hot_key_spread
+from blotter.operators.skew import estimated_bytes, hot_key_spread, rows_if_few
 from blotter.schemas import ERAS
 from blotter.sources.storage import cached
 from blotter.streaming.backfill import Backfill
@@ -24,6 +28,12 @@ _GAP_HOURS = 168
 _EPISODE = ["address", "first_at"]
 _SIGHTING_COLUMNS = "address string, at timestamp, report_no bigint, period bigint"
 
+# An episode that lasts longer than this is rare, and can reach back over any number of periods.
+_LASTING_HOURS = 13 * _GAP_HOURS
+
+# Most addresses that are written into the filter of a scan.
+_MAX_NAMED_ADDRESSES = 100
+
 
 def _week(time: str) -> Column:
     """A stretch as long as the gap: an address's incidents in one are all in the same episode."""
@@ -33,8 +43,8 @@ def _week(time: str) -> Column:
 def _episodes_by_period(spark: SparkSession, out_dir: str) -> KeyedTable:
     """Every episode, once for each period that it spans."""
     columns = "address string, first_at timestamp, last_at timestamp, report_count bigint"
-    keys = [*_EPISODE, "period"]
-    return KeyedTable(spark, f"{out_dir}/episodes", f"{columns}, period bigint", keys)
+    keys, order = [*_EPISODE, "period"], ["report_count"]
+    return KeyedTable(spark, f"{out_dir}/episodes", f"{columns}, period bigint", keys, order=order)
 
 
 def read_episodes(spark: SparkSession, out_dir: str, min_reports: int = 0) -> DataFrame:
@@ -64,8 +74,9 @@ def _spans(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         )
 
     addresses = arrived.select("address").distinct()
-    # Dropping the other addresses saves part of one shuffle, so it is not worth another.
-    if fits_broadcast(addresses):
+    # Dropping the other addresses saves part of one shuffle, so it is not worth another, nor
+    # further passes over a batch that outweighs the stored episodes.
+    if estimated_bytes(arrived) < estimated_bytes(stored) and fits_broadcast(addresses):
         stored = stored.join(F.broadcast(addresses), "address", "semi")
     summaries = spans(stored, "first_at", "last_at", is_stored=True)
     if (spread := hot_key_spread(arrived, ["address"])) is not None:
@@ -123,6 +134,34 @@ def episode_changes(touched: DataFrame, weeks: DataFrame, sightings: DataFrame)
     return counted.union(fresh).union(absorbed)
 
 
+def _periods_in_reach(log: GrowingTable, batch_id: int) -> list[int]:
+    """The periods that lie within the gap of one of a batch's sightings.
+
+    The gap is shorter than a period, so a period between two others of the batch adds nothing.
+    """
+    own = log.periods_added_by(batch_id)
+    outer = [period for period in own if not {period - 1, period + 1} <= own]
+    reach = (F.col("at") + hours(sign * _GAP_HOURS) for sign in (-1, 1))
+    return sorted(own.union(periods_between(log.added_by(batch_id, outer), *reach)))
+
+
+def _sightings_to_recount(log: GrowingTable, batch_id: int, weeks: DataFrame) -> DataFrame:
+    """Sightings up to a batch, among them all that fall in the weeks to recount.
+
+    A period that only a few lasting episodes reach is read for their addresses alone.
+    """
+    first, last = F.col("first_at"), F.col("last_at")
+    is_lasting = last > first + hours(_LASTING_HOURS)
+    lasting = weeks.where(is_lasting).select("address").distinct()
+    if not (named := rows_if_few(lasting, _MAX_NAMED_ADDRESSES)):
+        return log.read(batch_id + 1, periods_between(weeks, first, last))
+    whole = periods_between(weeks.where(~is_lasting), first, last)
+    others = [period for period in periods_between(weeks, first, last) if period not in whole]
+    # Parquet would skip pages only by the lowest and highest value of a long `isin`.
+    is_named = reduce(or_, (F.col("address") == address for (address,) in named))
+    return log.read(batch_id + 1, whole).union(log.read(batch_id + 1, others).where(is_named))
+
+
 def start_address_episodes(
     incidents: DataFrame, out_dir: str, every: str | None = None
 ) -> StreamingQuery:
@@ -131,17 +170,16 @@ def start_address_episodes(
     def absorb(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         episodes = _episodes_by_period(spark, out_dir)
-        log = GrowingTable(spark, f"{out_dir}/sightings", _SIGHTING_COLUMNS)
+        log = GrowingTable(spark, f"{out_dir}/sightings", _SIGHTING_COLUMNS, order=["address"])
         log.append(batch.withColumn("period", period_of(F.col("at"))), batch_id)
         arrived = log.added_by(batch_id)
-        reach = (F.col("at") + hours(sign * _GAP_HOURS) for sign in (-1, 1))
-        nearby = episodes.log(batch_id, periods_between(arrived, *reach)).where("NOT deleted")
+        nearby = episodes.log(batch_id, _periods_in_reach(log, batch_id)).where("NOT deleted")
         with (
             cached(merge_episodes(nearby, arrived)) as touched,
             cached(weeks_to_recount(touched)) as weeks,
         ):
             span = F.col("first_at"), F.col("last_at")
-            sightings = log.read(batch_id + 1, periods_between(touched, *span))
+            sightings = _sightings_to_recount(log, batch_id, weeks)
             periods = F.explode(F.sequence(*map(period_of, span)))
             changes = episode_changes(touched, weeks, sightings)
             episodes.upsert(changes.withColumn("period", periods), batch_id)

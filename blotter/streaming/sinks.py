@@ -12,6 +12,9 @@ from blotter.sources.storage import matching_paths, overwriting
 
 _PERIOD_DAYS = 182
 
+# A filter skips whole Parquet pages, so those of sorted files are a tenth of the usual length.
+_SORTED_PAGE_ROWS = 2000
+
 
 def writer(
     stream: DataFrame, out_dir: str, name: str, mode: str, every: str | None
@@ -55,18 +58,29 @@ class BatchLog:
     """One Parquet folder per micro-batch. A repeated batch replaces its own folder.
 
     If one of the columns is `period`, each of its values gets a subfolder and can be read alone.
+    Files are sorted by the columns in `order`, so that a filter on those skips most of a file.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str):
+    def __init__(self, spark: SparkSession, path: str, columns: str, order: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.schema = StructType.fromDDL(columns)
+        self.order = order
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         rows, folders = rows.select(self.schema.names), []
         if "period" in rows.columns:
             rows, folders = rows.withColumn("in", rows.period).hint("rebalance", "in"), ["in"]
-        overwriting(rows).partitionBy(folders).parquet(f"{self.path}/{batch_id}")
+        options = {}
+        if self.order:
+            rows = rows.sortWithinPartitions(*folders, *self.order)
+            options["parquet.page.row.count.limit"] = _SORTED_PAGE_ROWS
+        overwriting(rows).options(**options).partitionBy(folders).parquet(f"{self.path}/{batch_id}")
+
+    def periods(self, batch_id: int) -> set[int]:
+        """The periods in which a batch has rows, from the names of its folders."""
+        folders = matching_paths(self.spark, f"{self.path}/{batch_id}/in=*")
+        return {int(folder.rpartition("=")[2]) for folder in folders}
 
     def batch_ids(self, before: int | None = None) -> list[int]:
         """The batches that were written to the end, in ascending order."""
@@ -94,11 +108,16 @@ class GrowingTable:
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, columns: str, batches_per_snapshot: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        columns: str,
+        batches_per_snapshot: int = 20,
+        order: Sequence[str] = (),
     ):
         self.batches_per_snapshot = batches_per_snapshot
-        self._changes = BatchLog(spark, f"{path}/changes", columns)
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", columns)
+        self._changes = BatchLog(spark, f"{path}/changes", columns, order)
+        self._snapshots = BatchLog(spark, f"{path}/snapshots", columns, order)
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch's rows, in place of those of an earlier attempt at it."""
@@ -108,9 +127,13 @@ class GrowingTable:
             current = self._merge(earlier, self._changes.batch_ids(before=batch_id + 1))
             self._snapshots.write(current, batch_id)
 
-    def added_by(self, batch_id: int) -> DataFrame:
-        """The rows that one batch stored."""
-        return self._changes.read([batch_id])
+    def added_by(self, batch_id: int, periods: Sequence[int] | None = None) -> DataFrame:
+        """The rows that one batch stored; of all periods or of some."""
+        return self._changes.read([batch_id], periods)
+
+    def periods_added_by(self, batch_id: int) -> set[int]:
+        """The periods in which one batch stored rows. No row is read to find them."""
+        return self._changes.periods(batch_id)
 
     def read(self, before: int | None = None, periods: Sequence[int] | None = None) -> DataFrame:
         """The rows as they stand, or stood before a batch; of all periods or of some."""
@@ -135,9 +158,10 @@ class KeyedTable(GrowingTable):
         columns: str,
         keys: Sequence[str],
         batches_per_snapshot: int = 20,
+        order: Sequence[str] = (),
     ):
         logged = f"{columns}, batch_id bigint, deleted boolean"
-        super().__init__(spark, path, logged, batches_per_snapshot)
+        super().__init__(spark, path, logged, batches_per_snapshot, order)
         self.keys = list(keys)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:

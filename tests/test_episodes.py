@@ -45,3 +45,39 @@ def test_outdated_episodes_and_a_busy_address_are_counted_once(large_data_spark,
         read_episodes(large_data_spark, out_dir, min_reports=3),
         [("BUSY", START, after(days=26), 41), ("QUIET", START, after(days=23), 5)],
     )
+
+
+def deliver(spark, tmp_path, number, rows):
+    write_rows(tmp_path / "in" / f"{number}.parquet", "incidents_new", rows)
+    stream = watch(spark, str(tmp_path / "in"), SCHEMAS["incidents_new"])
+    finish(start_address_episodes(stream, str(tmp_path / "out")))
+
+
+def test_a_lasting_episode_is_extended_and_listed_without_reading_the_rest(
+    spark, tmp_path, out_dir
+):
+    history = [sighting(n, n % 700, f"{n} ST") for n in range(80_000)]
+    deliver(spark, tmp_path, 0, history + [sighting(n, 7 * n, "5 MALL") for n in range(130)])
+    with task_costs(spark, tmp_path) as costs:
+        deliver(spark, tmp_path, 1, [sighting(n, 910, "5 MALL") for n in (0, 130)])
+        found = read_episodes(spark, out_dir, min_reports=3)
+        assert_same_rows(found, [("5 MALL", START, after(days=910), 131)])
+    assert costs["read"] < len(history) / 4
+
+
+def test_lasting_and_brief_episodes_are_recounted_among_repeated_and_incomplete_rows(
+    spark, tmp_path, out_dir
+):
+    incomplete = [sighting(900, 1, None), sighting(901, 1, "  "), incident(902, date_occ=None)]
+    lasting = [sighting(n, 7 * n, "1 MAIN ST") for n in range(-3000, -2900) if n != -2950]
+    brief = [sighting(n, -20_650 + n, "BRIEF") for n in (1, 2, 2, 3)]
+    bridge = sighting(-3000, -20_650, " 1 main  st")
+    for number, rows in enumerate([lasting + brief[:2], incomplete, [bridge, bridge, *brief[2:]]]):
+        deliver(spark, tmp_path, number, rows)
+    assert_same_rows(
+        read_episodes(spark, out_dir),
+        [
+            ("1 MAIN ST", after(days=-21_000), after(days=-20_307), 99),
+            ("BRIEF", after(days=-20_649), after(days=-20_647), 3),
+        ],
+    )
