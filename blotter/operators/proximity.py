reverse_geocode_incidents: drop repeated joins and search steps

Symptom: reverse_geocode_incidents scanned its votes again and again, and ran many small stages for a few distant positions.
Evidence: The votes were sized and joined three times, once per column and once for the result. The search of the globe kept dividing nodes that held only a handful of points.
Fix: Keep both columns' votes in one row per position and join them once, for the stored table and the result. Compare a position directly with the points of its nodes once none has more than 64.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 936 -> 600 s, shuffle 1.56 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 2.33 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 101 -> 168 MB; at 6 GB of input CPU 3568 -> 2131 s, shuffle 8.45 -> 7.79 GB, spill 0.00 -> 0.00 GB, read 34.59 -> 13.00 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 436 -> 503 MB; with hot keys, at 1 GB of input CPU 1133 -> 630 s, shuffle 1.58 -> 1.42 GB, spill 0.00 -> 0.00 GB, read 3.90 -> 2.37 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 122 -> 201 MB.

@@ -44,6 +44,9 @@ _MAX_CELL_POINTS = 512
 _TOP_SIDE = 1 / 16
 _SPLIT = 8
 
+# A cube has about this many parts on the surface, so dividing fewer points saves no comparisons.
+_UNDIVIDED_POINTS = _SPLIT**2
+
 # The cubes of its first steps, down to 800 m, are each likely to hold very many points.
 _COARSE_SIDES = [_TOP_SIDE / _SPLIT**step for step in range(4)]
 
@@ -177,7 +180,8 @@ def _nearest_anywhere(
     only those that could hold its nearest point. So neither a crowd nor a far outlier meets many.
 
     The first steps rule out few points, so they work on summaries, each made from the next finer
-    one. Only the points of the nodes that remain after them are stored and divided further.
+    one. Only the points of the nodes that remain after them are stored and divided further, until
+    each node has so few that a position can be compared with them all.
     """
     box, carried = point_box(F.col("lat"), F.col("lon")), points.drop(*_POSITION).columns
     root = F.struct(*(F.lit(0.0).alias(axis) for axis in AXES))
@@ -207,7 +211,7 @@ def _nearest_anywhere(
         parts = _summaries(points.withColumn("box", box), F.count("*"))
         wanted = _descend(wanted, parts, tolerance_km)
         release(*earlier, parts)
-        if wanted.where("has_extent").isEmpty():
+        if wanted.where(F.col("has_extent") & (F.col("points") > _UNDIVIDED_POINTS)).isEmpty():
             break
 
     found = points.selectExpr("node", "lat AS to_lat", "lon AS to_lon", *carried)

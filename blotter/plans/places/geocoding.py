@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.geo import is_located
@@ -19,31 +19,36 @@ _COLUMNS = ("area", "zip_code")
 _SEARCH = [*_POSITION, "kind"]
 
 
-def _value_of_kind() -> Column:
-    """A row's value in the column that its `kind` names."""
-    return F.coalesce(*(F.when(F.col("kind") == column, F.col(column)) for column in _COLUMNS))
+def _of_kind(suffix: str = "") -> Column:
+    """A row's value in the column that its `kind` and the suffix name."""
+    return F.coalesce(*(F.when(F.col("kind") == kind, F.col(kind + suffix)) for kind in _COLUMNS))
+
+
+def _outcome(kind: str) -> list[Column]:
+    """Aggregates: the result of the vote on one column, from a position's votes per value."""
+    is_kind = F.col("kind") == kind
+    rank = F.when(is_kind, F.struct(-F.col("votes"), "value"))
+    return [
+        F.min_by("value", rank).alias(f"{kind}_winner"),
+        F.min(F.when(is_kind, F.col("km"))).alias(f"{kind}_km"),
+        F.max(F.when(is_kind, F.col("votes"))).alias(f"{kind}_support"),
+    ]
 
 
 def vote_by_nearest(positions: DataFrame, donors: DataFrame, tolerance_km: float) -> DataFrame:
-    """Per position and `kind`: the `new_value` of most of its nearest donors, the lowest of equals.
+    """One row per position: for each `kind` it seeks, the `<kind>_winner` of its nearest donors.
 
     `donors` have a position, a number of `votes`, and an `area` and `zip_code` that are null unless
-    usable. The result has the `distance_km` to the nearest, and as `support_count` the winner's
-    votes among those at most `tolerance_km` farther away.
+    usable. `<kind>_km` is the distance to the nearest, and `<kind>_support` the winner's votes
+    among those at most `tolerance_km` farther away. Of values with equal votes the lowest wins.
     """
     kinds = F.array(*(F.when(F.col(column).isNotNull(), column) for column in _COLUMNS))
     return (
         nearest_points(positions.distinct(), donors, kinds, tolerance_km)
-        .select(*_SEARCH, _value_of_kind().alias("value"), "votes", "km")
-        # One shuffle serves both the sums per value and the choice between them.
-        .repartition(*_SEARCH)
-        .withColumn("votes", F.sum("votes").over(Window.partitionBy(*_SEARCH, "value")))
-        .groupBy(_SEARCH)
-        .agg(
-            F.min_by("value", F.struct(-F.col("votes"), "value")).alias("new_value"),
-            F.min("km").alias("distance_km"),
-            F.max("votes").alias("support_count"),
-        )
+        .groupBy(*_SEARCH, _of_kind().alias("value"))
+        .agg(F.sum("votes").alias("votes"), F.min("km").alias("km"))
+        .groupBy(_POSITION)
+        .agg(*(result for column in _COLUMNS for result in _outcome(column)))
     )
 
 
@@ -62,7 +67,7 @@ def reverse_geocode_incidents(
     flagged = join_lookup(incidents, precincts.distinct(), ["area"], "left")
     usable = {"area": F.col("listed").isNotNull(), "zip_code": F.col("zip_code").isNotNull()}
 
-    # Only the incidents that lack a value pass through the joins.
+    # Only the incidents that lack a value pass through the join.
     has_gap = located & ~(usable["area"] & usable["zip_code"])
     offers = (F.when(usable[column], F.col(column)).alias(column) for column in _COLUMNS)
     counted = flagged.where(located).groupBy(*_POSITION, *offers).agg(F.count("*").alias("votes"))
@@ -70,23 +75,26 @@ def reverse_geocode_incidents(
         spark, [partial(materialize, rows) for rows in (flagged.where(has_gap), counted)]
     )
     lacking = F.array(*(F.when(~usable[column], column) for column in _COLUMNS))
-    sought = gaps.withColumn("kind", F.explode(lacking)).where(F.col("kind").isNotNull())
-    votes = materialize(vote_by_nearest(sought.select(_SEARCH), donors, tolerance_km))
-    release(donors)
 
-    filled = gaps
+    def per_gap(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("kind", F.explode(lacking)).where(F.col("kind").isNotNull())
+
+    votes = materialize(vote_by_nearest(per_gap(gaps).select(_SEARCH), donors, tolerance_km))
+    # One join serves both columns, and both the stored table and the result.
+    voted = materialize(join_lookup(gaps, votes, _POSITION, "left"))
+    release(donors, gaps, votes)
+
+    filled = voted
     for column in _COLUMNS:
-        winners = votes.where(F.col("kind") == column).select(*_POSITION, "new_value")
-        replacement = F.when(~usable[column], F.col("new_value"))
-        filled = join_lookup(filled, winners, _POSITION, "left")
-        filled = filled.withColumn(column, F.coalesce(replacement, column)).drop("new_value")
-    stored = filled.unionByName(flagged.where(~has_gap)).select(incidents.columns)
-    write_parquet(stored, f"{out_dir}/incidents")
-    return join_lookup(sought, votes, _SEARCH, "left").select(
+        replacement = F.when(~usable[column], F.col(f"{column}_winner"))
+        filled = filled.withColumn(column, F.coalesce(replacement, column))
+    stored = filled.select(flagged.columns).union(flagged.where(~has_gap))
+    write_parquet(stored.select(incidents.columns), f"{out_dir}/incidents")
+    return per_gap(voted).select(
         "report_no",
         F.col("kind").alias("column_name"),
-        _value_of_kind().alias("old_value"),
-        "new_value",
-        "distance_km",
-        F.zeroifnull("support_count").alias("support_count"),
+        _of_kind().alias("old_value"),
+        _of_kind("_winner").alias("new_value"),
+        _of_kind("_km").alias("distance_km"),
+        F.zeroifnull(_of_kind("_support")).alias("support_count"),
     )

@@ -14,7 +14,10 @@ _REPORT_BYTES = 20_000
 
 @contextmanager
 def task_costs(spark: SparkSession, folder: Path) -> Iterator[Counter]:
-    """After the block: rows `read`, bytes `moved` (shuffled, spilled, written) and `collected`."""
+    """After the block: rows `read`, bytes `moved` (shuffled, spilled, written) and `collected`.
+
+    `stages` is the number of stages that ran.
+    """
     jvm, context = spark._jvm, spark._jsc.sc()
     conf = context.getConf()
     conf.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -30,7 +33,9 @@ def task_costs(spark: SparkSession, folder: Path) -> Iterator[Counter]:
         context.removeSparkListener(log)
         log.stop()
     for line in (folder / "costs").read_text().splitlines():
-        if task := json.loads(line).get("Task Metrics"):
+        event = json.loads(line)
+        costs["stages"] += event["Event"] == "SparkListenerStageCompleted"
+        if task := event.get("Task Metrics"):
             costs["read"] += task["Input Metrics"]["Records Read"]
             costs["moved"] += task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
             costs["moved"] += task["Disk Bytes Spilled"] + task["Output Metrics"]["Bytes Written"]

@@ -3,7 +3,7 @@
 import numpy as np
 
 from blotter.plans.places.geocoding import reverse_geocode_incidents
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.costs import task_costs
 from tests.tables import incident
 
@@ -73,3 +73,14 @@ def test_without_a_donor_or_a_position_a_value_stays_as_it_is(spark, data_folder
     rows[:2] = [incident(1, area=90, zip_code=7)] * 2
     stored = spark.read.parquet(f"{out_dir}/incidents")
     assert_same_rows(stored, [tuple(row.values()) for row in rows])
+
+
+def test_far_positions_are_settled_in_few_stages_and_joined_once(spark, data_folder, tmp_path):
+    gaps = ({"area": None}, {"zip_code": None}, {"area": 90, "zip_code": None})
+    outliers = [row for gap in gaps for row in scattered(1, 0, north=-50_000, **gap)]
+    data_dir = data_folder(incidents_old=scattered(5000, 1000) + outliers * 2, stations=STATIONS)
+    with task_costs(spark, tmp_path) as costs:
+        found = reverse_geocode_incidents(spark, data_dir)
+        assert_matches_sql(found, reverse_geocode_incidents, data_dir)
+    assert costs["stages"] < 75
+    assert "Join" not in plan_of(found)
